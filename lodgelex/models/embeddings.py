@@ -40,8 +40,8 @@ class EmbeddingModel:
 
 def fit_embeddings(
     reviews: DataFrame,
-    n_dimensions: int = 32,
-    window: int = 2,
+    n_dimensions: int = 64,
+    window: int = 5,
     max_words: int = 20_000,
     min_df: int = 5,
 ) -> EmbeddingModel:

@@ -55,9 +55,11 @@ def passing_features(workspace: Workspace) -> DataFrame:
     return with_review_keys(rows, ["file_id", *KEPT_COLUMNS]).drop("copy_no", "n_copies")
 
 
-def store_with_quarantine(workspace: Workspace, raw: DataFrame, table: str = FEATURE_TABLE) -> None:
+def store_with_quarantine(
+    workspace: Workspace, raw: DataFrame, table: str = FEATURE_TABLE, cuts: LabelCuts = LabelCuts()
+) -> None:
     """Set aside the raw reviews that fail a hard check, then validate and store the rest."""
-    judged = with_failure_reasons(review_features(raw, keep=METADATA_COLUMNS))
+    judged = with_failure_reasons(review_features(raw, cuts, keep=METADATA_COLUMNS))
     failing = judged.where("reasons <> ''").select(*raw.columns, "reasons")
     logger.info("set %d reviews aside", workspace.quarantine.save(failing))
     features = drop_metadata(judged.where("reasons = ''").drop("reasons"))

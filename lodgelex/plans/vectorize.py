@@ -15,7 +15,6 @@ from lodgelex.operators.tfidf import TfidfModel, fit_tfidf
 from lodgelex.plans.version import Version
 from lodgelex.session import freeze
 from lodgelex.settings import BuildSettings, SplitSettings, VectorizerSettings
-from lodgelex.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -74,13 +73,13 @@ def split_and_fit(
 
 
 def vectorize(
-    feature_table: Table,
+    features: DataFrame,
     version: Version,
     settings: BuildSettings = BuildSettings(),
     properties: Mapping[str, Any] | None = None,
 ) -> Vectorized:
-    """Split a feature table, fit on its train side, and store the vectors of both sides."""
-    sides, model = split_and_fit(feature_table.read(), version, settings, properties)
+    """Split stored features, fit on the train side, and store the vectors of both sides."""
+    sides, model = split_and_fit(features, version, settings, properties)
     stamp = {**version.lineage(), **(properties or {})}
     version.vectors.save(model.transform(sides), properties=stamp)
     result = load_vectors(version)

@@ -26,6 +26,7 @@ class Workspace:
         self.interim = Table(spark, f"{self.root}/interim/features", Csv())
         self.quarantine = self._table("quarantine")
         self.rejected_records = self._table("reports/rejected_records")
+        self.streamed_rejects = self._table("reports/streamed_rejects")
         self.file_verdicts = self._table("reports/file_verdicts")
         self.validation_report = self._table("reports/validation")
 

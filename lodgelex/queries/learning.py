@@ -45,7 +45,7 @@ def _stored_coefficients(version: Version, name: str) -> DataFrame:
 def train_and_test_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier on the train split; return its prediction for both sides."""
     workspace = inputs.stocked_workspace(spark, data_dir)
-    vectorize(workspace.feature_table(), workspace.version())
+    vectorize(workspace.feature_table().read(), workspace.version())
     predictions = training.train_and_test(workspace.version())
     return predictions.selectExpr("review_id", "sentiment", "split", "predicted")
 

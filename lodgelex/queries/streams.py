@@ -28,7 +28,7 @@ def _monitored(spark: SparkSession, data_dir: str, kind: type[monitors.Monitor])
 def stream_raw_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the features of CSV files as they are delivered; count them by file and class."""
     workspace = inputs.new_workspace(spark)
-    table, rejected = workspace.feature_table(), workspace.rejected_records
+    table, rejected = workspace.feature_table(), workspace.streamed_rejects
     replay_archive(
         inputs.table(spark, data_dir, "review_csv_records"),
         lambda inbox, run: features.stream_raw_files(spark, inbox, table, rejected, run),

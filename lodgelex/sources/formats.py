@@ -12,6 +12,8 @@ from lodgelex.sources import files
 # RFC 4180: quotes are doubled, backslashes are ordinary and outer spaces belong to the value.
 CSV_DIALECT = {
     "escape": '"',
+    # Left unset this is NUL, which the parser would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -19,8 +21,8 @@ CSV_DIALECT = {
 # A CSV file with quoted line breaks cannot be split between tasks, so none is written longer.
 CSV_FILE_RECORDS = 200_000
 
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_ROW_GROUP_BYTES = 128 << 20
+SMALLEST_SPLIT_BYTES = 4 << 20
+ROW_GROUP_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -74,8 +76,8 @@ def read_parquet_spread(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.parquet(files.escape_glob(path))
     cores = spark.sparkContext.defaultParallelism
     bytes_per_core = files.total_bytes(spark, path) / cores
-    fills_cores = bytes_per_core >= _ROW_GROUP_BYTES or (
-        bytes_per_core >= _SMALLEST_SPLIT_BYTES
+    fills_cores = bytes_per_core >= ROW_GROUP_BYTES or (
+        bytes_per_core >= SMALLEST_SPLIT_BYTES
         and rows.selectExpr("spark_partition_id()").distinct().count() >= cores
     )
     return rows if fills_cores else rows.repartition(cores)

@@ -31,6 +31,11 @@ class StreamRun:
     checkpoint: str
     interval: str | None = None
 
+    @classmethod
+    def beside(cls, table: Table, job: str, interval: str | None = None) -> "StreamRun":
+        """Keep a job's progress in the folder of the table that it fills."""
+        return cls(f"{table.path}/_streams/{job}", interval)
+
 
 def start_stream(
     rows: DataFrame, table: Table, store: Callable[[DataFrame, StreamBatch], object], run: StreamRun
