@@ -1,3 +1,3 @@
-"""Lodgelex: validated features, TF-IDF vectors and sentiment models from hotel reviews, on Spark."""
+"""Validated features, TF-IDF vectors and sentiment models from hotel reviews, on Spark."""
 
 __version__ = "0.1.0"

@@ -16,6 +16,7 @@ from lodgelex.operators.validation import ValidationError
 from lodgelex.plans import feature_store, ingest, rebuild, refresh, releases, training, vectorize
 from lodgelex.plans.version import VersionMismatchError
 from lodgelex.plans.workspace import FEATURE_TABLE, FIRST_VERSION, Workspace
+from lodgelex.queries.catalog import all_queries
 from lodgelex.session import build_session
 from lodgelex.settings import BuildSettings, LabelCuts, SplitSettings, VectorizerSettings
 from lodgelex.sources import tables
@@ -140,8 +141,12 @@ def _build_features(workspace: Workspace, args: Arguments) -> None:
 
 def _validate(workspace: Workspace, args: Arguments) -> None:
     """Check the features of the raw reviews. Errors give status 1; warnings do not."""
+    contract = load_contract(args.contract)
     built = review_features(_raw(workspace, args), _cuts(args))
-    ingest.require_valid(workspace, built, load_contract(args.contract))
+    files_failed = args.raw_format == "csv" and ingest.report_verdicts(workspace).n_failed
+    ingest.require_valid(workspace, built, contract)
+    if files_failed:
+        raise ValidationError("some files have faulty headers or records")
 
 
 def _load_store(workspace: Workspace, args: Arguments) -> None:
@@ -215,6 +220,14 @@ def _restore_version(workspace: Workspace, args: Arguments) -> None:
     feature_store.store_features(workspace, release.features, args.table)
 
 
+def _query(workspace: Workspace, args: Arguments) -> None:
+    """Run a ready-made query on a folder of Parquet tables, and store its result by its name."""
+    output = workspace.output(args.name)
+    n_rows = output.save(all_queries()[args.name](workspace.spark, args.data))
+    output.read().show(truncate=60)
+    logger.info("wrote %d rows to %s", n_rows, output.path)
+
+
 def _stream(workspace: Workspace, args: Arguments) -> None:
     """Process what has arrived in a folder since the last time, or keep watching it."""
     _start_stream(workspace, args).awaitTermination()
@@ -273,6 +286,9 @@ def build_parser() -> Parser:
     update.add_argument("--since", help="the version to start from, whose settings are kept")
     command("cut-version", _cut_version, _raw_options, _cut_options, *fitting)
     command("restore-version", _restore_version, _label_option, _table_option)
+    query = command("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
+    query.add_argument("--data", required=True, help="the folder of the input tables")
     stream = command("stream", _stream, _csv_options, _cut_options, _table_option, _label_option)
     stream.add_argument(
         "job", choices=("raw-files", "features", "latest-features", *MONITORS, *SCORING_STREAMS)

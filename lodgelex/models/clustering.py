@@ -23,25 +23,26 @@ def cluster_vectors(
 ) -> DataFrame:
     """The ``cluster_no`` of each non-zero vector and its ``squared_distance`` to the cluster mean.
 
+    The centres start at randomly chosen distinct vectors. MLlib's default start favours remote
+    points, which among sparse texts gives one huge cluster and several of a single review.
     Iteration ends when no centre moves by more than ``tolerance``.
     """
-    points = ml_input(
-        vectors.selectExpr(key, "features", "size(features.indices) > 0 AS has_terms"),
-        n_features,
-        n_clusters,
-    ).where("has_terms")
+    flagged = vectors.selectExpr(key, "features", "size(features.indices) > 0 AS has_terms")
+    points = ml_input(flagged, n_features, n_clusters).where("has_terms")
     if points.isEmpty():
         return points.selectExpr(key, "0L AS cluster_no", "0D AS squared_distance")
     fitted = KMeans(
         k=n_clusters,
+        initMode="random",
         seed=random_state,
         tol=tolerance,
         maxIter=MAX_ITERATIONS,
+        weightCol="count",
         predictionCol="cluster_no",
-    ).fit(points)
+    ).fit(points.groupBy("features").count())
     assigned = fitted.transform(points).withColumn("features", F.unwrap_udt("features"))
-    weights = vector_weights(assigned, [key, "cluster_no"])
-    return _distances_to_means(weights, key, fitted.summary.clusterSizes)
+    sizes = assigned.selectExpr(*(f"count_if(cluster_no = {k})" for k in range(n_clusters))).first()
+    return _distances_to_means(vector_weights(assigned, [key, "cluster_no"]), key, list(sizes))
 
 
 def _distances_to_means(weights: DataFrame, key: str, sizes: list[int]) -> DataFrame:

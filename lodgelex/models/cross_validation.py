@@ -1,8 +1,8 @@
 """Choosing vectorizer settings by cross-validation.
 
 Every pair of a setting and a fold has its own vocabulary, idf and complement naive Bayes model,
-learned from the other folds only. They are rows of the same tables, so the number of Spark jobs
-does not grow with the number of settings or folds.
+learned from the other folds only. They are columns of the same tables, so the passes over the text
+do not grow in number with the settings or folds.
 """
 
 from collections.abc import Mapping
@@ -10,14 +10,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelex.functions.sql import array_of, literal, literals, named, rows_of, struct_of
+from lodgelex.functions.sql import aliased, array_of, literal, literals, named, rows_of, struct_of
 from lodgelex.models import naive_bayes
 from lodgelex.models.evaluation import class_report
 from lodgelex.operators import joins, split, terms
-from lodgelex.operators.sweep import Candidate, VectorizerGrid
+from lodgelex.operators.sweep import Candidate, VectorizerGrid, longest_term
 from lodgelex.operators.validation import is_known_label
 from lodgelex.schema import SENTIMENTS
-from lodgelex.session import freeze
+from lodgelex.session import freeze_and_measure
 from lodgelex.settings import VectorizerSettings
 
 _CLASSES = range(len(SENTIMENTS))
@@ -35,49 +35,36 @@ def cross_validate(
     ``texts`` has a unique ``key``, ``clean_review`` and ``sentiment``. The result has
     ``config_name``, the key, ``sentiment``, ``fold`` and ``predicted``.
     """
-    if not configs:
-        raise ValueError("there are no vectorizer settings to compare")
     texts = texts.where(is_known_label("sentiment"))
     classes = split.ShuffledClasses(texts, key, "sentiment", random_state)
     fold, fold_sizes = split.fold_number(classes, n_folds)
     folded = texts.selectExpr(key, "clean_review", "sentiment", f"{fold} AS fold")
 
-    pairs = [(name, held_out) for name in configs for held_out in fold_sizes]
-    ngram_max = max(settings.ngram_max for settings in configs.values())
-    grid = VectorizerGrid(
-        _training_statistics(folded, ngram_max, n_folds),
-        [Candidate(configs[name], f"held_out = {held_out}") for name, held_out in pairs],
-    )
-    raw_weights = grid.raw_weights(
-        joins.gather_by(folded, key), "clean_review", [key, "sentiment", "fold"]
-    )
-    is_held_out = f"fold = array({literals(held_out for _, held_out in pairs)})[candidate]"
-    evidence = _learn(raw_weights.where(f"NOT {is_held_out}"), key)
-
-    # Scaling a text to length 1 would not change which of its scores is the highest.
-    sums = array_of(f"sum(raw_weight * evidence[{k}])" for k in _CLASSES)
-    scores = (
-        joins.lookup(raw_weights.where(is_held_out), evidence, ["candidate", "term"], grid.n_bytes)
-        .groupBy(key, "candidate")
-        .agg(*named({"scores": sums}))
-    )
-    models = (
-        {
-            "candidate": str(i),
-            "config_name": literal(name),
-            "held_out": literal(held_out),
-            "sizes": array_of(
-                literal(classes.sizes.get(label, 0) - fold_sizes[held_out].get(label, 0))
-                for label in SENTIMENTS
-            ),
-        }
-        for i, (name, held_out) in enumerate(pairs)
+    candidates = [
+        Candidate(settings, f"held_out = {held_out}")
+        for settings in configs.values()
+        for held_out in fold_sizes
+    ]
+    grid = VectorizerGrid(_training_statistics(folded, longest_term(configs), n_folds), candidates)
+    keep = [key, "sentiment", "fold"]
+    raw_weights = grid.raw_weights(joins.gather_by(folded, key), "clean_review", keep)
+    evidence, n_bytes = _learn(raw_weights, key, len(candidates), n_folds)
+
+    known_terms = joins.lookup(raw_weights, evidence, ["term"], n_bytes)
+    sums = {f"scores_{i}": _held_out_scores(i, n_folds) for i in range(len(configs))}
+    scores = known_terms.groupBy(key).agg(*named(sums))
+    training_sizes = [
+        [classes.sizes.get(label, 0) - held_out.get(label, 0) for held_out in fold_sizes.values()]
+        for label in SENTIMENTS
+    ]
+    predictions = (
+        {"config_name": literal(name), "predicted": _best_class(column, training_sizes)}
+        for name, column in zip(configs, sums, strict=True)
     )
     return (
-        folded.selectExpr(key, "sentiment", "fold", rows_of(models))
-        .where("fold = held_out")
-        .join(scores.hint("merge"), [key, "candidate"], "left")
-        .selectExpr("config_name", key, "sentiment", "fold", f"{_best_class()} AS predicted")
+        folded.join(scores.hint("merge"), key, "left")
+        .selectExpr(*keep, rows_of(predictions))
+        .selectExpr("config_name", *keep, "predicted")
     )
 
 
@@ -98,29 +85,52 @@ def _training_statistics(folded: DataFrame, ngram_max: int, n_folds: int) -> Dat
     return terms.add_statistics(per_fold.selectExpr("*", others), by=["held_out"])
 
 
-def _learn(raw_weights: DataFrame, key: str) -> DataFrame:
-    """Each candidate's ``evidence`` for each term, from the raw weights of its training texts."""
-    squares = f"sum(raw_weight * raw_weight) OVER (PARTITION BY {key}, candidate)"
-    weights = raw_weights.selectExpr("*", f"raw_weight / sqrt({squares}) AS weight")
-    masses = freeze(naive_bayes.class_masses(weights, ["candidate", "term"], SENTIMENTS, True))
-    totals = {f"total_{k}": f"sum(masses[{k}])" for k in _CLASSES}
-    one_row_per_candidate = masses.groupBy("candidate").agg(*named(totals))
-    return masses.join(F.broadcast(one_row_per_candidate), "candidate").selectExpr(
-        "candidate", "term", f"{naive_bayes.evidence(list(totals), True)} AS evidence"
+def _learn(raw_weights: DataFrame, key: str, n_models: int, n_folds: int) -> tuple[DataFrame, int]:
+    """A table with every model's ``evidence_<i>`` for each term, and its size in bytes."""
+    training_weights, masses, totals = {}, {}, {}
+    for i in range(n_models):
+        weight, held_out = f"weight_{i}", i % n_folds + 1
+        length = f"sqrt(sum({weight} * {weight}) OVER (PARTITION BY {key}))"
+        training_weights[weight] = f"if(fold = {held_out} OR {weight} = 0, 0D, {weight} / {length})"
+        in_vocabulary = f"sum({weight}) > 0"
+        masses[f"masses_{i}"] = (
+            f"if({in_vocabulary}, {naive_bayes.class_masses(weight, SENTIMENTS, True)}, NULL)"
+        )
+        totals[f"totals_{i}"] = naive_bayes.mass_totals(f"masses_{i}", len(SENTIMENTS))
+    by_term, found = freeze_and_measure(
+        raw_weights.selectExpr("term", "sentiment", *aliased(training_weights))
+        .groupBy("term", "sentiment")
+        .agg(*named({weight: f"sum({weight})" for weight in training_weights}))
+        .groupBy("term")
+        .agg(*named(masses)),
+        n_bytes=joins.table_bytes("term", numbers=2 * len(SENTIMENTS) * n_models),
+        **totals,
     )
+    evidence = {
+        f"evidence_{i}": naive_bayes.evidence(f"masses_{i}", found[f"totals_{i}"], True)
+        for i in range(n_models)
+    }
+    return by_term.selectExpr("term", *aliased(evidence)), found["n_bytes"]
 
 
-def _best_class() -> str:
-    """The trained class with the highest score. Ties, as without any known term, go by size."""
-    options = (
-        struct_of(
-            {
-                "trained": f"sizes[{k}] > 0",
-                "score": f"coalesce(scores[{k}], 0D)",
-                "size": f"sizes[{k}]",
-                "label": literal(label),
-            }
-        )
-        for k, label in enumerate(SENTIMENTS)
+def _held_out_scores(config_no: int, n_folds: int) -> str:
+    """An aggregate for a text's class scores under that model of a setting which did not see it.
+
+    Scaling the text to length 1 would not change which score is the highest.
+    """
+    models = list(enumerate(range(config_no * n_folds, (config_no + 1) * n_folds), start=1))
+    choices = (
+        " ".join(f"WHEN {fold} THEN weight_{i} * evidence_{i}[{k}]" for fold, i in models)
+        for k in _CLASSES
     )
+    return array_of(f"sum(CASE fold {choice} END)" for choice in choices)
+
+
+def _best_class(scores: str, training_sizes: list[list[int]]) -> str:
+    """The trained class with the highest score. Ties, as without any known term, go by size."""
+    options = []
+    for k, label in enumerate(SENTIMENTS):
+        size = f"element_at(array({literals(training_sizes[k])}), int(fold))"
+        merits = {"trained": f"{size} > 0", "score": f"coalesce({scores}[{k}], 0D)", "size": size}
+        options.append(struct_of({**merits, "label": literal(label)}))
     return f"array_max({array_of(options)}).label"

@@ -1,9 +1,10 @@
 """Dense review embeddings that are learned from the reviews themselves.
 
-Words that keep the same company get similar vectors: the matrix of their positive pointwise mutual
-information is factorized (Levy and Goldberg, NeurIPS 2014). A review is the TF-IDF weighted sum of
-its word vectors, so two reviews can be close without sharing a word. The text is read three times;
-the iterative part sees only the word-by-word matrix, whose size the vocabulary cap bounds.
+Words that keep the same company get similar vectors: the square roots of their neighbour counts
+are scaled as for canonical correlation analysis and factorized (Stratos, Collins and Hsu, ACL
+2015). A review is the TF-IDF weighted sum of its word vectors, so two reviews can be close without
+sharing a word. The text is read three times. The iterative part sees only the word-by-word matrix,
+whose size the vocabulary cap bounds.
 """
 
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from lodgelex.models.ml_input import check_model_size
 from lodgelex.models.svd import truncated_svd
 from lodgelex.operators import joins
 from lodgelex.operators.tfidf import TfidfModel, fit_tfidf
-from lodgelex.session import freeze, freeze_and_measure, shuffle_width
+from lodgelex.session import freeze
 from lodgelex.settings import VectorizerSettings
 
 # The span of the directions matters here and not each one, so a rough decomposition is enough.
@@ -48,10 +49,16 @@ def fit_embeddings(
     """Learn word vectors from which words of ``clean_review`` stand within ``window`` of others."""
     words = fit_tfidf(reviews, VectorizerSettings(max_words, min_df, ngram_max=1)).require_terms()
     check_model_size(words.n_features, n_dimensions)
-    associations = freeze(_association_rows(_neighbour_counts(reviews, words, window), words))
-    strengths, directions = truncated_svd(associations, words.n_features, n_dimensions, SVD_TOLERANCE)
-    matrix = TermMatrix.from_array(reviews.sparkSession, directions * np.sqrt(strengths))
-    return EmbeddingModel(words, matrix)
+    rows = freeze(_association_rows(_neighbour_counts(reviews, words, window), words))
+    strengths, directions = truncated_svd(rows, words.n_features, n_dimensions, SVD_TOLERANCE)
+    word_vectors = _unit_rows(directions * np.sqrt(strengths))
+    return EmbeddingModel(words, TermMatrix.from_array(reviews.sparkSession, word_vectors))
+
+
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """A word without neighbours has only rounding noise for a vector, and gets zeros."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return np.divide(matrix, lengths, out=np.zeros_like(matrix), where=lengths > 1e-9)
 
 
 def _neighbour_counts(reviews: DataFrame, words: TfidfModel, window: int) -> DataFrame:
@@ -75,18 +82,16 @@ def _neighbour_counts(reviews: DataFrame, words: TfidfModel, window: int) -> Dat
 
 
 def _association_rows(neighbour_counts: DataFrame, words: TfidfModel) -> DataFrame:
-    """For each word, the sparse vector ``features`` of its positive association with the others."""
-    counts, corpus = freeze_and_measure(neighbour_counts, total="coalesce(sum(n), 0D)")
+    """For each word, the sparse vector ``features`` of its association with the others."""
+    counts = freeze(neighbour_counts)
     totals = counts.groupBy("word").sum("n")
     for side in ("word", "neighbour"):
         counts = joins.lookup(counts, totals.toDF(side, f"{side}_total"), [side], words.n_bytes)
-    information = f"ln(n * {literal(corpus['total'])} / (word_total * neighbour_total))"
-    vector = vectors.sparse_vector(words.n_features, "entries.neighbour", "entries.information")
+    entry = "struct(neighbour, sqrt(n / sqrt(word_total * neighbour_total)) AS association)"
+    vector = vectors.sparse_vector(words.n_features, "entries.neighbour", "entries.association")
     return (
-        counts.selectExpr("word", "neighbour", f"{information} AS information")
-        .where("information > 0")
-        .repartition(shuffle_width(counts.sparkSession), "word")
+        joins.gather_by(counts, "word")
         .groupBy("word")
-        .agg(*named({"entries": "sort_array(collect_list(struct(neighbour, information)))"}))
+        .agg(*named({"entries": f"sort_array(collect_list({entry}))"}))
         .selectExpr(f"{vector} AS features")
     )

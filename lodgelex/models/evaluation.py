@@ -1,4 +1,4 @@
-"""Judging predicted sentiments against true ones."""
+"""Measuring predicted sentiments against true ones."""
 
 from pyspark.sql import DataFrame
 

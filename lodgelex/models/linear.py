@@ -74,7 +74,7 @@ class LinearModel:
         return products.selectExpr(*keep, f"{array_of(scores)} AS scores")
 
     def classify(self, weights: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``predicted`` class and the softmax ``p_negative``, ``p_neutral`` and ``p_positive``."""
+        """The ``predicted`` class and the softmax share of each class, as in ``p_negative``."""
         odds = {name: f"exp(scores[{k}] - best)" for k, name in enumerate(self.outputs)}
         total = " + ".join(odds.values())
         winner = f"element_at(array({literals(self.outputs)}), int(array_position(scores, best)))"

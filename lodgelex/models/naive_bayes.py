@@ -21,19 +21,23 @@ def training_classes(reviews: DataFrame) -> dict[str, int]:
     return dict(sorted(sizes.items(), key=lambda item: -item[1]))
 
 
-def class_masses(
-    weights: DataFrame, keys: Sequence[str], classes: Iterable[str], complement: bool
-) -> DataFrame:
-    """The array ``masses``: 1 plus the weight in each class, or in all classes but that one."""
+def class_masses(weight: str, classes: Iterable[str], complement: bool) -> str:
+    """An aggregate for an array: 1 plus the weight in each class, or in all other classes."""
     relation = "<>" if complement else "="
-    masses = (f"1D + sum(if(sentiment {relation} {literal(name)}, weight, 0D))" for name in classes)
-    return weights.groupBy(*keys).agg(*named({"masses": array_of(masses)}))
+    return array_of(
+        f"1D + sum(if(sentiment {relation} {literal(name)}, {weight}, 0D))" for name in classes
+    )
+
+
+def mass_totals(masses: str, n_classes: int) -> str:
+    """An aggregate that adds those arrays up over all terms."""
+    return array_of(f"coalesce(sum({masses}[{k}]), 1D)" for k in range(n_classes))
 
 
-def evidence(totals: Sequence[str], complement: bool) -> str:
-    """How much a term speaks for each class, from its ``masses`` and their totals over all terms."""
+def evidence(masses: str, totals: Sequence[float], complement: bool) -> str:
+    """How much a term speaks for each class."""
     sign = "-" if complement else ""
-    return array_of(f"{sign}ln(masses[{k}] / {total})" for k, total in enumerate(totals))
+    return array_of(f"{sign}ln({masses}[{k}] / {literal(total)})" for k, total in enumerate(totals))
 
 
 def fit_multinomial_bayes(
@@ -47,7 +51,7 @@ def fit_multinomial_bayes(
 def fit_complement_bayes(
     weights: DataFrame, classes: dict[str, int], n_features: int
 ) -> LinearModel:
-    """Judge each class by how badly all the others explain a text (Rennie et al., ICML 2003).
+    """Score each class by how badly all the others explain a text (Rennie et al., ICML 2003).
 
     The textbook model all but never predicts a class with a tenth of the reviews. This one does.
     """
@@ -60,10 +64,10 @@ def _evidence_matrix(
 ) -> TermMatrix:
     seen = weights.where("term_index IS NOT NULL").selectExpr("term_index", "sentiment", "weight")
     every_term = weights.sparkSession.range(n_features).selectExpr("id", "NULL", "0D")
-    masses, totals = freeze_and_measure(
-        class_masses(seen.union(every_term), ["term_index"], classes, complement),
-        **{name: f"coalesce(sum(masses[{k}]), 1D)" for k, name in enumerate(classes)},
+    per_term = named({"masses": class_masses("weight", classes, complement)})
+    masses, found = freeze_and_measure(
+        seen.union(every_term).groupBy("term_index").agg(*per_term),
+        totals=mass_totals("masses", len(classes)),
     )
-    coefficients = evidence([literal(totals[name]) for name in classes], complement)
-    rows = masses.selectExpr("term_index", f"{coefficients} AS coefficients")
-    return TermMatrix(rows, n_features, len(classes))
+    coefficients = f"{evidence('masses', found['totals'], complement)} AS coefficients"
+    return TermMatrix(masses.selectExpr("term_index", coefficients), n_features, len(classes))

@@ -25,7 +25,7 @@ def fit_logistic(
     classes: dict[str, int],
     n_features: int,
     penalty: float = 1e-4,
-    tolerance: float = 1e-5,
+    tolerance: float = 3e-3,
 ) -> LinearModel:
     """Minimize the mean softmax cross-entropy plus ``penalty / 2`` times the squared coefficients.
 

@@ -50,7 +50,8 @@ def truncated_svd(
     width = min(n_components + EXTRA_DIRECTIONS, n_features)
     check_model_size(n_features, width)
     basis = images = np.zeros((n_features, 0))
-    block = _new_directions(np.random.default_rng(random_state).normal(size=(n_features, width)), basis)
+    start = np.random.default_rng(random_state).normal(size=(n_features, width))
+    block = _new_directions(start, basis)
 
     for n_passes in range(1, MAX_PASSES + 1):
         image = _gram_product(vectors, block)
@@ -97,12 +98,16 @@ def _gram_product(vectors: DataFrame, block: np.ndarray) -> np.ndarray:
     def task_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros((width, n_features))
         for batch in batches:
-            row = batch["indices"].value_parent_indices().to_numpy()
+            lengths = batch["indices"].value_lengths().to_numpy()
+            starts = np.cumsum(lengths) - lengths
             term = batch["indices"].flatten().to_numpy().astype(np.intp)
             weight = batch["values"].flatten().to_numpy()
+            scratch = np.empty_like(weight)
             for total, direction in zip(product, shared.value, strict=True):
-                coordinate = np.bincount(row, weight * direction[term], len(batch))
-                total += np.bincount(term, weight * coordinate[row], n_features)
+                np.multiply(direction.take(term, out=scratch, mode="clip"), weight, out=scratch)
+                coordinates = np.add.reduceat(scratch, starts)
+                np.multiply(coordinates.repeat(lengths), weight, out=scratch)
+                total += np.bincount(term, scratch, n_features)
         used = np.flatnonzero(product.any(axis=0))
         yield pa.record_batch([used, *product[:, used]], ["term_index", *columns])
 
@@ -110,6 +115,7 @@ def _gram_product(vectors: DataFrame, block: np.ndarray) -> np.ndarray:
     try:
         sums = (
             vectors.selectExpr("features.indices", "features.values")
+            .where("size(indices) > 0")
             .mapInArrow(task_product, schema)
             .groupBy("term_index")
             .agg(*named({column: f"sum({column})" for column in columns}))

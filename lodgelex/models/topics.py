@@ -19,7 +19,7 @@ MAX_REVIEW_SHARE = 0.08
 
 
 class Topics(NamedTuple):
-    """``descriptions`` has ``topic_no`` and ``top_words``; ``mixtures`` has a key and ``shares``."""
+    """The ``top_words`` of each ``topic_no``, and each review's array of ``shares``."""
 
     descriptions: DataFrame
     mixtures: DataFrame

@@ -1,4 +1,4 @@
-"""Judging raw CSV deliveries, file by file."""
+"""Checking raw CSV deliveries file by file, and inferring their column types."""
 
 from pyspark.sql import DataFrame
 
@@ -6,8 +6,11 @@ from lodgelex.functions import fields
 from lodgelex.functions.sql import literals, named
 from lodgelex.operators.validation import ERROR_COUNTS
 from lodgelex.schema import KEPT_COLUMNS, RAW_COLUMNS
+from lodgelex.session import collect_bounded
 from lodgelex.sources.raw_csv import Deliveries
 
+MAX_COLUMNS = 2_000
+
 # How a field is written, from the narrowest form to the widest.
 _MISSING, _INTEGER, _DECIMAL, _TEXT = range(4)
 
@@ -77,8 +80,9 @@ def column_kinds(deliveries: Deliveries) -> DataFrame:
         "widest": "max(form)",
     }
     by_place = (
-        deliveries.records.where("NOT rejected")
-        .selectExpr("file_id", "posexplode(slice(fields, 1, size(header))) AS (place, field)")
+        deliveries.records()
+        .where("NOT rejected")
+        .selectExpr("file_id", "posexplode(slice(fields, 1, n_names)) AS (place, field)")
         .selectExpr("file_id", "place", f"{form} AS form")
         .groupBy("file_id", "place")
         .agg(*named(counts))
@@ -97,3 +101,12 @@ def column_kinds(deliveries: Deliveries) -> DataFrame:
         "coalesce(n_rows, 0L) AS n_rows",
         "coalesce(n_missing, 0L) AS n_missing",
     )
+
+
+def inferred_columns(deliveries: Deliveries) -> dict[str, str]:
+    """Every column that any file has, with the narrowest type that holds all its values."""
+    data_type = """CASE WHEN sum(n_rows) = 0 OR any(kind = 'string' AND n_rows > 0) THEN 'string'
+                        WHEN any(kind = 'float') THEN 'double'
+                        ELSE 'bigint' END"""
+    types = column_kinds(deliveries).groupBy("column_name").agg(*named({"data_type": data_type}))
+    return dict(sorted(collect_bounded(types, MAX_COLUMNS, "different column names")))

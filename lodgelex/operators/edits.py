@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from lodgelex.functions import labels, text
 from lodgelex.functions.sql import named, quoted
+from lodgelex.operators import joins
 from lodgelex.operators.features import review_features
 from lodgelex.schema import HALVES, KEPT_COLUMNS, SCORE
+from lodgelex.session import freeze_and_measure
 
 # Edits are ordered by when they were written, then by event. Null is oldest in both, so a review
 # that did not come through the feed yields to any edit.
@@ -40,17 +42,20 @@ def latest_edits(feed: DataFrame, totals: Collection[str] = ()) -> DataFrame:
 
 def current_reviews(reviews: DataFrame, feed: DataFrame) -> DataFrame:
     """``review_id`` and the kept raw columns of all reviews once the feed is applied."""
-    edited = latest_edits(feed.selectExpr(*EDIT_COLUMNS)).drop(*EDIT_ORDER)
-    unedited = reviews.join(edited.selectExpr("review_id"), "review_id", "left_anti")
-    return unedited.selectExpr(*edited.columns).union(edited)
+    edits, edited_ids = _final_states(feed)
+    unedited = reviews.join(edited_ids, "review_id", "left_anti")
+    return unedited.selectExpr(*edits.columns).union(edits)
 
 
-def feature_changes(reviews: DataFrame, edits: DataFrame) -> DataFrame:
-    """Those raw ``edits``, one per review, that add a review or change its cleaned text or class.
+def feature_changes(reviews: DataFrame, feed: DataFrame) -> DataFrame:
+    """The reviews that the feed adds, or whose cleaned text or class it changes in the end.
 
-    The join comes first, so that no unedited review is cleaned.
+    Reviews that it does not name are neither cleaned nor, unless it names very many, shuffled.
     """
-    before = reviews.selectExpr("review_id", f"struct({', '.join((*HALVES, SCORE))}) AS old")
+    edits, edited_ids = _final_states(feed)
+    before = reviews.join(edited_ids, "review_id", "left_semi").selectExpr(
+        "review_id", f"struct({', '.join((*HALVES, SCORE))}) AS old"
+    )
     old_text = text.cleaned(text.combined("old.positive_review", "old.negative_review"))
     compared = review_features(edits).join(before, "review_id", "left").selectExpr(
         "review_id",
@@ -60,3 +65,10 @@ def feature_changes(reviews: DataFrame, edits: DataFrame) -> DataFrame:
         "sentiment AS new_sentiment",
     )
     return compared.where("text_changed OR NOT old_sentiment <=> new_sentiment")
+
+
+def _final_states(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The newest raw values of each review in the feed, and their ids ready to be joined on."""
+    newest = latest_edits(feed.selectExpr(*EDIT_COLUMNS)).drop(*EDIT_ORDER)
+    edits, size = freeze_and_measure(newest, n_bytes=joins.table_bytes())
+    return edits, joins.broadcast_if_small(edits.selectExpr("review_id"), size["n_bytes"])

@@ -1,4 +1,4 @@
-"""From raw reviews to the nine feature columns. Every step is a projection: no row moves or goes."""
+"""From raw reviews to the nine feature columns, by projections: no row moves or goes."""
 
 from collections.abc import Collection
 

@@ -24,10 +24,15 @@ def can_broadcast(n_bytes: int) -> bool:
     return n_bytes <= BROADCAST_LIMIT_BYTES
 
 
-def table_bytes(*text_columns: str) -> str:
-    """An aggregate for the size of a lookup table, given its columns of unbounded length."""
+def table_bytes(*text_columns: str, numbers: int = 0) -> str:
+    """An aggregate for the size of a lookup table with those texts and so many extra numbers."""
     lengths = "".join(f" + coalesce(octet_length({column}), 0)" for column in text_columns)
-    return f"coalesce(sum({ROW_OVERHEAD_BYTES}L{lengths}), 0)"
+    return f"coalesce(sum({ROW_OVERHEAD_BYTES + 8 * numbers}L{lengths}), 0)"
+
+
+def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
+    """Mark one side of a join on keys that are unique in the other, and so cannot be skewed."""
+    return F.broadcast(table) if can_broadcast(n_bytes) else table.hint("merge")
 
 
 def lookup(
@@ -65,9 +70,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
 
 def gather_by(rows: DataFrame, key: str) -> DataFrame:
-    """Partition by a unique ``key`` before rows are expanded, so that regrouping them is local.
+    """Partition by a ``key`` with few rows each, ahead of much work within each key.
 
-    The number of partitions is fixed: judged by their size before the expansion, they would be
-    merged into too few.
+    The number of partitions is fixed. Going by their bytes alone, Spark would merge them.
     """
     return rows.repartition(shuffle_width(rows.sparkSession), key)

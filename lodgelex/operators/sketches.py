@@ -25,7 +25,7 @@ _FREQUENT_ITEMS_LOAD = 0.75
 
 
 def distinct_term_estimates(features: DataFrame, ngram_max: int = 2) -> DataFrame:
-    """For each class, ALL reviews and term length: exact occurrences and estimated distinct terms."""
+    """Exact occurrences and estimated distinct terms by length, in each class and in ALL."""
     per_class = (
         terms.term_occurrences(features, "clean_review", ["sentiment"], ngram_max)
         .groupBy("sentiment", "n_words")

@@ -210,6 +210,6 @@ def split_sizes(
         {"config_name": literal(name), "is_train": f"({condition})"}
         for name, condition in zip(quotas, conditions, strict=True)
     ]
-    assignments = rows.selectExpr("sentiment", rows_of(sides, "config_name string, is_train boolean"))
+    assigned = rows.selectExpr("sentiment", rows_of(sides, "config_name string, is_train boolean"))
     counts = {"n_train": "count_if(is_train)", "n_test": "count_if(NOT is_train)"}
-    return assignments.groupBy("config_name", "sentiment").agg(*named(counts))
+    return assigned.groupBy("config_name", "sentiment").agg(*named(counts))

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -24,55 +25,86 @@ class Candidate:
     @property
     def has_term(self) -> str:
         """Whether a row of statistics is one of this candidate's terms, before any pruning."""
-        return f"({self.corpus} AND {terms.TERM_WORDS} BETWEEN 1 AND {self.settings.ngram_max})"
+        return f"({self.corpus} AND n_words BETWEEN 1 AND {self.settings.ngram_max})"
 
     @property
     def has_frequent_term(self) -> str:
         """Whether it is one that is in enough documents."""
-        return f"({self.has_term} AND {terms.is_frequent(self.settings.min_df)})"
+        return f"({self.has_term} AND df >= {self.settings.min_df})"
 
 
-class VectorizerGrid:
-    """The fitted vocabularies of several candidates in one table, ``candidate`` being their place.
+class FitSize(NamedTuple):
+    """A candidate's corpus, and how many of its terms are left after each step of pruning."""
+
+    n_documents: int
+    n_terms: int
+    n_frequent: int
+    n_features: int
 
-    ``sizes`` has each candidate's ``n_documents``, ``n_terms``, ``n_frequent`` and ``n_features``.
-    """
+
+class VectorizerGrid:
+    """Several fitted vectorizers as one table, with a row per term and a column per candidate."""
 
     def __init__(self, statistics: DataFrame, candidates: Sequence[Candidate]):
-        self._ngram_max = max(candidate.settings.ngram_max for candidate in candidates)
-        measures = {}
-        for i, candidate in enumerate(candidates):
-            measures[f"n_documents_{i}"] = terms.corpus_size(candidate.corpus)
-            measures[f"n_terms_{i}"] = f"count_if({candidate.has_term})"
-            measures[f"n_frequent_{i}"] = f"count_if({candidate.has_frequent_term})"
-        lowest_df = min(candidate.settings.min_df for candidate in candidates)
-        frequent, found = freeze_and_measure(statistics, terms.is_frequent(lowest_df), **measures)
-
-        self.sizes, vocabularies = [], []
-        for i, candidate in enumerate(candidates):
-            size = {name: found[f"{name}_{i}"] for name in ("n_documents", "n_terms", "n_frequent")}
-            size["n_features"] = candidate.settings.vocabulary_size(size["n_frequent"])
-            self.sizes.append(size)
+        self._settings = [candidate.settings for candidate in candidates]
+        frequent, self.sizes = _prune(statistics, candidates)
+        vocabularies, columns = [], {}
+        for i, (candidate, size) in enumerate(zip(candidates, self.sizes, strict=True)):
             own = frequent.where(candidate.has_frequent_term)
-            vocabularies.append(
-                most_frequent(own, size["n_features"], size["n_frequent"]).selectExpr(
-                    "term",
-                    f"{i} AS candidate",
-                    f"{vectors.idf('df', literal(size['n_documents']))} AS idf",
-                    f"{literal(candidate.settings.sublinear_tf)} AS sublinear_tf",
-                )
-            )
-        self._vocabularies, size = freeze_and_measure(
-            reduce(DataFrame.union, vocabularies), n_bytes=joins.table_bytes("term")
+            kept = most_frequent(own, size.n_features, size.n_frequent)
+            idf = vectors.idf("df", literal(size.n_documents))
+            vocabularies.append(kept.selectExpr("term", f"{i} AS candidate", f"{idf} AS idf"))
+            columns[f"idf_{i}"] = f"max(if(candidate = {i}, idf, 0D))"
+        self._idf, found = freeze_and_measure(
+            reduce(DataFrame.union, vocabularies).groupBy("term").agg(*named(columns)),
+            n_bytes=joins.table_bytes("term", numbers=len(columns)),
         )
-        self.n_bytes = size["n_bytes"]
+        self._n_bytes = found["n_bytes"]
 
     def raw_weights(self, documents: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
-        """A row for each document, ``candidate`` and known ``term``, with its ``raw_weight``."""
-        counts = terms.document_term_counts(documents, column, keep, self._ngram_max)
-        weight = f"if(sublinear_tf, {vectors.damped('tf')}, tf) * idf AS raw_weight"
-        known = joins.lookup(counts, self._vocabularies, ["term"], self.n_bytes)
-        return known.selectExpr(*keep, "candidate", "term", weight)
+        """A row for each document and ``term`` that any candidate knows.
+
+        ``weight_<i>`` is its weight under the i-th candidate, or 0, before normalization.
+        """
+        ngram_max = max(settings.ngram_max for settings in self._settings)
+        counts = terms.document_term_counts(documents, column, keep, ngram_max)
+        weights = {
+            f"weight_{i}": f"{'damped' if settings.sublinear_tf else 'tf'} * idf_{i}"
+            for i, settings in enumerate(self._settings)
+        }
+        return (
+            joins.lookup(counts, self._idf, ["term"], self._n_bytes)
+            .selectExpr("*", f"{vectors.damped('tf')} AS damped")
+            .selectExpr(*keep, "term", *aliased(weights))
+        )
+
+
+def _prune(
+    statistics: DataFrame, candidates: Sequence[Candidate]
+) -> tuple[DataFrame, list[FitSize]]:
+    """Freeze the terms that some candidate may keep, counting every candidate's on the way."""
+    measures = {}
+    for i, candidate in enumerate(candidates):
+        measures[f"documents_{i}"] = terms.corpus_size(candidate.corpus)
+        measures[f"terms_{i}"] = f"count_if({candidate.has_term})"
+        measures[f"frequent_{i}"] = f"count_if({candidate.has_frequent_term})"
+    frequent, found = freeze_and_measure(
+        statistics.selectExpr("*", f"{terms.TERM_WORDS} AS n_words"),
+        terms.is_frequent(min(candidate.settings.min_df for candidate in candidates)),
+        **measures,
+    )
+    sizes = []
+    for i, candidate in enumerate(candidates):
+        counts = [found[f"{name}_{i}"] for name in ("documents", "terms", "frequent")]
+        sizes.append(FitSize(*counts, candidate.settings.vocabulary_size(counts[-1])))
+    return frequent, sizes
+
+
+def longest_term(configs: Mapping[str, VectorizerSettings]) -> int:
+    """The most words that a term has under any of the settings."""
+    if not configs:
+        raise ValueError("there are no vectorizer settings to compare")
+    return max(settings.ngram_max for settings in configs.values())
 
 
 def compare_vectorizers(
@@ -82,33 +114,28 @@ def compare_vectorizers(
     column: str = "clean_review",
 ) -> DataFrame:
     """For each named setting, the vocabulary it gives and the matrix that follows from it."""
-    if not configs:
-        raise ValueError("there are no vectorizer settings to compare")
-    ngram_max = max(settings.ngram_max for settings in configs.values())
     grid = VectorizerGrid(
-        terms.term_statistics(documents, column, ngram_max),
+        terms.term_statistics(documents, column, longest_term(configs)),
         [Candidate(settings) for settings in configs.values()],
     )
-    row = {"entries": "count(*)", "total": "sum(raw_weight) / sqrt(sum(raw_weight * raw_weight))"}
-    matrix = {"n_used_rows": "count(*)", "n_nonzero": "sum(entries)", "weight_sum": "sum(total)"}
-    matrices = (
-        grid.raw_weights(documents, column, [key])
-        .groupBy(key, "candidate")
-        .agg(*named(row))
-        .groupBy("candidate")
-        .agg(*named(matrix))
-    )
-    lines = (
-        {name: literal(value) for name, value in {"candidate": i, "config_name": name, **size}.items()}
-        for i, (name, size) in enumerate(zip(configs, grid.sizes, strict=True))
-    )
-    report = {
-        "n_nonzero": "coalesce(n_nonzero, 0)",
-        "n_zero_rows": "n_documents - coalesce(n_used_rows, 0)",
-        "weight_sum": "coalesce(weight_sum, 0D)",
-    }
-    return (
-        documents.sparkSession.sql(f"SELECT {rows_of(lines)}")
-        .join(matrices, "candidate", "left")
-        .selectExpr("config_name", "n_terms", "n_frequent", "n_features", *aliased(report))
-    )
+    per_document, overall, lines = {}, {}, []
+    for i, (name, size) in enumerate(zip(configs, grid.sizes, strict=True)):
+        weight = f"weight_{i}"
+        per_document[f"entries_{i}"] = f"count_if({weight} > 0)"
+        per_document[f"sum_{i}"] = f"try_divide(sum({weight}), sqrt(sum({weight} * {weight})))"
+        overall[f"all_entries_{i}"] = f"coalesce(sum(entries_{i}), 0)"
+        overall[f"used_rows_{i}"] = f"count_if(entries_{i} > 0)"
+        overall[f"all_weights_{i}"] = f"coalesce(sum(sum_{i}), 0D)"
+        lines.append(
+            {
+                "config_name": literal(name),
+                "n_terms": literal(size.n_terms),
+                "n_frequent": literal(size.n_frequent),
+                "n_features": literal(size.n_features),
+                "n_nonzero": f"all_entries_{i}",
+                "n_zero_rows": f"{size.n_documents} - used_rows_{i}",
+                "weight_sum": f"all_weights_{i}",
+            }
+        )
+    rows = grid.raw_weights(documents, column, [key]).groupBy(key).agg(*named(per_document))
+    return rows.agg(*named(overall)).selectExpr(rows_of(lines))

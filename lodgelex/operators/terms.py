@@ -29,7 +29,7 @@ def with_terms(documents: DataFrame, column: str, ngram_max: int, output: str) -
 def term_occurrences(
     documents: DataFrame, column: str, keep: Sequence[str], ngram_max: int = 2
 ) -> DataFrame:
-    """A row for each occurrence of a ``term``, with ``n_words`` and its first word's ``word_no``."""
+    """A row for each occurrence of a ``term``, with its ``n_words`` and first ``word_no``."""
     run = [f"get(words, word_no + {offset})" for offset in range(ngram_max)]
     starting_here = (
         {"n_words": f"{n}L", "word_no": "bigint(word_no)", "term": _joined(run[:n])}

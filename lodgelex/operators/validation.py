@@ -181,13 +181,6 @@ def raise_on_errors(findings: Sequence[Row]) -> None:
         raise ValidationError("; ".join(errors))
 
 
-def require_columns(features: DataFrame, contract: Contract | None = None) -> None:
-    """Fail if the schema alone breaks the contract. No row is read."""
-    broken = [check for check in schema_checks(features, contract) if not check.condition]
-    if broken:
-        raise ValidationError("; ".join(f"{check.name} in {check.column}" for check in broken))
-
-
 def with_failure_reasons(features: DataFrame) -> DataFrame:
     """Add ``reasons``: the hard checks that a row fails, joined by commas, or empty text."""
     conditions: dict[str, list[str]] = {}

@@ -7,12 +7,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from lodgelex.functions import dates
-from lodgelex.operators import joins
 from lodgelex.operators.edits import EDIT_COLUMNS
 from lodgelex.operators.features import drop_metadata, review_features, with_sentiment
 from lodgelex.operators.keys import with_review_keys
 from lodgelex.operators.validation import with_failure_reasons
-from lodgelex.plans.ingest import build_interim, require_valid
+from lodgelex.plans.ingest import build_interim, of_passing_files, require_valid
 from lodgelex.plans.workspace import FEATURE_TABLE, Workspace
 from lodgelex.schema import KEPT_COLUMNS, METADATA_COLUMNS
 from lodgelex.session import collect_bounded, scratch_folder
@@ -49,9 +48,7 @@ def store_features(
 
 def passing_features(workspace: Workspace) -> DataFrame:
     """The interim rows of the files that passed validation, each with a stable ``review_key``."""
-    files = workspace.file_verdicts.read().where("passed").selectExpr("file_id")
-    n_bytes = files.selectExpr(joins.table_bytes("file_id")).first()[0]
-    rows = joins.lookup(workspace.interim.read(), files, ["file_id"], n_bytes, "left_semi")
+    rows = of_passing_files(workspace, workspace.interim.read())
     return with_review_keys(rows, ["file_id", *KEPT_COLUMNS]).drop("copy_no", "n_copies")
 
 
@@ -59,10 +56,10 @@ def store_with_quarantine(
     workspace: Workspace, raw: DataFrame, table: str = FEATURE_TABLE, cuts: LabelCuts = LabelCuts()
 ) -> None:
     """Set aside the raw reviews that fail a hard check, then validate and store the rest."""
-    judged = with_failure_reasons(review_features(raw, cuts, keep=METADATA_COLUMNS))
-    failing = judged.where("reasons <> ''").select(*raw.columns, "reasons")
+    checked = with_failure_reasons(review_features(raw, cuts, keep=METADATA_COLUMNS))
+    failing = checked.where("reasons <> ''").select(*raw.columns, "reasons")
     logger.info("set %d reviews aside", workspace.quarantine.save(failing))
-    features = drop_metadata(judged.where("reasons = ''").drop("reasons"))
+    features = drop_metadata(checked.where("reasons = ''").drop("reasons"))
     require_valid(workspace, features)
     store_features(workspace, features, table)
 

@@ -22,7 +22,9 @@ class Release:
     settings: BuildSettings
 
 
-def cut_version(version: Version, raw: DataFrame, settings: BuildSettings = BuildSettings()) -> None:
+def cut_version(
+    version: Version, raw: DataFrame, settings: BuildSettings = BuildSettings()
+) -> None:
     """Store the features of ``raw``, their train split and its vectorizer under a new label.
 
     The vectorizer is written last, so a cut that was stopped can simply be made again.

@@ -21,7 +21,9 @@ ClassifierKind = Literal["bayes", "logistic"]
 CLASSIFIER_KINDS = ("bayes", "logistic")
 
 
-def fit_classifier(vectors: DataFrame, n_features: int, kind: ClassifierKind = "bayes") -> LinearModel:
+def fit_classifier(
+    vectors: DataFrame, n_features: int, kind: ClassifierKind = "bayes"
+) -> LinearModel:
     """Learn ``sentiment`` from ``features``.
 
     Complement naive Bayes takes one pass. Logistic regression takes dozens, and repays them with a
@@ -55,7 +57,9 @@ def train_and_test(version: Version, kind: ClassifierKind = "bayes") -> DataFram
     return predictions.read()
 
 
-def train_for_serving(features: DataFrame, version: Version, kind: ClassifierKind = "bayes") -> None:
+def train_for_serving(
+    features: DataFrame, version: Version, kind: ClassifierKind = "bayes"
+) -> None:
     """Store a vectorizer fitted on all reviews and a classifier trained on all labelled ones."""
     vectorizer = fit_on_corpus(features, version)
     version.save_model(fit_classifier(vectorizer.transform(features), vectorizer.n_features, kind))

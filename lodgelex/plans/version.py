@@ -50,7 +50,10 @@ class Version:
         return Table(self.spark, f"{self.path}/{name}")
 
     def save_vectorizer(
-        self, model: TfidfModel, corpus_fingerprint: str, properties: Mapping[str, Any] | None = None
+        self,
+        model: TfidfModel,
+        corpus_fingerprint: str,
+        properties: Mapping[str, Any] | None = None,
     ) -> None:
         """Store the vocabulary with its settings and the fingerprint of what it was fitted on."""
         description = {
@@ -67,9 +70,10 @@ class Version:
         return self._vectorizer_at(self.vectorizer.head())
 
     def check_split(self, train_split: Table | None = None) -> None:
-        """Refuse a train split, by default this version's, that the vectorizer was not fitted on."""
+        """Refuse a train split, by default its own, that the vectorizer was not fitted on."""
         train_split = train_split or self.train_split
-        if train_split.head().fingerprint != self.vectorizer.head().properties["corpus_fingerprint"]:
+        fitted_on = self.vectorizer.head().properties["corpus_fingerprint"]
+        if train_split.head().fingerprint != fitted_on:
             raise VersionMismatchError(
                 f"the vectorizer of {self.label} was not fitted on {train_split.path}"
             )

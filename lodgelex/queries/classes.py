@@ -59,7 +59,8 @@ def hotel_sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 HOTEL_SENTIMENT_BY_MONTH_SQL = rf"""
 SELECT hotel_name,
     CAST(date_trunc('month', try_strptime(
-        regexp_extract(review_date, '^\d\d?/\d\d?/\d\d\d\d$'), '%m/%d/%Y')) AS DATE) AS review_month,
+        regexp_extract(review_date, '^\d\d?/\d\d?/\d\d\d\d$'), '%m/%d/%Y'
+    )) AS DATE) AS review_month,
     count(*) AS n_rows, {sql.CLASS_COUNTS}, 100 * n_negative / n_rows AS negative_pct
 FROM {sql.FEATURES}
 GROUP BY hotel_name, review_month
@@ -82,7 +83,8 @@ def split_sizes_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train and test reviews of each class under every configured test size."""
     configs = inputs.settings_rows(spark, data_dir, "vectorizer_configs")
     test_sizes = {row.config_name: row.test_size for row in configs}
-    return split.split_sizes(labelled(inputs.hotel_labels(spark, data_dir)), "review_id", test_sizes)
+    reviews = labelled(inputs.hotel_labels(spark, data_dir))
+    return split.split_sizes(reviews, "review_id", test_sizes)
 
 
 SPLIT_SIZES_BY_CONFIG_SQL = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgelex.functions import text
 from lodgelex.operators import features
 from lodgelex.operators.class_reports import with_token_count
-from lodgelex.operators.edits import EDIT_COLUMNS, feature_changes, latest_edits
+from lodgelex.operators.edits import feature_changes
 from lodgelex.queries import inputs
 from lodgelex.queries import sql_parts as sql
 from lodgelex.schema import FEATURE_COLUMNS, METADATA_COLUMNS
@@ -98,8 +98,8 @@ FROM {sql.tokenized("documents", "text")}
 
 def diff_feature_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews whose model input the feed adds or changes. Only the edited ones are cleaned."""
-    feed = inputs.table(spark, data_dir, "review_feed").selectExpr(*EDIT_COLUMNS)
-    return feature_changes(inputs.table(spark, data_dir, "hotel_reviews"), latest_edits(feed))
+    feed = inputs.table(spark, data_dir, "review_feed")
+    return feature_changes(inputs.table(spark, data_dir, "hotel_reviews"), feed)
 
 
 DIFF_FEATURE_VERSIONS_SQL = f"""

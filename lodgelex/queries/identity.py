@@ -37,5 +37,5 @@ def fingerprint_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A key for each review that follows from its raw values and its number among its copies."""
     reviews = inputs.text_table(spark, data_dir, "hotel_reviews")
-    keyed = with_review_keys(reviews, list(RAW_COLUMNS), order_by="review_id")
+    keyed = with_review_keys(reviews, list(RAW_COLUMNS), order_by="review_id", keep=["review_id"])
     return keyed.selectExpr("review_id", "review_key", "copy_no", "n_copies")

@@ -60,7 +60,7 @@ def classify_incoming_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_on_given_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the classifier of score-derived labels on text that was labelled independently."""
+    """Test the classifier of score-derived labels on text that was labelled independently."""
     texts = inputs.given_texts(spark, data_dir).where(is_known_label("given_label"))
     scorer = _stored_classifier(spark, data_dir)
     predictions = training.classify_reviews(scorer, texts, ["text_id", "given_label"])
@@ -111,7 +111,8 @@ def fit_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a converged multinomial logistic regression; return each term's pull on each class."""
     reviews, version = inputs.hotel_features(spark, data_dir), inputs.new_workspace(spark).version()
     vectorizer = fit_on_corpus(reviews, version)
-    model = training.fit_classifier(vectorizer.transform(reviews), vectorizer.n_features, "logistic")
+    vectors = vectorizer.transform(reviews)
+    model = training.fit_classifier(vectors, vectorizer.n_features, "logistic")
     version.save_model(model, "logistic")
     return _stored_coefficients(version, "logistic")
 
@@ -156,7 +157,7 @@ def latent_term_directions(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for each review and each of ten topics, with the topic's words and its share."""
     topics = discover_topics(inputs.hotel_features(spark, data_dir), "review_id", n_topics=10)
-    shares = topics.mixtures.selectExpr("review_id", "posexplode_outer(shares) AS (topic_no, share)")
+    shares = topics.mixtures.selectExpr("*", "posexplode_outer(shares) AS (topic_no, share)")
     one_row_per_topic = F.broadcast(topics.descriptions)
     return shares.join(one_row_per_topic, "topic_no").selectExpr(
         "review_id", "bigint(topic_no) AS topic_no", "top_words", "share"

@@ -2,22 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelex.operators.deliveries import column_kinds, delivery_verdicts
+from lodgelex.operators import deliveries
 from lodgelex.plans.ingest import land_raw_files
 from lodgelex.queries import inputs
 from lodgelex.queries import sql_parts as sql
 from lodgelex.schema import KEPT_COLUMNS, RAW_COLUMNS
-from lodgelex.sources.raw_csv import read_deliveries
+from lodgelex.sources.raw_csv import CsvOptions, many_small_files, read_deliveries
 from lodgelex.sources.record_archive import parse_archive
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record straight from the CSV files, typed, and marked if it has surplus fields."""
-    records = read_deliveries(spark, inputs.raw_folder(spark, data_dir)).typed()
-    return records.selectExpr("bigint(file_id) AS file_id", "rejected", *RAW_COLUMNS)
-
-
-CSV_SCAN_SQL = f"SELECT * FROM {sql.CSV_TYPED}"
+    """Read the CSV files without a schema: every column that they have, typed by its values."""
+    with many_small_files(spark):
+        # Spark cannot tell apart columns whose names differ only in case.
+        options = CsvOptions(fold_header_case=True)
+        parsed = read_deliveries(spark, inputs.raw_folder(spark, data_dir), options)
+        return deliveries.accepted_records(parsed.typed(deliveries.inferred_columns(parsed)))
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ READ_RAW_CSV_SQL = f"SELECT * FROM {sql.CSV_REVIEWS}"
 
 def infer_csv_column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind of each column in each file, which shows schema drift between deliveries."""
-    return column_kinds(parse_archive(inputs.text_table(spark, data_dir, "review_csv_records")))
+    parsed = parse_archive(inputs.text_table(spark, data_dir, "review_csv_records"))
+    return deliveries.column_kinds(parsed)
 
 
 INFER_CSV_COLUMN_KINDS_SQL = f"""
@@ -58,7 +59,7 @@ FROM counts
 def validate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for each delivery, with the counts of its faulty columns, records and values."""
     parsed = parse_archive(inputs.text_table(spark, data_dir, "review_csv_records"))
-    return delivery_verdicts(parsed.headers, parsed.typed())
+    return deliveries.delivery_verdicts(parsed.headers, parsed.typed())
 
 
 VALIDATE_RAW_FILES_SQL = f"""

@@ -114,7 +114,8 @@ def _csv_value(name: str, data_type: str) -> str:
     if data_type == "string":
         return f"if({field} IN {MISSING}, NULL, {field}) AS {name}"
     form = INTEGER if data_type == "bigint" else DECIMAL
-    return f"if(regexp_full_match({field}, {form}), TRY_CAST({field} AS {data_type}), NULL) AS {name}"
+    value = f"TRY_CAST({field} AS {data_type})"
+    return f"if(regexp_full_match({field}, {form}), {value}, NULL) AS {name}"
 
 
 CSV_TYPED = f"""(

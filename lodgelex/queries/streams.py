@@ -47,7 +47,9 @@ GROUP BY ALL
 def stream_build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the features of every incoming message exactly once."""
     table = inputs.new_workspace(spark).output("event_features")
-    replay_feed(_feed(spark, data_dir), lambda feed, run: features.stream_features(feed, table, run))
+    replay_feed(
+        _feed(spark, data_dir), lambda feed, run: features.stream_features(feed, table, run)
+    )
     return table.read().selectExpr(
         "event_id", "review_id", "full_review", "clean_review", "tokens", "sentiment"
     )

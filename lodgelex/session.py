@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -16,6 +17,7 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -27,6 +29,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of ``settings`` that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a shuffle that cannot adapt: as configured, or else one for each core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

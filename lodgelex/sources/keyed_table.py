@@ -79,7 +79,7 @@ class KeyedTable(Table):
         return self._match_keys(stored, changes, "left_anti").unionByName(self.combine(contested))
 
     def difference(self, old: Commit, new: Commit, columns: Sequence[str]) -> DataFrame:
-        """How two states differ in ``columns``: ``delta`` is +1 for a gained row, -1 for a lost one.
+        """How two states differ in ``columns``: ``delta`` is +1 for a row gained, -1 if lost.
 
         If the new state only adds a few parts to the old one, only their keys are compared.
         """

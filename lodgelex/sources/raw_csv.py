@@ -6,7 +6,8 @@ header, and each record is joined to its file's header. That is one plan for any
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from lodgelex.functions.hashing import table_fingerprint
 from lodgelex.functions.sql import aliased, array_of, literal, literals
 from lodgelex.operators.joins import lookup, table_bytes
 from lodgelex.schema import RAW_COLUMNS
-from lodgelex.session import freeze_and_measure
+from lodgelex.session import default_settings, freeze_and_measure
 from lodgelex.sources import files
 from lodgelex.sources.formats import CSV_DIALECT
 
@@ -43,84 +44,93 @@ class CsvOptions:
 
 
 @dataclass(frozen=True)
-class Deliveries:
-    """Parsed raw files.
+class PositionalSchema:
+    """So many text fields, and ``ragged`` for the text of a record that has more or fewer."""
 
-    ``headers`` has ``file_id`` and the array ``header``. ``records`` has a row for each non-empty
-    record after a header: those two, its ``fields``, the ``places`` of the raw columns among them,
-    and whether it is ``rejected`` for having more fields than the header.
-    """
+    width: int
 
-    headers: DataFrame
-    records: DataFrame
+    @property
+    def ddl(self) -> str:
+        """The schema for Spark's CSV reader."""
+        return ", ".join(f"{name} string" for name in (*self._field_names, "ragged"))
 
-    def typed(self) -> DataFrame:
-        """Every record with ``file_id``, ``rejected`` and the raw columns in their own types.
+    def parse(self, rows: DataFrame, text: str) -> DataFrame:
+        """Replace a column of record text by ``fields`` and ``n_fields``."""
+        options = literals(item for pair in _READ_OPTIONS.items() for item in pair)
+        record = f"from_csv({text}, {literal(self.ddl)}, map({options})) AS _record"
+        parsed = rows.selectExpr(f"* EXCEPT ({text})", record)
+        return self.gather(parsed.selectExpr("* EXCEPT (_record)", "_record.*"))
 
-        What is absent, missing or unreadable is null. ``rejected_fields`` shows a rejected record.
-        """
-        picked = self.records.selectExpr(
-            "file_id",
-            "rejected",
-            "if(rejected, fields, NULL) AS rejected_fields",
-            *aliased({name: f"get(fields, places[{i}])" for i, name in enumerate(RAW_COLUMNS)}),
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Replace the columns of this schema by ``fields`` and ``n_fields``."""
+        return rows.selectExpr(
+            f"* EXCEPT ({', '.join(self._field_names)}, ragged)",
+            f"{array_of(self._field_names)} AS fields",
+            f"coalesce({field_count('ragged')}, {self.width}) AS n_fields",
         )
-        values = {name: typed(name, data_type) for name, data_type in RAW_COLUMNS.items()}
-        return picked.selectExpr("file_id", "rejected", "rejected_fields", *aliased(values))
 
+    @property
+    def _field_names(self) -> list[str]:
+        return [f"field_{place}" for place in range(self.width)]
 
-class HeaderIndex:
-    """The header of each file, measured once, and the positional schema that fits them all.
 
-    ``lines`` has ``file_id``, the ``header_text`` and the column ``key`` that records are joined on.
+class Deliveries:
+    """Raw files as the header of each, and the non-empty records that follow the headers.
+
+    ``header_lines`` has ``file_id``, ``header_text`` and the column ``key``. Given the schema that
+    fits all headers, ``read_records`` returns that key with ``fields`` and ``n_fields``.
     """
 
-    def __init__(self, lines: DataFrame, key: str, fold_case: bool = False):
-        frozen, size = freeze_and_measure(
-            lines,
+    def __init__(
+        self,
+        header_lines: DataFrame,
+        read_records: Callable[[PositionalSchema], DataFrame],
+        key: str,
+        fold_header_case: bool = False,
+    ):
+        lines, size = freeze_and_measure(
+            header_lines,
             width=f"coalesce(max({field_count('header_text')}), 1)",
             n_bytes=table_bytes("header_text", f"string({key})"),
         )
+        schema = PositionalSchema(size["width"])
+        name = "lower(name)" if fold_header_case else "name"
+        header = f"transform(slice(fields, 1, n_fields), name -> coalesce({name}, '')) AS header"
+        parsed = schema.parse(lines, "header_text")
+        self._headers = parsed.selectExpr("* EXCEPT (fields, n_fields)", header)
+        self._header_bytes = _HEADER_GROWTH * size["n_bytes"]
+        self._records = read_records(schema)
         self._key = key
-        self._n_bytes = _HEADER_GROWTH * size["n_bytes"]
-        self._field_names = [f"field_{place}" for place in range(size["width"])]
-        self.schema = ", ".join(f"{name} string" for name in (*self._field_names, "ragged"))
-
-        name = "lower(name)" if fold_case else "name"
-        header = f"transform(slice(fields, 1, n_fields), name -> coalesce({name}, ''))"
-        columns = f"array({literals(RAW_COLUMNS)})"
-        places = f"transform({columns}, name -> int(array_position(header, name)) - 1)"
-        self._headers = (
-            self._gathered(self.parse(frozen, "header_text"))
-            .selectExpr("* EXCEPT (fields, n_fields)", f"{header} AS header")
-            .selectExpr("*", f"{places} AS places")
-        )
 
-    def parse(self, rows: DataFrame, text: str) -> DataFrame:
-        """Replace a column of record text by the columns of the positional schema."""
-        options = literals(item for pair in _READ_OPTIONS.items() for item in pair)
-        parsed = f"from_csv({text}, {literal(self.schema)}, map({options})) AS _parsed"
-        return rows.selectExpr(f"* EXCEPT ({text})", parsed).selectExpr(
-            "* EXCEPT (_parsed)", "_parsed.*"
-        )
+    @property
+    def headers(self) -> DataFrame:
+        """The ``file_id`` and the array ``header`` of each file."""
+        return self._headers.selectExpr("file_id", "header")
 
-    def bind(self, positional: DataFrame) -> Deliveries:
-        """Give records that were read with the positional schema the header of their file."""
-        records = lookup(self._gathered(positional), self._headers, [self._key], self._n_bytes)
-        return Deliveries(
-            self._headers.selectExpr("file_id", "header"),
-            records.selectExpr(
-                "file_id", "header", "fields", "places", "n_fields > size(header) AS rejected"
-            ),
-        )
+    def records(self, *header_facts: str) -> DataFrame:
+        """Each record's ``file_id`` and ``fields``, and the given expressions over its ``header``.
 
-    def _gathered(self, positional: DataFrame) -> DataFrame:
-        width = len(self._field_names)
-        return positional.selectExpr(
-            f"* EXCEPT ({', '.join(self._field_names)}, ragged)",
-            f"{array_of(self._field_names)} AS fields",
-            f"if(ragged IS NULL, {width}, {field_count('ragged')}) AS n_fields",
+        It is ``rejected`` if it has more fields than the header's ``n_names``.
+        """
+        identity = dict.fromkeys([self._key, "file_id"])
+        headers = self._headers.selectExpr(*identity, "size(header) AS n_names", *header_facts)
+        joined = lookup(self._records, headers, [self._key], self._header_bytes)
+        return joined.selectExpr("*", "n_fields > n_names AS rejected")
+
+    def typed(self, columns: Mapping[str, str] = RAW_COLUMNS) -> DataFrame:
+        """Every record with ``file_id``, ``rejected`` and the named ``columns`` in their types.
+
+        What is absent, missing or unreadable is null. ``rejected_fields`` shows a rejected record.
+        """
+        places = array_of(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
+        picked = self.records(f"{places} AS places").selectExpr(
+            "file_id",
+            "rejected",
+            "if(rejected, fields, NULL) AS rejected_fields",
+            *(f"get(fields, places[{i}]) AS field_{i}" for i in range(len(columns))),
         )
+        values = {name: typed(f"field_{i}", columns[name]) for i, name in enumerate(columns)}
+        return picked.selectExpr("file_id", "rejected", "rejected_fields", *aliased(values))
 
 
 def read_deliveries(
@@ -143,11 +153,28 @@ def read_deliveries(
         .agg(F.expr("min_by(value, line) AS header_text"))
         .selectExpr("*", f"{_file_id('path', files.absolute_path(spark, root))} AS file_id")
     )
-    index = HeaderIndex(first_lines, "path", options.fold_header_case)
-    records = spark.read.options(**_READ_OPTIONS, columnPruning=False).csv(
-        paths, index.schema, header=True, multiLine=options.multi_line, recursiveFileLookup=True
-    )
-    return index.bind(records.selectExpr("*", "_metadata.file_path AS path"))
+
+    def read_records(schema: PositionalSchema) -> DataFrame:
+        rows = spark.read.options(**_READ_OPTIONS, columnPruning=False).csv(
+            paths, schema.ddl, header=True, multiLine=options.multi_line, recursiveFileLookup=True
+        )
+        return schema.gather(rows.selectExpr("*", "_metadata.file_path AS path"))
+
+    return Deliveries(first_lines, read_records, "path", options.fold_header_case)
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for listing and reading deliveries, which are many and differ much in size.
+
+    Spark would list each folder in a task of its own. It would also count every file as 4 MB more
+    than it is, and so give the first task all the largest files where most are small.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    return default_settings(spark, settings)
 
 
 def listing_fingerprint(spark: SparkSession, root: str) -> str:

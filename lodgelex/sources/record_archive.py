@@ -1,12 +1,17 @@
-"""Raw deliveries kept as a table of ``(file_id, record_no, csv_text)``, record 0 being the header."""
+"""Raw deliveries kept as a table of ``(file_id, record_no, csv_text)``. Record 0 is the header."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelex.session import shuffle_width
 from lodgelex.sources.formats import CSV_FILE_RECORDS
-from lodgelex.sources.raw_csv import Deliveries, HeaderIndex
+from lodgelex.sources.raw_csv import Deliveries
+
+# Parts are sized to give each task several, which evens the tasks out.
+PARTS_PER_TASK = 8
+SHORTEST_PART_RECORDS = 2_000
 
 # Stands in for a lost header. It names no column, so the delivery is reported and not overlooked.
 _BLANK_HEADER = """'""'"""
@@ -14,24 +19,25 @@ _BLANK_HEADER = """'""'"""
 
 def parse_archive(archive: DataFrame) -> Deliveries:
     """Parse archived records where they are, just as they would be read from files."""
-    index = HeaderIndex(_header_lines(archive), "file_id")
     body = archive.where("record_no <> 0 AND csv_text <> ''").selectExpr("file_id", "csv_text")
-    return index.bind(index.parse(body, "csv_text"))
+    header_lines = _header_lines(archive)
+    return Deliveries(header_lines, lambda schema: schema.parse(body, "csv_text"), key="file_id")
 
 
 def export_archive(
-    archive: DataFrame,
-    folder: str,
-    group_by: Sequence[str] = (),
-    file_records: int = CSV_FILE_RECORDS,
+    archive: DataFrame, folder: str, group_by: Sequence[str] = (), file_records: int | None = None
 ) -> None:
     """Lay archived records out as CSV files under ``folder``, which must not exist yet.
 
-    A delivery becomes the folder ``file_id=<id>``, below one folder for each of the ``group_by``
-    columns. A long one is cut into parts that repeat its header, so that no task writes or reads
-    more than ``file_records`` of it.
+    A long delivery is cut into parts of ``file_records`` that repeat its header, so that no task
+    has to write or read all of it. A part lies in ``part=<number>/file_id=<id>``, below one folder
+    for each of the ``group_by`` columns.
     """
-    layout = [*group_by, "file_id", "part"]
+    width = shuffle_width(archive.sparkSession)
+    if file_records is None:
+        even_share = archive.count() // (PARTS_PER_TASK * width)
+        file_records = min(max(even_share, SHORTEST_PART_RECORDS), CSV_FILE_RECORDS)
+    layout = [*group_by, "part", "file_id"]
     placed = archive.selectExpr("*", f"greatest(record_no - 1, 0) div {file_records} AS part")
     part_headers = (
         placed.selectExpr(*layout)
@@ -42,7 +48,7 @@ def export_archive(
     body = placed.where("record_no <> 0").selectExpr(*layout, "record_no", "csv_text")
     (
         part_headers.union(body)
-        .repartition(*layout)
+        .repartition(width, *layout)
         .sortWithinPartitions(*layout, F.asc_nulls_first("record_no"))
         .drop("record_no")
         .write.partitionBy(*layout)

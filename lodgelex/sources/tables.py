@@ -29,6 +29,9 @@ from lodgelex.sources.formats import Csv, Parquet
 SaveMode = Literal["replace", "append", "fail"]
 SAVE_MODES = ("replace", "append", "fail")
 
+# A stream appends a part with every batch. Beyond this many, small ones are joined.
+MAX_PARTS = 256
+
 
 class MissingTableError(LookupError):
     """No finished table has that name."""
@@ -168,7 +171,7 @@ class Table:
             if stored != given:
                 raise ColumnMismatchError(f"{self.path} has columns {stored}, not {given}")
             part = self._write(rows.selectExpr(*map(quoted, stored)))
-            state = replace(previous, parts=(*previous.parts, part))
+            state = self._consolidated(replace(previous, parts=(*previous.parts, part)))
         else:
             part = self._write(rows)
             state = replace(previous, columns=rows.schema.jsonValue(), parts=(part,), changes=())
@@ -199,6 +202,14 @@ class Table:
         self.file_format.write(counted, f"{self.path}/{folder}")
         return Part(folder, **observation.get)
 
+    def _consolidated(self, state: Commit) -> Commit:
+        """Rewrite the smaller half of too many parts as one. The large ones are left alone."""
+        if len(state.parts) <= MAX_PARTS:
+            return state
+        by_size, half = sorted(state.parts, key=lambda part: part.n_rows), len(state.parts) // 2
+        joined = self._write(self._scan(by_size[:half], state))
+        return replace(state, parts=(*by_size[half:], joined))
+
     def _publish(
         self, state: Commit, properties: Mapping[str, Any] | None, batch: StreamBatch | None
     ) -> None:
@@ -212,6 +223,6 @@ class Table:
         files.publish_text(self.spark, self._commit_path(commit.number), text)
 
 
-def made_from(source: str, tables: Iterable[Table]) -> bool:
+def made_from(source: object, tables: Iterable[Table]) -> bool:
     """Whether every table is finished and has ``source`` as the property of that name."""
     return all((table.latest() or Commit()).properties.get("source") == source for table in tables)

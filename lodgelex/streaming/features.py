@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from lodgelex.operators.deliveries import accepted_records, rejected_records
 from lodgelex.operators.edits import EDIT_COLUMNS
 from lodgelex.operators.features import drop_metadata, review_features
-from lodgelex.session import collect_bounded
+from lodgelex.session import collect_bounded, freeze
 from lodgelex.settings import LabelCuts
 from lodgelex.sources.keyed_table import KeyedTable
-from lodgelex.sources.raw_csv import CsvOptions, read_deliveries
+from lodgelex.sources.raw_csv import CsvOptions, many_small_files, read_deliveries
 from lodgelex.sources.tables import StreamBatch, Table
 from lodgelex.streaming.feed import ANY_FILE_AGE, first_deliveries
 from lodgelex.streaming.runner import StreamRun, append_stream, merge_stream, start_stream
@@ -32,7 +32,7 @@ def stream_features(
 def stream_latest_features(
     feed: DataFrame, table: KeyedTable, run: StreamRun, cuts: LabelCuts = LabelCuts()
 ) -> StreamingQuery:
-    """Keep a feature table at each review's newest edit, with the count ``n_events`` of them all."""
+    """Keep a feature table at each review's newest edit, and count its edits in ``n_events``."""
 
     def counted_features(new: DataFrame) -> DataFrame:
         return review_features(new, cuts).selectExpr("*", "1L AS n_events")
@@ -60,14 +60,12 @@ def stream_raw_files(
         paths = [row.path for row in collect_bounded(listing, batch_files, "new files")]
         if not paths:
             return
-        records = drop_metadata(read_deliveries(spark, raw_root, options, paths).typed()).persist()
-        try:
-            if not rejected.holds(batch):
-                n_rejected = rejected.save(rejected_records(records), "append", batch=batch)
-                logger.info("rejected %d records of %d new files", n_rejected, len(paths))
-            table.save(review_features(accepted_records(records), cuts), "append", batch=batch)
-        finally:
-            records.unpersist()
+        parsed = read_deliveries(listing.sparkSession, raw_root, options, paths)
+        records = freeze(drop_metadata(parsed.typed()))
+        if not rejected.holds(batch):
+            n_rejected = rejected.save(rejected_records(records), "append", batch=batch)
+            logger.info("rejected %d records of %d new files", n_rejected, len(paths))
+        table.save(review_features(accepted_records(records), cuts), "append", batch=batch)
 
     new_files = spark.readStream.load(
         raw_root,
@@ -77,4 +75,5 @@ def stream_raw_files(
         maxFilesPerTrigger=batch_files,
         maxFileAge=ANY_FILE_AGE,
     )
-    return start_stream(new_files.selectExpr("path"), table, store, run)
+    with many_small_files(spark):
+        return start_stream(new_files.selectExpr("path"), table, store, run)

@@ -1,13 +1,12 @@
 """Starting a stream that writes each micro-batch to a table exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lodgelex.session import shuffle_width
+from lodgelex.session import default_settings, shuffle_width
 from lodgelex.sources.keyed_table import KeyedTable
 from lodgelex.sources.tables import StreamBatch, Table
 
@@ -58,7 +57,8 @@ def start_stream(
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(store_once).trigger(**trigger)
     defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-    with _defaults(spark, defaults):
+    # A stream copies the settings of the session as it starts.
+    with default_settings(spark, defaults):
         return writer.start(checkpointLocation=run.checkpoint)
 
 
@@ -76,16 +76,3 @@ def merge_stream(
 ) -> StreamingQuery:
     """Merge in what ``prepare`` makes of each micro-batch."""
     return start_stream(rows, table, lambda new, batch: table.merge(prepare(new), batch), run)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A stream copies the session's settings as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

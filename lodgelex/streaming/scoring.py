@@ -13,7 +13,9 @@ from lodgelex.streaming.feed import first_deliveries
 from lodgelex.streaming.runner import StreamRun, append_stream
 
 
-def stream_vectors(feed: DataFrame, version: Version, table: Table, run: StreamRun) -> StreamingQuery:
+def stream_vectors(
+    feed: DataFrame, version: Version, table: Table, run: StreamRun
+) -> StreamingQuery:
     """Append each event's sparse vector ``features``, with the ``model_version`` that made it."""
     vectorizer = version.load_vectorizer()
 

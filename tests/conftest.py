@@ -21,7 +21,8 @@ def spark():
         # Far from UTC, so that any result which depends on the session's time zone shows it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", conf)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*, 2]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
 

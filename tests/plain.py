@@ -46,7 +46,8 @@ def review_terms(data_dir):
 
 def review_labels(data_dir):
     """The sentiment of each hotel review that has one, by its id."""
-    labels = {r["review_id"]: sentiment(r["reviewer_score"]) for r in read(data_dir, "hotel_reviews")}
+    reviews = read(data_dir, "hotel_reviews")
+    labels = {review["review_id"]: sentiment(review["reviewer_score"]) for review in reviews}
     return {review_id: label for review_id, label in labels.items() if label}
 
 

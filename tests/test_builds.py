@@ -34,7 +34,7 @@ def _actions(outcomes):
 
 
 def _assert_fitted_on_train_only(rows, documents):
-    train = [(row, counts) for row, counts in zip(rows, documents, strict=True) if row.split == "train"]
+    train = [pair for pair in zip(rows, documents, strict=True) if pair[0].split == "train"]
     labels = [row.sentiment for row in rows]
     assert Counter(row.sentiment for row, _ in train) == plain.train_sizes(labels)
     idf = plain.fit(counts for _, counts in train)
@@ -80,13 +80,15 @@ def test_only_passing_files_reach_the_vectors(spark, odd_dir):
 
     rows = builds.rebuild_all_layers(spark, odd_dir).collect()
     assert Counter(row[:3] for row in rows) == expected
-    _assert_fitted_on_train_only(rows, [plain.term_counts(row.clean_review.split()) for row in rows])
+    documents = [plain.term_counts(row.clean_review.split()) for row in rows]
+    _assert_fitted_on_train_only(rows, documents)
 
 
 def test_features_without_a_key_can_be_vectorized(spark, workspace):
     copies = review_features(_raw(spark, 30).union(_raw(spark, 30))).drop("review_id")
     result = vectorize(copies, workspace.version())
-    assert (result.train.count(), result.test.count()) == (result.n_train, result.n_test) == (48, 12)
+    assert (result.train.count(), result.test.count()) == (48, 12)
+    assert (result.n_train, result.n_test) == (48, 12)
 
 
 def test_a_stopped_build_resumes_and_ends_like_a_fresh_one(spark, workspace, tmp_path, monkeypatch):
@@ -95,9 +97,11 @@ def test_a_stopped_build_resumes_and_ends_like_a_fresh_one(spark, workspace, tmp
     write_delivery(raw / "b.csv", seed=2)
     write_delivery(raw / "faulty.csv", seed=3, last_score="11")
 
+    def failing_features(workspace):
+        return failing(feature_store.passing_features(workspace), "reviewer_score", 9)
+
     with monkeypatch.context() as patch, pytest.raises(BuildStoppedError) as stop:
-        sound = rebuilding.passing_features
-        patch.setattr(rebuilding, "passing_features", lambda w: failing(sound(w), "reviewer_score", 9))
+        patch.setattr(rebuilding, "passing_features", failing_features)
         rebuild(workspace, str(raw))
     assert _actions(stop.value.outcomes) == ["ran", "ran", "stopped", "not_reached"]
     assert not workspace.feature_table().exists()
@@ -121,7 +125,8 @@ def test_the_store_is_untouched_if_no_file_passes(spark, workspace, tmp_path):
     write_delivery(tmp_path / "raw" / "faulty.csv", last_score="good")
     with pytest.raises(BuildStoppedError, match="no file passed"):
         rebuild(workspace, str(tmp_path / "raw"))
-    assert list(bag(workspace.file_verdicts.read(), "file_id", "n_score_missing")) == [("faulty.csv", 1)]
+    verdicts = bag(workspace.file_verdicts.read(), "file_id", "n_score_missing")
+    assert list(verdicts) == [("faulty.csv", 1)]
     assert file_states(Path(workspace.feature_table().path)) == before
 
 
@@ -158,7 +163,8 @@ def test_versions_are_restored_as_they_were_cut(spark, workspace):
 def test_vectors_of_an_earlier_vectorizer_are_refused(spark, workspace):
     features, version = review_features(_raw(spark)), workspace.version()
     vectorize(features, version)
-    split_and_fit(features, version, BuildSettings(vectorizer=VectorizerSettings(sublinear_tf=False)))
+    plain_counts = VectorizerSettings(sublinear_tf=False)
+    split_and_fit(features, version, BuildSettings(vectorizer=plain_counts))
     with pytest.raises(VersionMismatchError):
         load_vectors(version)
 
@@ -189,7 +195,7 @@ def test_late_and_repeated_batches_of_edits_change_nothing(spark, workspace):
         feature_store.merge_edits(table, failing(_edits(spark, [(9, 2, 9, "lost")]), "review_id"))
 
     assert bag(table.read()) == merged and merged.total() == 61
-    edited = bag(table.read().where("event_id IS NOT NULL"), "review_id", "clean_review", "sentiment")
+    edited = bag(table.read().where("event_id > 0"), "review_id", "clean_review", "sentiment")
     assert set(edited) == {(0, "newest", None), (1, "undated", None), (99, "added", None)}
 
 

@@ -9,6 +9,7 @@ from lodgelex.operators.column_contracts import load_contract
 from lodgelex.sources.database import embedded_database_url
 from tests import plain
 from tests.helpers import bag, write_delivery
+from tests.odd_rows import KEPT_HEADER
 
 
 @pytest.fixture
@@ -49,6 +50,17 @@ def test_validation_fails_on_bad_data_and_on_a_stricter_contract(run, workspace,
     assert workspace.feature_table().head().n_rows == 89
 
 
+def test_validation_fails_on_a_column_that_does_not_belong(run, raw):
+    (raw / "c.csv").write_text(f"{KEPT_HEADER},channel\n9,good,bad,1,1,web\n")
+    assert run("validate", "--raw", raw) == 1
+
+
+def test_a_query_is_run_by_its_name(run, workspace, odd_dir, capsys):
+    assert run("query", "sentiment_class_profile", "--data", odd_dir) == 0
+    assert workspace.output("sentiment_class_profile").head().n_rows == 3
+    assert "NEUTRAL" in capsys.readouterr().out
+
+
 def test_the_feature_table_can_live_in_a_database(spark, run, workspace, raw, tmp_path):
     url = embedded_database_url(spark, str(tmp_path))
     assert run("load-store", "--raw", raw, "--jdbc-url", url) == 0

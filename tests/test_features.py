@@ -1,5 +1,6 @@
 """Combining, cleaning, tokenizing and labelling."""
 
+import itertools
 import json
 import math
 import random
@@ -56,9 +57,10 @@ def test_halves_are_joined_and_cleaned(spark):
 
 def test_random_text_agrees_with_plain_python(spark):
     rng = random.Random(1)
-    pieces = ["no", "No ", " positive", "NEGATIVE", "ab", "é", "İ", "K", "1", "'", *text.WHITE_SPACE]
-    halves = ["".join(rng.choices(pieces + [" "] * 9, k=rng.randrange(9))) for _ in range(4_000)]
-    for row in _built(spark, [(*pair, 9.0) for pair in zip(halves[::2], halves[1::2], strict=True)]):
+    pieces = ["no", "No ", " positive", "NEGATIVE", "ab", "é", "İ", "K", "1", "'"]
+    pieces += [*text.WHITE_SPACE, *" " * 9]
+    halves = ["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(4_000)]
+    for row in _built(spark, [(*pair, 9.0) for pair in itertools.batched(halves, 2)]):
         tokens = plain.review_tokens(row)
         assert row.full_review == f"{row.positive_review} {row.negative_review}".strip()
         assert (row.clean_review, row.tokens) == (" ".join(tokens), json.dumps(tokens))
@@ -77,7 +79,7 @@ def test_cuts_can_move_but_must_rise(spark):
 
 
 def test_metadata_goes_by_exact_name_and_other_columns_stay(spark):
-    rows = spark.createDataFrame([(1.0, 2.0, "x", "y")], "LAT double, lng double, tags string, b string")
+    rows = spark.createDataFrame([(1.0, 2.0, "x", "y")], ["LAT", "lng", "tags", "b"])
     assert drop_metadata(rows).columns == ["LAT", "b"]
 
 
@@ -94,7 +96,8 @@ def test_null_text_reaches_the_model_as_empty(spark):
 
 
 def test_values_and_names_survive_being_written_as_sql(spark):
-    values = ["it's", "a\\nb\\", "${spark.app.name}", "%_\n\"", -(2**63), 0.1, -math.inf, True, None]
+    values = ["it's", "a\\nb\\", "${spark.app.name}", "%_\n\""]
+    values += [-(2**63), 0.1, -math.inf, True, None]
     columns = [f"{literal(value)} AS {quoted(f'a`.{i}')}" for i, value in enumerate(values)]
     row = spark.range(1).selectExpr(*columns).first()
     assert row.asDict() == {f"a`.{i}": value for i, value in enumerate(values)}

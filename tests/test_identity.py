@@ -101,8 +101,9 @@ def test_review_keys_agree_with_plain_python(spark, odd_dir):
 
 
 def test_copies_are_equal_by_value(spark):
-    values = [(None, math.nan), (None, math.nan), ("", math.nan), ("a", 0.0), ("a", -0.0), ("a", None)]
-    rows = spark.createDataFrame([(i, *v) for i, v in enumerate(values)], "id int, a string, x double")
+    texts = [None, None, "", "a", "a", "a"]
+    numbers = [math.nan, math.nan, math.nan, 0.0, -0.0, None]
+    rows = spark.createDataFrame(zip(range(6), texts, numbers, strict=True), ["id", "a", "x"])
     keyed = with_review_keys(rows, ["a", "x"], order_by="id").orderBy("id").collect()
     assert [row.n_copies for row in keyed] == [2, 2, 1, 2, 2, 1]
 

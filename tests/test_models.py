@@ -101,11 +101,12 @@ def test_undefined_ratios_are_zero(spark):
 
 @pytest.mark.parametrize("kind", ["bayes", "logistic"])
 @pytest.mark.parametrize(("low_score", "low_class"), [(3.0, "NEGATIVE"), (9.0, "POSITIVE")])
-def test_a_class_that_was_never_seen_is_never_predicted(spark, workspace, kind, low_score, low_class):
+def test_an_unseen_class_is_never_predicted(spark, workspace, kind, low_score, low_class):
     rows = [("lovely view", None, 9.0)] * 8 + [("dirty room", None, low_score)] * 6
     reviews = review_features(raw_reviews(spark, [*rows, (None, None, None)]))
     train_for_serving(reviews, workspace.version(), kind)
-    found = classify_reviews(workspace.version().load_scorer(), reviews, ["review_id", "clean_review"])
+    scorer = workspace.version().load_scorer()
+    found = classify_reviews(scorer, reviews, ["review_id", "clean_review"])
     assert set(bag(found, "clean_review", "predicted", "p_neutral")) == {
         ("lovely view", "POSITIVE", 0),
         ("dirty room", low_class, 0),
@@ -123,7 +124,8 @@ def test_a_classifier_is_refused_beside_another_vectorizer(spark, workspace):
 
 def test_cross_validation_finds_a_config_that_beats_guessing(spark, medium_dir):
     predictions = learning.cross_validate_configs(spark, medium_dir)
-    texts = [t for t in plain.read(medium_dir, "labeled_reviews") if t["given_label"] in plain.CLASSES]
+    given = plain.read(medium_dir, "labeled_reviews")
+    texts = [text for text in given if text["given_label"] in plain.CLASSES]
     by_config = defaultdict(list)
     for row in predictions.collect():
         by_config[row.config_name].append((row.given_label, row.predicted))
@@ -178,7 +180,8 @@ def test_each_fold_is_predicted_from_the_others_alone(request, spark, limits):
 
 
 def test_logistic_regression_reaches_its_minimum(spark, medium_dir, matrix):
-    fitted = {(r.term, r.sentiment): r for r in learning.fit_logistic_model(spark, medium_dir).collect()}
+    rows = learning.fit_logistic_model(spark, medium_dir).collect()
+    fitted = {(row.term, row.sentiment): row for row in rows}
     assert len(fitted) == 3 * len(matrix.terms)
     weights = np.array([[fitted[t, c].coefficient for c in plain.CLASSES] for t in matrix.terms])
     intercepts = np.array([fitted[matrix.terms[0], c].intercept for c in plain.CLASSES])

@@ -1,27 +1,19 @@
 """Every query that has a DuckDB statement beside it must return what that statement does."""
 
-import importlib
+import inspect
 import math
-import pkgutil
 
 import duckdb
 import pytest
 
-from lodgelex import queries
+from lodgelex.queries.catalog import all_queries
 from tests import odd_rows
 
-
-def _statements():
-    found = {}
-    for listed in pkgutil.iter_modules(queries.__path__):
-        members = vars(importlib.import_module(f"{queries.__name__}.{listed.name}"))
-        for name, query in members.items():
-            if f"{name.upper()}_SQL" in members:
-                found[name] = (query, members[f"{name.upper()}_SQL"])
-    return found
-
-
-STATEMENTS = _statements()
+STATEMENTS = {
+    name: (query, statement)
+    for name, query in all_queries().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 
 NEED_NO_REVIEWS = [
     "build_features",
@@ -46,8 +38,9 @@ NEED_NO_REVIEWS = [
 
 HAVE_A_PATH_FOR_HUGE_DATA = [
     "class_separating_terms",
-    "csv_scan",
+    "diff_feature_versions",
     "hotel_top_complaints",
+    "read_raw_csv",
     "split_sizes_by_config",
     "tfidf_transform",
     "validate_raw_files",
@@ -74,7 +67,7 @@ def _compare(spark, data_dir, name):
     with duckdb.connect() as database:
         for table in odd_rows.BY_TABLE:
             database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        expected = database.execute(statement).to_arrow_table()
+        expected = database.sql(statement).to_arrow_table()
     actual = query(spark, data_dir).toArrow()
 
     assert actual.schema.names == expected.schema.names

@@ -5,10 +5,12 @@ import gzip
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 
-from lodgelex.operators.deliveries import delivery_verdicts
+from lodgelex.operators.deliveries import accepted_records, delivery_verdicts, inferred_columns
 from lodgelex.plans.ingest import land_raw_files
+from lodgelex.queries import raw_files
 from lodgelex.sources.raw_csv import CsvOptions, read_deliveries
 from lodgelex.sources.record_archive import export_archive, parse_archive
 from tests.helpers import bag, file_states, plan_of
@@ -41,6 +43,24 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert plan_of(records).count("FileScan csv") == 1
 
 
+def test_without_a_schema_types_and_values_are_those_that_pandas_infers(spark, tmp_path):
+    header = "a whole,b gappy,c.mixed,d text,e void\n"
+    content = header + "1,2,3,4,NA\n-5,,6.5e1,good,\n+7,8,.5,None,nan\n"
+    parsed = read_deliveries(spark, _deliver(tmp_path, {"a.csv": content}))
+    found = accepted_records(parsed.typed(inferred_columns(parsed))).drop("file_id").toPandas()
+    expected = pd.read_csv(tmp_path / "a.csv")
+    assert dict(found.dtypes) == dict(expected.dtypes)
+    assert found.to_json() == expected.to_json()
+
+
+def test_an_inferring_scan_keeps_what_the_raw_schema_cannot_hold(spark, odd_dir):
+    inferred, by_schema = raw_files.csv_scan(spark, odd_dir), raw_files.read_raw_csv(spark, odd_dir)
+    alike = ("bigint(file_id)", "positive_review", "tags", "lat")
+    assert bag(inferred, *alike) == bag(by_schema, *alike)
+    assert ("8,3",) in bag(inferred, "reviewer_score")
+    assert dict(inferred.dtypes)["extra"] == "bigint"
+
+
 def test_a_spreadsheet_export_is_read(spark, tmp_path):
     _deliver(tmp_path, {"Export.csv": '﻿Tags,Reviewer_Score\r\n"a, b",9.5\r\nc,7'})
     for multi_line in (True, False):

@@ -20,7 +20,8 @@ def unadaptive(spark):
 
 
 def _skewed(spark):
-    rows = spark.range(600).selectExpr("id", "CASE WHEN id < 300 THEN 0 WHEN id < 590 THEN id END AS key")
+    key = "CASE WHEN id < 300 THEN 0 WHEN id < 590 THEN id END AS key"
+    rows = spark.range(600).selectExpr("id", key)
     return rows, spark.range(400).selectExpr("id AS key", "-id AS value")
 
 

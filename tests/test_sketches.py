@@ -31,11 +31,12 @@ def test_frequent_terms(spark, odd_dir, one_in):
     for counts in plain.review_terms(odd_dir).values():
         exact.update(counts)
     threshold = exact.total() / one_in
-    found = sketches.frequent_term_estimates(inputs.hotel_features(spark, odd_dir), one_in).collect()
+    reviews = inputs.hotel_features(spark, odd_dir)
+    found = sketches.frequent_term_estimates(reviews, one_in).collect()
     assert {row.term for row in found} >= {term for term in exact if exact[term] >= threshold}
     for row in found:
         assert row.total_occurrences == exact.total()
-        assert threshold / 2 <= exact[row.term] <= row.estimated_cf <= exact[row.term] + threshold / 2
+        assert 0 <= row.estimated_cf - exact[row.term] <= threshold / 2 <= exact[row.term]
 
 
 def test_length_quantiles(spark, odd_dir):

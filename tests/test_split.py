@@ -13,8 +13,8 @@ from tests.helpers import bag, plan_of
 
 
 def _reviews(spark, count):
-    label = "CASE WHEN id * 10 < {0} THEN 'NEGATIVE' WHEN id * 3 < {0} THEN 'NEUTRAL' ELSE 'POSITIVE' END"
-    return spark.range(count).selectExpr("id", f"{label.format(count)} AS sentiment")
+    label = f"if(id * 10 < {count}, 'NEGATIVE', if(id * 3 < {count}, 'NEUTRAL', 'POSITIVE'))"
+    return spark.range(count).selectExpr("id", f"{label} AS sentiment")
 
 
 def _test_ids(sides):

@@ -99,7 +99,7 @@ def test_streamed_predictions_equal_batch_predictions(feed, workspace, stream_ro
     version, table = workspace.version("v7"), workspace.output("predictions")
     reviews = review_features(distinct_events(feed))
     train_for_serving(reviews, version)
-    stream_roughly(lambda events, run: scoring.stream_predictions(events, version, table, run), table)
+    stream_roughly(lambda new, run: scoring.stream_predictions(new, version, table, run), table)
     expected = classify_reviews(version.load_scorer(), reviews, ["event_id"])
     assert bag(table.read(), *expected.columns) == bag(expected)
     assert set(bag(table.read(), "model_version")) == {("v7",)}
@@ -115,12 +115,15 @@ def test_each_raw_file_and_reject_is_stored_once(spark, workspace, tmp_path, run
         if wave == 2:
             os.utime(raw / names[wave], (631152000, 631152000))
 
-    run_roughly(deliver, lambda: features.stream_raw_files(spark, str(raw), table, rejected, run), table)
+    def start():
+        return features.stream_raw_files(spark, str(raw), table, rejected, run)
+
+    run_roughly(deliver, start, table)
     assert bag(table.read(), "file_id") == {(name,): 29 for name in names}
     assert bag(rejected.read(), "file_id") == {(name,): 1 for name in names}
 
 
-def test_a_running_stream_takes_small_batches_and_leaves_the_session_as_it_was(spark, feed, tmp_path):
+def test_a_running_stream_takes_small_batches_and_changes_no_setting(spark, feed, tmp_path):
     feed.repartition(3).write.parquet(str(tmp_path / "inbox"))
     settings, monitor = spark.conf.getAll, monitors.DailyQuality(spark, str(tmp_path / "counts"))
     run = StreamRun(str(tmp_path / "checkpoint"), interval="0 seconds")

@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
-from lodgelex.sources import keyed_table
+from lodgelex.sources import keyed_table, tables
 from lodgelex.sources.database import DatabaseStore, embedded_database_url
 from lodgelex.sources.formats import Csv
 from lodgelex.sources.keyed_table import KeyedTable
@@ -94,6 +95,27 @@ def test_a_failed_write_changes_nothing(spark, table):
     assert _ids(table.read()) == [7]
 
 
+def test_tasks_that_die_halfway_and_are_retried_lose_and_repeat_nothing(spark, table):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a lost executor, made up for the test")
+
+    rows = _numbers(spark, 0, 50)
+    assert table.save(rows.mapInArrow(dying_once, rows.schema)) == 50
+    assert _ids(table.read()) == list(range(50))
+
+
+def test_many_small_appends_are_joined_and_large_parts_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table = Table(spark, str(tmp_path))
+    table.save(_numbers(spark, 0, 20))
+    for number in range(20, 26):
+        table.save(_numbers(spark, number, number + 1), "append")
+    assert _ids(table.read()) == list(range(26))
+    assert len(table.verify().parts) == 3 and table.commit(1).parts[0] in table.head().parts
+
+
 def test_an_open_dataframe_keeps_its_state(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.save(_numbers(spark, 0, 2))

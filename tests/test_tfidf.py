@@ -80,14 +80,16 @@ def test_vectors_agree_with_plain_python(request, spark, settings, limits):
 
     model = fit_tfidf(_documents(spark, texts[:200]), settings)
     assert (_terms(model), model.n_documents) == (list(idf), 200)
-    for vector, document in zip(_dense(model.transform(_documents(spark, texts))), counts, strict=True):
+    found = _dense(model.transform(_documents(spark, texts)))
+    for vector, document in zip(found, counts, strict=True):
         weights = plain.weights(document, idf, settings.sublinear_tf)
         assert vector == pytest.approx([weights.get(term, 0) for term in idf])
 
 
 def test_documents_can_be_taken_out_of_statistics(spark):
     documents = _documents(spark, random_texts(60))
-    signed = documents.selectExpr("*", "1 AS n").union(documents.where("id < 20").selectExpr("*", "-1"))
+    taken_out = documents.where("id < 20").selectExpr("*", "-1 AS n")
+    signed = documents.selectExpr("*", "1 AS n").union(taken_out)
     remaining = terms.term_statistics(signed, "clean_review", copies="n").where("df > 0")
     assert bag(remaining) == bag(terms.term_statistics(documents.where("id >= 20"), "clean_review"))
 

@@ -17,11 +17,13 @@ COUNT = WORD_COUNTS[0]
 
 @pytest.fixture
 def sound(spark):
-    return review_features(raw_reviews(spark, [("fine", "cold", 2.5), ("good", "No Negative", 10.0)]))
+    rows = [("fine", "cold", 2.5), ("good", "No Negative", 10.0)]
+    return review_features(raw_reviews(spark, rows))
 
 
 def _findings(features, severity, contract=None):
-    rows = validation.validation_report(features, validation.all_checks(features, contract)).collect()
+    checks = validation.all_checks(features, contract)
+    rows = validation.validation_report(features, checks).collect()
     assert {row.passed for row in rows} == {all(row.severity != "error" for row in rows)}
     return {(r.check_name, r.column_name): r.n_rows for r in rows if r.severity == severity}
 
@@ -37,7 +39,7 @@ def test_sound_features_pass_with_warnings_and_every_class(sound):
     assert list(_findings(sound, "info").values()) == [1, 0, 1]
 
 
-def test_missing_unexpected_and_retyped_columns_are_errors(sound):
+def test_missing_unexpected_and_retyped_columns_are_errors(workspace, sound):
     broken = _changed(sound.drop("tokens"), extra="1", reviewer_score="9L", clean_review="0")
     assert set(_findings(broken, "error")) == {
         ("missing_column", "tokens"),
@@ -46,7 +48,7 @@ def test_missing_unexpected_and_retyped_columns_are_errors(sound):
         ("wrong_type", "clean_review"),
     }
     with pytest.raises(validation.ValidationError, match="missing_column in tokens"):
-        validation.require_columns(broken)
+        require_valid(workspace, broken)
 
 
 def test_an_integer_column_with_a_null_counts_as_float(sound):
