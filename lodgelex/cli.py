@@ -7,19 +7,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lodgelex.errors import LodgelexError, ValidationError
 from lodgelex.operators.column_contracts import load_contract
 from lodgelex.operators.edits import EDIT_COLUMNS, latest_edits
 from lodgelex.operators.features import review_features
-from lodgelex.operators.split import ImpossibleSplitError
-from lodgelex.operators.tfidf import EmptyVocabularyError
-from lodgelex.operators.validation import ValidationError
 from lodgelex.plans import feature_store, ingest, rebuild, refresh, releases, training, vectorize
-from lodgelex.plans.version import VersionMismatchError
 from lodgelex.plans.workspace import FEATURE_TABLE, FIRST_VERSION, Workspace
 from lodgelex.queries.catalog import all_queries
 from lodgelex.session import build_session
 from lodgelex.settings import BuildSettings, LabelCuts, SplitSettings, VectorizerSettings
-from lodgelex.sources import tables
+from lodgelex.sources import files, tables
 from lodgelex.sources.database import DatabaseStore
 from lodgelex.sources.formats import read_parquet_spread
 from lodgelex.sources.raw_csv import CsvOptions
@@ -32,19 +29,6 @@ logger = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
 
-# Refusals that a person can act on. They end the command with a message and status 1.
-REFUSALS = (
-    EmptyVocabularyError,
-    ImpossibleSplitError,
-    ValidationError,
-    VersionMismatchError,
-    rebuild.BuildStoppedError,
-    tables.ColumnMismatchError,
-    tables.DamagedTableError,
-    tables.MissingTableError,
-    tables.TableExistsError,
-)
-
 MONITORS = {
     "daily-quality": monitors.DailyQuality,
     "class-shares": monitors.WeeklyClassShares,
@@ -122,9 +106,14 @@ def _settings(args: Arguments, cuts: LabelCuts = LabelCuts()) -> BuildSettings:
     return BuildSettings(cuts, SplitSettings(args.test_size, args.random_state), _vectorizer(args))
 
 
+def _parquet(workspace: Workspace, path: str) -> DataFrame:
+    files.require(workspace.spark, path)
+    return read_parquet_spread(workspace.spark, path)
+
+
 def _raw(workspace: Workspace, args: Arguments) -> DataFrame:
     if args.raw_format == "parquet":
-        return read_parquet_spread(workspace.spark, args.raw)
+        return _parquet(workspace, args.raw)
     return ingest.land_raw_files(workspace, args.raw, _csv(args))
 
 
@@ -180,7 +169,7 @@ def _train(workspace: Workspace, args: Arguments) -> None:
 def _classify(workspace: Workspace, args: Arguments) -> None:
     """Predict the newest state of each review in a feed, with a version's stored models."""
     scorer = workspace.version(args.label).load_scorer()
-    backlog = latest_edits(workspace.spark.read.parquet(args.feed).selectExpr(*EDIT_COLUMNS))
+    backlog = latest_edits(_parquet(workspace, args.feed).selectExpr(*EDIT_COLUMNS))
     keep = ["review_id", "event_id", "sentiment"]
     predictions = training.classify_reviews(scorer, review_features(backlog), keep)
     logger.info("classified %d reviews", workspace.output(args.output).save(predictions))
@@ -188,7 +177,7 @@ def _classify(workspace: Workspace, args: Arguments) -> None:
 
 def _merge_edits(workspace: Workspace, args: Arguments) -> None:
     """Merge a feed of new and edited reviews into the feature table."""
-    feed = workspace.spark.read.parquet(args.feed)
+    feed = _parquet(workspace, args.feed)
     feature_store.merge_backlog(workspace.feature_table(args.table), feed, _cuts(args))
 
 
@@ -305,7 +294,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("lodgelex").setLevel(logging.INFO)
     try:
         args.run(Workspace(build_session(), args.root), args)
-    except REFUSALS as refusal:
+    except (LodgelexError, FileNotFoundError) as refusal:
         logger.error("%s", refusal)
         return 1
     return 0

@@ -11,15 +11,18 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # A vectorizer word: two or more letters, numbers or underscores of any script.
 WORD_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
+# A run of non-letters other than a single space. Most gaps are one, and need no replacing.
+_UNTIDY_GAP = "[^a-z](?:[^a-z]++|(?<! ))"
+
 
 def stripped(text: str) -> str:
     """The text without outer white space."""
     return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
-def combined(*parts: str) -> str:
-    """The parts joined by spaces and stripped. Null counts as empty."""
-    return stripped(f"concat_ws(' ', {', '.join(parts)})")
+def joined(*parts: str) -> str:
+    """The parts that are not null, joined by spaces."""
+    return f"concat_ws(' ', {', '.join(parts)})"
 
 
 def cleaned(text: str, phrases: Iterable[str] = PLACEHOLDERS.values()) -> str:
@@ -32,7 +35,7 @@ def cleaned(text: str, phrases: Iterable[str] = PLACEHOLDERS.values()) -> str:
     for phrase in phrases:
         # A space in its place could complete the next phrase; a line break cannot.
         remaining = f"replace({remaining}, {literal(phrase.lower())}, '\\n')"
-    return f"trim(regexp_replace({remaining}, '[^a-z]+', ' '))"
+    return f"trim(regexp_replace({remaining}, '{_UNTIDY_GAP}', ' '))"
 
 
 def tokens(text: str) -> str:

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from lodgelex.functions import text, vectors
-from lodgelex.functions.sql import array_of, literal, named
+from lodgelex.functions.sql import array_of, named
 from lodgelex.models.linear import TermMatrix
 from lodgelex.models.ml_input import check_model_size
 from lodgelex.models.svd import truncated_svd

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from lodgelex.errors import TooLargeError
 from lodgelex.functions.vectors import ml_vector
 from lodgelex.operators.joins import can_broadcast
 from lodgelex.session import freeze
@@ -10,7 +11,7 @@ from lodgelex.session import freeze
 def check_model_size(n_features: int, width: int) -> None:
     """Refuse a dense model that is too large to send to every executor at each iteration."""
     if not can_broadcast(8 * n_features * width):
-        raise ValueError(
+        raise TooLargeError(
             f"a model of {n_features:,} x {width} numbers is too large for an iterative fit; "
             "cap the vocabulary, or use naive Bayes, which has no such limit"
         )

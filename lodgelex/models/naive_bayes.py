@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from lodgelex.errors import TooLittleDataError
 from lodgelex.functions import labels
 from lodgelex.functions.sql import array_of, literal, named
 from lodgelex.models.linear import LinearModel, TermMatrix
@@ -17,7 +18,7 @@ def training_classes(reviews: DataFrame) -> dict[str, int]:
     counts = reviews.agg(*named(labels.class_counts())).first()
     sizes = {name: size for name, size in zip(SENTIMENTS, counts, strict=True) if size}
     if not sizes:
-        raise ValueError("there is no labelled review to learn from")
+        raise TooLittleDataError("there is no labelled review to learn from")
     return dict(sorted(sizes.items(), key=lambda item: -item[1]))
 
 

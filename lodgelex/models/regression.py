@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelex.errors import TooLittleDataError
 from lodgelex.functions import labels
 from lodgelex.functions.sql import literal, literals
 from lodgelex.models.linear import LinearModel, TermMatrix
@@ -63,7 +64,7 @@ def fit_score_model(
     )
     n_rows, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
     if not n_rows:
-        raise ValueError("there is no valid score to learn from")
+        raise TooLittleDataError("there is no valid score to learn from")
     coefficients, intercept = np.zeros(n_features), mean
     if spread and n_features:
         # MLlib divides its penalty by the spread of the labels and sets it against the mean error.

@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from lodgelex.errors import InvalidSettingError
 from lodgelex.functions.sql import literal, literals, quoted, rows_of
 from lodgelex.schema import IDENTITY_COLUMNS
 from lodgelex.session import collect_bounded
@@ -19,14 +20,17 @@ Contract = Mapping[str, str]
 
 
 def parse_contract(text: str) -> Contract:
-    """The kind of each column in ``{"columns": {name: kind}}``. Anything else is a ValueError."""
-    document = json.loads(text)
+    """The kind of each column in ``{"columns": {name: kind}}``. Anything else is refused."""
+    try:
+        document = json.loads(text)
+    except json.JSONDecodeError as error:
+        raise InvalidSettingError(f"the column contract is not JSON: {error}") from error
     columns = document.get("columns") if isinstance(document, dict) else None
     if not isinstance(columns, dict):
-        raise ValueError("a column contract is a JSON object with a 'columns' object")
+        raise InvalidSettingError("a column contract is a JSON object with a 'columns' object")
     unknown = {name: kind for name, kind in columns.items() if kind not in KINDS}
     if unknown:
-        raise ValueError(f"a column's kind is one of {KINDS}, unlike in {unknown}")
+        raise InvalidSettingError(f"a column's kind is one of {KINDS}, unlike in {unknown}")
     return columns
 
 
@@ -101,6 +105,6 @@ def _kind_map(contract_json: str) -> str:
     try:
         kinds = without_identity(parse_contract(contract_json))
         entries = f"map({literals(item for pair in kinds.items() for item in pair)})"
-    except ValueError:
+    except InvalidSettingError:
         entries = "NULL"
     return f"CAST({entries} AS map<string, string>)"

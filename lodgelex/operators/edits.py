@@ -56,7 +56,7 @@ def feature_changes(reviews: DataFrame, feed: DataFrame) -> DataFrame:
     before = reviews.join(edited_ids, "review_id", "left_semi").selectExpr(
         "review_id", f"struct({', '.join((*HALVES, SCORE))}) AS old"
     )
-    old_text = text.cleaned(text.combined("old.positive_review", "old.negative_review"))
+    old_text = text.cleaned(text.joined("old.positive_review", "old.negative_review"))
     compared = review_features(edits).join(before, "review_id", "left").selectExpr(
         "review_id",
         "if(old IS NULL, 'added', 'changed') AS change_type",

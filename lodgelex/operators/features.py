@@ -9,6 +9,8 @@ from lodgelex.functions import labels, text
 from lodgelex.schema import METADATA_COLUMNS, SCORE
 from lodgelex.settings import LabelCuts
 
+BOTH_HALVES = text.joined("positive_review", "negative_review")
+
 
 def drop_metadata(rows: DataFrame, columns: Collection[str] = METADATA_COLUMNS) -> DataFrame:
     """Drop those of ``columns`` that are there. Unlike ``DataFrame.drop``, case matters."""
@@ -17,12 +19,11 @@ def drop_metadata(rows: DataFrame, columns: Collection[str] = METADATA_COLUMNS)
 
 def with_full_review(rows: DataFrame) -> DataFrame:
     """Add ``full_review``: what the guest liked, then what they disliked."""
-    joined = text.combined("positive_review", "negative_review")
-    return rows.withColumn("full_review", F.expr(joined))
+    return rows.withColumn("full_review", F.expr(text.stripped(BOTH_HALVES)))
 
 
-def with_clean_review(rows: DataFrame, source: str = "full_review") -> DataFrame:
-    """Add ``clean_review``, the cleaned text of any ``source`` column."""
+def with_clean_review(rows: DataFrame, source: str = BOTH_HALVES) -> DataFrame:
+    """Add ``clean_review``, the cleaned text of both halves or of any other ``source``."""
     return rows.withColumn("clean_review", F.expr(text.cleaned(source)))
 
 

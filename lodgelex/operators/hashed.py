@@ -7,6 +7,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelex.errors import TooLargeError
 from lodgelex.functions import vectors
 from lodgelex.functions.sql import literal
 from lodgelex.operators import joins, terms, tfidf
@@ -44,7 +45,7 @@ def fit_hashed_tfidf(
 ) -> HashedTfidfModel:
     """Count the documents that use each column. Only column numbers and counts are shuffled."""
     if not joins.can_broadcast(8 * n_features):
-        raise ValueError(f"the idf of {n_features:,} columns is too large to send to every task")
+        raise TooLargeError(f"the idf of {n_features:,} columns is too large to ship")
     used = F.array_prepend(F.unwrap_udt("_count_vector").getField("indices"), _EVERY_DOCUMENT)
     frequencies, corpus = freeze_and_measure(
         _hashed_counts(documents, column, n_features, ngram_max)

@@ -11,6 +11,9 @@ from lodgelex.session import freeze
 # The most rows that one task is asked to sort or number.
 SINGLE_TASK_ROWS = 200_000
 
+# A histogram of 64-bit numbers then has at most 512 bars.
+_STEPS_PER_DOUBLING = 8
+
 Order = Sequence[Column | str]
 
 
@@ -22,13 +25,32 @@ def number_rows(rows: DataFrame, order: Order, column: str, n_rows: int) -> Data
     return _number_by_ranges(rows, order, column)
 
 
-def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows in a total ``order``, however many that is."""
-    if count <= SINGLE_TASK_ROWS:
+def largest_rows(rows: DataFrame, size: str, tie_break: str, count: int, n_rows: int) -> DataFrame:
+    """Of ``n_rows`` rows, the ``count`` with the largest positive ``size``."""
+    if count >= n_rows:
+        return rows
+    if n_rows > SINGLE_TASK_ROWS:
+        rows, n_rows = _contenders(rows, size, count)
+    order = [F.desc(size), tie_break]
+    if n_rows <= SINGLE_TASK_ROWS:
         return rows.orderBy(*order).limit(count)
     return _number_by_ranges(rows, order, "_rank").where(f"_rank < {count}").drop("_rank")
 
 
+def _contenders(rows: DataFrame, size: str, count: int) -> tuple[DataFrame, int]:
+    """The rows that a histogram of ``size`` leaves in the running, and how many they are.
+
+    Without this, every one of thousands of partitions would send ``count`` rows to a single task.
+    """
+    magnitude = f"floor({_STEPS_PER_DOUBLING} * log2({size}))"
+    n_contenders = 0
+    for lowest, n in sorted(rows.groupBy(F.expr(magnitude)).count().collect(), reverse=True):
+        n_contenders += n
+        if n_contenders >= count:
+            return rows.where(f"{magnitude} >= {lowest}"), n_contenders
+    return rows, n_contenders
+
+
 def _number_by_ranges(rows: DataFrame, order: Order, column: str) -> DataFrame:
     """Sort by ranges, count within each and add the sizes of the ranges before it."""
     ranged = freeze(

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelex.errors import ImpossibleSplitError, InvalidSettingError
 from lodgelex.functions.sql import Scalar, literal, named, rows_of
 from lodgelex.session import collect_bounded
 from lodgelex.settings import SplitSettings
@@ -28,10 +29,6 @@ SORTED_ROWS = 10_000
 Counts = Mapping[Scalar, int]
 
 
-class ImpossibleSplitError(ValueError):
-    """The classes are too small to be represented on both sides."""
-
-
 def train_quotas(class_sizes: Counts, settings: SplitSettings) -> dict[Scalar, int]:
     """Each class's train rows: its share rounded down, then the largest remainders rounded up."""
     n_rows = sum(class_sizes.values())
@@ -71,7 +68,7 @@ class ShuffledClasses:
         self._shift = 64 - BITS_PER_PASS
         self._coarse = self._histogram(self._rows, self._shift, MAX_CLASSES)
         if None in self._coarse:
-            raise ValueError(f"rows without a {label} cannot be split by it")
+            raise ImpossibleSplitError(f"rows without a {label} cannot be split by it")
         self.sizes = {label: sum(counts.values()) for label, counts in self._coarse.items()}
 
     def among_first(self, quotas: Sequence[Counts]) -> list[str]:
@@ -163,7 +160,7 @@ def with_stable_split(
     The price is that the test share is only met approximately.
     """
     if settings.test_size >= 1:
-        raise ValueError("a stable split takes a share of the rows, not a number of them")
+        raise InvalidSettingError("a stable split takes a share of the rows, not a number of them")
     threshold = literal(math.floor(settings.test_size * 2**64) - 2**63)
     is_test = f"{_seeded_hash(key, settings.random_state)} < {threshold}"
     return rows.selectExpr("*", f"if({is_test}, 'test', 'train') AS split")
@@ -175,7 +172,7 @@ def fold_number(classes: ShuffledClasses, n_folds: int) -> tuple[str, dict[int,
     Within a class, fold sizes differ by at most 1.
     """
     if n_folds < 2:
-        raise ValueError("cross-validation takes at least 2 folds")
+        raise InvalidSettingError("cross-validation takes at least 2 folds")
     ends = [
         {label: size * fold // n_folds for label, size in classes.sizes.items()}
         for fold in range(n_folds + 1)
@@ -203,7 +200,7 @@ def split_sizes(
     for name, test_size in test_sizes.items():
         try:
             quotas[name] = train_quotas(classes.sizes, SplitSettings(test_size, random_state))
-        except ValueError:
+        except (ImpossibleSplitError, InvalidSettingError):
             continue
     conditions = classes.among_first(list(quotas.values()))
     sides = [

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from lodgelex.errors import InvalidSettingError
 from lodgelex.functions import vectors
 from lodgelex.functions.sql import aliased, literal, named, rows_of
 from lodgelex.operators import joins, terms
@@ -103,7 +104,7 @@ def _prune(
 def longest_term(configs: Mapping[str, VectorizerSettings]) -> int:
     """The most words that a term has under any of the settings."""
     if not configs:
-        raise ValueError("there are no vectorizer settings to compare")
+        raise InvalidSettingError("there are no vectorizer settings to compare")
     return max(settings.ngram_max for settings in configs.values())
 
 

@@ -10,18 +10,15 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelex.errors import EmptyVocabularyError
 from lodgelex.functions import vectors
 from lodgelex.functions.sql import literal
 from lodgelex.operators import joins, terms
-from lodgelex.operators.ordering import first_rows, number_rows
+from lodgelex.operators.ordering import largest_rows, number_rows
 from lodgelex.session import freeze, freeze_and_measure
 from lodgelex.settings import VectorizerSettings
 
 
-class EmptyVocabularyError(ValueError):
-    """No term is in enough documents."""
-
-
 @dataclass(frozen=True)
 class TfidfModel:
     """A fitted vectorizer. Its ``vocabulary`` is materialized, so it never refits by accident.
@@ -152,9 +149,7 @@ def fit_statistics(statistics: DataFrame, settings: VectorizerSettings) -> Tfidf
 
 def most_frequent(statistics: DataFrame, count: int, n_terms: int) -> DataFrame:
     """Of ``n_terms`` terms, the ``count`` with the most occurrences; ties go alphabetically."""
-    if count >= n_terms:
-        return statistics
-    return first_rows(statistics, [F.desc("cf"), "term"], count)
+    return largest_rows(statistics, "cf", "term", count, n_terms)
 
 
 def idf_scaler(idf: np.ndarray) -> ElementwiseProduct:

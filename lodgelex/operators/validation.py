@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
+from lodgelex.errors import InvalidSettingError, ValidationError
 from lodgelex.functions import labels, text
 from lodgelex.functions.sql import literal, literals, named, percentage, quoted, rows_of
 from lodgelex.operators.column_contracts import (
@@ -23,10 +24,6 @@ from lodgelex.schema import (
 )
 
 
-class ValidationError(RuntimeError):
-    """Data failed a hard check."""
-
-
 class Check(NamedTuple):
     """One line of the report. ``condition`` picks the rows that it counts, if it counts any.
 
@@ -145,7 +142,7 @@ def validation_report(features: DataFrame, checks: Sequence[Check] | None = None
     """
     checks = all_checks(features) if checks is None else checks
     if not checks:
-        raise ValueError("none of the checks applies to these columns")
+        raise InvalidSettingError("none of the checks applies to these columns")
     counts = {
         f"count_{i}": f"count_if({check.condition})" if check.condition else "bigint(NULL)"
         for i, check in enumerate(checks)

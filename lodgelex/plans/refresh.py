@@ -6,12 +6,13 @@ they describe. A refresh takes out the text that was replaced since then and add
 
 from pyspark.sql import DataFrame
 
+from lodgelex.errors import TableExistsError, VersionMismatchError
 from lodgelex.operators import terms
 from lodgelex.operators.tfidf import TfidfModel, fit_statistics
-from lodgelex.plans.version import Version, VersionMismatchError
+from lodgelex.plans.version import Version
 from lodgelex.settings import VectorizerSettings
 from lodgelex.sources.keyed_table import KeyedTable
-from lodgelex.sources.tables import Commit, TableExistsError
+from lodgelex.sources.tables import Commit
 
 
 def fit_refreshable(

@@ -4,12 +4,12 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
+from lodgelex.errors import TableExistsError, VersionMismatchError
 from lodgelex.operators.features import review_features
 from lodgelex.operators.tfidf import TfidfModel
 from lodgelex.plans.vectorize import split_and_fit
-from lodgelex.plans.version import Version, VersionMismatchError
+from lodgelex.plans.version import Version
 from lodgelex.settings import BuildSettings, LabelCuts, SplitSettings
-from lodgelex.sources.tables import TableExistsError
 
 
 @dataclass(frozen=True)

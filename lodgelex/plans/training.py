@@ -6,6 +6,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from lodgelex.errors import InvalidSettingError
 from lodgelex.functions.sql import literal
 from lodgelex.models.evaluation import class_report
 from lodgelex.models.linear import LinearModel, vector_weights
@@ -30,7 +31,7 @@ def fit_classifier(
     few points of accuracy and with calibrated probabilities.
     """
     if kind not in CLASSIFIER_KINDS:
-        raise ValueError(f"the kind of classifier is one of {CLASSIFIER_KINDS}, not {kind!r}")
+        raise InvalidSettingError(f"a classifier is one of {CLASSIFIER_KINDS}, not {kind!r}")
     examples = labelled(vectors)
     classes = training_classes(examples)
     if kind == "logistic":

@@ -11,6 +11,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+from lodgelex.errors import VersionMismatchError
 from lodgelex.models.linear import LinearModel, TermMatrix
 from lodgelex.operators.tfidf import TfidfModel
 from lodgelex.settings import VectorizerSettings
@@ -20,10 +21,6 @@ from lodgelex.sources.tables import Commit, Table
 CLASSIFIER = "classifier"
 
 
-class VersionMismatchError(RuntimeError):
-    """Two artifacts were not made for each other."""
-
-
 class Scorer(NamedTuple):
     """A linear model with the vectorizer that it was trained behind."""
 

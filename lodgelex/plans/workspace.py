@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from lodgelex.errors import InvalidSettingError
 from lodgelex.operators.edits import latest_edits
 from lodgelex.plans.version import Version
 from lodgelex.sources.formats import Csv
@@ -50,5 +51,5 @@ class Workspace:
 
 def _checked(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):
-        raise ValueError(f"a name is letters, digits, '_', '.' and '-', not {name!r}")
+        raise InvalidSettingError(f"a name is letters, digits, '_', '.' and '-', not {name!r}")
     return name

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
+from lodgelex.errors import InvalidSettingError, TooLargeError
 from lodgelex.functions.sql import named
 from lodgelex.sources import files
 
@@ -58,7 +59,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or active
     if root is None:
         if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            raise InvalidSettingError(f"set {CHECKPOINT_SETTING} to a folder that executors share")
         root = tempfile.mkdtemp(prefix="lodgelex-")
     if active is None:
         context.setCheckpointDir(root)
@@ -98,5 +99,5 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Collect rows that should be few. More than ``max_rows`` is an error, never a cut."""
     collected = rows.take(max_rows + 1)
     if len(collected) > max_rows:
-        raise ValueError(f"expected at most {max_rows:,} {what}")
+        raise TooLargeError(f"expected at most {max_rows:,} {what}")
     return collected

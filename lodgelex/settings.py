@@ -3,6 +3,8 @@
 import math
 from dataclasses import dataclass
 
+from lodgelex.errors import InvalidSettingError
+
 
 @dataclass(frozen=True)
 class LabelCuts:
@@ -13,7 +15,7 @@ class LabelCuts:
 
     def __post_init__(self) -> None:
         if not self.neutral_floor < self.positive_floor:
-            raise ValueError(f"the neutral floor must lie below the positive floor: {self}")
+            raise InvalidSettingError(f"the floors of the classes must rise: {self}")
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,7 @@ class SplitSettings:
 
     def __post_init__(self) -> None:
         if not 0 < self.test_size < math.inf:
-            raise ValueError(f"the test size must be a positive number: {self}")
+            raise InvalidSettingError(f"the test size must be a positive number: {self}")
 
     def test_rows(self, n_rows: int) -> int:
         """The size of the test side of ``n_rows`` rows."""
@@ -50,9 +52,9 @@ class VectorizerSettings:
 
     def __post_init__(self) -> None:
         if self.ngram_max < 1:
-            raise ValueError(f"a term has at least one word: {self}")
+            raise InvalidSettingError(f"a term has at least one word: {self}")
         if self.max_features is not None and self.max_features < 0:
-            raise ValueError(f"the vocabulary cap cannot be negative: {self}")
+            raise InvalidSettingError(f"the vocabulary cap cannot be negative: {self}")
 
     def vocabulary_size(self, n_frequent: int) -> int:
         """How many of ``n_frequent`` terms the cap lets in."""

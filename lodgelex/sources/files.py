@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> None:
+    """Fail plainly if an input is not there."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"there is no file or folder {path}")
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     system, location = _locate(spark, path)

@@ -6,15 +6,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelex.errors import ColumnMismatchError
 from lodgelex.functions.sql import quoted
-from lodgelex.sources.tables import (
-    ColumnMismatchError,
-    Commit,
-    Part,
-    StreamBatch,
-    Table,
-    column_types,
-)
+from lodgelex.sources.tables import Commit, Part, StreamBatch, Table, column_types
 
 # Changes are compacted when this many batches of them wait.
 MAX_PENDING_BATCHES = 8

@@ -20,6 +20,13 @@ from typing import Any, Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lodgelex.errors import (
+    ColumnMismatchError,
+    DamagedTableError,
+    InvalidSettingError,
+    MissingTableError,
+    TableExistsError,
+)
 from lodgelex.functions.hashing import add_fingerprints, table_fingerprint
 from lodgelex.functions.sql import quoted
 from lodgelex.session import measured
@@ -33,22 +40,6 @@ SAVE_MODES = ("replace", "append", "fail")
 MAX_PARTS = 256
 
 
-class MissingTableError(LookupError):
-    """No finished table has that name."""
-
-
-class TableExistsError(FileExistsError):
-    """A save in ``fail`` mode found the table there."""
-
-
-class ColumnMismatchError(ValueError):
-    """New rows do not have the columns of the table."""
-
-
-class DamagedTableError(RuntimeError):
-    """The files of a table no longer hold what was committed."""
-
-
 class StreamBatch(NamedTuple):
     """One micro-batch of a streaming query. A table remembers the last that it took from each."""
 
@@ -103,7 +94,7 @@ class Commit:
 def check_mode(mode: str) -> None:
     """Refuse an unknown save mode."""
     if mode not in SAVE_MODES:
-        raise ValueError(f"the save mode is one of {SAVE_MODES}, not {mode!r}")
+        raise InvalidSettingError(f"the save mode is one of {SAVE_MODES}, not {mode!r}")
 
 
 def column_types(schema: StructType) -> dict[str, str]:

@@ -107,7 +107,7 @@ class TermFrequencies(Monitor):
 
     def count(self, events: DataFrame) -> DataFrame:
         """The term statistics of the events, each being one document."""
-        documents = with_clean_review(with_full_review(events))
+        documents = with_clean_review(events)
         return terms.term_statistics(documents, "clean_review", self.settings.ngram_max)
 
     def report(self) -> DataFrame:

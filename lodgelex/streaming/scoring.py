@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgelex.functions.sql import literal
-from lodgelex.operators.features import review_features, with_clean_review, with_full_review
+from lodgelex.operators.features import review_features, with_clean_review
 from lodgelex.plans.training import classify_reviews
 from lodgelex.plans.version import Version
 from lodgelex.schema import HALVES, SCORE
@@ -20,7 +20,7 @@ def stream_vectors(
     vectorizer = version.load_vectorizer()
 
     def vectorized(events: DataFrame) -> DataFrame:
-        return vectorizer.transform(with_clean_review(with_full_review(events))).selectExpr(
+        return vectorizer.transform(with_clean_review(events)).selectExpr(
             "event_id", "review_id", "features", f"{literal(version.label)} AS model_version"
         )
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from lodgelex.errors import DamagedTableError, TableExistsError, VersionMismatchError
 from lodgelex.operators.features import review_features
 from lodgelex.operators.tfidf import fit_tfidf
 from lodgelex.plans import feature_store
@@ -15,11 +16,9 @@ from lodgelex.plans.rebuild import BuildStoppedError, rebuild
 from lodgelex.plans.refresh import fit_refreshable, refresh_vectorizer
 from lodgelex.plans.releases import cut_version, restore_version
 from lodgelex.plans.vectorize import load_vectors, split_and_fit, split_features, vectorize
-from lodgelex.plans.version import VersionMismatchError
 from lodgelex.plans.workspace import Workspace
 from lodgelex.queries import builds, raw_files
 from lodgelex.settings import BuildSettings, LabelCuts, SplitSettings, VectorizerSettings
-from lodgelex.sources.tables import DamagedTableError, TableExistsError
 from tests import plain
 from tests.helpers import bag, failing, file_states, random_texts, raw_reviews, write_delivery
 

@@ -55,6 +55,21 @@ def test_validation_fails_on_a_column_that_does_not_belong(run, raw):
     assert run("validate", "--raw", raw) == 1
 
 
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("rebuild --raw nowhere", "no file or folder nowhere"),
+        ("merge-edits --feed nowhere", "no file or folder nowhere"),
+        ("validate --raw nowhere --contract none.json", "none.json"),
+        ("relabel --neutral-floor 9", "must rise"),
+        ("train --label ../elsewhere", "a name is"),
+    ],
+)
+def test_a_mistake_is_explained_without_a_traceback(run, caplog, command, message):
+    assert run(*command.split()) == 1
+    assert message in caplog.text
+
+
 def test_a_query_is_run_by_its_name(run, workspace, odd_dir, capsys):
     assert run("query", "sentiment_class_profile", "--data", odd_dir) == 0
     assert workspace.output("sentiment_class_profile").head().n_rows == 3

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from lodgelex.errors import VersionMismatchError
 from lodgelex.models.clustering import cluster_vectors
 from lodgelex.models.cross_validation import cross_validate, rank_configs
 from lodgelex.models.embeddings import fit_embeddings
@@ -14,7 +15,6 @@ from lodgelex.models.svd import truncated_svd
 from lodgelex.models.topics import discover_topics
 from lodgelex.operators.features import review_features
 from lodgelex.plans.training import classify_reviews, train_for_serving
-from lodgelex.plans.version import VersionMismatchError
 from lodgelex.queries import learning, streams
 from lodgelex.settings import VectorizerSettings
 from tests import plain

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgelex import session
+from lodgelex.errors import InvalidSettingError
 from lodgelex.operators import joins, ordering
 from lodgelex.sources import formats
 from tests.helpers import bag, plan_of
@@ -46,12 +47,19 @@ def test_only_a_table_within_the_limit_is_broadcast(spark):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_many_rows_are_numbered_and_cut_without_a_single_task(unadaptive):
+def test_many_rows_are_numbered_without_a_single_task(unadaptive):
     rows = unadaptive.range(500).repartition(3)
     numbered = ordering.number_rows(rows, [F.desc("id")], "place", 500)
     assert set(bag(numbered)) == {(i, 499 - i) for i in range(500)}
     assert max(bag(numbered, "spark_partition_id()").values()) < 120
-    assert set(bag(ordering.first_rows(rows, ["id"], 123))) == {(i,) for i in range(123)}
+
+
+@pytest.mark.parametrize("single_task_rows", [1, 200, 500])
+def test_the_largest_rows_are_exact_at_a_tie(unadaptive, monkeypatch, single_task_rows):
+    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", single_task_rows)
+    rows = unadaptive.range(500).selectExpr("id", "1000 div (id + 1) AS size").repartition(3)
+    largest = ordering.largest_rows(rows, "size", "id", count=123, n_rows=500)
+    assert set(bag(largest, "id")) == {(i,) for i in range(123)}
 
 
 def test_only_an_input_that_cannot_fill_the_cores_is_spread(spark, odd_dir, monkeypatch):
@@ -81,7 +89,7 @@ def test_a_cluster_uses_the_shared_folder_that_it_names():
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(InvalidSettingError, match="spark.checkpoint.dir"):
         session.checkpoint_root(_stand_in("yarn", {})[0])
 
 

@@ -10,17 +10,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
-from lodgelex.sources import keyed_table, tables
-from lodgelex.sources.database import DatabaseStore, embedded_database_url
-from lodgelex.sources.formats import Csv
-from lodgelex.sources.keyed_table import KeyedTable
-from lodgelex.sources.tables import (
+from lodgelex.errors import (
     ColumnMismatchError,
     DamagedTableError,
     MissingTableError,
-    Table,
     TableExistsError,
 )
+from lodgelex.sources import keyed_table, tables
+from lodgelex.sources.database import DatabaseStore, embedded_database_url
+from lodgelex.sources.formats import Csv
+from lodgelex.sources.keyed_table import KeyedTable
+from lodgelex.sources.tables import Table
 from tests.helpers import bag, failing, file_states, plan_of
 
 JOB_FAILURES = (PySparkException, Py4JJavaError)

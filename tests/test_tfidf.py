@@ -5,10 +5,11 @@ from collections import Counter
 
 import pytest
 
+from lodgelex.errors import EmptyVocabularyError
 from lodgelex.functions.vectors import ml_vector
 from lodgelex.operators import terms
 from lodgelex.operators.hashed import fit_hashed_tfidf
-from lodgelex.operators.tfidf import EmptyVocabularyError, fit_tfidf
+from lodgelex.operators.tfidf import fit_tfidf
 from lodgelex.plans.vectorize import fit_on_corpus
 from lodgelex.queries import vectors
 from lodgelex.settings import VectorizerSettings
