@@ -19,7 +19,6 @@ from lodgelex.settings import BuildSettings, LabelCuts, SplitSettings, Vectorize
 from lodgelex.sources import files, tables
 from lodgelex.sources.database import DatabaseStore
 from lodgelex.sources.formats import read_parquet_spread
-from lodgelex.sources.raw_csv import CsvOptions
 from lodgelex.streaming import features, monitors, scoring
 from lodgelex.streaming.feed import read_feed
 from lodgelex.streaming.runner import StreamRun
@@ -40,13 +39,10 @@ SCORING_STREAMS = {"vectors": scoring.stream_vectors, "predictions": scoring.str
 def _raw_options(parser: Parser) -> None:
     parser.add_argument("--raw", required=True, help="a file or folder of raw reviews")
     parser.add_argument("--raw-format", choices=("csv", "parquet"), default="csv")
-    _csv_options(parser)
+    _header_option(parser)
 
 
-def _csv_options(parser: Parser) -> None:
-    parser.add_argument(
-        "--single-line", action="store_true", help="no field has a line break, so split big files"
-    )
+def _header_option(parser: Parser) -> None:
     parser.add_argument(
         "--fold-header-case", action="store_true", help="accept headers such as Reviewer_Score"
     )
@@ -93,10 +89,6 @@ def _cuts(args: Arguments) -> LabelCuts:
     return LabelCuts(args.neutral_floor, args.positive_floor)
 
 
-def _csv(args: Arguments) -> CsvOptions:
-    return CsvOptions(not args.single_line, args.fold_header_case)
-
-
 def _vectorizer(args: Arguments) -> VectorizerSettings:
     cap = args.max_features or None
     return VectorizerSettings(cap, args.min_df, args.ngram_max, not args.plain_tf)
@@ -114,13 +106,13 @@ def _parquet(workspace: Workspace, path: str) -> DataFrame:
 def _raw(workspace: Workspace, args: Arguments) -> DataFrame:
     if args.raw_format == "parquet":
         return _parquet(workspace, args.raw)
-    return ingest.land_raw_files(workspace, args.raw, _csv(args))
+    return ingest.land_raw_files(workspace, args.raw, args.fold_header_case)
 
 
 def _rebuild(workspace: Workspace, args: Arguments) -> None:
     """Bring all layers up to date with the raw CSV files, or resume a stopped build."""
     settings, contract = _settings(args, _cuts(args)), load_contract(args.contract)
-    rebuild.rebuild(workspace, args.raw, settings, args.label, _csv(args), contract)
+    rebuild.rebuild(workspace, args.raw, settings, args.label, args.fold_header_case, contract)
 
 
 def _build_features(workspace: Workspace, args: Arguments) -> None:
@@ -227,7 +219,7 @@ def _start_stream(workspace: Workspace, args: Arguments) -> StreamingQuery:
     if args.job == "raw-files":
         run, rejected = StreamRun.beside(table, args.job, args.interval), workspace.streamed_rejects
         return features.stream_raw_files(
-            spark, args.source, table, rejected, run, _cuts(args), _csv(args)
+            spark, args.source, table, rejected, run, _cuts(args), args.fold_header_case
         )
     feed = read_feed(spark, args.source)
     if args.job == "latest-features":
@@ -256,7 +248,7 @@ def build_parser() -> Parser:
         return sub
 
     fitting = (_label_option, _split_options, _vectorizer_options)
-    whole = command("rebuild", _rebuild, _csv_options, _cut_options, _contract_option, *fitting)
+    whole = command("rebuild", _rebuild, _header_option, _cut_options, _contract_option, *fitting)
     whole.add_argument("--raw", required=True, help="a raw CSV file, or a folder of them")
     command("build-features", _build_features, _raw_options, _cut_options)
     command("validate", _validate, _raw_options, _cut_options, _contract_option)
@@ -278,7 +270,7 @@ def build_parser() -> Parser:
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
     query.add_argument("--data", required=True, help="the folder of the input tables")
-    stream = command("stream", _stream, _csv_options, _cut_options, _table_option, _label_option)
+    stream = command("stream", _stream, _header_option, _cut_options, _table_option, _label_option)
     stream.add_argument(
         "job", choices=("raw-files", "features", "latest-features", *MONITORS, *SCORING_STREAMS)
     )

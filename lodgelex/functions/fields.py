@@ -12,7 +12,8 @@ _INTEGER = r"\d+"
 _DECIMAL = r"(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _INFINITY = r"(?i:inf|infinity)"
 
-_FIELD_AND_COMMA = r'(?:"(?:[^"]++|"")*+"?)?[^,]*+,'
+_OPENED_QUOTE = r'"(?:[^"]++|"")*+'
+_FIELD_AND_COMMA = rf'(?:{_OPENED_QUOTE}"|(?!"))[^,]*+,'
 
 
 def _written_as(field: str, magnitude: str) -> str:
@@ -52,3 +53,12 @@ def typed(field: str, data_type: str) -> str:
 def field_count(record: str) -> str:
     """How many fields the text of one CSV record has, empty ones included."""
     return f"regexp_count(concat({record}, ','), {literal(_FIELD_AND_COMMA)})"
+
+
+def needs_whole_file(line: str) -> str:
+    """Whether a CSV line would be misread if its file were read line by line.
+
+    That is so if it ends inside quotes, or if it is all white space, which Spark would then skip.
+    """
+    pattern = rf"\A(?:(?:{_FIELD_AND_COMMA})*+{_OPENED_QUOTE}|[\x00-\x20]++)\z"
+    return f"({line} RLIKE {literal(pattern)})"

@@ -19,7 +19,10 @@ from lodgelex.models.ml_input import check_model_size
 logger = logging.getLogger(__name__)
 
 EXTRA_DIRECTIONS = 14
-MAX_PASSES = 20
+MAX_PASSES = 30
+
+# Between passes only this many blocks of the strongest directions are kept, which bounds memory.
+KEPT_BLOCKS = 2
 
 # Directions that are this much weaker than the strongest are rounding noise.
 _NOISE = 1e-10
@@ -56,7 +59,8 @@ def truncated_svd(
     for n_passes in range(1, MAX_PASSES + 1):
         image = _gram_product(vectors, block)
         basis, images = np.hstack([basis, block]), np.hstack([images, image])
-        squares, rotation = _strongest(basis.T @ images, n_components)
+        projected = basis.T @ images
+        squares, rotation = _strongest(projected, n_components)
         directions = basis @ rotation
         residuals = np.linalg.norm(images @ rotation - directions * squares, axis=0)
         if np.all(residuals <= tolerance * squares):
@@ -65,6 +69,8 @@ def truncated_svd(
         block = _new_directions(image, basis)
         if not block.size:
             break
+        _, kept = _strongest(projected, KEPT_BLOCKS * width)
+        basis, images = basis @ kept, images @ kept
     else:
         logger.warning("the decomposition did not converge in %d passes", MAX_PASSES)
 

@@ -7,7 +7,7 @@ from lodgelex.plans.ingest import land_raw_files
 from lodgelex.queries import inputs
 from lodgelex.queries import sql_parts as sql
 from lodgelex.schema import KEPT_COLUMNS, RAW_COLUMNS
-from lodgelex.sources.raw_csv import CsvOptions, many_small_files, read_deliveries
+from lodgelex.sources.raw_csv import many_small_files, read_deliveries
 from lodgelex.sources.record_archive import parse_archive
 
 
@@ -15,8 +15,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the CSV files without a schema: every column that they have, typed by its values."""
     with many_small_files(spark):
         # Spark cannot tell apart columns whose names differ only in case.
-        options = CsvOptions(fold_header_case=True)
-        parsed = read_deliveries(spark, inputs.raw_folder(spark, data_dir), options)
+        parsed = read_deliveries(spark, inputs.raw_folder(spark, data_dir), fold_header_case=True)
         return deliveries.accepted_records(parsed.typed(deliveries.inferred_columns(parsed)))
 
 

@@ -6,16 +6,15 @@ header, and each record is joined to its file's header. That is one plan for any
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lodgelex.functions.fields import field_count, typed
+from lodgelex.functions.fields import field_count, needs_whole_file, typed
 from lodgelex.functions.hashing import table_fingerprint
-from lodgelex.functions.sql import aliased, array_of, literal, literals
+from lodgelex.functions.sql import aliased, array_of, literal, literals, named
 from lodgelex.operators.joins import lookup, table_bytes
 from lodgelex.schema import RAW_COLUMNS
 from lodgelex.session import default_settings, freeze_and_measure
@@ -30,19 +29,6 @@ _READ_OPTIONS = {**CSV_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord
 _HEADER_GROWTH = 3
 
 
-@dataclass(frozen=True)
-class CsvOptions:
-    """How raw files are written.
-
-    ``multi_line`` allows line breaks inside quotes, at the price that one task reads a whole file.
-    Turn it off for huge files that have none, and Spark splits them. ``fold_header_case`` accepts
-    headers such as ``Reviewer_Score``.
-    """
-
-    multi_line: bool = True
-    fold_header_case: bool = False
-
-
 @dataclass(frozen=True)
 class PositionalSchema:
     """So many text fields, and ``ragged`` for the text of a record that has more or fewer."""
@@ -74,32 +60,35 @@ class PositionalSchema:
         return [f"field_{place}" for place in range(self.width)]
 
 
+def header_measures(key: str) -> dict[str, str]:
+    """Aggregates over ``header_text``: the ``width`` that fits all, and their ``n_bytes``."""
+    return {
+        "width": f"coalesce(max({field_count('header_text')}), 1)",
+        "n_bytes": table_bytes("header_text", f"string({key})"),
+    }
+
+
 class Deliveries:
     """Raw files as the header of each, and the non-empty records that follow the headers.
 
-    ``header_lines`` has ``file_id``, ``header_text`` and the column ``key``. Given the schema that
-    fits all headers, ``read_records`` returns that key with ``fields`` and ``n_fields``.
+    ``header_lines`` has ``file_id`` and ``header_text``, and ``size`` is its ``header_measures``.
+    ``records`` has ``fields`` and ``n_fields``. The two are joined on the column ``key``.
     """
 
     def __init__(
         self,
         header_lines: DataFrame,
-        read_records: Callable[[PositionalSchema], DataFrame],
+        size: Mapping[str, int],
+        records: DataFrame,
         key: str,
         fold_header_case: bool = False,
     ):
-        lines, size = freeze_and_measure(
-            header_lines,
-            width=f"coalesce(max({field_count('header_text')}), 1)",
-            n_bytes=table_bytes("header_text", f"string({key})"),
-        )
-        schema = PositionalSchema(size["width"])
         name = "lower(name)" if fold_header_case else "name"
         header = f"transform(slice(fields, 1, n_fields), name -> coalesce({name}, '')) AS header"
-        parsed = schema.parse(lines, "header_text")
+        parsed = PositionalSchema(size["width"]).parse(header_lines, "header_text")
         self._headers = parsed.selectExpr("* EXCEPT (fields, n_fields)", header)
         self._header_bytes = _HEADER_GROWTH * size["n_bytes"]
-        self._records = read_records(schema)
+        self._records = records
         self._key = key
 
     @property
@@ -136,31 +125,56 @@ class Deliveries:
 def read_deliveries(
     spark: SparkSession,
     root: str,
-    options: CsvOptions = CsvOptions(),
+    fold_header_case: bool = False,
     only: Sequence[str] | None = None,
 ) -> Deliveries:
     """Parse the CSV file ``root``, every file under that folder, or ``only`` some of those.
 
     A delivery's ``file_id`` is its path below ``root``. The files under a folder named
     ``file_id=<name>`` are parts of one delivery of that name, each with a header.
+    ``fold_header_case`` accepts headers such as ``Reviewer_Score``.
+
+    A file with line breaks inside quotes has to be read by one task. Every file that is larger than
+    the largest of those is split between tasks.
     """
     paths = [files.escape_glob(path) for path in only or [root]]
-    first_lines = (
-        spark.read.text(paths, recursiveFileLookup=True)
-        .where("_metadata.file_block_start = 0 AND value <> ''")
-        .selectExpr("_metadata.file_path AS path", "value", "monotonically_increasing_id() AS line")
-        .groupBy("path")
-        .agg(F.expr("min_by(value, line) AS header_text"))
-        .selectExpr("*", f"{_file_id('path', files.absolute_path(spark, root))} AS file_id")
+    file_id = f"{_file_id('path', files.absolute_path(spark, root))} AS file_id"
+    header_lines, size = freeze_and_measure(
+        _skim(spark, paths).selectExpr("*", file_id),
+        **header_measures("path"),
+        largest="coalesce(max(file_size), 0)",
+        largest_unsplittable="coalesce(max(if(unsplittable, file_size, 0)), 0)",
     )
+    schema, limit = PositionalSchema(size["width"]), size["largest_unsplittable"]
 
-    def read_records(schema: PositionalSchema) -> DataFrame:
+    def scan(whole_files: bool) -> DataFrame:
         rows = spark.read.options(**_READ_OPTIONS, columnPruning=False).csv(
-            paths, schema.ddl, header=True, multiLine=options.multi_line, recursiveFileLookup=True
+            paths, schema.ddl, header=True, multiLine=whole_files, recursiveFileLookup=True
         )
-        return schema.gather(rows.selectExpr("*", "_metadata.file_path AS path"))
-
-    return Deliveries(first_lines, read_records, "path", options.fold_header_case)
+        own = rows.where(f"_metadata.file_size {'<=' if whole_files else '>'} {limit}")
+        return own.selectExpr("*", "_metadata.file_path AS path")
+
+    records = scan(whole_files=limit > 0)
+    if 0 < limit < size["largest"]:
+        records = records.union(scan(whole_files=False))
+    return Deliveries(header_lines, size, schema.gather(records), "path", fold_header_case)
+
+
+def _skim(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each file's first line, and whether it is ``unsplittable``, from a plain text scan."""
+    lines = spark.read.text(paths, recursiveFileLookup=True).selectExpr(
+        "value",
+        "_metadata.file_path AS path",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line",
+    )
+    facts = {
+        "header_text": "min_by(value, struct(block, line))",
+        "unsplittable": f"any({needs_whole_file('value')})",
+    }
+    telling = lines.where(f"value <> '' AND (block = 0 OR {needs_whole_file('value')})")
+    return telling.groupBy("path", "file_size").agg(*named(facts))
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:

@@ -11,7 +11,7 @@ from lodgelex.operators.features import drop_metadata, review_features
 from lodgelex.session import collect_bounded, freeze
 from lodgelex.settings import LabelCuts
 from lodgelex.sources.keyed_table import KeyedTable
-from lodgelex.sources.raw_csv import CsvOptions, many_small_files, read_deliveries
+from lodgelex.sources.raw_csv import many_small_files, read_deliveries
 from lodgelex.sources.tables import StreamBatch, Table
 from lodgelex.streaming.feed import ANY_FILE_AGE, first_deliveries
 from lodgelex.streaming.runner import StreamRun, append_stream, merge_stream, start_stream
@@ -47,7 +47,7 @@ def stream_raw_files(
     rejected: Table,
     run: StreamRun,
     cuts: LabelCuts = LabelCuts(),
-    options: CsvOptions = CsvOptions(),
+    fold_header_case: bool = False,
     batch_files: int = 10_000,
 ) -> StreamingQuery:
     """Append the features of each CSV file that arrives under ``raw_root``, and its rejects.
@@ -60,7 +60,7 @@ def stream_raw_files(
         paths = [row.path for row in collect_bounded(listing, batch_files, "new files")]
         if not paths:
             return
-        parsed = read_deliveries(listing.sparkSession, raw_root, options, paths)
+        parsed = read_deliveries(listing.sparkSession, raw_root, fold_header_case, paths)
         records = freeze(drop_metadata(parsed.typed()))
         if not rejected.holds(batch):
             n_rejected = rejected.save(rejected_records(records), "append", batch=batch)

@@ -6,9 +6,9 @@ from datetime import UTC, datetime, timedelta
 HALVES = [
     (None, None),
     ("", ""),
-    ("\t ", "　\x1c\x85"),
-    ("​", None),
-    ("  No Positive ", "no negative"),
+    ("\t\u00a0", "\u3000\x1c\x85"),
+    ("\u200b", None),
+    ("  No Positive\u2003", "no negative"),
     ("No Negative", "No Positive"),
     ("I said no", "Negative vibe, piano positively"),
     ("nono positivenegative", "no-positive no  negative"),
@@ -16,7 +16,7 @@ HALVES = [
     ("nan", None),
     (" NA ", "#N/A N/A"),
     ('a "quoted", split\nline\\', '\\" two\r\nbreaks\rhere""'),
-    ("Café naïve STRASSE Kelvin", "房间很安静 Тихий номер 👍 x² ée snake_case 42"),
+    ("Café naïve STRASSE \u212aelvin", "房间很安静 Тихий номер 👍 x² e\u0301e snake_case 42"),
     ("a b c", "x"),
     ("clean room " * 4_000, "noisy street " * 3_000),
 ]

@@ -26,8 +26,8 @@ TEXT_CASES = [
     ("I said no", "Negative vibe", "I said no Negative vibe", "i said vibe"),
     ("nono positivenegative", "", "nono positivenegative", "no negative"),
     ("\tCafé ", " naïve\n", "Café   naïve", "caf na ve"),
-    ("　\x1f10/10", " ", "10/10", ""),
-    ("​", "", "​", ""),
+    ("\u3000\x1f10/10", "\u00a0", "10/10", ""),
+    ("\u200b", "", "\u200b", ""),
     ("İSTANBUL", None, "İSTANBUL", "i stanbul"),
 ]
 

@@ -11,7 +11,7 @@ import pytest
 from lodgelex.operators.deliveries import accepted_records, delivery_verdicts, inferred_columns
 from lodgelex.plans.ingest import land_raw_files
 from lodgelex.queries import raw_files
-from lodgelex.sources.raw_csv import CsvOptions, read_deliveries
+from lodgelex.sources.raw_csv import read_deliveries
 from lodgelex.sources.record_archive import export_archive, parse_archive
 from tests.helpers import bag, file_states, plan_of
 
@@ -61,15 +61,14 @@ def test_an_inferring_scan_keeps_what_the_raw_schema_cannot_hold(spark, odd_dir)
     assert dict(inferred.dtypes)["extra"] == "bigint"
 
 
-def test_a_spreadsheet_export_is_read(spark, tmp_path):
-    _deliver(tmp_path, {"Export.csv": '﻿Tags,Reviewer_Score\r\n"a, b",9.5\r\nc,7'})
-    for multi_line in (True, False):
-        options = CsvOptions(multi_line, fold_header_case=True)
-        records = read_deliveries(spark, str(tmp_path / "Export.csv"), options).typed()
-        assert set(bag(records, "file_id", "tags", "reviewer_score", "rejected")) == {
-            ("Export.csv", "a, b", 9.5, False),
-            ("Export.csv", "c", 7.0, False),
-        }
+@pytest.mark.parametrize("tags", ["a, b", "a,\nb"])
+def test_a_spreadsheet_export_is_read(spark, tmp_path, tags):
+    _deliver(tmp_path, {"Export.csv": f'\ufeffTags,Reviewer_Score\r\n"{tags}",9.5\r\nc,7'})
+    records = read_deliveries(spark, str(tmp_path / "Export.csv"), fold_header_case=True).typed()
+    assert set(bag(records, "file_id", "tags", "reviewer_score", "rejected")) == {
+        ("Export.csv", tags, 9.5, False),
+        ("Export.csv", "c", 7.0, False),
+    }
 
 
 def test_compressed_files_are_read(spark, tmp_path):
@@ -77,19 +76,22 @@ def test_compressed_files_are_read(spark, tmp_path):
     assert list(bag(read_deliveries(spark, str(tmp_path)).typed(), "tags")) == [("x\ny",)]
 
 
-def test_a_file_without_quoted_line_breaks_is_split_between_tasks(spark, tmp_path):
-    root = _deliver(tmp_path, {"big.csv": "lat\n" + "".join(f"{i}\n" for i in range(3_000))})
+@pytest.mark.parametrize(("last_tag", "is_split"), [('5" screen', True), ('"two\nlines"', False)])
+def test_a_large_file_is_split_unless_it_has_quoted_breaks(spark, tmp_path, last_tag, is_split):
+    numbers = "".join(f"{i}\n" for i in range(2, 3_000))
+    contents = {"large.csv": f"lat,tags\n{numbers}1,{last_tag}", "small.csv": 'tags,lat\n"\n",0\n'}
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
-    records = read_deliveries(session, root, CsvOptions(multi_line=False)).typed()
+    records = read_deliveries(session, _deliver(tmp_path, contents)).typed()
     assert bag(records, "lat") == Counter((float(i),) for i in range(3_000))
-    assert len(bag(records, "spark_partition_id()")) > 3
+    assert (len(bag(records, "spark_partition_id()")) > 2) == is_split
 
 
 @pytest.mark.parametrize("from_files", [True, False])
-def test_random_records_agree_with_the_csv_module(spark, tmp_path, from_files):
+@pytest.mark.parametrize("line_breaks", [["\n", "\r\n", "\r"], []])
+def test_random_records_agree_with_the_csv_module(spark, tmp_path, from_files, line_breaks):
     rng = random.Random(2)
-    pieces = ["a", " ", ",", '"', "\\", "\n", "\r\n", "\r", "#", "é", "\t", "NA", "\0", "x" * 900]
+    pieces = ["a", " ", ",", '"', "\\", "#", "é", "\t", "NA", "\0", "x" * 900, *line_breaks]
 
     def field():
         value = "".join(rng.choices(pieces, k=rng.randrange(5)))

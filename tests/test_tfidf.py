@@ -63,7 +63,7 @@ def test_an_empty_vocabulary_is_not_stored(spark, workspace):
 
 
 def test_words_are_found_in_any_script(spark):
-    texts = _documents(spark, ["ΟΔΟΣ, a Тихий 房间 x_1 ée"])
+    texts = _documents(spark, ["ΟΔΟΣ, a Тихий 房间 x_1 e\u0301e"])
     found = terms.term_occurrences(texts, "clean_review", [], ngram_max=1).orderBy("word_no")
     assert [row.term for row in found.collect()] == ["οδος", "тихий", "房间", "x_1"]
 

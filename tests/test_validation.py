@@ -80,7 +80,7 @@ def test_labels_must_be_exact(sound):
 
 
 def test_a_placeholder_counts_only_whole_in_its_case_and_half(spark):
-    halves = [" No Positive\t", "no positive", "No Negative", "No Positive!"]
+    halves = ["\u00a0No Positive\t", "no positive", "No Negative", "No Positive!"]
     features = review_features(raw_reviews(spark, [(half, "x", 9.0) for half in halves]))
     assert _findings(features, "warning") == {("placeholder", "positive_review"): 1}
 
