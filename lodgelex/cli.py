@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodgelex.errors import LodgelexError, ValidationError
 from lodgelex.operators.column_contracts import load_contract
-from lodgelex.operators.edits import EDIT_COLUMNS, latest_edits
 from lodgelex.operators.features import review_features
 from lodgelex.plans import feature_store, ingest, rebuild, refresh, releases, training, vectorize
 from lodgelex.plans.workspace import FEATURE_TABLE, FIRST_VERSION, Workspace
@@ -160,11 +159,8 @@ def _train(workspace: Workspace, args: Arguments) -> None:
 
 def _classify(workspace: Workspace, args: Arguments) -> None:
     """Predict the newest state of each review in a feed, with a version's stored models."""
-    scorer = workspace.version(args.label).load_scorer()
-    backlog = latest_edits(_parquet(workspace, args.feed).selectExpr(*EDIT_COLUMNS))
-    keep = ["review_id", "event_id", "sentiment"]
-    predictions = training.classify_reviews(scorer, review_features(backlog), keep)
-    logger.info("classified %d reviews", workspace.output(args.output).save(predictions))
+    version, feed = workspace.version(args.label), _parquet(workspace, args.feed)
+    training.classify_backlog(version, feed, workspace.output(args.output))
 
 
 def _merge_edits(workspace: Workspace, args: Arguments) -> None:

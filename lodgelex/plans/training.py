@@ -1,20 +1,25 @@
 """Training the sentiment classifier, testing it, and scoring reviews with it."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from lodgelex.errors import InvalidSettingError
 from lodgelex.functions.sql import literal
+from lodgelex.models.cross_validation import cross_validate, rank_configs
 from lodgelex.models.evaluation import class_report
 from lodgelex.models.linear import LinearModel, vector_weights
 from lodgelex.models.naive_bayes import fit_complement_bayes, training_classes
 from lodgelex.models.regression import fit_logistic
-from lodgelex.operators.features import labelled
+from lodgelex.operators.edits import EDIT_COLUMNS, latest_edits
+from lodgelex.operators.features import labelled, review_features
 from lodgelex.plans.vectorize import fit_on_corpus, load_vectors
 from lodgelex.plans.version import Scorer, Version
+from lodgelex.session import collect_bounded
+from lodgelex.settings import VectorizerSettings
+from lodgelex.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -70,3 +75,25 @@ def classify_reviews(scorer: Scorer, reviews: DataFrame, keep: Sequence[str]) ->
     """Predict from ``clean_review`` alone. The ``keep`` columns must tell the reviews apart."""
     predictions = scorer.model.classify(scorer.vectorizer.weights(reviews, keep), keep)
     return predictions.selectExpr("*", f"{literal(scorer.version_label)} AS model_version")
+
+
+def classify_backlog(version: Version, feed: DataFrame, table: Table) -> int:
+    """Replace ``table`` by predictions for the newest state of each review in the feed."""
+    backlog = review_features(latest_edits(feed.selectExpr(*EDIT_COLUMNS)))
+    keep = ["review_id", "event_id", "sentiment"]
+    n_reviews = table.save(classify_reviews(version.load_scorer(), backlog, keep))
+    logger.info("classified %d reviews with the models of %s", n_reviews, version.label)
+    return n_reviews
+
+
+def choose_config(
+    texts: DataFrame, key: str, configs: Mapping[str, VectorizerSettings], table: Table
+) -> str | None:
+    """Cross-validate the settings into ``table``, log each one's mean F1 and name the best."""
+    table.save(cross_validate(texts, key, configs))
+    ranking = collect_bounded(rank_configs(table.read()), len(configs), "settings")
+    for config in ranking:
+        logger.info("config %s: mean F1 %.3f", config.config_name, config.mean_f1)
+    best = ranking[0].config_name if ranking else None
+    logger.info("the best config is %s", best)
+    return best

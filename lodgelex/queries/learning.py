@@ -1,39 +1,30 @@
 """Queries that learn from the TF-IDF vectors of the hotel reviews."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelex.functions import labels
-from lodgelex.functions.sql import literals
 from lodgelex.models import naive_bayes, regression
 from lodgelex.models.clustering import cluster_vectors
-from lodgelex.models.cross_validation import cross_validate, rank_configs
 from lodgelex.models.embeddings import fit_embeddings
 from lodgelex.models.evaluation import class_report
-from lodgelex.models.linear import TermMatrix, vector_weights
-from lodgelex.models.svd import truncated_svd
+from lodgelex.models.latent import fit_latent_space
 from lodgelex.models.topics import discover_topics
-from lodgelex.operators.edits import EDIT_COLUMNS, latest_edits
-from lodgelex.operators.features import review_features
 from lodgelex.operators.tfidf import fit_tfidf
 from lodgelex.operators.validation import is_known_label
 from lodgelex.plans import training
 from lodgelex.plans.vectorize import fit_on_corpus, vectorize
-from lodgelex.plans.version import Scorer, Version
+from lodgelex.plans.version import Version
 from lodgelex.queries import inputs
 from lodgelex.queries import sql_parts as sql
 from lodgelex.schema import SCORE
 from lodgelex.session import freeze
 
-logger = logging.getLogger(__name__)
-
 
-def _stored_classifier(spark: SparkSession, data_dir: str) -> Scorer:
+def _trained_version(spark: SparkSession, data_dir: str) -> Version:
     version = inputs.new_workspace(spark).version()
     training.train_for_serving(inputs.hotel_features(spark, data_dir), version)
-    return version.load_scorer()
+    return version
 
 
 def _stored_coefficients(version: Version, name: str) -> DataFrame:
@@ -52,17 +43,16 @@ def train_and_test_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_incoming_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store class probabilities for the newest state of every review in the feed."""
-    backlog = latest_edits(inputs.table(spark, data_dir, "review_feed").selectExpr(*EDIT_COLUMNS))
-    scorer, keep = _stored_classifier(spark, data_dir), ["review_id", "event_id", "sentiment"]
+    feed = inputs.table(spark, data_dir, "review_feed")
     predictions = inputs.new_workspace(spark).output("predictions")
-    predictions.save(training.classify_reviews(scorer, review_features(backlog), keep))
+    training.classify_backlog(_trained_version(spark, data_dir), feed, predictions)
     return predictions.read().drop("model_version")
 
 
 def evaluate_on_given_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the classifier of score-derived labels on text that was labelled independently."""
     texts = inputs.given_texts(spark, data_dir).where(is_known_label("given_label"))
-    scorer = _stored_classifier(spark, data_dir)
+    scorer = _trained_version(spark, data_dir).load_scorer()
     predictions = training.classify_reviews(scorer, texts, ["text_id", "given_label"])
     return class_report(predictions, "given_label").drop("accuracy", "mean_f1")
 
@@ -70,12 +60,10 @@ def evaluate_on_given_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold predictions for the labelled texts under each config; the ranking is logged."""
     texts = inputs.given_texts(spark, data_dir).withColumnRenamed("given_label", "sentiment")
+    predictions = inputs.new_workspace(spark).output("cross_validation")
     configs = inputs.vectorizer_configs(spark, data_dir)
-    predictions = freeze(cross_validate(texts, "text_id", configs))
-    for place, config in enumerate(rank_configs(predictions).take(len(configs))):
-        verdict = "" if place else ", the best"
-        logger.info("config %s: mean F1 %.3f%s", config.config_name, config.mean_f1, verdict)
-    return predictions.withColumnRenamed("sentiment", "given_label")
+    training.choose_config(texts, "text_id", configs, predictions)
+    return predictions.read().withColumnRenamed("sentiment", "given_label")
 
 
 def naive_bayes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,17 +129,11 @@ def latent_term_directions(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = inputs.hotel_features(spark, data_dir)
     vectorizer = fit_tfidf(reviews)
     vectors = freeze(vectorizer.transform(reviews).selectExpr("review_id", "features"))
-    singular_values, directions = truncated_svd(vectors, vectorizer.n_features, n_components=10)
-
-    matrix, key = TermMatrix.from_array(spark, directions), ["review_id"]
-    coordinates = matrix.multiply(vector_weights(vectors, key), key, "coordinates")
-    inputs.new_workspace(spark).output("review_coordinates").save(coordinates)
-
-    values = f"CAST(array({literals(singular_values.tolist())}) AS array<double>)"
-    loadings = matrix.rows.selectExpr("term_index", "posexplode(coefficients) AS (place, loading)")
-    return vectorizer.with_term(loadings).selectExpr(
-        "place + 1L AS component", "term", f"{values}[place] AS singular_value", "loading"
-    )
+    space = fit_latent_space(vectors, vectorizer.n_features, n_components=10)
+    stored = inputs.new_workspace(spark).output("review_coordinates")
+    stored.save(space.coordinates(vectors, "review_id"))
+    loadings = vectorizer.with_term(space.loadings())
+    return loadings.selectExpr("component", "term", "singular_value", "loading")
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A build repeats more generated stages than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "500",
 }
 
 

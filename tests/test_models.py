@@ -11,6 +11,7 @@ from lodgelex.models.clustering import cluster_vectors
 from lodgelex.models.cross_validation import cross_validate, rank_configs
 from lodgelex.models.embeddings import fit_embeddings
 from lodgelex.models.evaluation import class_report
+from lodgelex.models.latent import fit_latent_space
 from lodgelex.models.svd import truncated_svd
 from lodgelex.models.topics import discover_topics
 from lodgelex.operators.features import review_features
@@ -122,7 +123,8 @@ def test_a_classifier_is_refused_beside_another_vectorizer(spark, workspace):
         workspace.version("v1").load_scorer(model_from=workspace.version("v2"))
 
 
-def test_cross_validation_finds_a_config_that_beats_guessing(spark, medium_dir):
+def test_cross_validation_finds_a_config_that_beats_guessing(spark, medium_dir, caplog):
+    caplog.set_level("INFO", "lodgelex")
     predictions = learning.cross_validate_configs(spark, medium_dir)
     given = plain.read(medium_dir, "labeled_reviews")
     texts = [text for text in given if text["given_label"] in plain.CLASSES]
@@ -133,6 +135,7 @@ def test_cross_validation_finds_a_config_that_beats_guessing(spark, medium_dir):
     assert len(bag(predictions, "text_id", "fold")) == len(texts)
 
     best = rank_configs(predictions.withColumnRenamed("given_label", "sentiment")).first()
+    assert f"the best config is {best.config_name}" in caplog.text
     assert best.mean_f1 == pytest.approx(max(map(plain.mean_f1, by_config.values())))
     assert best.mean_f1 > plain.mean_f1([(t["given_label"], "POSITIVE") for t in texts]) + 0.15
 
@@ -261,6 +264,14 @@ def test_a_matrix_gives_no_more_components_than_its_rank(spark, rank, n_features
     assert np.allclose(dense @ directions @ directions.T, dense)
 
 
+def test_coordinates_in_a_full_latent_space_keep_all_dot_products(spark):
+    dense = np.vstack([np.random.default_rng(2).normal(size=(20, 4)), np.zeros(4)])
+    vectors = _vectors(spark, dense)
+    found = fit_latent_space(vectors, n_features=4).coordinates(vectors, "id").orderBy("id")
+    coordinates = np.array([row.coordinates for row in found.collect()])
+    assert np.allclose(coordinates @ coordinates.T, dense @ dense.T)
+
+
 def test_an_iterative_fit_refuses_a_model_that_is_too_large_to_ship(spark):
     with pytest.raises(ValueError, match="too large"):
         truncated_svd(_vectors(spark, np.eye(2)), n_features=10**8, n_components=10)

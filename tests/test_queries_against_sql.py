@@ -40,6 +40,7 @@ HAVE_A_PATH_FOR_HUGE_DATA = [
     "class_separating_terms",
     "diff_feature_versions",
     "hotel_top_complaints",
+    "naive_bayes_baseline",
     "read_raw_csv",
     "split_sizes_by_config",
     "tfidf_transform",
