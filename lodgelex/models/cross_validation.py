@@ -47,7 +47,8 @@ def cross_validate(
     ]
     grid = VectorizerGrid(_training_statistics(folded, longest_term(configs), n_folds), candidates)
     keep = [key, "sentiment", "fold"]
-    raw_weights = grid.raw_weights(joins.gather_by(folded, key), "clean_review", keep)
+    voters = naive_bayes.with_vote(folded, sum(classes.sizes.values()), by=["fold"])
+    raw_weights = grid.raw_weights(joins.gather_by(voters, key), "clean_review", [*keep, "vote"])
     evidence, n_bytes = _learn(raw_weights, key, len(candidates), n_folds)
 
     known_terms = joins.lookup(raw_weights, evidence, ["term"], n_bytes)
@@ -91,7 +92,8 @@ def _learn(raw_weights: DataFrame, key: str, n_models: int, n_folds: int) -> tup
     for i in range(n_models):
         weight, held_out = f"weight_{i}", i % n_folds + 1
         length = f"sqrt(sum({weight} * {weight}) OVER (PARTITION BY {key}))"
-        training_weights[weight] = f"if(fold = {held_out} OR {weight} = 0, 0D, {weight} / {length})"
+        unused = f"fold = {held_out} OR {weight} = 0"
+        training_weights[weight] = f"if({unused}, 0D, vote * {weight} / {length})"
         in_vocabulary = f"sum({weight}) > 0"
         masses[f"masses_{i}"] = (
             f"if({in_vocabulary}, {naive_bayes.class_masses(weight, SENTIMENTS, True)}, NULL)"

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lodgelex.errors import TooLittleDataError
 from lodgelex.functions import labels
@@ -12,6 +13,9 @@ from lodgelex.models.linear import LinearModel, TermMatrix
 from lodgelex.schema import SENTIMENTS
 from lodgelex.session import freeze_and_measure
 
+# The copies of one text count for no more than one in so many reviews, or else for one review.
+ONE_TEXT_IN = 10_000
+
 
 def training_classes(reviews: DataFrame) -> dict[str, int]:
     """The size of each sentiment class that has reviews, from the largest down."""
@@ -22,6 +26,22 @@ def training_classes(reviews: DataFrame) -> dict[str, int]:
     return dict(sorted(sizes.items(), key=lambda item: -item[1]))
 
 
+def with_vote(reviews: DataFrame, n_reviews: int, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``vote``: 1, except that the copies of a very common text share a limited number.
+
+    Likelihoods are shares of a class's total weight. One mass-posted text would swell that total
+    and so make every other term of its class look rare. Fewer than ``ONE_TEXT_IN`` texts can be
+    that common, which bounds the broadcast.
+    """
+    most = literal(max(1.0, n_reviews / ONE_TEXT_IN))
+    text_hash = f"xxhash64({', '.join(['clean_review', 'sentiment', *by])})"
+    hashed = reviews.selectExpr("*", f"{text_hash} AS _text")
+    common = hashed.groupBy("_text").agg(F.expr("count(*) AS _copies")).where(f"_copies > {most}")
+    return hashed.join(F.broadcast(common), "_text", "left").selectExpr(
+        "* EXCEPT (_text, _copies)", f"coalesce({most} / _copies, 1D) AS vote"
+    )
+
+
 def class_masses(weight: str, classes: Iterable[str], complement: bool) -> str:
     """An aggregate for an array: 1 plus the weight in each class, or in all other classes."""
     relation = "<>" if complement else "="

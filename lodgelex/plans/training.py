@@ -11,7 +11,7 @@ from lodgelex.functions.sql import literal
 from lodgelex.models.cross_validation import cross_validate, rank_configs
 from lodgelex.models.evaluation import class_report
 from lodgelex.models.linear import LinearModel, vector_weights
-from lodgelex.models.naive_bayes import fit_complement_bayes, training_classes
+from lodgelex.models.naive_bayes import fit_complement_bayes, training_classes, with_vote
 from lodgelex.models.regression import fit_logistic
 from lodgelex.operators.edits import EDIT_COLUMNS, latest_edits
 from lodgelex.operators.features import labelled, review_features
@@ -30,10 +30,10 @@ CLASSIFIER_KINDS = ("bayes", "logistic")
 def fit_classifier(
     vectors: DataFrame, n_features: int, kind: ClassifierKind = "bayes"
 ) -> LinearModel:
-    """Learn ``sentiment`` from ``features``.
+    """Learn ``sentiment`` from the ``features`` of each ``clean_review``.
 
-    Complement naive Bayes takes one pass. Logistic regression takes dozens, and repays them with a
-    few points of accuracy and with calibrated probabilities.
+    Complement naive Bayes reads the vectors once. Logistic regression reads them dozens of times,
+    and repays that with a few points of accuracy and with calibrated probabilities.
     """
     if kind not in CLASSIFIER_KINDS:
         raise InvalidSettingError(f"a classifier is one of {CLASSIFIER_KINDS}, not {kind!r}")
@@ -41,7 +41,9 @@ def fit_classifier(
     classes = training_classes(examples)
     if kind == "logistic":
         return fit_logistic(examples, classes, n_features)
-    return fit_complement_bayes(vector_weights(examples, ["sentiment"]), classes, n_features)
+    entries = vector_weights(with_vote(examples, sum(classes.values())), ["sentiment", "vote"])
+    weights = entries.selectExpr("sentiment", "term_index", "vote * weight AS weight")
+    return fit_complement_bayes(weights, classes, n_features)
 
 
 def train_and_test(version: Version, kind: ClassifierKind = "bayes") -> DataFrame:

@@ -15,7 +15,8 @@ from lodgelex.models.latent import fit_latent_space
 from lodgelex.models.svd import truncated_svd
 from lodgelex.models.topics import discover_topics
 from lodgelex.operators.features import review_features
-from lodgelex.plans.training import classify_reviews, train_for_serving
+from lodgelex.operators.tfidf import fit_tfidf
+from lodgelex.plans.training import classify_reviews, fit_classifier, train_for_serving
 from lodgelex.queries import learning, streams
 from lodgelex.settings import VectorizerSettings
 from tests import plain
@@ -115,6 +116,19 @@ def test_an_unseen_class_is_never_predicted(spark, workspace, kind, low_score, l
     }
 
 
+def test_a_mass_posted_text_does_not_drown_its_class(spark):
+    rows = [(text, None, 3.0 + i % 8) for i, text in enumerate(random_texts(80))]
+    usual = review_features(raw_reviews(spark, rows))
+    flooded = review_features(raw_reviews(spark, rows + 80 * rows[:1]))
+    vectorizer = fit_tfidf(usual)
+    models = [
+        fit_classifier(vectorizer.transform(reviews), vectorizer.n_features).coefficients()
+        for reviews in (usual, flooded)
+    ]
+    expected, found = ({row[:2]: row.coefficient for row in model.collect()} for model in models)
+    assert found == pytest.approx(expected)
+
+
 def test_a_classifier_is_refused_beside_another_vectorizer(spark, workspace):
     for seed in (1, 2):
         rows = [(text, None, 3.0 + i % 8) for i, text in enumerate(random_texts(40, seed))]
@@ -141,12 +155,13 @@ def test_cross_validation_finds_a_config_that_beats_guessing(spark, medium_dir,
 
 
 def _complement_bayes(train, settings):
-    """A function from term counts to the score of each class, from ``(counts, label)`` pairs."""
-    idf = plain.fit((counts for counts, _ in train), settings.max_features, settings.min_df)
+    """A function from term counts to the score of each class, from ``(counts, label, vote)``."""
+    idf = plain.fit((counts for counts, *_ in train), settings.max_features, settings.min_df)
     masses = {label: Counter(dict.fromkeys(idf, 1.0)) for label in plain.CLASSES}
-    for counts, label in train:
+    for counts, label, vote in train:
+        weights = plain.weights(counts, idf, settings.sublinear_tf)
         for other in set(plain.CLASSES) - {label}:
-            masses[other].update(plain.weights(counts, idf, settings.sublinear_tf))
+            masses[other].update({term: vote * weight for term, weight in weights.items()})
 
     def scores(counts):
         weights = plain.weights(counts, idf, settings.sublinear_tf).items()
@@ -162,7 +177,7 @@ def _complement_bayes(train, settings):
 def test_each_fold_is_predicted_from_the_others_alone(request, spark, limits):
     if limits:
         request.getfixturevalue(limits)
-    texts = random_texts(90)
+    texts = random_texts(70) + 20 * ["noisy street"]
     labels = [plain.CLASSES[(0, 1, 1, 1, 2)[i % 5]] for i in range(90)]
     configs = {
         "pairs": VectorizerSettings(30, 2, 2),
@@ -174,10 +189,12 @@ def test_each_fold_is_predicted_from_the_others_alone(request, spark, limits):
     found = cross_validate(labelled, "id", configs).collect()
     assert len(found) == 3 * 90
     folds = {row.id: row.fold for row in found}
+    copies = Counter((texts[i], labels[i], folds[i]) for i in folds)
+    votes = {i: 1 / copies[texts[i], labels[i], folds[i]] for i in folds}
     for row in found:
         settings = configs[row.config_name]
         counts = [plain.term_counts(text.split(), settings.ngram_max) for text in texts]
-        train = [(counts[i], labels[i]) for i in folds if folds[i] != row.fold]
+        train = [(counts[i], labels[i], votes[i]) for i in folds if folds[i] != row.fold]
         scores = _complement_bayes(train, settings)(counts[row.id])
         assert row.predicted == (max(scores, key=scores.get) if any(scores.values()) else "NEUTRAL")
 
