@@ -1,5 +1,9 @@
 """The stream of incoming reviews and edits."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelex.operators.edits import distinct_events
@@ -30,4 +34,20 @@ def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
     A message can be delivered again at any later time, and no event is too late to count. So there
     is no watermark. The state is one id per event and holds no text.
     """
-    return distinct_events(feed.selectExpr(*dict.fromkeys(["event_id", *columns])))
+    deliveries = feed.selectExpr(*dict.fromkeys(["event_id", *columns]))
+    return distinct_events(without_nearby_repeats(deliveries))
+
+
+def without_nearby_repeats(deliveries: DataFrame) -> DataFrame:
+    """Keep one delivery of each event in every Arrow batch, without moving a row.
+
+    On a stream ``dropDuplicates`` has no map-side step. A message that is caught in a retry loop
+    would reach one task with all of its copies.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["event_id"]
+            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
+
+    return deliveries.mapInArrow(thinned, deliveries.schema)

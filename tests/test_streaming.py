@@ -11,7 +11,7 @@ from lodgelex.operators.features import review_features
 from lodgelex.plans.training import classify_reviews, train_for_serving
 from lodgelex.sources.tables import Table
 from lodgelex.streaming import features, monitors, scoring
-from lodgelex.streaming.feed import read_feed
+from lodgelex.streaming.feed import read_feed, without_nearby_repeats
 from lodgelex.streaming.runner import StreamRun
 from tests.helpers import bag, write_delivery
 
@@ -76,6 +76,11 @@ def test_each_event_is_stored_once(feed, workspace, stream_roughly):
     assert bag(table.read(), "event_id", "tokens") == bag(expected, "event_id", "tokens")
 
 
+def test_a_storm_of_redeliveries_is_thinned_before_the_shuffle(spark):
+    storm = spark.range(3_000, numPartitions=2).selectExpr("if(id < 100, id, -1) AS event_id")
+    assert bag(without_nearby_repeats(storm)) == {(-1,): 2, **{(i,): 1 for i in range(100)}}
+
+
 def test_each_review_ends_at_its_newest_edit(feed, workspace, stream_roughly):
     table = workspace.feature_table()
     stream_roughly(lambda events, run: features.stream_latest_features(events, table, run), table)
