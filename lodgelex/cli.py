@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lodgelex.errors import LodgelexError, ValidationError
+from lodgelex.errors import InvalidSettingError, LodgelexError, ValidationError
 from lodgelex.operators.column_contracts import load_contract
 from lodgelex.operators.features import review_features
 from lodgelex.plans import feature_store, ingest, rebuild, refresh, releases, training, vectorize
@@ -35,8 +35,8 @@ MONITORS = {
 SCORING_STREAMS = {"vectors": scoring.stream_vectors, "predictions": scoring.stream_predictions}
 
 
-def _raw_options(parser: Parser) -> None:
-    parser.add_argument("--raw", required=True, help="a file or folder of raw reviews")
+def _raw_options(parser: Parser, required: bool = True) -> None:
+    parser.add_argument("--raw", required=required, help="a file or folder of raw reviews")
     parser.add_argument("--raw-format", choices=("csv", "parquet"), default="csv")
     _header_option(parser)
 
@@ -103,6 +103,8 @@ def _parquet(workspace: Workspace, path: str) -> DataFrame:
 
 
 def _raw(workspace: Workspace, args: Arguments) -> DataFrame:
+    if args.raw is None:
+        raise InvalidSettingError("there is no interim layer yet; give --raw to build it from")
     if args.raw_format == "parquet":
         return _parquet(workspace, args.raw)
     return ingest.land_raw_files(workspace, args.raw, args.fold_header_case)
@@ -248,7 +250,8 @@ def build_parser() -> Parser:
     whole.add_argument("--raw", required=True, help="a raw CSV file, or a folder of them")
     command("build-features", _build_features, _raw_options, _cut_options)
     command("validate", _validate, _raw_options, _cut_options, _contract_option)
-    load = command("load-store", _load_store, _raw_options, _cut_options, _table_option)
+    load = command("load-store", _load_store, _cut_options, _table_option)
+    _raw_options(load, required=False)
     load.add_argument("--mode", choices=tables.SAVE_MODES, default="replace")
     for stage in (load, command("vectorize", _vectorize, _table_option, *fitting)):
         stage.add_argument("--jdbc-url", help="the feature table is in this SQL database")

@@ -27,9 +27,11 @@ def raw(tmp_path):
 def test_each_stage_runs_alone(run, workspace, raw, caplog):
     assert run("vectorize") == 1
     assert "no finished table" in caplog.text
-    for stage in ("build-features", "validate", "load-store"):
+    assert run("load-store") == 1
+    for stage in ("build-features", "validate"):
         assert run(stage, "--raw", raw) == 0
-    assert run("load-store", "--raw", raw, "--mode", "fail") == 1
+    assert run("load-store") == 0
+    assert run("load-store", "--mode", "fail") == 1
     assert run("vectorize", "--label", "v2", "--test-size", 15, "--max-features", 7) == 0
     assert run("train", "--label", "v2") == 0
     for report in ("wrote 60 rows", "placeholder in negative_review", "(45, 7)", "test accuracy"):
