@@ -33,8 +33,8 @@ def cleaned(text: str, phrases: Iterable[str] = PLACEHOLDERS.values()) -> str:
     """
     remaining = f"lower(coalesce({text}, ''))"
     for phrase in phrases:
-        # A space in its place could complete the next phrase; a line break cannot.
-        remaining = f"replace({remaining}, {literal(phrase.lower())}, '\\n')"
+        # A space in its place could complete the next phrase; a full stop cannot.
+        remaining = f"replace({remaining}, {literal(phrase.lower())}, '.')"
     return f"trim(regexp_replace({remaining}, '{_UNTIDY_GAP}', ' '))"
 
 

@@ -9,6 +9,8 @@ from lodgelex.operators.sweep import compare_vectorizers
 from lodgelex.operators.tfidf import fit_tfidf
 from lodgelex.queries import inputs
 from lodgelex.queries import sql_parts as sql
+from lodgelex.schema import SCORE
+from lodgelex.settings import LabelCuts
 
 _EVENT_FEATURES = sql.features(sql.EVENTS)
 
@@ -38,7 +40,7 @@ TOP_TERMS_PER_CLASS_SQL = _heaviest_terms_sql("sentiment", "TRUE", 25)
 def hotel_top_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten two-word phrases that weigh most in each hotel's negative reviews."""
     reviews = inputs.hotel_features(spark, data_dir, keep=["hotel_name"])
-    complaints = reviews.where("sentiment = 'NEGATIVE' AND hotel_name IS NOT NULL")
+    complaints = reviews.where(f"{SCORE} < {LabelCuts().neutral_floor} AND hotel_name IS NOT NULL")
     model = fit_tfidf(reviews)
     return term_reports.heaviest_terms(model, complaints, "hotel_name", count=10, n_words=2)
 

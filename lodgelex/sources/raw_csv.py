@@ -49,10 +49,13 @@ class PositionalSchema:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Replace the columns of this schema by ``fields`` and ``n_fields``."""
+        counted = f"coalesce({field_count('ragged')}, {self.width})"
+        # Spark refuses a scan of ``ragged`` alone, which a mere count of records would be.
+        at_least = f"if({self._field_names[-1]} IS NULL, 1, {self.width})"
         return rows.selectExpr(
             f"* EXCEPT ({', '.join(self._field_names)}, ragged)",
             f"{array_of(self._field_names)} AS fields",
-            f"coalesce({field_count('ragged')}, {self.width}) AS n_fields",
+            f"greatest({counted}, {at_least}) AS n_fields",
         )
 
     @property

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import itertools
 import random
 from collections import Counter
 
@@ -71,6 +72,22 @@ def test_a_spreadsheet_export_is_read(spark, tmp_path, tags):
     }
 
 
+def test_records_can_be_counted_without_asking_for_a_field(spark, tmp_path):
+    parsed = read_deliveries(spark, _deliver(tmp_path, {"a.csv": "tags,lat\nx,1\ny\nz,2,\n"}))
+    assert accepted_records(parsed.typed()).count() == 2
+
+
+def test_every_file_may_have_its_own_column_order(spark, tmp_path):
+    values = {"tags": "t", "hotel_name": "h", "lat": "1.5", "total_number_of_reviews": "7"}
+    contents = {
+        f"{number}.csv": f"{','.join(order)}\n{','.join(values[name] for name in order)}\n"
+        for number, order in enumerate(itertools.permutations(values))
+    }
+    records = read_deliveries(spark, _deliver(tmp_path, contents)).typed()
+    assert bag(records, *values) == {("t", "h", 1.5, 7): 24}
+    assert plan_of(records).count("FileScan csv") == 1
+
+
 def test_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'tags,lat\n"x\ny",1\n'))
     assert list(bag(read_deliveries(spark, str(tmp_path)).typed(), "tags")) == [("x\ny",)]
