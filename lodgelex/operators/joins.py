@@ -44,10 +44,10 @@ def lookup(
     """
     if can_broadcast(n_bytes):
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that deals each busy key's rows out and repeats its table rows to match."""
     key_hash = f"xxhash64({', '.join(map(quoted, keys))}) AS _key_hash"
     busy_keys = (
