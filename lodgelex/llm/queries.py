@@ -3,14 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelex.functions.sql import aliased
 from lodgelex.llm.backoff import score_documents
 from lodgelex.llm.decontamination import find_contamination
 from lodgelex.llm.exact_dedup import build_index
+from lodgelex.llm.license_rules import Priority
+from lodgelex.llm.licenses import scan_licenses
+from lodgelex.llm.minhash import MinHash
 from lodgelex.llm.mixing import MixSettings, plan_mix
+from lodgelex.llm.near_dedup import near_duplicate_classes
+from lodgelex.llm.pii import DISCOVERED_KIND, FORMS, find_personal_data
+from lodgelex.llm.quality import co_train
 from lodgelex.llm.sharding import write_shards
+from lodgelex.llm.toxicity import fit_toxicity
 from lodgelex.queries.inputs import table, text_table
 from lodgelex.session import collect_bounded, scratch_folder
 
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
+
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """One column of ``labels`` as ``label``, without the fifth of documents that is held out."""
+    labels = table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+    return labels.select("doc_id", F.col(column).alias("label"))
+
 
 def cyclic_weights(docs: DataFrame) -> dict[str | None, float]:
     """Weights of 1, 2, 3, 1, ... for the sources in code point order, with null last."""
@@ -40,6 +56,28 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_index(text_table(spark, data_dir, "documents")).groups()
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that never saw the held-out labels."""
+    docs = text_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    scores = docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), model.score().alias("score"))
+    return scores.selectExpr("*", "int(score >= 0.5) AS predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by its text, its metadata and both."""
+    docs = text_table(spark, data_dir, "documents")
+    return co_train(docs, training_labels(spark, data_dir, "quality")).scores.selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        "int(score >= 0.5) AS predicted",
+        "score >= 0.5 AS kept",
+        "content_score",
+        "metadata_score",
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's trigram stupid-backoff score under the counts of all other documents."""
     return score_documents(text_table(spark, data_dir, "documents")).selectExpr(
@@ -64,6 +102,45 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under links of 85% similarity, and whether it is the one that stays."""
+    return near_duplicate_classes(text_table(spark, data_dir, "documents"), MinHash(percent=85))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the known forms, and all spans."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.stop)), ',')"
+
+    counts = {
+        f"n_{form.kind}": f"bigint(size(filter(spans, s -> s.kind = '{form.kind}')))" for form in FORMS
+    }
+    known = f"filter(spans, s -> s.kind <> '{DISCOVERED_KIND}')"
+    return find_personal_data(text_table(spark, data_dir, "documents")).findings.selectExpr(
+        "doc_id",
+        *aliased(counts),
+        f"sha2({listed(known)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license labels, and where the three key phrases stand in it."""
+    phrases = f"filter(detections, d -> d.priority = {Priority.KEY_PHRASE}) AS phrases"
+    scanned = scan_licenses(text_table(spark, data_dir, "documents")).selectExpr("*", phrases)
+    return scanned.selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(phrases)) AS n_base",
+        "bigint(array_min(phrases.start)) AS first_word",
+        "bigint(array_max(phrases.start)) AS last_word",
+        "array_join(array_sort(array_distinct(phrases.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as shards, and list where each document went."""
     shards = write_shards(table(spark, data_dir, "documents"), f"{scratch_folder(spark)}/shards")
