@@ -46,7 +46,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
                 {
                     "detections": f"array_sort(collect_list(nvl2(rule, {detection}, NULL)))",
                     "labels": f"array_sort(collect_set(IF({stands}, label, NULL)))",
-                    "score": f"coalesce({confidences}[max(priority)], 0D)",
+                    "score": f"coalesce(get({confidences}, max(priority)), 0D)",
                 }
             )
         )
@@ -58,7 +58,7 @@ def _detections(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """A row for each match of each rule, and one of nulls for a text without any."""
 
     def by_rule(field: str, number: str) -> str:
-        return f"array({literals(getattr(rule, field) for rule in rules)})[{number}]"
+        return f"get(array({literals(getattr(rule, field) for rule in rules)}), {number})"
 
     keywords = sorted({rule.keyword for rule in rules})
     numbers = (array_of(str(n) for n, it in enumerate(rules) if it.keyword == k) for k in keywords)

@@ -1,5 +1,7 @@
 """The corpus operators applied to the tables ``documents``, ``labels`` and ``benchmark``."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from lodgelex.session import collect_bounded, scratch_folder
 
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
+_LOWERED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """One column of ``labels`` as ``label``, without the fifth of documents that is held out."""
@@ -56,6 +60,14 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_index(text_table(spark, data_dir, "documents")).groups()
 
 
+EXACT_DUPLICATES_SQL = f"""
+SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+    doc_id = max(doc_id) OVER equal AS kept, sha256(lowered) AS text_sha256
+FROM (SELECT doc_id, {_LOWERED_SQL} AS lowered FROM documents)
+WINDOW equal AS (PARTITION BY lowered)
+"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model that never saw the held-out labels."""
     docs = text_table(spark, data_dir, "documents")
@@ -102,11 +114,69 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_WORDS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH texts AS MATERIALIZED (
+    SELECT doc_id, {_WORDS_SQL} AS words FROM documents
+), items AS (
+    SELECT coalesce(item_id::VARCHAR, '') AS item, {_WORDS_SQL} AS words,
+        least(len(words), 10) AS width
+    FROM benchmark WHERE len(words) > 0
+), windows AS (
+    SELECT item, unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
+    FROM items
+), runs AS (
+    SELECT doc_id, width, unnest(range(len(words) - width + 1)) AS place,
+        unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
+    FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM items)) AS width FROM texts)
+), hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item)) AS found
+    FROM (
+        SELECT doc_id, item, unnest(range(place, place + width)) AS word
+        FROM runs JOIN windows USING (run)
+    )
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit,
+    coalesce(len(found), 0) AS n_items,
+    sha256(coalesce(array_to_string(found, ','), '')) AS items_sha256,
+    found IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class under links of 85% similarity, and whether it is the one that stays."""
     return near_duplicate_classes(text_table(spark, data_dir, "documents"), MinHash(percent=85))
 
 
+NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE sets AS MATERIALIZED (
+    SELECT doc_id, list_distinct([
+        array_to_string(words[i:i + 4], ' ')
+        FOR i IN range(1, greatest(len(words) - 4, least(len(words), 1)) + 1)]) AS shingles
+    FROM (SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+') AS words
+          FROM documents)
+), entries AS MATERIALIZED (
+    SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM entries a JOIN entries b USING (shingle)
+    GROUP BY one, other, a.n, b.n
+    HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))
+), reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM sets
+    UNION
+    SELECT other, origin FROM reached JOIN links ON doc_id = one
+)
+SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(origin) AS component_id,
+    doc_id = min(origin) AS kept
+FROM sets JOIN reached USING (doc_id)
+GROUP BY doc_id
+"""
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the known forms, and all spans."""
 
