@@ -42,13 +42,16 @@ def fit_machine(
     rank: int,
     steps: int,
     penalty: float,
+    sparsity: float,
     seed: int,
 ) -> FactorizationMachine:
     """Minimize the logistic loss by Adam, at a rate that falls to 0 over ``steps`` mini-batches.
 
     ``terms`` lists the term numbers of each document. Weights are drawn towards ``prior_weights``
-    and factors towards 0, the harder the more often a term occurs. Otherwise the small noise on
-    thousands of common words would add up in a long document.
+    and factors towards 0: by a ridge ``penalty`` for each occurrence, and by a lasso that holds a
+    term there unless the data pull ``sparsity`` times harder than chance would. Otherwise the small
+    noise on thousands of common words would add up in a long document. The lasso sets in gradually,
+    since factors that start near 0 have no gradient to resist it.
     """
     random = np.random.default_rng(seed)
     n_rows, n_terms, offsets = len(labels), len(prior_weights), terms.offsets
@@ -57,7 +60,8 @@ def fit_machine(
     if n_positive in (0, n_rows):
         return FactorizationMachine(float(bias), np.zeros(n_terms), np.zeros((rank, n_terms)))
 
-    pull = penalty * np.bincount(terms.values, minlength=n_terms) / n_rows
+    shares = np.bincount(terms.values, minlength=n_terms) / n_rows
+    ridge, noise = penalty * shares, labels.std() * np.sqrt(shares / n_rows)
     weights, factors = prior_weights.astype(float), random.normal(0, 0.01, (rank, n_terms))
     parameters = (bias, weights, factors)
     means, squares = ([np.zeros_like(p) for p in parameters] for _ in range(2))
@@ -70,10 +74,12 @@ def fit_machine(
         by_term = np.array(
             [np.bincount(numbers, row.repeat(batch.counts), n_terms) for row in (errors, *errors * sums)]
         )
+        lasso, moved = sparsity * noise * min(2 * step / steps, 1) ** 2, weights - prior_weights
+        lengths = np.sqrt((factors**2).sum(axis=0) + 1e-8)
         gradients = (
             errors.sum(),
-            by_term[0] + pull * (weights - prior_weights),
-            by_term[1:] + (pull - by_term[0]) * factors,
+            by_term[0] + ridge * moved + lasso * np.sign(moved),
+            by_term[1:] + (ridge + lasso / lengths - by_term[0]) * factors,
         )
         rate = LEARNING_RATE * (1 - step / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for parameter, gradient, mean, square in zip(parameters, gradients, means, squares):

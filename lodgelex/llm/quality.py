@@ -80,7 +80,8 @@ def co_train(
     )
     set_aside = labelled["draw"].to_numpy() % CALIBRATION_FOLDS == 0
     calibration, training = labelled.filter(set_aside), labelled.filter(~set_aside)
-    learners = [_Learner.start(view, training, calibration) for view in VIEWS]
+    prior = _logit((labelled["label"].to_numpy().sum() + 0.5) / (len(labelled) + 1))
+    learners = [_Learner.start(view, prior, training, calibration) for view in VIEWS]
 
     pool = without_ids(features, sample, len(labelled))
     for number in range(settings.rounds):
@@ -90,8 +91,6 @@ def co_train(
             for pupil, teacher in zip(learners, reversed(learners), strict=True)
         ]
 
-    n_good = int(labelled["label"].to_numpy().sum())
-    prior = float(np.log((n_good + 0.5) / (len(labelled) - n_good + 0.5)))
     scores = features.select("doc_id", *(learner.column() for learner in learners)).select(
         "doc_id",
         *(_probability(F.col(view)).alias(f"{view}_score") for view in VIEWS),
@@ -105,15 +104,16 @@ class _Learner:
     """One view's examples so far, and the calibrated linear model that they give."""
 
     view: str
+    prior: float
     examples: np.ndarray
     labels: np.ndarray
     importance: np.ndarray
     coefficients: np.ndarray | None = None
 
     @classmethod
-    def start(cls, view: str, training: pa.Table, calibration: pa.Table) -> "_Learner":
+    def start(cls, view: str, prior: float, training: pa.Table, calibration: pa.Table) -> "_Learner":
         examples, labels = view_matrix(view, training[view]), training["label"].to_numpy()
-        return cls(view, examples, labels, np.ones(len(labels)))._fitted(calibration)
+        return cls(view, prior, examples, labels, np.ones(len(labels)))._fitted(calibration)
 
     def taught(
         self, rows: pa.Table, logits: np.ndarray, calibration: pa.Table, settings: CoTrainingSettings
@@ -123,6 +123,7 @@ class _Learner:
             return self
         return _Learner(
             self.view,
+            self.prior,
             np.vstack([self.examples, view_matrix(self.view, rows[self.view])[sure]]),
             np.append(self.labels, logits[sure] > 0),
             np.append(self.importance, np.full(sure.sum(), settings.pseudo_weight)),
@@ -141,7 +142,7 @@ class _Learner:
 
     def _fitted(self, calibration: pa.Table) -> "_Learner":
         """Fit, and then rescale by Platt's method, which few labels leave near no change."""
-        start = np.zeros(1 + self.examples.shape[1])
+        start = np.append(self.prior, np.zeros(self.examples.shape[1]))
         raw = _fit_logistic(self.examples, self.labels, self.importance, start)
         logits = _linear(view_matrix(self.view, calibration[self.view]), raw)
         shift, scale = _fit_logistic(

@@ -28,7 +28,7 @@ class ToxicitySettings:
 
     It knows the ``telling_terms`` hashed words that are most tied to a label, and the
     ``common_terms`` most frequent ones, which may matter only in pairs. Each has ``rank`` factors;
-    with 0 the model is linear. ``steps`` and ``penalty`` are those of ``fit_machine``.
+    with 0 the model is linear. The other settings are those of ``fit_machine``.
     """
 
     max_train_rows: int = 40_000
@@ -37,11 +37,12 @@ class ToxicitySettings:
     rank: int = 8
     steps: int = 800
     penalty: float = 0.02
+    sparsity: float = 1.0
     seed: int = 0
 
     def __post_init__(self) -> None:
         sizes = (self.max_train_rows, self.telling_terms, self.common_terms, self.steps)
-        if min(sizes) < 1 or min(self.rank, self.penalty) < 0:
+        if min(sizes) < 1 or min(self.rank, self.penalty, self.sparsity) < 0:
             raise InvalidSettingError(f"these settings make no sense: {self}")
 
 
@@ -98,6 +99,7 @@ def fit_toxicity(
         settings.rank,
         settings.steps,
         settings.penalty,
+        settings.sparsity,
         settings.seed,
     )
     return ToxicityModel(terms, machine)
@@ -152,7 +154,11 @@ def _choose_terms(
 
 
 def _evidence(in_toxic: np.ndarray, in_clean: np.ndarray, toxic: int, clean: int) -> np.ndarray:
-    """The part of each term's log odds ratio for toxicity that chance does not explain."""
+    """The part of each term's log odds ratio for toxicity that chance does not explain.
+
+    Two standard errors and a margin come off. The rest is doubled, so that one sure term outweighs
+    a low base rate.
+    """
     share = (toxic + 1) / (toxic + clean + 2)
     hits, misses = in_toxic + share, in_clean + 1 - share
     log_ratio = np.log(hits / misses) - np.log(share / (1 - share))
