@@ -68,7 +68,9 @@ class BackoffSettings:
 
 
 def score_documents(
-    docs: DataFrame, training: DataFrame | None = None, settings: BackoffSettings = BackoffSettings()
+    docs: DataFrame,
+    training: DataFrame | None = None,
+    settings: BackoffSettings = BackoffSettings(),
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_words``, ``log10_score``, ``perplexity`` and ``n_matched``.
 
@@ -228,7 +230,8 @@ def _counts_by_place(words: Ragged, order: int, joined: pa.Table, leave_out: boo
     """The count of the n-gram that ends at each word; 0 where the text has not that many yet."""
     ngrams = words.windows(order)
     _, numbers = np.unique(ngrams.values, return_inverse=True)
-    counts = _unpack_counts(joined.filter(pc.field("n") == order).sort_by("part")["counts"])[numbers]
+    in_key_order = joined.filter(pc.field("n") == order).sort_by("part")
+    counts = _unpack_counts(in_key_order["counts"])[numbers]
     if leave_out:
         seen = np.flatnonzero(counts)
         in_document = ngrams.owners[seen] * len(numbers) + numbers[seen]

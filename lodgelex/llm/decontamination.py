@@ -157,7 +157,8 @@ class _WindowSet:
         occupied[hashes & (len(occupied) - 1)] = True
         item_ids = np.array(items["item_id"].to_pylist(), object)[owners]
         starts, stops = words.starts[firsts], words.stops[firsts + widths - 1]
-        return cls(np.unique(widths).tolist(), hashes, occupied, words.data, starts, stops, item_ids)
+        distinct_widths = np.unique(widths).tolist()
+        return cls(distinct_widths, hashes, occupied, words.data, starts, stops, item_ids)
 
     def occurrences(self, words: Words) -> list[tuple[int, int, int, frozenset[str]]]:
         """``(text, first word, width, items)`` of each verified occurrence of a window."""

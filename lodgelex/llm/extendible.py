@@ -35,7 +35,7 @@ def bucket_prefix(bucket: str) -> str:
 
 @dataclass(frozen=True)
 class Page:
-    """At most ``n_slots`` rows of ``slot`` and ``bucket``; a slot is a key's first ``depth`` bits."""
+    """At most ``n_slots`` rows of ``slot``, a key's first ``depth`` bits, and its ``bucket``."""
 
     depth: int
     slots: DataFrame

@@ -17,7 +17,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Each term has a weight, and each pair of terms the dot product of their columns of factors."""
+    """Each term has a weight, and each pair the dot product of their columns of factors."""
 
     bias: float
     weights: np.ndarray
@@ -31,7 +31,8 @@ class FactorizationMachine:
         """The log odds, and each factor summed over the terms of each document."""
         owners, n_rows = terms.owners, len(terms.counts)
         own = self.weights - 0.5 * (self.factors**2).sum(axis=0)
-        sums = np.array([np.bincount(owners, row[terms.values], n_rows) for row in (own, *self.factors)])
+        by_term = (own, *self.factors)
+        sums = np.array([np.bincount(owners, row[terms.values], n_rows) for row in by_term])
         return self.bias + sums[0] + 0.5 * (sums[1:] ** 2).sum(axis=0), sums[1:]
 
 
@@ -72,7 +73,10 @@ def fit_machine(
         logits, sums = FactorizationMachine(float(bias), weights, factors).logits_and_sums(batch)
         errors = (sigmoid(logits) - labels[rows]) / BATCH_ROWS
         by_term = np.array(
-            [np.bincount(numbers, row.repeat(batch.counts), n_terms) for row in (errors, *errors * sums)]
+            [
+                np.bincount(numbers, by_row.repeat(batch.counts), n_terms)
+                for by_row in (errors, *errors * sums)
+            ]
         )
         lasso, moved = sparsity * noise * min(2 * step / steps, 1) ** 2, weights - prior_weights
         lengths = np.sqrt((factors**2).sum(axis=0) + 1e-8)

@@ -24,7 +24,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     A detection has ``start`` and ``stop`` (in words, exclusive), its ``rule`` (by place in
     ``rules``), ``label``, ``priority`` and ``suppressed``. It is suppressed if it overlaps one of
-    higher priority, or lies within one of its own priority; on the same words the earlier rule wins.
+    higher priority, or lies within one of its own priority; on equal words the earlier rule wins.
     ``labels`` are those of the others and of all key phrases, distinct and sorted. ``score`` is the
     confidence of the highest priority found, and 0 without a detection.
 
@@ -76,7 +76,7 @@ def _detections(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
     return (
         texts.selectExpr("*", f"regexp_extract_all({ascii_lower('text')}, {_WORD}, 0) AS words")
-        .selectExpr("*", f"flatten(transform({present}, _word -> {rules_by_keyword}[_word])) AS gated")
+        .withColumn("gated", F.expr(f"flatten(transform({present}, _w -> {rules_by_keyword}[_w]))"))
         .selectExpr(
             "doc_id",
             "xxhash64(text) AS text_key",

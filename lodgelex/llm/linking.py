@@ -82,7 +82,9 @@ class Linker:
 def _dealt_at_random(members: DataFrame) -> DataFrame:
     """A small group is one tile. A large one is cut into tiles in two independent ways."""
     return members.withColumn("deal", F.expr("explode(sequence(0, int(n_blocks > 1)))")).selectExpr(
-        "*", "xxhash64(`group`, deal, pmod(xxhash64(node, deal), n_blocks)) AS tile", "node AS label"
+        "*",
+        "xxhash64(`group`, deal, pmod(xxhash64(node, deal), n_blocks)) AS tile",
+        "node AS label",
     )
 
 
@@ -108,7 +110,8 @@ def _unsettled_groups(crowd: DataFrame) -> DataFrame:
 
 def _stragglers_against_all(crowd: DataFrame) -> DataFrame:
     """A tile for each pair of blocks, except where both belong to the main component."""
-    block = "IF(label = main, n_stray + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_stray))"
+    draw = "xxhash64(node)"
+    block = f"IF(label = main, n_stray + pmod({draw}, n_main), pmod({draw}, n_stray))"
     partners = "explode(sequence(0L, n_stray - 1 + IF(label = main, 0, n_main)))"
     return (
         crowd.selectExpr("*", f"{block} AS block", f"{partners} AS partner")

@@ -36,7 +36,7 @@ class MinHash:
         if not (sizes_fit and 0 < self.percent < 100 and 0 < self.miss_rate < 1):
             raise InvalidSettingError(f"these settings make no sense: {self}")
         if self.n_hashes > 1024:
-            raise InvalidSettingError(f"{self.percent}% needs fewer than {self.band_rows} band rows")
+            raise InvalidSettingError(f"{self.percent}% needs under {self.band_rows} rows a band")
 
     @property
     def n_bands(self) -> int:
@@ -104,5 +104,6 @@ class MinHash:
         shingles, filled = sets.values.astype(np.uint32), sets.counts > 0
         starts = sets.offsets[:-1][filled]
         minima = np.zeros((len(filled), self.n_hashes), np.uint64)
-        minima[filled] = np.stack([np.minimum.reduceat(shingles * m, starts) for m in multipliers], 1)
+        for number, multiplier in enumerate(multipliers):
+            minima[filled, number] = np.minimum.reduceat(shingles * multiplier, starts)
         return scramble(minima + numbers)

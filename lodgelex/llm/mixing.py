@@ -50,7 +50,7 @@ class MixSettings:
 class Mix:
     """A planned mix.
 
-    ``sources`` has each ``source`` with its ``source_size``, its ``target`` and the words ``routed``
+    ``sources`` has each ``source`` with its ``source_size``, ``target`` and the words ``routed``
     to it. Those fall short only where overlapping sources want more than they hold together.
     """
 
@@ -88,7 +88,7 @@ class Mix:
 def plan_mix(
     docs: DataFrame, weights: Mapping[Source, float], settings: MixSettings = MixSettings()
 ) -> Mix:
-    """Plan a mix in which the sources share the words by ``weights``, repeating as little as can be.
+    """Plan a mix in which the sources share the words by ``weights``, with the fewest repeats.
 
     A target stops at ``max_epochs`` times its source's size, and the excess goes to the others.
     Documents are taken whole: each end of a stretch is off by at most half a document.

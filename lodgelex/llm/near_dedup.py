@@ -98,7 +98,9 @@ def _classes(docs: DataFrame, minhash: MinHash, tiles: TileSizes) -> DataFrame:
     )
 
 
-def _candidate_clusters(sets: DataFrame, minhash: MinHash, tiles: TileSizes) -> tuple[DataFrame, int]:
+def _candidate_clusters(
+    sets: DataFrame, minhash: MinHash, tiles: TileSizes
+) -> tuple[DataFrame, int]:
     members = sets.selectExpr(
         "explode(bands) AS `group`", "node", f"1D / {tiles.signatures} AS weight"
     )

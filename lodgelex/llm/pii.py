@@ -87,7 +87,7 @@ _CONTEXT_CHARS = 60
 class BootstrapSettings:
     """A pattern is the one or two words before a candidate, or the two after it.
 
-    It is trusted once ``min_support`` distinct trusted values stand beside it, and these account for
+    It is trusted once ``min_support`` distinct trusted values stand beside it, and these make up
     ``min_confidence`` of all occurrences of its words in the corpus. There are at most ``rounds``.
     ``seed_regexes`` describe further values that teach patterns but need one to be reported: by
     default, those shaped like access keys.
@@ -119,7 +119,8 @@ class PersonalData:
         """The scanned documents with each span replaced by its kind, like ``<email>``."""
         found = self.findings.where("size(spans) > 0").select("text_sha256", "spans").distinct()
         rows = docs.selectExpr("struct(*) AS document", "sha2(text, 256) AS text_sha256")
-        in_order = "array_sort(transform(spans, s -> (s.start AS start, s.stop AS stop, s.kind AS k)))"
+        by_start = struct_of({"start": "s.start", "stop": "s.stop", "k": "s.kind"})
+        in_order = f"array_sort(transform(spans, s -> {by_start}))"
         gap = "substr(document.text, so_far.at + 1, s.start - so_far.at)"
         redacted = F.expr(
             f"aggregate({in_order}, (0 AS at, '' AS done), (so_far, s) -> ("
@@ -258,7 +259,8 @@ def _bootstrap(graph: DataFrame, settings: BootstrapSettings) -> tuple[DataFrame
         patterns, totals = stage_and_measure(
             trusted.groupBy("pattern")
             .agg(*named({"confidence": "least(sum(share * trust), 1)", "support": "count(*)"}))
-            .where(f"confidence >= {settings.min_confidence} AND support >= {settings.min_support}"),
+            .where(F.col("confidence") >= settings.min_confidence)
+            .where(F.col("support") >= settings.min_support),
             n_bytes=table_bytes("pattern", numbers=2),
             confidence="coalesce(sum(confidence), 0)",
         )

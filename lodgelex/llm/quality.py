@@ -28,7 +28,7 @@ class CoTrainingSettings:
     """``metadata`` names the columns of the second view.
 
     The models are fitted on seeded samples: at most ``max_train_rows`` labelled documents, and in
-    each of ``rounds`` at most ``pseudo_rows`` more for which a view's calibrated probability reaches
+    each of ``rounds`` at most ``pseudo_rows`` more where a view's calibrated probability reaches
     ``confidence``. A pseudo-label weighs ``pseudo_weight`` of a real one.
     """
 
@@ -111,12 +111,18 @@ class _Learner:
     coefficients: np.ndarray | None = None
 
     @classmethod
-    def start(cls, view: str, prior: float, training: pa.Table, calibration: pa.Table) -> "_Learner":
+    def start(
+        cls, view: str, prior: float, training: pa.Table, calibration: pa.Table
+    ) -> "_Learner":
         examples, labels = view_matrix(view, training[view]), training["label"].to_numpy()
         return cls(view, prior, examples, labels, np.ones(len(labels)))._fitted(calibration)
 
     def taught(
-        self, rows: pa.Table, logits: np.ndarray, calibration: pa.Table, settings: CoTrainingSettings
+        self,
+        rows: pa.Table,
+        logits: np.ndarray,
+        calibration: pa.Table,
+        settings: CoTrainingSettings,
     ) -> "_Learner":
         sure = np.abs(logits) >= _logit(settings.confidence)
         if not sure.any():
@@ -146,7 +152,10 @@ class _Learner:
         raw = _fit_logistic(self.examples, self.labels, self.importance, start)
         logits = _linear(view_matrix(self.view, calibration[self.view]), raw)
         shift, scale = _fit_logistic(
-            logits[:, None], calibration["label"].to_numpy(), np.ones(len(logits)), np.array([0.0, 1])
+            logits[:, None],
+            calibration["label"].to_numpy(),
+            importance=np.ones(len(logits)),
+            prior=np.array([0.0, 1.0]),
         )
         coefficients = scale * raw
         coefficients[0] += shift

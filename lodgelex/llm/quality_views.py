@@ -22,7 +22,7 @@ _BYTE_CLASSES = (
     *(mark.encode() for mark in punctuation),
     bytes(range(128, 256)),
 )
-_IN_CLASS = np.array([[value in members for members in _BYTE_CLASSES] for value in range(256)], float)
+_IN_CLASS = np.array([[byte in group for group in _BYTE_CLASSES] for byte in range(256)], np.int64)
 _LENGTH_CLASSES = 16
 _N_STATISTICS = 4
 _CONTENT_WIDTH = len(_BYTE_CLASSES) + _N_STATISTICS + _LENGTH_CLASSES + WORD_SLOTS
@@ -57,7 +57,7 @@ def view_matrix(view: str, values: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _content_features(texts: list[bytes]) -> pa.Array:
-    """Of each whole text: its mix of characters, how it repeats itself, its length and its words."""
+    """Of each whole text: its mix of characters, its repetition, its length and its words."""
     words = Words.split(texts, BETWEEN_SPACES).hashes()
     byte_counts = np.stack([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in texts])
     n_bytes = byte_counts.sum(axis=1)

@@ -184,7 +184,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.stop)), ',')"
 
     counts = {
-        f"n_{form.kind}": f"bigint(size(filter(spans, s -> s.kind = '{form.kind}')))" for form in FORMS
+        f"n_{form.kind}": f"bigint(size(filter(spans, s -> s.kind = '{form.kind}')))"
+        for form in FORMS
     }
     known = f"filter(spans, s -> s.kind <> '{DISCOVERED_KIND}')"
     return find_personal_data(text_table(spark, data_dir, "documents")).findings.selectExpr(

@@ -15,7 +15,7 @@ def ascii_lower(text: str) -> str:
 
 
 def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is computed once however often it is used."""
+    """``body`` with ``name`` bound to ``value``, which is then computed only once."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 

@@ -68,7 +68,7 @@ def fit_toxicity(
     """Learn from the texts of ``docs`` that ``labels`` gives a ``label`` of 0 or 1 by ``doc_id``.
 
     Of copies and near copies with the same label one stands for all, or their rare words would pass
-    for evidence. Null labels and ids teach nothing. With one class only, every text gets that class;
+    for evidence. Null labels and ids teach nothing. With one class only, every text gets it;
     without any label every text scores 0.1. Other columns are ignored.
     """
     texts = ids_and_texts(docs)

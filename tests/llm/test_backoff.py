@@ -41,7 +41,8 @@ def assert_scores(scored, counts_for, order):
     assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, _ in ROWS)
     for row in rows:
         text = texts[row.doc_id]
-        assert (row.n_words, row.log10_score, row.n_matched) == brute_force(text, counts_for(text), order)
+        expected = brute_force(text, counts_for(text), order)
+        assert (row.n_words, row.log10_score, row.n_matched) == expected
         perplexity = pytest.approx(10 ** (-row.log10_score / row.n_words)) if row.n_words else None
         assert row.perplexity == perplexity
 

@@ -29,7 +29,7 @@ NOTICES = {
 
 
 def brute_force(text):
-    """Every rule on every text, without the keyword gate, and every detection against every other."""
+    """Every rule without the keyword gate, and every detection against every other."""
     line = "".join(f"{word} " for word in plain_words(text))
     found = [
         (line.count(" ", 0, match.start()), line.count(" ", 0, match.end()), number, rule.priority)
@@ -77,4 +77,5 @@ def test_a_long_text_is_scanned_to_its_end(scanned):
 
 def test_every_rule_names_a_word_of_its_regex_as_keyword():
     assert len(set(RULES)) == len(RULES) > 250
-    assert [rule for rule in RULES if not re.search(rf"(?<!\w){rule.keyword}(?!\w)", rule.regex)] == []
+    for rule in RULES:
+        assert re.search(rf"(?<!\w){rule.keyword}(?!\w)", rule.regex)

@@ -4,7 +4,6 @@ import random
 from collections import Counter
 from itertools import product
 
-import pyarrow as pa
 import pytest
 
 from lodgelex.errors import TooLargeError
@@ -69,7 +68,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark):
 def test_shared_documents_go_to_the_source_that_has_no_others(spark):
     rows = [(i, salad(i, 10)) for i in range(41)]
     sources = [["web"]] * 20 + [["wiki", "web", "wiki"]] * 20 + [[]]
-    mix = plan_mix(corpus(spark, rows, tags=sources), {"web": 1, "wiki": 1}, MixSettings("tags", 40 / 41))
+    docs = corpus(spark, rows, tags=sources)
+    mix = plan_mix(docs, {"web": 1, "wiki": 1}, MixSettings("tags", budget=40 / 41))
     taken = {row.doc_id: row.taken_for for row in mix.selection().collect()}
     assert [taken[i] for i in range(41)] == [["web"]] * 20 + [["wiki"]] * 20 + [[]]
 

@@ -31,7 +31,8 @@ def awkward_rows():
         *(f"{salad(5, 100)} {salad(100 + i, 12)}" for i in range(40)),
         *(" ".join(edge), " ".join(edge[:89]), " ".join(edge[16:])),
         *(long, f"{long} the end", long[: len(long) // 2]),
-        *(None, "", " \n", "Two words", "two\tWORDS ", "two words more", "É", "é", "a " * 5, "a " * 9),
+        *(None, "", " \n", "Two words", "two\tWORDS ", "two words more"),
+        *("É", "é", "a " * 5, "a " * 9),
     ]
     rng.shuffle(texts)
     return list(enumerate(texts, start=-5))

@@ -61,7 +61,7 @@ def test_patterns_and_identifiers_lead_to_each_other(spark):
         *(f"Pager: (202) 555-02{i:02}" for i in range(8)),
         "😀 my pager is broken. New pager: ZX-99812, or ann@example.com",
         *(f"See the {value}" for value in ("a@example.com", "b@example.com", "c@example.com")),
-        *["See the model XJ-20000 and see the sea, the sky and the rest; see the end, see the map"] * 3,
+        *["See the model XJ-20000, see the sea, the sky, the rest; see the end, see the map"] * 3,
         *["Mirror 192.0.2.1"] * 20,
         "Mirror AB-123456",
     ]

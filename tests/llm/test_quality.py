@@ -9,7 +9,7 @@ from tests.llm.corpora import corpus, label_table, salad
 
 
 def test_each_view_learns_from_the_other_what_no_label_showed(spark):
-    """Labels cover one kind of junk on one host. That host has a second kind, and so has another."""
+    """Labels cover one kind of junk on one host. It has a second kind, and the first spreads."""
     kinds = [
         ("journal", " "),
         ("farm", " | "),
@@ -47,6 +47,7 @@ def test_odd_rows_all_get_a_score(spark, labels, lowest, highest):
         lang=[None, *["en"] * 5],
         n_chars=[None, 0.0, float("nan"), float("nan"), -5.0, float("inf")],
     )
-    scores = co_train(docs, label_table(spark, labels), CoTrainingSettings(rounds=1)).scores.collect()
+    result = co_train(docs, label_table(spark, labels), CoTrainingSettings(rounds=1))
+    scores = result.scores.collect()
     assert Counter(row.doc_id for row in scores) == Counter(doc_id for doc_id, _ in rows)
     assert all(lowest <= row.score <= highest for row in scores)

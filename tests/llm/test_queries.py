@@ -84,7 +84,8 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, medium_dir):
         None: "no id",
     }
     rows = given + [{"doc_id": i, "text": text} for i, text in [*planted.items(), (-6, "")]]
-    docs = spark.createDataFrame(pa.Table.from_pylist([row | dict.fromkeys(CLASHING, 0) for row in rows]))
+    decoys = dict.fromkeys(CLASHING, 0)
+    docs = spark.createDataFrame(pa.Table.from_pylist([row | decoys for row in rows]))
 
     columns, left = docs.columns, []
     for _, function in corpus_pipeline.STAGES:

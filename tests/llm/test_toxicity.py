@@ -19,7 +19,7 @@ INSULTS, GROUPS = ("grob", "snarf", "blÉch"), ("elves", "gnomes", "trolls")
 def test_the_log_odds_are_the_sum_over_terms_and_their_pairs():
     rng = np.random.default_rng(0)
     machine = FactorizationMachine(0.5, rng.normal(size=6), rng.normal(size=(3, 6)))
-    pairs = sum(machine.factors[:, i] @ machine.factors[:, j] for i, j in combinations([0, 2, 5], 2))
+    pairs = sum(a @ b for a, b in combinations(machine.factors.T[[0, 2, 5]], 2))
     logits = machine.logits(Ragged(np.array([0, 2, 5]), np.array([0, 3])))
     assert logits == pytest.approx([0.5, 0.5 + machine.weights[[0, 2, 5]].sum() + pairs])
 
@@ -42,8 +42,10 @@ def test_odd_rows_are_scored_and_an_insult_at_the_very_end_counts(spark):
     rows = [(i, f"{salad(i, 30, 300)} {INSULTS[i % 3] * (i % 7 == 0)}") for i in range(700)]
     labels = [(i, int(i % 7 == 0)) for i in range(700)] + [(1, None), (None, 1), (2, 5), (0, 0)]
     long = salad(1, 100_000, 300)
-    odd = [(700, None), (701, ""), (702, long), (703, f"{long} BLÉCH!"), (None, "fine"), (None, "grob")]
-    model = fit_toxicity(corpus(spark, rows + rows[:9] + odd), label_table(spark, [*labels, (700, 0)]))
+    odd = [(700, None), (701, ""), (702, long), (703, f"{long} BLÉCH!")]
+    odd += [(None, "fine"), (None, "grob")]
+    docs = corpus(spark, rows + rows[:9] + odd)
+    model = fit_toxicity(docs, label_table(spark, [*labels, (700, 0)]))
     kept = drop_toxic(corpus(spark, odd), model)
     assert set(bag(kept, "doc_id", "length(text)", "score")) == {
         (doc_id, length, "decoy")

@@ -19,7 +19,8 @@ def test_windows_have_equal_hashes_exactly_if_they_have_equal_words(texts, rules
     for words in map(rules[1], texts):
         n_windows = max(len(words) - width + 1, bool(words) and short)
         expected.append([tuple(words[i : i + width]) for i in range(n_windows)])
-    windows = Words.split([text.encode() for text in texts], rules[0]).hashes().windows(width, short)
+    hashed = Words.split([text.encode() for text in texts], rules[0]).hashes()
+    windows = hashed.windows(width, short)
     assert windows.counts.tolist() == list(map(len, expected))
     assert windows.distinct().counts.tolist() == [len(set(runs)) for runs in expected]
     runs, hashes = sum(expected, []), windows.values.tolist()
