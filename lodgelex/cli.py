@@ -9,12 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodgelex.errors import InvalidSettingError, LodgelexError, ValidationError
 from lodgelex.operators.column_contracts import load_contract
-from lodgelex.operators.features import review_features
+from lodgelex.operators.features import review_features, with_clean_review, with_raw_names
 from lodgelex.plans import feature_store, ingest, rebuild, refresh, releases, training, vectorize
+from lodgelex.plans.exports import EXPORT_FORMATS, build_export
+from lodgelex.plans.promotion import retrain_and_promote
 from lodgelex.plans.workspace import FEATURE_TABLE, FIRST_VERSION, Workspace
 from lodgelex.queries.catalog import all_queries
 from lodgelex.session import build_session
-from lodgelex.settings import BuildSettings, LabelCuts, SplitSettings, VectorizerSettings
+from lodgelex.settings import (
+    BuildSettings,
+    LabelCuts,
+    ReviewRules,
+    SplitSettings,
+    VectorizerSettings,
+)
 from lodgelex.sources import files, tables
 from lodgelex.sources.database import DatabaseStore
 from lodgelex.sources.formats import read_parquet_spread
@@ -27,6 +35,7 @@ logger = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
 
+FEATURE_STREAMS = ("raw-files", "features", "sound-features", "latest-features")
 MONITORS = {
     "daily-quality": monitors.DailyQuality,
     "class-shares": monitors.WeeklyClassShares,
@@ -37,13 +46,13 @@ SCORING_STREAMS = {"vectors": scoring.stream_vectors, "predictions": scoring.str
 
 def _raw_options(parser: Parser, required: bool = True) -> None:
     parser.add_argument("--raw", required=required, help="a file or folder of raw reviews")
-    parser.add_argument("--raw-format", choices=("csv", "parquet"), default="csv")
+    parser.add_argument("--raw-format", choices=EXPORT_FORMATS, default="csv")
     _header_option(parser)
 
 
 def _header_option(parser: Parser) -> None:
     parser.add_argument(
-        "--fold-header-case", action="store_true", help="accept headers such as Reviewer_Score"
+        "--fold-header-case", action="store_true", help="accept column names in any case"
     )
 
 
@@ -52,6 +61,15 @@ def _cut_options(parser: Parser) -> None:
     parser.add_argument("--positive-floor", type=float, default=LabelCuts.positive_floor)
 
 
+def _feature_options(parser: Parser) -> None:
+    _cut_options(parser)
+    parser.add_argument("--lowest-score", type=float, default=ReviewRules.lowest_score)
+    parser.add_argument("--highest-score", type=float, default=ReviewRules.highest_score)
+    parser.add_argument(
+        "--placeholder", action="append", help="a phrase that stands for a blank half; repeatable"
+    )
+
+
 def _split_options(parser: Parser) -> None:
     parser.add_argument(
         "--test-size", type=float, default=SplitSettings.test_size, help="a share or a row count"
@@ -88,13 +106,26 @@ def _cuts(args: Arguments) -> LabelCuts:
     return LabelCuts(args.neutral_floor, args.positive_floor)
 
 
+def _rules(args: Arguments) -> ReviewRules:
+    phrases = (args.placeholder, args.placeholder) if args.placeholder else ()
+    return ReviewRules(*phrases, lowest_score=args.lowest_score, highest_score=args.highest_score)
+
+
+def _raw_keys(args: Arguments) -> list[str]:
+    return ["file_id" if args.raw_format == "csv" else "review_id"]
+
+
 def _vectorizer(args: Arguments) -> VectorizerSettings:
     cap = args.max_features or None
     return VectorizerSettings(cap, args.min_df, args.ngram_max, not args.plain_tf)
 
 
-def _settings(args: Arguments, cuts: LabelCuts = LabelCuts()) -> BuildSettings:
-    return BuildSettings(cuts, SplitSettings(args.test_size, args.random_state), _vectorizer(args))
+def _split(args: Arguments) -> SplitSettings:
+    return SplitSettings(args.test_size, args.random_state)
+
+
+def _settings(args: Arguments) -> BuildSettings:
+    return BuildSettings(_cuts(args), _split(args), _vectorizer(args), _rules(args))
 
 
 def _parquet(workspace: Workspace, path: str) -> DataFrame:
@@ -106,34 +137,45 @@ def _raw(workspace: Workspace, args: Arguments) -> DataFrame:
     if args.raw is None:
         raise InvalidSettingError("there is no interim layer yet; give --raw to build it from")
     if args.raw_format == "parquet":
-        return _parquet(workspace, args.raw)
+        return with_raw_names(_parquet(workspace, args.raw), args.fold_header_case)
     return ingest.land_raw_files(workspace, args.raw, args.fold_header_case)
 
 
 def _rebuild(workspace: Workspace, args: Arguments) -> None:
-    """Bring all layers up to date with the raw CSV files, or resume a stopped build."""
-    settings, contract = _settings(args, _cuts(args)), load_contract(args.contract)
-    rebuild.rebuild(workspace, args.raw, settings, args.label, args.fold_header_case, contract)
+    """Bring all layers up to date with the raw reviews, or resume a stopped build."""
+    settings, contract = _settings(args), load_contract(args.contract)
+    if args.raw_format == "csv":
+        rebuild.rebuild(workspace, args.raw, settings, args.label, args.fold_header_case, contract)
+    else:
+        rebuild.rebuild_from_table(workspace, _raw(workspace, args), settings, args.label, contract)
+
+
+def _build_export(workspace: Workspace, args: Arguments) -> None:
+    """Build and validate an export that spells its columns as the review source does."""
+    settings = BuildSettings(_cuts(args), rules=_rules(args))
+    build_export(workspace, args.raw, args.raw_format, settings)
 
 
 def _build_features(workspace: Workspace, args: Arguments) -> None:
     """Clean, tokenize and label the raw reviews into the interim CSV."""
-    ingest.build_interim(workspace, _raw(workspace, args), _cuts(args))
+    ingest.build_interim(workspace, _raw(workspace, args), _cuts(args), rules=_rules(args))
 
 
 def _validate(workspace: Workspace, args: Arguments) -> None:
     """Check the features of the raw reviews. Errors give status 1; warnings do not."""
-    contract = load_contract(args.contract)
-    built = review_features(_raw(workspace, args), _cuts(args))
-    files_failed = args.raw_format == "csv" and ingest.report_verdicts(workspace).n_failed
-    ingest.require_valid(workspace, built, contract)
+    contract, rules = load_contract(args.contract), _rules(args)
+    built = review_features(_raw(workspace, args), _cuts(args), rules=rules)
+    files_failed = args.raw_format == "csv" and ingest.report_verdicts(workspace, rules).n_failed
+    ingest.require_valid(workspace, built, contract, rules, _raw_keys(args))
     if files_failed:
         raise ValidationError("some files have faulty headers or records")
 
 
 def _load_store(workspace: Workspace, args: Arguments) -> None:
     """Load the interim CSV, building it first if absent, into the feature table."""
-    interim = feature_store.load_interim(workspace, lambda: _raw(workspace, args), _cuts(args))
+    interim = feature_store.load_interim(
+        workspace, lambda: _raw(workspace, args), _cuts(args), _rules(args)
+    )
     if args.jdbc_url:
         DatabaseStore(workspace.spark, args.jdbc_url).save(interim, args.table, args.mode)
     else:
@@ -142,7 +184,9 @@ def _load_store(workspace: Workspace, args: Arguments) -> None:
 
 def _quarantine(workspace: Workspace, args: Arguments) -> None:
     """Store the sound raw reviews as features, and set the others aside."""
-    feature_store.store_with_quarantine(workspace, _raw(workspace, args), args.table, _cuts(args))
+    feature_store.store_with_quarantine(
+        workspace, _raw(workspace, args), args.table, _cuts(args), _rules(args), _raw_keys(args)
+    )
 
 
 def _vectorize(workspace: Workspace, args: Arguments) -> None:
@@ -156,7 +200,14 @@ def _vectorize(workspace: Workspace, args: Arguments) -> None:
 
 def _train(workspace: Workspace, args: Arguments) -> None:
     """Train the sentiment classifier on a version's train vectors, and test it."""
-    training.train_and_test(workspace.version(args.label), args.kind)
+    training.train_and_test(workspace.version(args.label), args.kind, args.max_text_share)
+
+
+def _retrain(workspace: Workspace, args: Arguments) -> None:
+    """Train a new version on the feature table; it serves only if it beats the serving one."""
+    texts = with_clean_review(_parquet(workspace, args.texts), "review_text", _rules(args))
+    stored = workspace.feature_table(args.table).read()
+    retrain_and_promote(workspace, stored, args.label, texts, _settings(args), args.kind)
 
 
 def _classify(workspace: Workspace, args: Arguments) -> None:
@@ -166,14 +217,15 @@ def _classify(workspace: Workspace, args: Arguments) -> None:
 
 
 def _merge_edits(workspace: Workspace, args: Arguments) -> None:
-    """Merge a feed of new and edited reviews into the feature table."""
+    """Merge a feed of new, edited and deleted reviews into the feature table."""
     feed = _parquet(workspace, args.feed)
-    feature_store.merge_backlog(workspace.feature_table(args.table), feed, _cuts(args))
+    table = workspace.feature_table(args.table)
+    feature_store.merge_backlog(table, feed, _cuts(args), _rules(args))
 
 
 def _relabel(workspace: Workspace, args: Arguments) -> None:
     """Give the feature table new sentiments under other cuts."""
-    n_rows = feature_store.relabel(workspace.feature_table(args.table), _cuts(args))
+    n_rows = workspace.feature_table(args.table).relabel(_cuts(args))
     logger.info("relabelled %d reviews", n_rows)
 
 
@@ -184,19 +236,21 @@ def _refresh(workspace: Workspace, args: Arguments) -> None:
         model = refresh.refresh_vectorizer(table, workspace.version(args.since), version)
     else:
         model = refresh.fit_refreshable(table, version, _vectorizer(args))
+    if args.vectors:
+        refresh.store_vectors(table, version)
     logger.info("%s has %d terms from %d reviews", args.label, model.n_features, model.n_documents)
 
 
 def _cut_version(workspace: Workspace, args: Arguments) -> None:
     """Keep the features, train split and vectorizer of the raw reviews under a new label."""
-    settings = _settings(args, _cuts(args))
-    releases.cut_version(workspace.version(args.label), _raw(workspace, args), settings)
+    releases.cut_version(workspace.version(args.label), _raw(workspace, args), _settings(args))
 
 
 def _restore_version(workspace: Workspace, args: Arguments) -> None:
     """Verify a cut version and make its features the feature table again."""
     release = releases.restore_version(workspace.version(args.label))
-    feature_store.store_features(workspace, release.features, args.table)
+    cuts = release.settings.cuts
+    feature_store.store_features(workspace, release.features, args.table, cuts=cuts)
 
 
 def _query(workspace: Workspace, args: Arguments) -> None:
@@ -214,22 +268,25 @@ def _stream(workspace: Workspace, args: Arguments) -> None:
 
 def _start_stream(workspace: Workspace, args: Arguments) -> StreamingQuery:
     spark, table = workspace.spark, workspace.feature_table(args.table)
+    cuts, rules = _cuts(args), _rules(args)
+    run = StreamRun.beside(table, args.job, args.interval)
     if args.job == "raw-files":
-        run, rejected = StreamRun.beside(table, args.job, args.interval), workspace.streamed_rejects
-        return features.stream_raw_files(
-            spark, args.source, table, rejected, run, _cuts(args), args.fold_header_case
+        return features.stream_passing_files(
+            workspace, args.source, table, run, cuts, rules, args.fold_header_case
         )
     feed = read_feed(spark, args.source)
     if args.job == "latest-features":
-        run = StreamRun.beside(table, args.job, args.interval)
-        return features.stream_latest_features(feed, table, run, _cuts(args))
+        return features.stream_latest_features(feed, table, run, cuts, rules)
     output = workspace.output(f"streamed-{args.job}")
     run = StreamRun.beside(output, args.job, args.interval)
     if args.job in MONITORS:
-        return MONITORS[args.job](spark, output.path).start(feed, run)
+        return MONITORS[args.job](spark, output.path, rules).start(feed, run)
     if args.job in SCORING_STREAMS:
         return SCORING_STREAMS[args.job](feed, workspace.version(args.label), output, run)
-    return features.stream_features(feed, output, run, _cuts(args))
+    if args.job == "sound-features":
+        quarantine = workspace.output("streamed-quarantine")
+        return features.stream_with_quarantine(feed, output, quarantine, run, cuts, rules)
+    return features.stream_features(feed, output, run, cuts, rules)
 
 
 def build_parser() -> Parser:
@@ -245,34 +302,40 @@ def build_parser() -> Parser:
             add_options(sub)
         return sub
 
-    fitting = (_label_option, _split_options, _vectorizer_options)
-    whole = command("rebuild", _rebuild, _header_option, _cut_options, _contract_option, *fitting)
-    whole.add_argument("--raw", required=True, help="a raw CSV file, or a folder of them")
-    command("build-features", _build_features, _raw_options, _cut_options)
-    command("validate", _validate, _raw_options, _cut_options, _contract_option)
-    load = command("load-store", _load_store, _cut_options, _table_option)
+    fitting = (_label_option, _feature_options, _split_options, _vectorizer_options)
+    command("rebuild", _rebuild, _raw_options, _contract_option, *fitting)
+    command("build-export", _build_export, _raw_options, _feature_options)
+    command("build-features", _build_features, _raw_options, _feature_options)
+    command("validate", _validate, _raw_options, _feature_options, _contract_option)
+    load = command("load-store", _load_store, _feature_options, _table_option)
     _raw_options(load, required=False)
     load.add_argument("--mode", choices=tables.SAVE_MODES, default="replace")
     for stage in (load, command("vectorize", _vectorize, _table_option, *fitting)):
         stage.add_argument("--jdbc-url", help="the feature table is in this SQL database")
     train = command("train", _train, _label_option)
-    train.add_argument("--kind", choices=training.CLASSIFIER_KINDS, default="bayes")
+    train.add_argument(
+        "--max-text-share", type=float, help="the most that all copies of one text may weigh"
+    )
+    retrain = command("retrain", _retrain, _table_option, *fitting)
+    retrain.add_argument("--texts", required=True, help="independently labelled Parquet texts")
+    for trainer in (train, retrain):
+        trainer.add_argument("--kind", choices=training.CLASSIFIER_KINDS, default="bayes")
     classify = command("classify", _classify, _label_option, _feed_option)
     classify.add_argument("--output", default="predictions", help="the name of the result table")
-    command("quarantine", _quarantine, _raw_options, _cut_options, _table_option)
-    command("merge-edits", _merge_edits, _feed_option, _cut_options, _table_option)
+    command("quarantine", _quarantine, _raw_options, _feature_options, _table_option)
+    command("merge-edits", _merge_edits, _feed_option, _feature_options, _table_option)
     command("relabel", _relabel, _cut_options, _table_option)
     update = command("refresh", _refresh, _table_option, _label_option, _vectorizer_options)
     update.add_argument("--since", help="the version to start from, whose settings are kept")
-    command("cut-version", _cut_version, _raw_options, _cut_options, *fitting)
+    update.add_argument("--vectors", action="store_true", help="also store every review's vector")
+    command("cut-version", _cut_version, _raw_options, *fitting)
     command("restore-version", _restore_version, _label_option, _table_option)
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
     query.add_argument("--data", required=True, help="the folder of the input tables")
-    stream = command("stream", _stream, _header_option, _cut_options, _table_option, _label_option)
-    stream.add_argument(
-        "job", choices=("raw-files", "features", "latest-features", *MONITORS, *SCORING_STREAMS)
-    )
+    streaming = (_header_option, _feature_options, _table_option, _label_option)
+    stream = command("stream", _stream, *streaming)
+    stream.add_argument("job", choices=(*FEATURE_STREAMS, *MONITORS, *SCORING_STREAMS))
     stream.add_argument("--source", required=True, help="the folder in which files arrive")
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
     return parser

@@ -41,6 +41,14 @@ class ColumnMismatchError(LodgelexError):
     """New rows do not have the columns of the table."""
 
 
+class KeyMismatchError(LodgelexError):
+    """New rows are not known by the key of the table."""
+
+
+class NotConvergedError(LodgelexError):
+    """An iterative fit reached its limit before its tolerance."""
+
+
 class DamagedTableError(LodgelexError):
     """The files of a table no longer hold what was committed."""
 

@@ -14,6 +14,7 @@ _INFINITY = r"(?i:inf|infinity)"
 
 _OPENED_QUOTE = r'"(?:[^"]++|"")*+'
 _FIELD_AND_COMMA = rf'(?:{_OPENED_QUOTE}"|(?!"))[^,]*+,'
+_FIELD = rf'(?:{_OPENED_QUOTE}"|(?!"))[^,\r]*+'
 
 
 def _written_as(field: str, magnitude: str) -> str:
@@ -36,6 +37,17 @@ def is_decimal(field: str) -> str:
     return _written_as(field, _DECIMAL)
 
 
+def is_infinity(field: str) -> str:
+    """Whether the field spells an infinity, which a double holds though it is no decimal number."""
+    return _written_as(field, _INFINITY)
+
+
+def overflows(field: str, data_type: str = "bigint") -> str:
+    """Whether the field is an integer of 19 or more digits that ``data_type`` cannot hold."""
+    unreadable = f"try_cast({field} AS {data_type}) IS NULL"
+    return f"(octet_length({field}) > 18 AND {is_integer(field)} AND {unreadable})"
+
+
 def typed(field: str, data_type: str) -> str:
     """The field's value as ``data_type``; null if it is missing or not written as that type.
 
@@ -55,10 +67,24 @@ def field_count(record: str) -> str:
     return f"regexp_count(concat({record}, ','), {literal(_FIELD_AND_COMMA)})"
 
 
-def needs_whole_file(line: str) -> str:
-    """Whether a CSV line would be misread if its file were read line by line.
+def ends_in_quotes(line: str) -> str:
+    """Whether text that starts a record ends inside a quoted field."""
+    return f"({line} RLIKE {literal(rf'\A(?:{_FIELD}[,\r])*+{_OPENED_QUOTE}\z')})"
 
-    That is so if it ends inside quotes, or if it is all white space, which Spark would then skip.
+
+def is_plain_line(line: str) -> str:
+    """Whether the text between two line feeds is empty or one record that a line reader hands on.
+
+    Spark's reader would skip a line of white space, and takes the first two control characters for
+    marks.
     """
-    pattern = rf"\A(?:(?:{_FIELD_AND_COMMA})*+{_OPENED_QUOTE}|[\x00-\x20]++)\z"
-    return f"({line} RLIKE {literal(pattern)})"
+    odd = literal(r"\r(?!\z)|[\x00\x01]|\A(?!\r)[\x00-\x20]++\z")
+    return f"(NOT {line} RLIKE {odd} AND NOT {ends_in_quotes(line)})"
+
+
+def records(text: str) -> str:
+    """The non-empty records in text whose line feeds are all quoted. A bare CR ends a record."""
+    field = rf'(?:{_OPENED_QUOTE}"?)?+[^,\r]*+'
+    record = literal(rf"(?=[^\r]){field}(?:,{field})*+")
+    only_one = f"array_remove(array({text}), '')"
+    return rf"if(contains({text}, '\r'), regexp_extract_all({text}, {record}, 0), {only_one})"

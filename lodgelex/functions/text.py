@@ -1,6 +1,8 @@
 """Cleaning review text and breaking it into tokens, words and n-grams."""
 
+import re
 from collections.abc import Iterable
+from itertools import permutations, starmap
 
 from lodgelex.functions.sql import literal
 from lodgelex.schema import PLACEHOLDERS
@@ -29,15 +31,25 @@ def cleaned(text: str, phrases: Iterable[str] = PLACEHOLDERS.values()) -> str:
     """The text's runs of a-z in lower case, without ``phrases``, joined by single spaces.
 
     A phrase goes wherever it stands, even inside a word, and before punctuation does: "casino
-    positive" leaves "casi" and "no-positive" leaves "no positive". Null gives empty text.
+    positive" leaves "casi" and "no-positive" leaves "no positive". All phrases go at once; where
+    two overlap, the one that starts first goes, and then the longer. Null gives empty text.
     """
     remaining = f"lower(coalesce({text}, ''))"
-    for phrase in phrases:
-        # A space in its place could complete the next phrase; a full stop cannot.
-        remaining = f"replace({remaining}, {literal(phrase.lower())}, '.')"
+    phrases = sorted({phrase.lower() for phrase in phrases}, key=lambda it: (-len(it), it))
+    if any("." in phrase for phrase in phrases) or any(starmap(_overlap, permutations(phrases, 2))):
+        any_phrase = literal("|".join(map(re.escape, phrases)))
+        remaining = f"regexp_replace({remaining}, {any_phrase}, ' ')"
+    else:
+        # Plain replacing is faster. A space could complete the next phrase; a full stop cannot.
+        for phrase in phrases:
+            remaining = f"replace({remaining}, {literal(phrase)}, '.')"
     return f"trim(regexp_replace({remaining}, '{_UNTIDY_GAP}', ' '))"
 
 
+def _overlap(first: str, second: str) -> bool:
+    return second in first or any(second.startswith(first[i:]) for i in range(len(first)))
+
+
 def tokens(text: str) -> str:
     """The pieces between white space, in order and with repeats. Empty text has none."""
     return f"regexp_extract_all({text}, {literal(f'[^{WHITE_SPACE}]+')}, 0)"

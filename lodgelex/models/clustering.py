@@ -4,13 +4,17 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelex.functions.sql import literals, named
+from lodgelex.functions.sql import array_of, literals, named
 from lodgelex.models.linear import vector_weights
-from lodgelex.models.ml_input import ml_input
+from lodgelex.models.ml_input import check_convergence, ml_input
 from lodgelex.operators import joins
 from lodgelex.session import freeze_and_measure
 
-MAX_ITERATIONS = 100
+# A vector that is over one in so many of all rows enters the fit as one weighted point.
+COMMON_ONE_IN = 1_000
+
+# Starts that are tried before fewer clusters than wanted are taken to be all there can be.
+MAX_STARTS = 4
 
 
 def cluster_vectors(
@@ -20,29 +24,58 @@ def cluster_vectors(
     n_clusters: int = 10,
     tolerance: float = 5e-3,
     random_state: int = 42,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """The ``cluster_no`` of each non-zero vector and its ``squared_distance`` to the cluster mean.
 
     The centres start at randomly chosen distinct vectors. MLlib's default start favours remote
     points, which among sparse texts gives one huge cluster and several of a single review.
-    Iteration ends when no centre moves by more than ``tolerance``.
+    Iteration ends when no centre moves by more than ``tolerance``; needing over ``max_iterations``
+    raises ``NotConvergedError``. No vector is shuffled.
     """
     flagged = vectors.selectExpr(key, "features", "size(features.indices) > 0 AS has_terms")
     points = ml_input(flagged, n_features, n_clusters).where("has_terms")
     if points.isEmpty():
         return points.selectExpr(key, "0L AS cluster_no", "0D AS squared_distance")
-    fitted = KMeans(
+    kmeans = KMeans(
         k=n_clusters,
         initMode="random",
-        seed=random_state,
         tol=tolerance,
-        maxIter=MAX_ITERATIONS,
+        maxIter=max_iterations + 1,
         weightCol="count",
         predictionCol="cluster_no",
-    ).fit(points.groupBy("features").count())
-    assigned = fitted.transform(points).withColumn("features", F.unwrap_udt("features"))
-    sizes = assigned.selectExpr(*(f"count_if(cluster_no = {k})" for k in range(n_clusters))).first()
-    return _distances_to_means(vector_weights(assigned, [key, "cluster_no"]), key, list(sizes))
+    )
+    weighted = fold_common_vectors(points, key)
+    for start in range(MAX_STARTS):
+        fitted = kmeans.setSeed(random_state + start).fit(weighted)
+        if len(fitted.clusterCenters()) == n_clusters:
+            break
+    check_convergence("k-means", fitted.summary.numIter, max_iterations)
+    assigned, sizes = freeze_and_measure(
+        fitted.transform(points).withColumn("features", F.unwrap_udt("features")),
+        by_cluster=array_of(f"count_if(cluster_no = {k})" for k in range(n_clusters)),
+    )
+    weights = vector_weights(assigned, [key, "cluster_no"])
+    return _distances_to_means(weights, key, list(sizes["by_cluster"]))
+
+
+def fold_common_vectors(points: DataFrame, key: str) -> DataFrame:
+    """``features`` with a ``count``: 1, or for a mass-repeated vector its copies, in one row.
+
+    A random start would otherwise draw such a vector several times and lose clusters. Only hashes
+    are counted, and at most ``COMMON_ONE_IN`` of them are broadcast.
+    """
+    hashed = points.withColumn("_hash", F.xxhash64(F.unwrap_udt("features")))
+    common = (
+        hashed.groupBy("_hash")
+        .agg(*named({"count": "count(*)", "_first": f"min({key})"}))
+        .where(f"count > {max(points.count() // COMMON_ONE_IN, 1)}")
+    )
+    return (
+        hashed.join(F.broadcast(common), "_hash", "left")
+        .where(f"_first IS NULL OR _first = {key}")
+        .selectExpr("features", "coalesce(count, 1) AS count")
+    )
 
 
 def _distances_to_means(weights: DataFrame, key: str, sizes: list[int]) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelex.functions import text
 from lodgelex.functions.sql import aliased, array_of, literal, literals, named, rows_of, struct_of
 from lodgelex.models import naive_bayes
 from lodgelex.models.evaluation import class_report
@@ -17,7 +18,7 @@ from lodgelex.operators import joins, split, terms
 from lodgelex.operators.sweep import Candidate, VectorizerGrid, longest_term
 from lodgelex.operators.validation import is_known_label
 from lodgelex.schema import SENTIMENTS
-from lodgelex.session import freeze_and_measure
+from lodgelex.session import freeze_and_measure, freeze_partitioned
 from lodgelex.settings import VectorizerSettings
 
 _CLASSES = range(len(SENTIMENTS))
@@ -29,16 +30,21 @@ def cross_validate(
     configs: Mapping[str, VectorizerSettings],
     n_folds: int = 3,
     random_state: int = 42,
+    max_text_share: float | None = None,
 ) -> DataFrame:
     """Predict each labelled text under each setting, with the model that did not see its fold.
 
     ``texts`` has a unique ``key``, ``clean_review`` and ``sentiment``. The result has
-    ``config_name``, the key, ``sentiment``, ``fold`` and ``predicted``.
+    ``config_name``, the key, ``sentiment``, ``fold`` and ``predicted``. Every text counts once,
+    unless the ``max_text_share`` of ``with_vote`` is given.
     """
     texts = texts.where(is_known_label("sentiment"))
     classes = split.ShuffledClasses(texts, key, "sentiment", random_state)
     fold, fold_sizes = split.fold_number(classes, n_folds)
-    folded = texts.selectExpr(key, "clean_review", "sentiment", f"{fold} AS fold")
+    folded, size = freeze_and_measure(
+        texts.selectExpr(key, "clean_review", "sentiment", f"{fold} AS fold"),
+        n_words=f"coalesce(sum({text.token_count('clean_review')}), 0)",
+    )
 
     candidates = [
         Candidate(settings, f"held_out = {held_out}")
@@ -47,8 +53,11 @@ def cross_validate(
     ]
     grid = VectorizerGrid(_training_statistics(folded, longest_term(configs), n_folds), candidates)
     keep = [key, "sentiment", "fold"]
-    voters = naive_bayes.with_vote(folded, sum(classes.sizes.values()), by=["fold"])
-    raw_weights = grid.raw_weights(joins.gather_by(voters, key), "clean_review", [*keep, "vote"])
+    voters = naive_bayes.with_vote(folded, sum(classes.sizes.values()), max_text_share, ["fold"])
+    # The texts move once, while they are compact. Their weights then stay together by key.
+    entry_bytes = joins.ROW_OVERHEAD_BYTES + 8 * len(candidates)
+    gathered = joins.gather_by(voters, key, size["n_words"] * longest_term(configs) * entry_bytes)
+    raw_weights = freeze_partitioned(grid.raw_weights(gathered, "clean_review", [*keep, "vote"]))
     evidence, n_bytes = _learn(raw_weights, key, len(candidates), n_folds)
 
     known_terms = joins.lookup(raw_weights, evidence, ["term"], n_bytes)

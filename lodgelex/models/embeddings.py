@@ -19,7 +19,7 @@ from lodgelex.models.ml_input import check_model_size
 from lodgelex.models.svd import truncated_svd
 from lodgelex.operators import joins
 from lodgelex.operators.tfidf import TfidfModel, fit_tfidf
-from lodgelex.session import freeze
+from lodgelex.session import freeze, freeze_and_measure
 from lodgelex.settings import VectorizerSettings
 
 # The span of the directions matters here and not each one, so a rough decomposition is enough.
@@ -68,14 +68,14 @@ def _neighbour_counts(reviews: DataFrame, words: TfidfModel, window: int) -> Dat
         reviews.selectExpr(f"{text.words('clean_review')} AS words")
         .selectExpr("words", "posexplode_outer(words) AS (place, first_word)")
         .selectExpr("first_word", f"explode({following}) AS second_word")
+        .groupBy("first_word", "second_word")
+        .count()
     )
     for side in ("first", "second"):
         numbers = words.vocabulary.selectExpr(f"term AS {side}_word", f"int(term_index) AS {side}")
         pairs = joins.lookup(pairs, numbers, [f"{side}_word"], words.n_bytes)
     return (
-        pairs.groupBy("first", "second")
-        .count()
-        .selectExpr("stack(2, first, second, second, first) AS (word, neighbour)", "count")
+        pairs.selectExpr("stack(2, first, second, second, first) AS (word, neighbour)", "count")
         .groupBy("word", "neighbour")
         .agg(*named({"n": "double(sum(count))"}))
     )
@@ -83,14 +83,14 @@ def _neighbour_counts(reviews: DataFrame, words: TfidfModel, window: int) -> Dat
 
 def _association_rows(neighbour_counts: DataFrame, words: TfidfModel) -> DataFrame:
     """For each word, the sparse vector ``features`` of its association with the others."""
-    counts = freeze(neighbour_counts)
+    counts, size = freeze_and_measure(neighbour_counts, n_bytes=joins.table_bytes())
     totals = counts.groupBy("word").sum("n")
     for side in ("word", "neighbour"):
         counts = joins.lookup(counts, totals.toDF(side, f"{side}_total"), [side], words.n_bytes)
     entry = "struct(neighbour, sqrt(n / sqrt(word_total * neighbour_total)) AS association)"
     vector = vectors.sparse_vector(words.n_features, "entries.neighbour", "entries.association")
     return (
-        joins.gather_by(counts, "word")
+        joins.gather_by(counts, "word", size["n_bytes"])
         .groupBy("word")
         .agg(*named({"entries": f"sort_array(collect_list({entry}))"}))
         .selectExpr(f"{vector} AS features")

@@ -29,8 +29,10 @@ class LatentSpace:
         )
 
 
-def fit_latent_space(vectors: DataFrame, n_features: int, n_components: int = 10) -> LatentSpace:
+def fit_latent_space(
+    vectors: DataFrame, n_features: int, n_components: int = 10, max_passes: int = 30
+) -> LatentSpace:
     """Find the main directions of the stored or frozen ``features``."""
-    singular_values, directions = truncated_svd(vectors, n_features, n_components)
+    values, directions = truncated_svd(vectors, n_features, n_components, max_passes=max_passes)
     matrix = TermMatrix.from_array(vectors.sparkSession, directions)
-    return LatentSpace(singular_values.tolist(), matrix)
+    return LatentSpace(values.tolist(), matrix)

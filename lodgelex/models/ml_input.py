@@ -1,12 +1,28 @@
 """Preparing vectors for iterative algorithms, which keep their model in memory."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
-from lodgelex.errors import TooLargeError
+from lodgelex.errors import NotConvergedError, TooLargeError
 from lodgelex.functions.vectors import ml_vector
 from lodgelex.operators.joins import can_broadcast
 from lodgelex.session import freeze
 
+logger = logging.getLogger(__name__)
+
+
+def check_convergence(what: str, iterations: int, max_iterations: int) -> None:
+    """Refuse a fit that needed more than ``max_iterations``.
+
+    MLlib does not say why it stopped, so a fit is allowed one iteration more than its limit.
+    """
+    if iterations > max_iterations:
+        raise NotConvergedError(
+            f"{what} did not converge in {max_iterations} iterations; raise that or the tolerance"
+        )
+    logger.info("%s converged in %d iterations", what, iterations)
+
 
 def check_model_size(n_features: int, width: int) -> None:
     """Refuse a dense model that is too large to send to every executor at each iteration."""

@@ -6,16 +6,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelex.errors import TooLittleDataError
+from lodgelex.errors import InvalidSettingError, TooLittleDataError
 from lodgelex.functions import labels
 from lodgelex.functions.sql import array_of, literal, named
 from lodgelex.models.linear import LinearModel, TermMatrix
+from lodgelex.operators import joins
 from lodgelex.schema import SENTIMENTS
 from lodgelex.session import freeze_and_measure
 
-# The copies of one text count for no more than one in so many reviews, or else for one review.
-ONE_TEXT_IN = 10_000
-
 
 def training_classes(reviews: DataFrame) -> dict[str, int]:
     """The size of each sentiment class that has reviews, from the largest down."""
@@ -26,18 +24,25 @@ def training_classes(reviews: DataFrame) -> dict[str, int]:
     return dict(sorted(sizes.items(), key=lambda item: -item[1]))
 
 
-def with_vote(reviews: DataFrame, n_reviews: int, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``vote``: 1, except that the copies of a very common text share a limited number.
+def with_vote(
+    reviews: DataFrame, n_reviews: int, max_text_share: float | None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``vote``, which is 1 for every review unless a ``max_text_share`` is given.
 
-    Likelihoods are shares of a class's total weight. One mass-posted text would swell that total
-    and so make every other term of its class look rare. Fewer than ``ONE_TEXT_IN`` texts can be
-    that common, which bounds the broadcast.
+    Then the copies of one text together count for at most that share of the ``n_reviews``, or else
+    for one review. This helps against spam: likelihoods are shares of a class's total weight, which
+    one mass-posted text would swell until every other term of its class looks rare.
     """
-    most = literal(max(1.0, n_reviews / ONE_TEXT_IN))
+    if max_text_share is None:
+        return reviews.selectExpr("*", "1D AS vote")
+    if not 0 < max_text_share <= 1:
+        raise InvalidSettingError(f"a share lies above 0 and is at most 1, not {max_text_share}")
+    most = literal(max(1.0, n_reviews * max_text_share))
     text_hash = f"xxhash64({', '.join(['clean_review', 'sentiment', *by])})"
     hashed = reviews.selectExpr("*", f"{text_hash} AS _text")
     common = hashed.groupBy("_text").agg(F.expr("count(*) AS _copies")).where(f"_copies > {most}")
-    return hashed.join(F.broadcast(common), "_text", "left").selectExpr(
+    n_bytes = math.ceil(joins.ROW_OVERHEAD_BYTES / max_text_share)
+    return joins.lookup(hashed, common, ["_text"], n_bytes, "left").selectExpr(
         "* EXCEPT (_text, _copies)", f"coalesce({most} / _copies, 1D) AS vote"
     )
 

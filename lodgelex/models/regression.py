@@ -1,6 +1,5 @@
 """Logistic and least-squares regression on TF-IDF vectors, fitted by MLlib's distributed L-BFGS."""
 
-import logging
 import math
 
 import numpy as np
@@ -13,13 +12,9 @@ from lodgelex.errors import TooLittleDataError
 from lodgelex.functions import labels
 from lodgelex.functions.sql import literal, literals
 from lodgelex.models.linear import LinearModel, TermMatrix
-from lodgelex.models.ml_input import ml_input
+from lodgelex.models.ml_input import check_convergence, ml_input
 from lodgelex.schema import HIGHEST_SCORE, LOWEST_SCORE, SCORE
 
-logger = logging.getLogger(__name__)
-
-MAX_ITERATIONS = 500
-
 
 def fit_logistic(
     vectors: DataFrame,
@@ -27,10 +22,12 @@ def fit_logistic(
     n_features: int,
     penalty: float = 1e-4,
     tolerance: float = 3e-3,
+    max_iterations: int = 500,
 ) -> LinearModel:
     """Minimize the mean softmax cross-entropy plus ``penalty / 2`` times the squared coefficients.
 
     ``vectors`` has ``features`` and ``sentiment``; rows of other than the ``classes`` are ignored.
+    A fit that has not converged in ``max_iterations`` raises ``NotConvergedError``.
     """
     spark = vectors.sparkSession
     if len(classes) == 1 or not n_features:
@@ -45,19 +42,24 @@ def fit_logistic(
         regParam=penalty,
         standardization=False,
         tol=tolerance,
-        maxIter=MAX_ITERATIONS,
+        maxIter=max_iterations + 1,
     ).fit(ml_input(examples, n_features, len(classes)))
-    _log_convergence("logistic regression", fitted.summary.totalIterations)
+    check_convergence("logistic regression", fitted.summary.totalIterations, max_iterations)
     matrix = TermMatrix.from_array(spark, fitted.coefficientMatrix.toArray().T)
     return LinearModel(matrix, list(classes), fitted.interceptVector.toArray().tolist())
 
 
 def fit_score_model(
-    vectors: DataFrame, n_features: int, ridge: float = 3.0, tolerance: float = 1e-3
+    vectors: DataFrame,
+    n_features: int,
+    ridge: float = 3.0,
+    tolerance: float = 1e-3,
+    max_iterations: int = 500,
 ) -> LinearModel:
     """Ridge regression of the valid scores on ``features``.
 
     ``ridge`` weighs against the summed squared error, so it matters less as the reviews grow.
+    A fit that has not converged in ``max_iterations`` raises ``NotConvergedError``.
     """
     examples = vectors.selectExpr("features", f"{labels.valid_score(SCORE)} AS label").dropna(
         subset="label"
@@ -73,9 +75,9 @@ def fit_score_model(
             standardization=False,
             solver="l-bfgs",
             tol=tolerance,
-            maxIter=MAX_ITERATIONS,
+            maxIter=max_iterations + 1,
         ).fit(ml_input(examples, n_features, 1))
-        _log_convergence("score regression", fitted.summary.totalIterations)
+        check_convergence("score regression", fitted.summary.totalIterations, max_iterations)
         coefficients, intercept = fitted.coefficients.toArray(), fitted.intercept
     matrix = TermMatrix.from_array(vectors.sparkSession, coefficients[:, np.newaxis])
     return LinearModel(matrix, [SCORE], [intercept])
@@ -85,10 +87,3 @@ def predict_scores(model: LinearModel, weights: DataFrame, keep: list[str]) -> D
     """The ``keep`` columns and ``predicted_score``, held to the scale."""
     on_scale = f"least(greatest(scores[0], {literal(LOWEST_SCORE)}), {literal(HIGHEST_SCORE)})"
     return model.score(weights, keep).selectExpr(*keep, f"{on_scale} AS predicted_score")
-
-
-def _log_convergence(what: str, iterations: int) -> None:
-    if iterations < MAX_ITERATIONS:
-        logger.info("%s converged in %d iterations", what, iterations)
-    else:
-        logger.warning("%s did not converge in %d iterations", what, iterations)

@@ -13,13 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lodgelex.errors import NotConvergedError
 from lodgelex.functions.sql import named
 from lodgelex.models.ml_input import check_model_size
 
 logger = logging.getLogger(__name__)
 
 EXTRA_DIRECTIONS = 14
-MAX_PASSES = 30
 
 # Between passes only this many blocks of the strongest directions are kept, which bounds memory.
 KEPT_BLOCKS = 2
@@ -41,12 +41,13 @@ def truncated_svd(
     n_components: int,
     tolerance: float = 0.02,
     random_state: int = 42,
+    max_passes: int = 30,
 ) -> Decomposition:
     """Decompose the uncentered matrix of ``features``, which should be frozen or stored.
 
     Iteration ends when every component's residual is at most ``tolerance`` times its squared
     singular value, which bounds that value's relative error by half of ``tolerance``. A matrix of
-    lower rank gives fewer components.
+    lower rank gives fewer components. Needing over ``max_passes`` raises ``NotConvergedError``.
     """
     if not n_features:
         return Decomposition(np.zeros(0), np.zeros((0, 0)))
@@ -56,7 +57,7 @@ def truncated_svd(
     start = np.random.default_rng(random_state).normal(size=(n_features, width))
     block = _new_directions(start, basis)
 
-    for n_passes in range(1, MAX_PASSES + 1):
+    for n_passes in range(1, max_passes + 1):
         image = _gram_product(vectors, block)
         basis, images = np.hstack([basis, block]), np.hstack([images, image])
         projected = basis.T @ images
@@ -72,7 +73,7 @@ def truncated_svd(
         _, kept = _strongest(projected, KEPT_BLOCKS * width)
         basis, images = basis @ kept, images @ kept
     else:
-        logger.warning("the decomposition did not converge in %d passes", MAX_PASSES)
+        raise NotConvergedError(f"the decomposition did not converge in {max_passes} passes")
 
     largest = np.abs(directions).argmax(axis=0)
     signs = np.sign(directions[largest, np.arange(len(squares))])

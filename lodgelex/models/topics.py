@@ -2,21 +2,16 @@
 
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from lodgelex.functions.sql import named
+from lodgelex.functions.sql import literal, named, rows_of
 from lodgelex.models.ml_input import ml_input
-from lodgelex.operators import terms
-from lodgelex.operators.tfidf import TfidfModel, fit_statistics
+from lodgelex.operators.tfidf import fit_tfidf
 from lodgelex.settings import VectorizerSettings
 
-TOPIC_WORDS = VectorizerSettings(max_features=5_000, ngram_max=1)
-
-# Words in a larger share of the reviews are grammar, not subject matter.
-MAX_REVIEW_SHARE = 0.08
-
 
 class Topics(NamedTuple):
     """The ``top_words`` of each ``topic_no``, and each review's array of ``shares``."""
@@ -30,31 +25,33 @@ def discover_topics(
     key: str,
     n_topics: int = 10,
     n_words: int = 8,
-    n_updates: int = 20,
-    max_review_share: float = MAX_REVIEW_SHARE,
+    settings: VectorizerSettings = VectorizerSettings(ngram_max=1),
+    n_passes: int = 20,
     random_state: int = 42,
 ) -> Topics:
     """Learn topics from ``clean_review`` and give every review its mixture of them.
 
-    Online variational Bayes (Hoffman, Blei and Bach, NeurIPS 2010) learns from ``n_updates`` random
-    mini-batches that are together at least as large as the corpus. A review without a vocabulary
-    word gets equal shares.
+    Variational Bayes (Hoffman, Blei and Bach, NeurIPS 2010) makes ``n_passes`` over all reviews,
+    however many. ``settings`` alone decide which terms there are. A review without a vocabulary
+    term gets equal shares.
     """
-    n_reviews = reviews.count()
-    words = _subject_words(reviews, int(max_review_share * n_reviews))
+    words = fit_tfidf(reviews, settings).require_terms()
     counts = ml_input(words.count(reviews).selectExpr(key, "features"), words.n_features, n_topics)
     fitted = LDA(
         k=n_topics,
-        maxIter=n_updates,
-        subsamplingRate=min(1.0, max(1 / n_updates, 2_000 / n_reviews)),
+        maxIter=n_passes,
+        subsamplingRate=1.0,
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=random_state,
     ).fit(counts)
 
-    leaders = fitted.describeTopics(n_words).selectExpr(
-        "bigint(topic) AS topic_no", "posexplode(termIndices) AS (place, term_index)"
+    places = (
+        {"topic_no": literal(topic), "place": literal(place), "term_index": literal(term)}
+        for topic, ranking in enumerate(_rank_terms(fitted.topicsMatrix().toArray()))
+        for place, term in enumerate(ranking[:n_words].tolist())
     )
+    leaders = reviews.sparkSession.sql(f"SELECT {rows_of(places)}")
     listing = "array_join(sort_array(collect_list(struct(place, term))).term, ', ')"
     even = f"array_repeat(1D / {n_topics}, {n_topics})"
     return Topics(
@@ -65,7 +62,12 @@ def discover_topics(
     )
 
 
-def _subject_words(reviews: DataFrame, max_df: int) -> TfidfModel:
-    statistics = terms.term_statistics(reviews, "clean_review", ngram_max=1)
-    specific = statistics.where(f"df <= {max_df} OR term = {terms.EMPTY_TERM}")
-    return fit_statistics(specific, TOPIC_WORDS).require_terms()
+def _rank_terms(masses: np.ndarray) -> np.ndarray:
+    """Each topic's terms by their term score (Blei and Lafferty, 2009). ``masses`` has term rows.
+
+    A word scores by how likely it is in the topic and how much likelier than in the others. So
+    "the" describes no topic, though it is frequent in all, and "room" still describes its own.
+    """
+    log_shares = np.log(masses / masses.sum(axis=0))
+    scores = np.exp(log_shares) * (log_shares - log_shares.mean(axis=1, keepdims=True))
+    return np.argsort(-scores.T, axis=1, kind="stable")

@@ -1,7 +1,7 @@
 """Column contracts: JSON documents that say which columns the feature table has, of which kind."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from importlib import resources
 from pathlib import Path
 
@@ -10,12 +10,14 @@ from pyspark.sql import types as T
 
 from lodgelex.errors import InvalidSettingError
 from lodgelex.functions.sql import literal, literals, quoted, rows_of
-from lodgelex.schema import IDENTITY_COLUMNS
 from lodgelex.session import collect_bounded
 
 KINDS = ("string", "integer", "float")
 MAX_CONTRACTS = 1_000
 
+# The columns that contracts leave alone, unless a caller names other keys.
+DEFAULT_KEYS = ("review_id",)
+
 Contract = Mapping[str, str]
 
 
@@ -53,12 +55,14 @@ def declared_kinds(schema: T.StructType) -> dict[str, str]:
     return {column.name: kind(column.dataType) for column in schema}
 
 
-def without_identity(kinds: Contract) -> dict[str, str]:
-    """Keys and other identity columns are exempt from contracts."""
-    return {name: kind for name, kind in kinds.items() if name not in IDENTITY_COLUMNS}
+def without_keys(kinds: Contract, keys: Collection[str]) -> dict[str, str]:
+    """The kinds of all columns but the keys, which are exempt from contracts."""
+    return {name: kind for name, kind in kinds.items() if name not in keys}
 
 
-def contract_findings(features: DataFrame, contracts: DataFrame) -> DataFrame:
+def contract_findings(
+    features: DataFrame, contracts: DataFrame, keys: Collection[str] = DEFAULT_KEYS
+) -> DataFrame:
     """Check the features against every ``(contract_name, contract_json)``, in one scan.
 
     A contract gets a row for each column that is ``missing``, ``unexpected`` or of the
@@ -67,13 +71,16 @@ def contract_findings(features: DataFrame, contracts: DataFrame) -> DataFrame:
     """
     documents = collect_bounded(contracts, MAX_CONTRACTS, "column contracts")
     parsed = (
-        {"contract_name": literal(row.contract_name), "expected": _kind_map(row.contract_json)}
+        {
+            "contract_name": literal(row.contract_name),
+            "expected": _kind_map(row.contract_json, keys),
+        }
         for row in documents
     )
     expected = rows_of(parsed, "contract_name string, expected map<string, string>")
     actual = ", ".join(
         f"{literal(name)}, {_actual_kind(name, kind)}"
-        for name, kind in without_identity(declared_kinds(features.schema)).items()
+        for name, kind in without_keys(declared_kinds(features.schema), keys).items()
     )
     paired = "map_zip_with(expected, actual, (name, wanted, found) -> array(wanted, found))"
     faults = f"map_filter({paired}, (name, kinds) -> NOT kinds[0] <=> kinds[1])"
@@ -101,9 +108,9 @@ def _actual_kind(column: str, declared: str) -> str:
     return literal(declared)
 
 
-def _kind_map(contract_json: str) -> str:
+def _kind_map(contract_json: str, keys: Collection[str]) -> str:
     try:
-        kinds = without_identity(parse_contract(contract_json))
+        kinds = without_keys(parse_contract(contract_json), keys)
         entries = f"map({literals(item for pair in kinds.items() for item in pair)})"
     except InvalidSettingError:
         entries = "NULL"

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 
 from lodgelex.functions import fields
 from lodgelex.functions.sql import literals, named
-from lodgelex.operators.validation import ERROR_COUNTS
-from lodgelex.schema import KEPT_COLUMNS, RAW_COLUMNS
+from lodgelex.operators.validation import score_counts
+from lodgelex.schema import KEPT_COLUMNS, RAW_COLUMNS, WORD_COUNTS
 from lodgelex.session import collect_bounded
+from lodgelex.settings import ReviewRules
 from lodgelex.sources.raw_csv import Deliveries
 
 MAX_COLUMNS = 2_000
 
 # How a field is written, from the narrowest form to the widest.
-_MISSING, _INTEGER, _DECIMAL, _TEXT = range(4)
+_MISSING, _INTEGER, _WIDE_INTEGER, _HUGE_INTEGER, _DECIMAL, _INFINITY, _TEXT = range(7)
+_WIDE_TYPE = "decimal(38,0)"
 
 _FAULTS = (
     "n_missing_columns",
@@ -27,21 +29,23 @@ _FAULTS = (
 
 def accepted_records(typed: DataFrame) -> DataFrame:
     """The reviews among typed records: ``file_id`` and the raw columns."""
-    return typed.where("NOT rejected").drop("rejected", "rejected_fields")
+    return typed.where("NOT rejected").drop("rejected", "rejected_text", "overflowed")
 
 
 def rejected_records(typed: DataFrame) -> DataFrame:
-    """The records that could not be read, with their leading fields to find them by."""
+    """The records that could not be read, each with its whole text."""
     return typed.where("rejected").selectExpr(
-        "file_id", "'surplus_fields' AS reason", "rejected_fields AS fields"
+        "file_id", "'surplus_fields' AS reason", "rejected_text AS record"
     )
 
 
-def delivery_verdicts(headers: DataFrame, typed: DataFrame) -> DataFrame:
+def delivery_verdicts(
+    headers: DataFrame, typed: DataFrame, rules: ReviewRules = ReviewRules()
+) -> DataFrame:
     """Pass or fail each file as a whole, with the counts behind the verdict.
 
-    ``typed`` needs ``file_id``, ``rejected``, the word counts and the score. A file that has only
-    a good header passes.
+    ``typed`` needs ``file_id``, ``rejected``, ``overflowed``, the word counts and the score. A file
+    that has only a good header passes.
     """
     header_faults = {
         "n_missing_columns": f"max(size(array_except(array({literals(KEPT_COLUMNS)}), header)))",
@@ -49,16 +53,17 @@ def delivery_verdicts(headers: DataFrame, typed: DataFrame) -> DataFrame:
             f"max(size(filter(header, name -> name NOT IN ({literals(RAW_COLUMNS)}))))"
         ),
     }
+    no_integer = (f"{it} IS NULL AND find_in_set('{it}', overflowed) = 0" for it in WORD_COUNTS)
+    faults = {"n_bad_counts": f"count_if({' OR '.join(no_integer)})", **score_counts(rules)}
     record_counts = {
         "n_rows": "count_if(NOT rejected)",
         "n_rejected": "count_if(rejected)",
-        **{name: f"{count} FILTER (WHERE NOT rejected)" for name, count in ERROR_COUNTS.items()},
+        **{name: f"{count} FILTER (WHERE NOT rejected)" for name, count in faults.items()},
     }
     by_header = headers.groupBy("file_id").agg(*named(header_faults))
     by_record = typed.groupBy("file_id").agg(*named(record_counts))
     return (
         by_header.join(by_record, "file_id", "left")
-        .withColumnRenamed("n_null_counts", "n_bad_counts")
         .selectExpr("file_id", *(f"coalesce({n}, 0L) AS {n}" for n in ("n_rows", *_FAULTS)))
         .selectExpr("*", f"{' + '.join(_FAULTS)} = 0 AS passed")
     )
@@ -70,9 +75,38 @@ def column_kinds(deliveries: Deliveries) -> DataFrame:
     A column is ``integer`` only if every value is one. A single blank makes it ``float``, and
     anything that is not a number makes it ``string``, as does having no rows.
     """
+    return _column_forms(deliveries).selectExpr(
+        "file_id",
+        "column_name",
+        f"""CASE WHEN widest IS NULL OR widest > {_DECIMAL} THEN 'string'
+                 WHEN widest < {_DECIMAL} AND n_missing = 0 THEN 'integer'
+                 ELSE 'float' END AS kind""",
+        "coalesce(n_rows, 0L) AS n_rows",
+        "coalesce(n_missing, 0L) AS n_missing",
+    )
+
+
+def inferred_columns(deliveries: Deliveries) -> dict[str, str]:
+    """Every column that any file has, with the narrowest type in which no value becomes null.
+
+    Infinities are doubles here, as they are for every reader with a schema.
+    """
+    data_type = f"""CASE WHEN max(widest) = {_INTEGER} AND sum(n_missing) = 0 THEN 'bigint'
+                         WHEN max(widest) = {_WIDE_INTEGER} THEN '{_WIDE_TYPE}'
+                         WHEN max(widest) NOT IN ({_HUGE_INTEGER}, {_TEXT}) THEN 'double'
+                         ELSE 'string' END"""
+    types = _column_forms(deliveries).groupBy("column_name").agg(*named({"data_type": data_type}))
+    return dict(sorted(collect_bounded(types, MAX_COLUMNS, "different column names")))
+
+
+def _column_forms(deliveries: Deliveries) -> DataFrame:
+    """``n_rows``, ``n_missing`` and the ``widest`` form of each file's columns, or else nulls."""
     form = f"""CASE WHEN {fields.is_missing("field")} THEN {_MISSING}
+                    WHEN {fields.overflows("field", _WIDE_TYPE)} THEN {_HUGE_INTEGER}
+                    WHEN {fields.overflows("field")} THEN {_WIDE_INTEGER}
                     WHEN {fields.is_integer("field")} THEN {_INTEGER}
                     WHEN {fields.is_decimal("field")} THEN {_DECIMAL}
+                    WHEN {fields.is_infinity("field")} THEN {_INFINITY}
                     ELSE {_TEXT} END"""
     counts = {
         "n_rows": "count(*)",
@@ -92,21 +126,4 @@ def column_kinds(deliveries: Deliveries) -> DataFrame:
         .groupBy("file_id", "column_name")
         .agg(*named({"place": "min(place)"}))
     )
-    return columns.join(by_place, ["file_id", "place"], "left").selectExpr(
-        "file_id",
-        "column_name",
-        f"""CASE WHEN widest IS NULL OR widest = {_TEXT} THEN 'string'
-                 WHEN widest = {_INTEGER} AND n_missing = 0 THEN 'integer'
-                 ELSE 'float' END AS kind""",
-        "coalesce(n_rows, 0L) AS n_rows",
-        "coalesce(n_missing, 0L) AS n_missing",
-    )
-
-
-def inferred_columns(deliveries: Deliveries) -> dict[str, str]:
-    """Every column that any file has, with the narrowest type that holds all its values."""
-    data_type = """CASE WHEN sum(n_rows) = 0 OR any(kind = 'string' AND n_rows > 0) THEN 'string'
-                        WHEN any(kind = 'float') THEN 'double'
-                        ELSE 'bigint' END"""
-    types = column_kinds(deliveries).groupBy("column_name").agg(*named({"data_type": data_type}))
-    return dict(sorted(collect_bounded(types, MAX_COLUMNS, "different column names")))
+    return columns.join(by_place, ["file_id", "place"], "left")

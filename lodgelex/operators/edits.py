@@ -15,7 +15,19 @@ from lodgelex.session import freeze_and_measure
 # that did not come through the feed yields to any edit.
 EDIT_ORDER = ("written_at", "event_id")
 
-EDIT_COLUMNS = ("review_id", *EDIT_ORDER, *KEPT_COLUMNS)
+EVENT_KEYS = ("review_id", *EDIT_ORDER)
+EDIT_COLUMNS = (*EVENT_KEYS, *KEPT_COLUMNS)
+
+# A feed may have this boolean column. Where it is true, the event withdraws its review.
+DELETED = "is_deleted"
+
+
+def edit_columns(feed: DataFrame, *more: str) -> DataFrame:
+    """What a merge needs of each event, and ``more``. A deletion keeps only its ids and time."""
+    if DELETED not in feed.columns:
+        return feed.selectExpr(*EDIT_COLUMNS, *more)
+    values = (f"if({DELETED}, NULL, {column}) AS {column}" for column in KEPT_COLUMNS)
+    return feed.selectExpr(*EVENT_KEYS, *values, DELETED, *more)
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:

@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelex.functions import labels, text
-from lodgelex.schema import METADATA_COLUMNS, SCORE
-from lodgelex.settings import LabelCuts
+from lodgelex.schema import METADATA_COLUMNS, SCORE, SOURCE_SPELLING
+from lodgelex.settings import LabelCuts, ReviewRules
 
 BOTH_HALVES = text.joined("positive_review", "negative_review")
 
 
+def with_raw_names(rows: DataFrame, fold_case: bool = False) -> DataFrame:
+    """Undo the source's spelling of the raw columns; with ``fold_case``, lower-case every name."""
+    renamed = {
+        name: name.lower()
+        for name in rows.columns
+        if (fold_case or name in SOURCE_SPELLING.values()) and name.lower() not in rows.columns
+    }
+    return rows.toDF(*(renamed.get(name, name) for name in rows.columns)) if renamed else rows
+
+
 def drop_metadata(rows: DataFrame, columns: Collection[str] = METADATA_COLUMNS) -> DataFrame:
     """Drop those of ``columns`` that are there. Unlike ``DataFrame.drop``, case matters."""
     return rows.drop(*(column for column in rows.columns if column in columns))
@@ -22,9 +32,11 @@ def with_full_review(rows: DataFrame) -> DataFrame:
     return rows.withColumn("full_review", F.expr(text.stripped(BOTH_HALVES)))
 
 
-def with_clean_review(rows: DataFrame, source: str = BOTH_HALVES) -> DataFrame:
+def with_clean_review(
+    rows: DataFrame, source: str = BOTH_HALVES, rules: ReviewRules = ReviewRules()
+) -> DataFrame:
     """Add ``clean_review``, the cleaned text of both halves or of any other ``source``."""
-    return rows.withColumn("clean_review", F.expr(text.cleaned(source)))
+    return rows.withColumn("clean_review", F.expr(text.cleaned(source, rules.phrases)))
 
 
 def with_tokens(rows: DataFrame) -> DataFrame:
@@ -38,14 +50,18 @@ def with_sentiment(rows: DataFrame, cuts: LabelCuts = LabelCuts()) -> DataFrame:
 
 
 def review_features(
-    raw: DataFrame, cuts: LabelCuts = LabelCuts(), keep: Collection[str] = ()
+    raw: DataFrame,
+    cuts: LabelCuts = LabelCuts(),
+    keep: Collection[str] = (),
+    rules: ReviewRules = ReviewRules(),
 ) -> DataFrame:
-    """The feature columns of raw reviews, static or streaming.
+    """The feature columns of raw reviews, static or streaming, in lower case or the source's.
 
     Metadata columns go unless ``keep`` names them. Any other column, such as a key, stays.
     """
-    kept = drop_metadata(raw, [column for column in METADATA_COLUMNS if column not in keep])
-    return with_sentiment(with_tokens(with_clean_review(with_full_review(kept))), cuts)
+    dropped = [column for column in METADATA_COLUMNS if column not in keep]
+    combined = with_full_review(drop_metadata(with_raw_names(raw), dropped))
+    return with_sentiment(with_tokens(with_clean_review(combined, rules=rules)), cuts)
 
 
 def text_and_label(features: DataFrame, *identity: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Looking rows up in a table of measured size, whatever the skew of their keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from lodgelex.functions.sql import quoted
 from lodgelex.session import shuffle_width
 
 BROADCAST_LIMIT_BYTES = 64 << 20
+WORK_BYTES_PER_TASK = 128 << 20
 
 # What a row of a few numbers takes in a broadcast hash table, besides any text in it.
 ROW_OVERHEAD_BYTES = 64
@@ -48,7 +50,11 @@ def lookup(
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that deals each busy key's rows out and repeats its table rows to match."""
+    """A shuffle join that deals each busy key's rows out and repeats its table rows to match.
+
+    Rows are dealt by their content, which is safe against retries. Rows that may be identical in
+    masses must therefore be counted before the join, or carry an id.
+    """
     key_hash = f"xxhash64({', '.join(map(quoted, keys))}) AS _key_hash"
     busy_keys = (
         rows.selectExpr(key_hash)
@@ -69,9 +75,11 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def gather_by(rows: DataFrame, key: str) -> DataFrame:
-    """Partition by a ``key`` with few rows each, ahead of much work within each key.
+def gather_by(rows: DataFrame, key: str, work_bytes: int) -> DataFrame:
+    """Partition by a ``key`` with few rows each, ahead of work that swells them to ``work_bytes``.
 
-    The number of partitions is fixed. Going by their bytes alone, Spark would merge them.
+    The number of partitions follows that size and is then fixed. Going by the rows' own bytes,
+    Spark would merge them.
     """
-    return rows.repartition(shuffle_width(rows.sparkSession), key)
+    needed = math.ceil(work_bytes / WORK_BYTES_PER_TASK)
+    return rows.repartition(max(needed, shuffle_width(rows.sparkSession)), key)

@@ -24,14 +24,15 @@ def heaviest_terms(
     vocabulary term to its window.
     """
     weights = model.weights(reviews, [group]).where("term_index IS NOT NULL")
+    sums = weights.groupBy(group, "term_index").agg(
+        *named({"n_reviews": "count(*)", "weight_sum": "sum(weight)"})
+    )
     if n_words:
         wanted = model.vocabulary.where(f"{terms.TERM_WORDS} = {n_words}").selectExpr("term_index")
-        weights = joins.lookup(weights, wanted, ["term_index"], model.n_bytes, "left_semi")
+        sums = joins.lookup(sums, wanted, ["term_index"], model.n_bytes, "left_semi")
     order = f"round(weight_sum, {RANKING_DECIMALS}) DESC, term_index"
     leaders = (
-        weights.groupBy(group, "term_index")
-        .agg(*named({"n_reviews": "count(*)", "weight_sum": "sum(weight)"}))
-        .selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS place")
+        sums.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS place")
         .where(f"place <= {count}")
     )
     return model.with_term(leaders).selectExpr(

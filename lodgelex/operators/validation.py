@@ -1,6 +1,6 @@
 """Data checks on the feature columns: as one report, per group, or per row."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -9,19 +9,14 @@ from lodgelex.errors import InvalidSettingError, ValidationError
 from lodgelex.functions import labels, text
 from lodgelex.functions.sql import literal, literals, named, percentage, quoted, rows_of
 from lodgelex.operators.column_contracts import (
+    DEFAULT_KEYS,
     Contract,
     declared_kinds,
     load_contract,
-    without_identity,
-)
-from lodgelex.schema import (
-    HIGHEST_SCORE,
-    LOWEST_SCORE,
-    PLACEHOLDERS,
-    SCORE,
-    SENTIMENTS,
-    WORD_COUNTS,
+    without_keys,
 )
+from lodgelex.schema import HALVES, SCORE, SENTIMENTS, WORD_COUNTS
+from lodgelex.settings import ReviewRules
 
 
 class Check(NamedTuple):
@@ -37,9 +32,12 @@ class Check(NamedTuple):
     shown: str = "n_rows > 0"
 
 
-def is_placeholder(half: str) -> str:
-    """Whether a half holds nothing but its own placeholder. Case matters."""
-    return f"{text.stripped(half)} = {literal(PLACEHOLDERS[half])}"
+def is_placeholder(half: str, rules: ReviewRules = ReviewRules()) -> str:
+    """Whether a half holds nothing but one of its own placeholders. Case matters."""
+    phrases = rules.placeholders(half)
+    if not phrases:
+        return "FALSE"
+    return f"coalesce({text.stripped(half)} IN ({literals(phrases)}), FALSE)"
 
 
 def is_blank(column: str) -> str:
@@ -52,13 +50,15 @@ def is_known_label(column: str) -> str:
     return f"coalesce({column} IN ({literals(SENTIMENTS)}), FALSE)"
 
 
-def schema_checks(features: DataFrame, contract: Contract | None = None) -> list[Check]:
-    """Errors for missing, unexpected and wrongly typed columns.
+def schema_checks(
+    features: DataFrame, contract: Contract | None = None, keys: Collection[str] = DEFAULT_KEYS
+) -> list[Check]:
+    """Errors for missing, unexpected and wrongly typed columns. Only the ``keys`` are exempt.
 
     An integer column that holds a null counts as float, so that part depends on the rows.
     """
-    expected = without_identity(load_contract() if contract is None else contract)
-    declared = without_identity(declared_kinds(features.schema))
+    expected = without_keys(load_contract() if contract is None else contract, keys)
+    declared = without_keys(declared_kinds(features.schema), keys)
     checks = []
     for name in {**expected, **declared}:
         kinds = (expected.get(name), declared.get(name))
@@ -76,14 +76,12 @@ def schema_checks(features: DataFrame, contract: Contract | None = None) -> list
     return checks
 
 
-def score_checks(
-    features: DataFrame, lowest: float = LOWEST_SCORE, highest: float = HIGHEST_SCORE
-) -> list[Check]:
+def score_checks(features: DataFrame, rules: ReviewRules = ReviewRules()) -> list[Check]:
     """Errors for scores that are missing, under the scale or over it."""
     checks = [
         Check("score_missing", SCORE, "error", labels.score_missing(SCORE)),
-        Check("score_below", SCORE, "error", labels.score_below(SCORE, lowest)),
-        Check("score_above", SCORE, "error", labels.score_above(SCORE, highest)),
+        Check("score_below", SCORE, "error", labels.score_below(SCORE, rules.lowest_score)),
+        Check("score_above", SCORE, "error", labels.score_above(SCORE, rules.highest_score)),
     ]
     return _applicable(checks, features, "integer", "float")
 
@@ -94,9 +92,9 @@ def label_checks(features: DataFrame) -> list[Check]:
     return _applicable([unknown], features, "string")
 
 
-def placeholder_checks(features: DataFrame) -> list[Check]:
+def placeholder_checks(features: DataFrame, rules: ReviewRules = ReviewRules()) -> list[Check]:
     """A warning for each half that guests left blank."""
-    checks = [Check("placeholder", half, "warning", is_placeholder(half)) for half in PLACEHOLDERS]
+    checks = [Check("placeholder", half, "warning", is_placeholder(half, rules)) for half in HALVES]
     return _applicable(checks, features, "string")
 
 
@@ -115,13 +113,18 @@ def class_share_checks(features: DataFrame) -> list[Check]:
     return _applicable(checks, features, "string")
 
 
-def all_checks(features: DataFrame, contract: Contract | None = None) -> list[Check]:
+def all_checks(
+    features: DataFrame,
+    contract: Contract | None = None,
+    rules: ReviewRules = ReviewRules(),
+    keys: Collection[str] = DEFAULT_KEYS,
+) -> list[Check]:
     """Every check, errors first."""
     return [
-        *schema_checks(features, contract),
-        *score_checks(features),
+        *schema_checks(features, contract, keys),
+        *score_checks(features, rules),
         *label_checks(features),
-        *placeholder_checks(features),
+        *placeholder_checks(features, rules),
         *empty_text_checks(features),
         *class_share_checks(features),
     ]
@@ -178,38 +181,44 @@ def raise_on_errors(findings: Sequence[Row]) -> None:
         raise ValidationError("; ".join(errors))
 
 
-def with_failure_reasons(features: DataFrame) -> DataFrame:
+def with_failure_reasons(features: DataFrame, rules: ReviewRules = ReviewRules()) -> DataFrame:
     """Add ``reasons``: the hard checks that a row fails, joined by commas, or empty text."""
     conditions: dict[str, list[str]] = {}
-    for check in all_checks(features):
+    for check in all_checks(features, rules=rules):
         if check.severity == "error" and check.condition:
             conditions.setdefault(check.name, []).append(check.condition)
     reasons = (f"if({' OR '.join(any_of)}, '{name}', NULL)" for name, any_of in conditions.items())
     return features.selectExpr("*", f"concat_ws(',', {', '.join(reasons)}) AS reasons")
 
 
-# The per-group form of the checks. The counts of two batches of rows simply add up.
-ERROR_COUNTS = {
-    "n_null_counts": f"count_if({' OR '.join(f'{column} IS NULL' for column in WORD_COUNTS)})",
-    "n_score_missing": f"count_if({labels.score_missing(SCORE)})",
-    "n_score_below": f"count_if({labels.score_below(SCORE)})",
-    "n_score_above": f"count_if({labels.score_above(SCORE)})",
-}
-WARNING_COUNTS = {
-    "n_no_positive": f"count_if({is_placeholder('positive_review')})",
-    "n_no_negative": f"count_if({is_placeholder('negative_review')})",
-    "n_empty": f"count_if({is_blank('full_review')})",
-}
+def score_counts(rules: ReviewRules = ReviewRules()) -> dict[str, str]:
+    """Aggregates for the scores that are missing, under the scale and over it."""
+    return {
+        "n_score_missing": f"count_if({labels.score_missing(SCORE)})",
+        "n_score_below": f"count_if({labels.score_below(SCORE, rules.lowest_score)})",
+        "n_score_above": f"count_if({labels.score_above(SCORE, rules.highest_score)})",
+    }
+
+
+def quality_counts(rules: ReviewRules = ReviewRules()) -> dict[str, str]:
+    """The per-group form of the checks, errors first. The counts of two batches simply add up."""
+    return {
+        "n_null_counts": f"count_if({' OR '.join(f'{name} IS NULL' for name in WORD_COUNTS)})",
+        **score_counts(rules),
+        "n_no_positive": f"count_if({is_placeholder('positive_review', rules)})",
+        "n_no_negative": f"count_if({is_placeholder('negative_review', rules)})",
+        "n_empty": f"count_if({is_blank('full_review')})",
+    }
 
 
 def with_verdict(counts: DataFrame) -> DataFrame:
     """Add ``passed`` to per-group counts: whether the group has no error."""
-    return counts.selectExpr("*", f"{' + '.join(ERROR_COUNTS)} = 0 AS passed")
+    return counts.selectExpr("*", f"n_null_counts + {' + '.join(score_counts())} = 0 AS passed")
 
 
-def quality_by(features: DataFrame, *groups: str) -> DataFrame:
+def quality_by(features: DataFrame, *groups: str, rules: ReviewRules = ReviewRules()) -> DataFrame:
     """The error and warning counts of each group, with its verdict."""
-    counts = {"n_rows": "count(*)", **ERROR_COUNTS, **WARNING_COUNTS}
+    counts = {"n_rows": "count(*)", **quality_counts(rules)}
     return with_verdict(features.groupBy(*groups).agg(*named(counts)))
 
 

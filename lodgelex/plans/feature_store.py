@@ -1,23 +1,24 @@
 """Filling the feature table and keeping it current."""
 
 import logging
-from collections.abc import Callable, Mapping
-from typing import Any
+from collections.abc import Callable, Collection
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
 from lodgelex.functions import dates
-from lodgelex.operators.edits import EDIT_COLUMNS
-from lodgelex.operators.features import drop_metadata, review_features, with_sentiment
+from lodgelex.operators.column_contracts import DEFAULT_KEYS
+from lodgelex.operators.edits import edit_columns
+from lodgelex.operators.features import review_features
 from lodgelex.operators.keys import with_review_keys
 from lodgelex.operators.validation import with_failure_reasons
+from lodgelex.plans.feature_table import FeatureTable
 from lodgelex.plans.ingest import build_interim, of_passing_files, require_valid
 from lodgelex.plans.workspace import FEATURE_TABLE, Workspace
 from lodgelex.schema import KEPT_COLUMNS, METADATA_COLUMNS
 from lodgelex.session import collect_bounded, scratch_folder
-from lodgelex.settings import LabelCuts
-from lodgelex.sources.keyed_table import KeyedTable
-from lodgelex.sources.tables import SaveMode, Table
+from lodgelex.settings import LabelCuts, ReviewRules
+from lodgelex.sources.tables import SaveMode
 
 logger = logging.getLogger(__name__)
 
@@ -25,11 +26,14 @@ MAX_BACKLOG_MONTHS = 1_200
 
 
 def load_interim(
-    workspace: Workspace, read_raw: Callable[[], DataFrame], cuts: LabelCuts = LabelCuts()
+    workspace: Workspace,
+    read_raw: Callable[[], DataFrame],
+    cuts: LabelCuts = LabelCuts(),
+    rules: ReviewRules = ReviewRules(),
 ) -> DataFrame:
     """The interim CSV as read from disk. ``read_raw`` is called only if no finished one exists."""
     if not workspace.interim.exists():
-        build_interim(workspace, read_raw(), cuts)
+        build_interim(workspace, read_raw(), cuts, rules=rules)
     return workspace.interim.read()
 
 
@@ -38,57 +42,86 @@ def store_features(
     features: DataFrame,
     table: str = FEATURE_TABLE,
     mode: SaveMode = "replace",
-    properties: Mapping[str, Any] | None = None,
+    cuts: LabelCuts | None = None,
 ) -> int:
-    """Save features to a named table and return how many rows were written."""
-    n_rows = workspace.feature_table(table).save(features, mode, properties)
+    """Save features to a named table, with their ``cuts`` if known; return the rows written."""
+    traits = {"cuts": asdict(cuts)} if cuts else None
+    n_rows = workspace.feature_table(table).save(features, mode, traits=traits)
     logger.info("wrote %d rows to the feature table %s", n_rows, table)
     return n_rows
 
 
+def keyed_reviews(delivered: DataFrame) -> DataFrame:
+    """``file_id`` and the kept columns of reviews from raw files, with a stable ``review_key``.
+
+    Numbering copies takes a shuffle, so it is done before features hold the text four times over.
+    """
+    content = ["file_id", *KEPT_COLUMNS]
+    return with_review_keys(delivered, content, keep=content).drop("copy_no", "n_copies")
+
+
 def passing_features(workspace: Workspace) -> DataFrame:
-    """The interim rows of the files that passed validation, each with a stable ``review_key``."""
-    rows = of_passing_files(workspace, workspace.interim.read())
-    return with_review_keys(rows, ["file_id", *KEPT_COLUMNS]).drop("copy_no", "n_copies")
+    """The interim rows of the files that passed validation."""
+    return of_passing_files(workspace.file_verdicts.read(), workspace.interim.read())
+
+
+def failing_reviews(raw: DataFrame, rules: ReviewRules = ReviewRules()) -> DataFrame:
+    """The raw reviews that fail a hard check, with all their columns and the ``reasons``."""
+    checked = with_failure_reasons(review_features(raw, keep=METADATA_COLUMNS), rules)
+    return checked.where("reasons <> ''").select(*raw.columns, "reasons")
+
+
+def sound_features(features: DataFrame, rules: ReviewRules = ReviewRules()) -> DataFrame:
+    """The features of all the reviews that ``failing_reviews`` leaves out."""
+    return with_failure_reasons(features, rules).where("reasons = ''").drop("reasons")
 
 
 def store_with_quarantine(
-    workspace: Workspace, raw: DataFrame, table: str = FEATURE_TABLE, cuts: LabelCuts = LabelCuts()
+    workspace: Workspace,
+    raw: DataFrame,
+    table: str = FEATURE_TABLE,
+    cuts: LabelCuts = LabelCuts(),
+    rules: ReviewRules = ReviewRules(),
+    keys: Collection[str] = DEFAULT_KEYS,
 ) -> None:
     """Set aside the raw reviews that fail a hard check, then validate and store the rest."""
-    checked = with_failure_reasons(review_features(raw, cuts, keep=METADATA_COLUMNS))
-    failing = checked.where("reasons <> ''").select(*raw.columns, "reasons")
-    logger.info("set %d reviews aside", workspace.quarantine.save(failing))
-    features = drop_metadata(checked.where("reasons = ''").drop("reasons"))
-    require_valid(workspace, features)
-    store_features(workspace, features, table)
-
+    logger.info("set %d reviews aside", workspace.quarantine.save(failing_reviews(raw, rules)))
+    features = sound_features(review_features(raw, cuts, rules=rules), rules)
+    require_valid(workspace, features, rules=rules, keys=keys)
+    store_features(workspace, features, table, cuts=cuts)
 
-def relabel(table: Table, cuts: LabelCuts) -> int:
-    """Replace a stored table by itself with new sentiments. Nothing is read from raw."""
-    return table.save(with_sentiment(table.read(), cuts))
 
+def merge_edits(
+    table: FeatureTable,
+    feed: DataFrame,
+    cuts: LabelCuts = LabelCuts(),
+    rules: ReviewRules = ReviewRules(),
+) -> int:
+    """Insert, replace and delete reviews as the feed says; return how many reviews it names.
 
-def merge_edits(table: KeyedTable, feed: DataFrame, cuts: LabelCuts = LabelCuts()) -> int:
-    """Insert the feed's new reviews and replace edited ones; return how many reviews it names.
-
-    The newest edit wins whenever it arrives, so a batch may come late or come again.
+    The newest event wins whenever it arrives, so a batch may come late or come again.
     """
-    return table.merge(review_features(feed.selectExpr(*EDIT_COLUMNS), cuts))
+    return table.merge(review_features(edit_columns(feed), cuts, rules=rules))
 
 
-def merge_backlog(table: KeyedTable, feed: DataFrame, cuts: LabelCuts = LabelCuts()) -> None:
+def merge_backlog(
+    table: FeatureTable,
+    feed: DataFrame,
+    cuts: LabelCuts = LabelCuts(),
+    rules: ReviewRules = ReviewRules(),
+) -> None:
     """Merge a backlog one UTC month of arrival at a time, oldest first, committing each.
 
     The backlog is sorted into months once, so that it is not scanned again for every batch.
     """
+    table.require_key("review_id", "edits")
     spark = feed.sparkSession
     staged = f"{scratch_folder(spark)}/backlog"
     month = f"unix_date(trunc({dates.utc_date('received_at')}, 'month')) AS month"
-    by_month = feed.selectExpr(*EDIT_COLUMNS, month)
+    by_month = edit_columns(feed, month)
     by_month.write.partitionBy("month").parquet(staged)
     backlog = spark.read.schema(by_month.schema).parquet(staged)
     months = collect_bounded(backlog.select("month").distinct(), MAX_BACKLOG_MONTHS, "months")
     batches = [backlog.where(f"month = {first_day}") for (first_day,) in sorted(months)]
     for batch in batches or [backlog]:
-        logger.info("merged %d new or edited reviews", merge_edits(table, batch, cuts))
+        logger.info("merged changes to %d reviews", merge_edits(table, batch, cuts, rules))

@@ -1,16 +1,21 @@
 """Keeping a vectorizer in step with a feature table that takes edits.
 
 A version keeps the counts of all terms, pruned or not, and the number of the table commit that
-they describe. A refresh takes out the text that was replaced since then and adds the new text.
+they describe. A refresh takes out the text that was replaced or deleted since then, and adds
+the new text.
 """
 
 from pyspark.sql import DataFrame
 
 from lodgelex.errors import TableExistsError, VersionMismatchError
+from lodgelex.functions.sql import literal
 from lodgelex.operators import terms
+from lodgelex.operators.features import text_and_label
 from lodgelex.operators.tfidf import TfidfModel, fit_statistics
+from lodgelex.plans.feature_store import merge_backlog
+from lodgelex.plans.feature_table import FeatureTable
 from lodgelex.plans.version import Version
-from lodgelex.settings import VectorizerSettings
+from lodgelex.settings import LabelCuts, ReviewRules, VectorizerSettings
 from lodgelex.sources.keyed_table import KeyedTable
 from lodgelex.sources.tables import Commit
 
@@ -40,6 +45,31 @@ def refresh_vectorizer(table: KeyedTable, old: Version, new: Version) -> TfidfMo
     return _store(statistics.where("df > 0"), now, new, settings)
 
 
+def store_vectors(table: KeyedTable, version: Version) -> DataFrame:
+    """Store and return a vector for each review of the table state that a version was fitted on."""
+    state = table.commit(version.vectorizer.head().properties["table_commit"])
+    reviews = table.read(state)
+    identity = [name for name in (*table.keys_of(state), "event_id") if name in reviews.columns]
+    vectors = version.load_vectorizer().transform(text_and_label(reviews, *identity))
+    labelled = vectors.selectExpr("*", f"{literal(version.label)} AS model_version")
+    version.vectors.save(labelled, properties=version.lineage())
+    return version.vectors.read()
+
+
+def follow_feed(
+    table: FeatureTable,
+    feed: DataFrame,
+    old: Version,
+    new: Version,
+    cuts: LabelCuts = LabelCuts(),
+    rules: ReviewRules = ReviewRules(),
+) -> DataFrame:
+    """Carry a feed's additions, edits and deletions through table, vectorizer and vectors."""
+    merge_backlog(table, feed, cuts, rules)
+    refresh_vectorizer(table, old, new)
+    return store_vectors(table, new)
+
+
 def _store(
     statistics: DataFrame, state: Commit, version: Version, settings: VectorizerSettings
 ) -> TfidfModel:

@@ -31,9 +31,8 @@ def cut_version(
     """
     if version.vectorizer.exists():
         raise TableExistsError(f"the version {version.label} exists; choose a new label")
-    version.features.save(
-        review_features(raw, settings.cuts), properties={"cuts": asdict(settings.cuts)}
-    )
+    features = review_features(raw, settings.cuts, rules=settings.rules)
+    version.features.save(features, properties={"cuts": asdict(settings.cuts)})
     stored = version.features.head()
     split_and_fit(version.features.read(stored), version, settings, {"source": stored.fingerprint})
 
@@ -50,6 +49,7 @@ def restore_version(version: Version) -> Release:
         LabelCuts(**features.properties["cuts"]),
         SplitSettings(**train_split.properties["split"]),
         vectorizer.settings,
+        version.rules(),
     )
     return Release(
         version.features.read(features), version.train_split.read(train_split), vectorizer, settings

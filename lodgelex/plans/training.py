@@ -14,8 +14,8 @@ from lodgelex.models.linear import LinearModel, vector_weights
 from lodgelex.models.naive_bayes import fit_complement_bayes, training_classes, with_vote
 from lodgelex.models.regression import fit_logistic
 from lodgelex.operators.edits import EDIT_COLUMNS, latest_edits
-from lodgelex.operators.features import labelled, review_features
-from lodgelex.plans.vectorize import fit_on_corpus, load_vectors
+from lodgelex.operators.features import labelled, review_features, text_and_label
+from lodgelex.plans.vectorize import Vectorized, fit_and_keep_corpus, load_vectors
 from lodgelex.plans.version import Scorer, Version
 from lodgelex.session import collect_bounded
 from lodgelex.settings import VectorizerSettings
@@ -28,12 +28,16 @@ CLASSIFIER_KINDS = ("bayes", "logistic")
 
 
 def fit_classifier(
-    vectors: DataFrame, n_features: int, kind: ClassifierKind = "bayes"
+    vectors: DataFrame,
+    n_features: int,
+    kind: ClassifierKind = "bayes",
+    max_text_share: float | None = None,
 ) -> LinearModel:
     """Learn ``sentiment`` from the ``features`` of each ``clean_review``.
 
     Complement naive Bayes reads the vectors once. Logistic regression reads them dozens of times,
-    and repays that with a few points of accuracy and with calibrated probabilities.
+    and repays that with a few points of accuracy and with calibrated probabilities. Every review
+    counts once, unless naive Bayes is given the ``max_text_share`` of ``with_vote``.
     """
     if kind not in CLASSIFIER_KINDS:
         raise InvalidSettingError(f"a classifier is one of {CLASSIFIER_KINDS}, not {kind!r}")
@@ -41,19 +45,33 @@ def fit_classifier(
     classes = training_classes(examples)
     if kind == "logistic":
         return fit_logistic(examples, classes, n_features)
-    entries = vector_weights(with_vote(examples, sum(classes.values())), ["sentiment", "vote"])
+    voters = with_vote(examples, sum(classes.values()), max_text_share)
+    entries = vector_weights(voters, ["sentiment", "vote"])
     weights = entries.selectExpr("sentiment", "term_index", "vote * weight AS weight")
     return fit_complement_bayes(weights, classes, n_features)
 
 
-def train_and_test(version: Version, kind: ClassifierKind = "bayes") -> DataFrame:
+def train_classifier(
+    version: Version,
+    data: Vectorized,
+    kind: ClassifierKind = "bayes",
+    max_text_share: float | None = None,
+) -> LinearModel:
+    """Train on the train side of a version's vectors, and store the classifier with it."""
+    model = fit_classifier(data.train, data.vectorizer.n_features, kind, max_text_share)
+    version.save_model(model)
+    return model
+
+
+def train_and_test(
+    version: Version, kind: ClassifierKind = "bayes", max_text_share: float | None = None
+) -> DataFrame:
     """Train on a version's train vectors, store the classifier, and return all its predictions.
 
     The results on the test side are logged and kept in the version's table ``test_report``.
     """
     data = load_vectors(version)
-    model = fit_classifier(data.train, data.vectorizer.n_features, kind)
-    version.save_model(model)
+    model = train_classifier(version, data, kind, max_text_share)
 
     keep = [data.key, "sentiment", "split"]
     predictions, report = version.table("predictions"), version.table("test_report")
@@ -69,8 +87,8 @@ def train_for_serving(
     features: DataFrame, version: Version, kind: ClassifierKind = "bayes"
 ) -> None:
     """Store a vectorizer fitted on all reviews and a classifier trained on all labelled ones."""
-    vectorizer = fit_on_corpus(features, version)
-    version.save_model(fit_classifier(vectorizer.transform(features), vectorizer.n_features, kind))
+    corpus, vectorizer = fit_and_keep_corpus(text_and_label(features), version)
+    version.save_model(fit_classifier(vectorizer.transform(corpus), vectorizer.n_features, kind))
 
 
 def classify_reviews(scorer: Scorer, reviews: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -81,7 +99,7 @@ def classify_reviews(scorer: Scorer, reviews: DataFrame, keep: Sequence[str]) ->
 
 def classify_backlog(version: Version, feed: DataFrame, table: Table) -> int:
     """Replace ``table`` by predictions for the newest state of each review in the feed."""
-    backlog = review_features(latest_edits(feed.selectExpr(*EDIT_COLUMNS)))
+    backlog = review_features(latest_edits(feed.selectExpr(*EDIT_COLUMNS)), rules=version.rules())
     keep = ["review_id", "event_id", "sentiment"]
     n_reviews = table.save(classify_reviews(version.load_scorer(), backlog, keep))
     logger.info("classified %d reviews with the models of %s", n_reviews, version.label)

@@ -13,13 +13,12 @@ from lodgelex.operators.keys import with_review_keys
 from lodgelex.operators.split import with_stratified_split
 from lodgelex.operators.tfidf import TfidfModel, fit_tfidf
 from lodgelex.plans.version import Version
-from lodgelex.session import freeze
+from lodgelex.schema import REVIEW_KEYS
+from lodgelex.session import freeze, freeze_and_measure
 from lodgelex.settings import BuildSettings, SplitSettings, VectorizerSettings
 
 logger = logging.getLogger(__name__)
 
-_KEYS = ("review_key", "review_id")
-
 
 @dataclass(frozen=True)
 class Vectorized:
@@ -49,9 +48,9 @@ def split_features(
     properties: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Split the labelled reviews, write the train side as CSV and return both with ``split``."""
-    identity = [column for column in (*_KEYS, "file_id") if column in features.columns]
+    identity = [column for column in (*REVIEW_KEYS, "file_id") if column in features.columns]
     reviews = text_and_label(labelled(features), *identity)
-    if not set(_KEYS) & set(identity):
+    if not set(REVIEW_KEYS) & set(identity):
         reviews = freeze(with_review_keys(reviews, reviews.columns).drop("copy_no", "n_copies"))
     sides = with_stratified_split(reviews, _key_of(reviews), settings)
     train = sides.where("split = 'train'").drop("split")
@@ -66,7 +65,8 @@ def split_and_fit(
     properties: Mapping[str, Any] | None = None,
 ) -> tuple[DataFrame, TfidfModel]:
     """Store a train split and a vectorizer that was fitted on it alone; return sides and model."""
-    sides = split_features(features, version, settings.split, properties)
+    with_rules = {"rules": asdict(settings.rules), **(properties or {})}
+    sides = split_features(features, version, settings.split, with_rules)
     model = fit_tfidf(sides.where("split = 'train'"), settings.vectorizer)
     version.save_vectorizer(model, version.train_split.head().fingerprint, properties)
     return sides, model
@@ -104,10 +104,17 @@ def fit_on_corpus(
     documents: DataFrame, version: Version, settings: VectorizerSettings = VectorizerSettings()
 ) -> TfidfModel:
     """Fit on all of ``clean_review`` with nothing held out; return the model as it is stored."""
-    fingerprint = documents.selectExpr(table_fingerprint(["clean_review"])).first()[0]
-    version.save_vectorizer(fit_tfidf(documents, settings), fingerprint)
-    return version.load_vectorizer()
+    return fit_and_keep_corpus(documents.select("clean_review"), version, settings)[1]
+
+
+def fit_and_keep_corpus(
+    documents: DataFrame, version: Version, settings: VectorizerSettings = VectorizerSettings()
+) -> tuple[DataFrame, TfidfModel]:
+    """Like ``fit_on_corpus``; the documents come back frozen, so that they are cleaned once."""
+    corpus, found = freeze_and_measure(documents, fingerprint=table_fingerprint(["clean_review"]))
+    version.save_vectorizer(fit_tfidf(corpus, settings), found["fingerprint"])
+    return corpus, version.load_vectorizer()
 
 
 def _key_of(rows: DataFrame) -> str:
-    return next(key for key in _KEYS if key in rows.columns)
+    return next(key for key in REVIEW_KEYS if key in rows.columns)

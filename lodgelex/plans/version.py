@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from lodgelex.errors import VersionMismatchError
 from lodgelex.models.linear import LinearModel, TermMatrix
 from lodgelex.operators.tfidf import TfidfModel
-from lodgelex.settings import VectorizerSettings
+from lodgelex.settings import ReviewRules, VectorizerSettings
 from lodgelex.sources.formats import Csv
 from lodgelex.sources.tables import Commit, Table
 
@@ -46,6 +46,10 @@ class Version:
         """A table that belongs to this version."""
         return Table(self.spark, f"{self.path}/{name}")
 
+    def rules(self) -> ReviewRules:
+        """The rules recorded with the train split. New text is cleaned by them for its models."""
+        return ReviewRules(**(self.train_split.latest() or Commit()).properties.get("rules", {}))
+
     def save_vectorizer(
         self,
         model: TfidfModel,

@@ -1,15 +1,13 @@
 """Where each data layer lives under a root folder."""
 
 import re
-from functools import partial
 
 from pyspark.sql import SparkSession
 
 from lodgelex.errors import InvalidSettingError
-from lodgelex.operators.edits import latest_edits
+from lodgelex.plans.feature_table import FeatureTable
 from lodgelex.plans.version import Version
 from lodgelex.sources.formats import Csv
-from lodgelex.sources.keyed_table import KeyedTable
 from lodgelex.sources.tables import Table
 
 FEATURE_TABLE = "hotel_review_features"
@@ -25,22 +23,27 @@ class Workspace:
         self.landed_headers = self._table("landing/headers")
         self.landed_records = self._table("landing/records")
         self.interim = Table(spark, f"{self.root}/interim/features", Csv())
+        self.typed_interim = self._table("interim/typed_features")
         self.quarantine = self._table("quarantine")
+        self.serving = self._table("serving")
         self.rejected_records = self._table("reports/rejected_records")
         self.streamed_rejects = self._table("reports/streamed_rejects")
+        self.streamed_verdicts = self._table("reports/streamed_verdicts")
         self.file_verdicts = self._table("reports/file_verdicts")
         self.validation_report = self._table("reports/validation")
 
-    def feature_table(self, name: str = FEATURE_TABLE) -> KeyedTable:
-        """A named table of the feature store. Merging into it keeps each review's newest edit."""
-        path = f"{self.root}/feature_store/{_checked(name)}"
-        newest = partial(latest_edits, totals=["n_events"])
-        return KeyedTable(self.spark, path, ["review_id"], newest)
+    def feature_table(self, name: str = FEATURE_TABLE) -> FeatureTable:
+        """A named table of the feature store."""
+        return FeatureTable(self.spark, f"{self.root}/feature_store/{_checked(name)}")
 
     def version(self, label: str = FIRST_VERSION) -> Version:
         """The split and the models that belong together under a label."""
         return Version(self.spark, f"{self.root}/versions/{_checked(label)}", label)
 
+    def serving_version(self) -> Version:
+        """The version that won the last retraining."""
+        return self.version(self.serving.head().properties["label"])
+
     def output(self, name: str) -> Table:
         """A named table of results, such as predictions."""
         return self._table(f"outputs/{_checked(name)}")

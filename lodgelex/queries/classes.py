@@ -1,13 +1,19 @@
 """Queries on the sentiment classes: their sizes, alternative cuts, and splits that respect them."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgelex.functions.sql import literal, percentage
 from lodgelex.operators import class_reports, split
-from lodgelex.operators.features import labelled
+from lodgelex.operators.features import labelled, text_and_label
+from lodgelex.operators.leakage import split_leakage
 from lodgelex.queries import inputs
 from lodgelex.queries import sql_parts as sql
 from lodgelex.settings import LabelCuts
 
+logger = logging.getLogger(__name__)
+
 
 def sentiment_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the reviews are spread over the classes, and how long they are in each."""
@@ -73,6 +79,24 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sides.selectExpr("review_id", "sentiment", "split")
 
 
+def count_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which test reviews have a cleaned text that also occurs in train, and how many they are."""
+    reviews = text_and_label(labelled(inputs.hotel_features(spark, data_dir)), "review_id")
+    found = split_leakage(split.with_stratified_split(reviews, "review_id"))
+    logger.info("of %d test reviews %d are leaked, %d of them empty", *found[1:])
+    return found.reviews.selectExpr(
+        "review_id",
+        "sentiment",
+        "split",
+        "is_empty",
+        "n_copies",
+        "n_train_copies",
+        "leaked",
+        f"{literal(found.n_leaked)} AS n_leaked",
+        f"{percentage(literal(found.n_leaked), literal(found.n_test))} AS leaked_pct",
+    )
+
+
 def approx_stable_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled review's side in a roughly 80/20 split that new data never rearranges."""
     sides = split.with_stable_split(labelled(inputs.hotel_labels(spark, data_dir)), "review_id")

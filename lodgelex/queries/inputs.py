@@ -9,7 +9,7 @@ from lodgelex.operators.features import review_features, with_clean_review, with
 from lodgelex.plans.feature_store import store_features
 from lodgelex.plans.workspace import Workspace
 from lodgelex.session import collect_bounded, scratch_folder
-from lodgelex.settings import VectorizerSettings
+from lodgelex.settings import LabelCuts, VectorizerSettings
 from lodgelex.sources import files
 from lodgelex.sources.formats import read_parquet_spread
 from lodgelex.sources.record_archive import export_archive
@@ -78,5 +78,5 @@ def new_workspace(spark: SparkSession) -> Workspace:
 def stocked_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     """A new workspace whose feature table holds the features of ``hotel_reviews``."""
     workspace = new_workspace(spark)
-    store_features(workspace, hotel_features(spark, data_dir))
+    store_features(workspace, hotel_features(spark, data_dir), cuts=LabelCuts())
     return workspace

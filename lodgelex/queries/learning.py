@@ -4,21 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelex.functions import labels
+from lodgelex.functions.sql import literal
 from lodgelex.models import naive_bayes, regression
 from lodgelex.models.clustering import cluster_vectors
 from lodgelex.models.embeddings import fit_embeddings
 from lodgelex.models.evaluation import class_report
 from lodgelex.models.latent import fit_latent_space
 from lodgelex.models.topics import discover_topics
+from lodgelex.operators.features import text_and_label
 from lodgelex.operators.tfidf import fit_tfidf
 from lodgelex.operators.validation import is_known_label
 from lodgelex.plans import training
-from lodgelex.plans.vectorize import fit_on_corpus, vectorize
+from lodgelex.plans.feature_store import merge_edits
+from lodgelex.plans.promotion import TRIAL_PREDICTIONS, retrain_and_promote
+from lodgelex.plans.vectorize import fit_and_keep_corpus, vectorize
 from lodgelex.plans.version import Version
 from lodgelex.queries import inputs
 from lodgelex.queries import sql_parts as sql
 from lodgelex.schema import SCORE
-from lodgelex.session import freeze
+from lodgelex.session import collect_bounded, freeze
+
+
+def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    return text_and_label(inputs.hotel_features(spark, data_dir), *more)
 
 
 def _trained_version(spark: SparkSession, data_dir: str) -> Version:
@@ -57,6 +65,31 @@ def evaluate_on_given_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_report(predictions, "given_label").drop("accuracy", "mean_f1")
 
 
+def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train v1 on the reviews and v2 after the feed; return how each did and which one serves."""
+    workspace = inputs.stocked_workspace(spark, data_dir)
+    texts = inputs.given_texts(spark, data_dir)
+    table = workspace.feature_table()
+    retrain_and_promote(workspace, table.read(), "v1", texts)
+    merge_edits(table, inputs.text_table(spark, data_dir, "review_feed"))
+    retrain_and_promote(workspace, freeze(text_and_label(table.read(), "review_id")), "v2", texts)
+
+    def trial(label: str, mean_f1: float, serving: bool) -> DataFrame:
+        version = workspace.version(label)
+        return version.table(TRIAL_PREDICTIONS).read().selectExpr(
+            "model_version AS version_label",
+            "text_id",
+            "given_label",
+            f"{literal(version.train_split.head().n_rows)} AS n_train",
+            "predicted",
+            f"{literal(mean_f1)} AS mean_f1",
+            f"{literal(serving)} AS serving",
+        )
+
+    first, second = collect_bounded(workspace.serving.read(), 2, "contenders")
+    return trial(*first).union(trial(*second))
+
+
 def cross_validate_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold predictions for the labelled texts under each config; the ranking is logged."""
     texts = inputs.given_texts(spark, data_dir).withColumnRenamed("given_label", "sentiment")
@@ -68,8 +101,9 @@ def cross_validate_configs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a multinomial naive Bayes model; return each term's log likelihood in each class."""
-    reviews, version = inputs.hotel_features(spark, data_dir), inputs.new_workspace(spark).version()
-    vectorizer, classes = fit_on_corpus(reviews, version), naive_bayes.training_classes(reviews)
+    version = inputs.new_workspace(spark).version()
+    reviews, vectorizer = fit_and_keep_corpus(_texts(spark, data_dir), version)
+    classes = naive_bayes.training_classes(reviews)
     weights = vectorizer.weights(reviews, ["sentiment"])
     model = naive_bayes.fit_multinomial_bayes(weights, classes, vectorizer.n_features)
     version.save_model(model, "naive_bayes")
@@ -97,8 +131,8 @@ FROM smoothed
 
 def fit_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a converged multinomial logistic regression; return each term's pull on each class."""
-    reviews, version = inputs.hotel_features(spark, data_dir), inputs.new_workspace(spark).version()
-    vectorizer = fit_on_corpus(reviews, version)
+    version = inputs.new_workspace(spark).version()
+    reviews, vectorizer = fit_and_keep_corpus(_texts(spark, data_dir), version)
     vectors = vectorizer.transform(reviews)
     model = training.fit_classifier(vectors, vectorizer.n_features, "logistic")
     version.save_model(model, "logistic")

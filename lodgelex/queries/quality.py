@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelex.operators import validation
 from lodgelex.operators.column_contracts import contract_findings
+from lodgelex.operators.edits import EVENT_KEYS
 from lodgelex.operators.features import review_features
 from lodgelex.plans.feature_store import store_with_quarantine
 from lodgelex.queries import inputs
@@ -116,7 +117,7 @@ VALIDATE_FEATURES_SQL = _report_sql()
 def validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check on the feed's events, to tell whether they are fit to be merged."""
     events = inputs.event_features(spark, data_dir).drop("received_at")
-    return validation.validation_report(events)
+    return validation.validation_report(events, validation.all_checks(events, keys=EVENT_KEYS))
 
 
 VALIDATE_SQL = _report_sql(sql.features(sql.EVENTS))
@@ -209,14 +210,5 @@ def quarantine_invalid_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 QUARANTINE_INVALID_REVIEWS_SQL = f"""
 SELECT review_id, if(reasons = '', 'store', 'quarantine') AS destination, reasons
-FROM (
-    SELECT review_id, concat_ws(',',
-        if(review_total_negative_word_counts IS NULL
-            OR review_total_positive_word_counts IS NULL, 'wrong_type', NULL),
-        if(reviewer_score IS NULL OR isnan(reviewer_score), 'score_missing', NULL),
-        if(reviewer_score < 2.5, 'score_below', NULL),
-        if(reviewer_score > 10 AND NOT isnan(reviewer_score), 'score_above', NULL),
-        if(sentiment IS NULL, 'label_unknown', NULL)) AS reasons
-    FROM {sql.FEATURES}
-)
+FROM (SELECT review_id, {sql.FAILURE_REASONS} AS reasons FROM {sql.FEATURES})
 """

@@ -86,6 +86,14 @@ QUALITY_COUNTS = f"""
     n_null_counts + n_score_missing + n_score_below + n_score_above = 0 AS passed
 """
 
+FAILURE_REASONS = """concat_ws(',',
+    if(review_total_negative_word_counts IS NULL
+        OR review_total_positive_word_counts IS NULL, 'wrong_type', NULL),
+    if(reviewer_score IS NULL OR isnan(reviewer_score), 'score_missing', NULL),
+    if(reviewer_score < 2.5, 'score_below', NULL),
+    if(reviewer_score > 10 AND NOT isnan(reviewer_score), 'score_above', NULL),
+    if(sentiment IS NULL, 'label_unknown', NULL))"""
+
 CLASS_COUNTS = """
     count(*) FILTER (sentiment = 'NEGATIVE') AS n_negative,
     count(*) FILTER (sentiment = 'NEUTRAL') AS n_neutral,

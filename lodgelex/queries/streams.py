@@ -8,6 +8,7 @@ from lodgelex.plans.training import train_for_serving
 from lodgelex.plans.vectorize import fit_on_corpus
 from lodgelex.queries import inputs
 from lodgelex.queries import sql_parts as sql
+from lodgelex.schema import SCORE
 from lodgelex.session import scratch_folder
 from lodgelex.streaming import features, monitors, scoring
 from lodgelex.streaming.replay import replay_archive, replay_feed
@@ -76,6 +77,29 @@ JOIN (SELECT review_id, count(*) AS n_events FROM {sql.EVENTS} GROUP BY ALL) USI
 """
 
 
+def stream_quarantine_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store sound incoming reviews and set the others aside; return where each went, and why."""
+    workspace = inputs.new_workspace(spark)
+    table, quarantine = workspace.output("event_features"), workspace.output("event_quarantine")
+    replay_feed(
+        _feed(spark, data_dir),
+        lambda feed, run: features.stream_with_quarantine(feed, table, quarantine, run),
+    )
+    stored = table.read().selectExpr("*", "'store' AS destination", "'' AS reasons")
+    set_aside = quarantine.read().selectExpr("*", "'quarantine' AS destination")
+    return stored.unionByName(set_aside, allowMissingColumns=True).selectExpr(
+        "event_id", "review_id", "destination", "reasons", SCORE, "clean_review", "sentiment"
+    )
+
+
+STREAM_QUARANTINE_REVIEWS_SQL = f"""
+SELECT event_id, review_id, if(reasons = '', 'store', 'quarantine') AS destination, reasons,
+    reviewer_score, if(reasons = '', clean_review, NULL) AS clean_review,
+    if(reasons = '', sentiment, NULL) AS sentiment
+FROM (SELECT *, {sql.FAILURE_REASONS} AS reasons FROM {_EVENT_FEATURES})
+"""
+
+
 def stream_validation_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the data checks on the feed continuously, with a verdict for each day."""
     return _monitored(spark, data_dir, monitors.DailyQuality)

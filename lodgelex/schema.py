@@ -29,8 +29,15 @@ KEPT_COLUMNS = (*HALVES, *WORD_COUNTS, SCORE)
 METADATA_COLUMNS = tuple(column for column in RAW_COLUMNS if column not in KEPT_COLUMNS)
 FEATURE_COLUMNS = (*KEPT_COLUMNS, "full_review", "clean_review", "tokens", "sentiment")
 
-# Columns that say which review a row is or where it came from. They are not features.
-IDENTITY_COLUMNS = ("review_id", "review_key", "file_id", "event_id", "written_at")
+# The source capitalizes every word of a raw column's name but "of", except in three of the names.
+SOURCE_SPELLING = {
+    name: name.title().replace("_Of_", "_of_")
+    for name in RAW_COLUMNS
+    if name not in ("days_since_review", "lat", "lng")
+}
+
+# What tells reviews apart: a key derived from the content of raw files, or a typed table's own id.
+REVIEW_KEYS = ("review_key", "review_id")
 
 # The sentiment classes, from the lowest scores to the highest.
 SENTIMENTS = ("NEGATIVE", "NEUTRAL", "POSITIVE")

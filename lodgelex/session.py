@@ -51,18 +51,24 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(configured or spark.sparkContext.defaultParallelism)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the tasks run inside this process, and so share its folders and cores."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and scratch tables.
 
-    A cluster has to name one. Only a single-machine session falls back to a temporary folder.
+    A cluster has to name one. Only a single-machine session falls back to a temporary folder,
+    which it makes itself and removes when it ends.
     """
     context = spark.sparkContext
     active = context.getCheckpointDir()
     root = spark.conf.get(CHECKPOINT_SETTING, None) or active
     if root is None:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise InvalidSettingError(f"set {CHECKPOINT_SETTING} to a folder that executors share")
-        root = tempfile.mkdtemp(prefix="lodgelex-")
+        root = files.make_temporary_folder(spark, tempfile.gettempdir())
     if active is None:
         context.setCheckpointDir(root)
     return root
@@ -79,6 +85,12 @@ def freeze(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def freeze_partitioned(rows: DataFrame) -> DataFrame:
+    """Freeze rows so that later steps can rely on their partitioning, which adaptive plans hide."""
+    with default_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return freeze(rows.select("*"))
+
+
 def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
     """Attach SQL aggregates that the next action on the returned rows computes on the way.
 

@@ -1,9 +1,43 @@
-"""The choices that define a dataset version: label cuts, split and vectorizer."""
+"""The choices that define a dataset version: rules, label cuts, split and vectorizer."""
 
 import math
 from dataclasses import dataclass
 
 from lodgelex.errors import InvalidSettingError
+from lodgelex.schema import HIGHEST_SCORE, LOWEST_SCORE, PLACEHOLDERS
+
+
+@dataclass(frozen=True)
+class ReviewRules:
+    """What the review form writes into a half that was left blank, and the ends of its scale.
+
+    Cleaning takes every placeholder out of both halves. Both ends are valid scores.
+    """
+
+    positive_placeholders: tuple[str, ...] = (PLACEHOLDERS["positive_review"],)
+    negative_placeholders: tuple[str, ...] = (PLACEHOLDERS["negative_review"],)
+    lowest_score: float = LOWEST_SCORE
+    highest_score: float = HIGHEST_SCORE
+
+    def __post_init__(self) -> None:
+        if not -math.inf < self.lowest_score <= self.highest_score < math.inf:
+            raise InvalidSettingError(f"the ends of the scale must be numbers in order: {self}")
+        for name in ("positive_placeholders", "negative_placeholders"):
+            phrases = getattr(self, name)
+            if isinstance(phrases, str) or not all(phrases):
+                raise InvalidSettingError(f"placeholders are a list of non-empty phrases: {self}")
+            object.__setattr__(self, name, tuple(phrases))
+
+    @property
+    def phrases(self) -> list[str]:
+        """All placeholders in lower case, as cleaning looks for them."""
+        both = (*self.positive_placeholders, *self.negative_placeholders)
+        return sorted({phrase.lower() for phrase in both})
+
+    def placeholders(self, half: str) -> tuple[str, ...]:
+        """Those of one half."""
+        is_positive = half == "positive_review"
+        return self.positive_placeholders if is_positive else self.negative_placeholders
 
 
 @dataclass(frozen=True)
@@ -68,3 +102,4 @@ class BuildSettings:
     cuts: LabelCuts = LabelCuts()
     split: SplitSettings = SplitSettings()
     vectorizer: VectorizerSettings = VectorizerSettings()
+    rules: ReviewRules = ReviewRules()

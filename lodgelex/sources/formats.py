@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lodgelex.functions.fields import typed
@@ -61,6 +62,10 @@ class Csv:
         )
         return fields.selectExpr(*aliased({field.name: self._value(field) for field in schema}))
 
+    def as_read_back(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The rows with some text columns as they would be after a trip through such files."""
+        return rows.withColumns({name: F.expr(self._value(rows.schema[name])) for name in columns})
+
     def _value(self, field: StructField) -> str:
         if self.verbatim_text and isinstance(field.dataType, StringType):
             return f"coalesce({quoted(field.name)}, '')"

@@ -1,25 +1,21 @@
-"""Tables with one row per key that take batches of changes without being rewritten for each."""
+"""Tables that take batches of changes by key without being rewritten for each."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelex.errors import ColumnMismatchError
 from lodgelex.functions.sql import quoted
+from lodgelex.operators.joins import broadcast_if_small, table_bytes
 from lodgelex.sources.tables import Commit, Part, StreamBatch, Table, column_types
 
 # Changes are compacted when this many batches of them wait.
 MAX_PENDING_BATCHES = 8
 # The whole table is rewritten only when the changes amount to this share of it.
 REWRITE_SHARE = 0.25
-# Up to this many changed keys are broadcast, as hashes of 8 bytes each.
-MAX_BROADCAST_KEYS = 4_000_000
-
-
-def _row_count(parts: Sequence[Part]) -> int:
-    return sum(part.n_rows for part in parts)
 
 
 class KeyedTable(Table):
@@ -27,7 +23,9 @@ class KeyedTable(Table):
 
     ``combine`` reduces rows to one per key, for instance by keeping the newest or by adding up
     counts. It must not matter in how many steps that is done. A merge writes only its batch, and
-    a read combines the waiting batches with just the stored rows that they touch.
+    a read combines the waiting batches with just the earlier rows whose keys they touch. All other
+    rows stay as they were saved, repeated keys included. Sizes choose the join and the moment of
+    compaction, and never the rows.
     """
 
     def __init__(
@@ -52,7 +50,8 @@ class KeyedTable(Table):
         stored, given = column_types(previous.schema), column_types(rows.schema)
         if not stored.items() <= given.items():
             raise ColumnMismatchError(f"{self.path} has columns {stored}, not {given}")
-        part = self._write(self.combine(rows))
+        key_bytes = table_bytes(*(f"string({quoted(key)})" for key in self.keys))
+        part = self._write(self.combine(rows), previous.number + 1, key_bytes=key_bytes)
         changes = (*previous.changes, part)
         state = replace(previous, columns=rows.schema.jsonValue(), changes=changes)
         if len(changes) >= MAX_PENDING_BATCHES:
@@ -61,48 +60,76 @@ class KeyedTable(Table):
         return part.n_rows
 
     def read(self, commit: Commit | None = None) -> DataFrame:
-        """The current row of each key, in the newest state or the given one."""
-        commit = commit or self.head()
-        stored = self._scan(commit.parts, commit)
-        if not commit.changes:
-            return stored
-        changes = self._scan(commit.changes, commit)
-        if not self._are_few(commit.changes, commit):
-            return self.combine(stored.unionByName(changes))
-        contested = self._match_keys(stored, changes, "left_semi").unionByName(changes)
-        return self._match_keys(stored, changes, "left_anti").unionByName(self.combine(contested))
+        """The current rows, in the newest state or the given one."""
+        return self._merged(commit or self.head())
+
+    def keys_of(self, commit: Commit) -> Sequence[str]:
+        """The columns that tell the rows of a state apart."""
+        return self.keys
 
     def difference(self, old: Commit, new: Commit, columns: Sequence[str]) -> DataFrame:
         """How two states differ in ``columns``: ``delta`` is +1 for a row gained, -1 if lost.
 
-        If the new state only adds a few parts to the old one, only their keys are compared.
-        """
-        compared = [*self.keys, *columns]
-        before, after = (self.read(commit).select(*compared) for commit in (old, new))
-        old_parts, new_parts = old.parts + old.changes, new.parts + new.changes
-        added = [part for part in new_parts if part not in old_parts]
-        if added and set(old_parts) <= set(new_parts) and self._are_few(added, new):
-            touched = self._scan(added, new)
-            before = self._match_keys(before, touched, "left_semi")
-            after = self._match_keys(after, touched, "left_semi")
-        signed = before.selectExpr("*", "-1 AS delta").union(after.selectExpr("*", "1 AS delta"))
-        return signed.groupBy(*compared).agg(F.expr("sum(delta) AS delta")).where("delta <> 0")
-
-    @staticmethod
-    def _are_few(parts: Sequence[Part], commit: Commit) -> bool:
-        return _row_count(parts) <= min(MAX_BROADCAST_KEYS, REWRITE_SHARE * commit.n_rows)
-
-    def _match_keys(self, rows: DataFrame, changes: DataFrame, how: str) -> DataFrame:
-        """Semi or anti join on a hash of the key, which has a fixed size and is never null.
-
-        A collision only sends an untouched row through ``combine``, which leaves it as it is.
+        After appends alone only the new parts are read, and after merges alone only the merged keys
+        are compared.
         """
-        key_hash = f"xxhash64({', '.join(map(quoted, self.keys))})"
-        touched = changes.selectExpr(f"{key_hash} AS _touched").distinct()
-        return rows.join(F.broadcast(touched), F.expr(f"{key_hash} = _touched"), how)
+        compared = [*(key for key in self.keys_of(new) if key in self.keys_of(old)), *columns]
+        before, after = self.read(old), self.read(new)
+        appended = tuple(part for part in new.parts if part not in old.parts)
+        merged = [part for part in new.changes if part not in old.changes]
+        if appended and new.changes == old.changes and set(old.parts) <= set(new.parts):
+            before, after = before.limit(0), self.read(replace(new, parts=appended, changes=()))
+        elif merged and new.parts == old.parts:
+            before = self._match_keys(before, merged, new, "left_semi")
+            after = self._match_keys(after, merged, new, "left_semi")
+        lost, gained = (
+            rows.select(*compared, F.lit(sign).alias("delta"))
+            for rows, sign in ((before, -1), (after, 1))
+        )
+        net = lost.union(gained).groupBy(*compared).agg(F.expr("sum(delta) AS delta"))
+        return net.where("delta <> 0")
+
+    def _merged(self, commit: Commit) -> DataFrame:
+        if not commit.changes:
+            return self._scan(commit.parts, commit)
+        by_later_changes: dict[tuple[Part, ...], list[Part]] = {}
+        for part in commit.parts:
+            later = tuple(change for change in commit.changes if change.commit >= part.commit)
+            by_later_changes.setdefault(later, []).append(part)
+        untouched, contested = [], [self._scan(commit.changes, commit)]
+        for later, parts in by_later_changes.items():
+            stored = self._scan(parts, commit)
+            if later:
+                contested.append(self._match_keys(stored, later, commit, "left_semi"))
+                stored = self._match_keys(stored, later, commit, "left_anti")
+            untouched.append(stored)
+        combined = self.combine(reduce(DataFrame.unionByName, contested))
+        return reduce(DataFrame.unionByName, [*untouched, combined])
+
+    def _match_keys(
+        self, rows: DataFrame, changes: Sequence[Part], commit: Commit, how: str
+    ) -> DataFrame:
+        """Semi or anti join with the keys of ``changes``. A null key equals a null key."""
+        touched = self._scan(changes, commit).selectExpr(
+            *(f"{quoted(key)} AS _touched_{i}" for i, key in enumerate(self.keys))
+        )
+        equal = " AND ".join(f"{quoted(key)} <=> _touched_{i}" for i, key in enumerate(self.keys))
+        n_bytes = sum(part.key_bytes for part in changes)
+        return rows.join(broadcast_if_small(touched, n_bytes), F.expr(equal), how)
 
     def _compacted(self, state: Commit) -> Commit:
-        if _row_count(state.changes) >= REWRITE_SHARE * state.n_rows:
-            return replace(state, parts=(self._write(self.read(state)),), changes=())
-        squashed = self._write(self.combine(self._scan(state.changes, state)))
-        return replace(state, changes=(squashed,))
+        """Fold the changes into one batch if they are few and no append lies between them."""
+        n_changed = sum(part.n_rows for part in state.changes)
+        interleaved = max(part.commit for part in state.parts) > state.changes[0].commit
+        if interleaved or n_changed >= REWRITE_SHARE * state.n_rows:
+            return self._rewritten(state)
+        squashed = self._write(self.combine(self._scan(state.changes, state)), state.number + 1)
+        key_bytes = sum(part.key_bytes for part in state.changes)
+        return replace(state, changes=(replace(squashed, key_bytes=key_bytes),))
+
+    def _consolidated(self, state: Commit) -> Commit:
+        return self._rewritten(state) if state.changes else super()._consolidated(state)
+
+    def _rewritten(self, state: Commit) -> Commit:
+        part = self._write(self._merged(state), state.number + 1)
+        return replace(state, parts=(part,), changes=())

@@ -1,24 +1,24 @@
 """Reading deliveries of raw review CSV files, each by its own header.
 
 Spark binds a CSV schema by position and assumes that all files agree. Deliveries do not: they
-reorder, lack or add columns. So the files are read with a positional schema as wide as the widest
-header, and each record is joined to its file's header. That is one plan for any number of layouts.
+reorder, lack or add columns. So one parser reads every record into as many fields as the widest
+header has, and the record is joined to its file's header. That is one plan for any layouts.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgelex.functions.fields import field_count, needs_whole_file, typed
+from lodgelex.functions.fields import ends_in_quotes, field_count, overflows, records, typed
 from lodgelex.functions.hashing import table_fingerprint
-from lodgelex.functions.sql import aliased, array_of, literal, literals, named
+from lodgelex.functions.sql import aliased, array_of, literal, literals
 from lodgelex.operators.joins import lookup, table_bytes
 from lodgelex.schema import RAW_COLUMNS
 from lodgelex.session import default_settings, freeze_and_measure
-from lodgelex.sources import files
+from lodgelex.sources import csv_records, files
 from lodgelex.sources.formats import CSV_DIALECT
 
 # Spark reads an empty field and an absent one alike, but it keeps the text of any record that does
@@ -28,39 +28,24 @@ _READ_OPTIONS = {**CSV_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord
 # A parsed header takes about this many times the space of its text.
 _HEADER_GROWTH = 3
 
+# Up to this many files are picked by name, which spares the scan from opening the others.
+MAX_NAMED_FILES = 5_000
 
-@dataclass(frozen=True)
-class PositionalSchema:
-    """So many text fields, and ``ragged`` for the text of a record that has more or fewer."""
+# Whether header names are lower-cased: all, none, or only the given ones.
+CaseFolding = bool | Collection[str]
 
-    width: int
 
-    @property
-    def ddl(self) -> str:
-        """The schema for Spark's CSV reader."""
-        return ", ".join(f"{name} string" for name in (*self._field_names, "ragged"))
-
-    def parse(self, rows: DataFrame, text: str) -> DataFrame:
-        """Replace a column of record text by ``fields`` and ``n_fields``."""
-        options = literals(item for pair in _READ_OPTIONS.items() for item in pair)
-        record = f"from_csv({text}, {literal(self.ddl)}, map({options})) AS _record"
-        parsed = rows.selectExpr(f"* EXCEPT ({text})", record)
-        return self.gather(parsed.selectExpr("* EXCEPT (_record)", "_record.*"))
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Replace the columns of this schema by ``fields`` and ``n_fields``."""
-        counted = f"coalesce({field_count('ragged')}, {self.width})"
-        # Spark refuses a scan of ``ragged`` alone, which a mere count of records would be.
-        at_least = f"if({self._field_names[-1]} IS NULL, 1, {self.width})"
-        return rows.selectExpr(
-            f"* EXCEPT ({', '.join(self._field_names)}, ragged)",
-            f"{array_of(self._field_names)} AS fields",
-            f"greatest({counted}, {at_least}) AS n_fields",
-        )
-
-    @property
-    def _field_names(self) -> list[str]:
-        return [f"field_{place}" for place in range(self.width)]
+def with_fields(rows: DataFrame, text: str, width: int) -> DataFrame:
+    """Add the first ``width`` ``fields`` of the record in a column, and its true ``n_fields``."""
+    names = [f"field_{place}" for place in range(width)]
+    schema = ", ".join(f"{name} string" for name in (*names, "ragged"))
+    options = literals(item for pair in _READ_OPTIONS.items() for item in pair)
+    parsed = rows.selectExpr("*", f"from_csv({text}, '{schema}', map({options})) AS _record")
+    return parsed.selectExpr(
+        "* EXCEPT (_record)",
+        f"{array_of(f'_record.{name}' for name in names)} AS fields",
+        f"coalesce({field_count('_record.ragged')}, {width}) AS n_fields",
+    )
 
 
 def header_measures(key: str) -> dict[str, str]:
@@ -75,7 +60,7 @@ class Deliveries:
     """Raw files as the header of each, and the non-empty records that follow the headers.
 
     ``header_lines`` has ``file_id`` and ``header_text``, and ``size`` is its ``header_measures``.
-    ``records`` has ``fields`` and ``n_fields``. The two are joined on the column ``key``.
+    ``records`` has the ``text`` of each. The two are joined on the column ``key``.
     """
 
     def __init__(
@@ -84,20 +69,22 @@ class Deliveries:
         size: Mapping[str, int],
         records: DataFrame,
         key: str,
-        fold_header_case: bool = False,
+        fold_header_case: CaseFolding = False,
     ):
         name = "lower(name)" if fold_header_case else "name"
+        if fold_header_case and not isinstance(fold_header_case, bool):
+            name = f"if(name IN ({literals(fold_header_case)}), {name}, name)"
         header = f"transform(slice(fields, 1, n_fields), name -> coalesce({name}, '')) AS header"
-        parsed = PositionalSchema(size["width"]).parse(header_lines, "header_text")
-        self._headers = parsed.selectExpr("* EXCEPT (fields, n_fields)", header)
+        parsed = with_fields(header_lines, "header_text", size["width"])
+        self._headers = parsed.selectExpr(*dict.fromkeys(["file_id", key]), header)
         self._header_bytes = _HEADER_GROWTH * size["n_bytes"]
-        self._records = records
+        self._records = with_fields(records, "text", size["width"])
         self._key = key
 
     @property
     def headers(self) -> DataFrame:
-        """The ``file_id`` and the array ``header`` of each file."""
-        return self._headers.selectExpr("file_id", "header")
+        """The ``file_id``, the key and the array ``header`` of each file."""
+        return self._headers
 
     def records(self, *header_facts: str) -> DataFrame:
         """Each record's ``file_id`` and ``fields``, and the given expressions over its ``header``.
@@ -112,72 +99,91 @@ class Deliveries:
     def typed(self, columns: Mapping[str, str] = RAW_COLUMNS) -> DataFrame:
         """Every record with ``file_id``, ``rejected`` and the named ``columns`` in their types.
 
-        What is absent, missing or unreadable is null. ``rejected_fields`` shows a rejected record.
+        What is absent, missing or unreadable is null. ``overflowed`` names the integers that are
+        null only for their size, and ``rejected_text`` is the whole text of a rejected record.
         """
         places = array_of(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
         picked = self.records(f"{places} AS places").selectExpr(
             "file_id",
             "rejected",
-            "if(rejected, fields, NULL) AS rejected_fields",
+            "if(rejected, text, NULL) AS rejected_text",
             *(f"get(fields, places[{i}]) AS field_{i}" for i in range(len(columns))),
         )
         values = {name: typed(f"field_{i}", columns[name]) for i, name in enumerate(columns)}
-        return picked.selectExpr("file_id", "rejected", "rejected_fields", *aliased(values))
+        too_large = array_of(
+            f"if({overflows(f'field_{i}')}, {literal(name)}, NULL)"
+            for i, name in enumerate(columns)
+            if columns[name] == "bigint"
+        )
+        overflowed = f"array_join(CAST({too_large} AS array<string>), ',') AS overflowed"
+        return picked.selectExpr(*picked.columns[:3], overflowed, *aliased(values))
+
+
+class RawFiles:
+    """The CSV file ``root``, every file under that folder, or ``only`` some of those.
+
+    One distributed scan finds each file's header and whether it is tangled, and gives the
+    ``fingerprint`` of all names and contents. A delivery's ``file_id`` is its path below ``root``.
+    The files under folders named ``file_id=<name>`` are parts of one delivery of that name, each
+    with a header.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, only: Sequence[str] | None = None):
+        self._paths = [files.escape_glob(path) for path in only or [root]]
+        self._lines = csv_records.read_lines(spark, self._paths)
+        self._files, self._found = freeze_and_measure(
+            csv_records.describe_files(csv_records.numbered(self._lines)).selectExpr(
+                "*",
+                f"{_file_id('path', files.absolute_path(spark, root))} AS file_id",
+                f"{records('first_line')}[0] AS header_text",
+            ),
+            **header_measures("path"),
+            fingerprint=table_fingerprint(["path", "checksum"]),
+            n_plain="count_if(NOT tangled)",
+            n_tangled="count_if(tangled)",
+            n_split_tangled="count_if(tangled AND n_blocks > 1)",
+            n_tangled_headers=f"count_if({ends_in_quotes('header_text')})",
+        )
+        self.fingerprint: str = self._found["fingerprint"]
+
+    def deliveries(self, fold_header_case: CaseFolding = False) -> Deliveries:
+        """Parse the files. A file's rows depend on nothing but its own content."""
+        found, header_lines, size, parts = self._found, self._files, self._found, []
+        if found["n_plain"] or not found["n_tangled"]:
+            lines = csv_records.plain_records(self._lines.sparkSession, self._paths)
+            parts.append(self._of_files(lines, "NOT tangled", found["n_plain"]).drop("line"))
+        if found["n_tangled"]:
+            lines = self._of_files(self._lines, "tangled", found["n_tangled"])
+            untangled = csv_records.untangled_records(lines, found["n_split_tangled"] > 0)
+            parts.append(untangled.where("NOT is_header").drop("is_header"))
+            if found["n_tangled_headers"]:
+                whole = header_lines.join(untangled.where("is_header"), "path", "left").selectExpr(
+                    "path", "file_id", "coalesce(text, header_text) AS header_text"
+                )
+                header_lines, size = freeze_and_measure(whole, **header_measures("path"))
+        texts = reduce(DataFrame.unionByName, parts)
+        return Deliveries(header_lines, size, texts, "path", fold_header_case)
+
+    def _of_files(self, lines: DataFrame, condition: str, n_files: int) -> DataFrame:
+        """The numbered lines of those ``n_files`` that meet a condition."""
+        if n_files == self._found["n_plain"] + self._found["n_tangled"]:
+            return csv_records.numbered(lines)
+        wanted = self._files.where(condition).select("path")
+        if n_files <= MAX_NAMED_FILES:
+            names = literals(row.path for row in wanted.collect())
+            return csv_records.numbered(lines.where(f"path IN ({names})"))
+        n_bytes = self._found["n_bytes"]
+        return lookup(csv_records.numbered(lines), wanted, ["path"], n_bytes, "left_semi")
 
 
 def read_deliveries(
     spark: SparkSession,
     root: str,
-    fold_header_case: bool = False,
+    fold_header_case: CaseFolding = False,
     only: Sequence[str] | None = None,
 ) -> Deliveries:
-    """Parse the CSV file ``root``, every file under that folder, or ``only`` some of those.
-
-    A delivery's ``file_id`` is its path below ``root``. The files under a folder named
-    ``file_id=<name>`` are parts of one delivery of that name, each with a header.
-    ``fold_header_case`` accepts headers such as ``Reviewer_Score``.
-
-    A file with line breaks inside quotes has to be read by one task. Every file that is larger than
-    the largest of those is split between tasks.
-    """
-    paths = [files.escape_glob(path) for path in only or [root]]
-    file_id = f"{_file_id('path', files.absolute_path(spark, root))} AS file_id"
-    header_lines, size = freeze_and_measure(
-        _skim(spark, paths).selectExpr("*", file_id),
-        **header_measures("path"),
-        largest="coalesce(max(file_size), 0)",
-        largest_unsplittable="coalesce(max(if(unsplittable, file_size, 0)), 0)",
-    )
-    schema, limit = PositionalSchema(size["width"]), size["largest_unsplittable"]
-
-    def scan(whole_files: bool) -> DataFrame:
-        rows = spark.read.options(**_READ_OPTIONS, columnPruning=False).csv(
-            paths, schema.ddl, header=True, multiLine=whole_files, recursiveFileLookup=True
-        )
-        own = rows.where(f"_metadata.file_size {'<=' if whole_files else '>'} {limit}")
-        return own.selectExpr("*", "_metadata.file_path AS path")
-
-    records = scan(whole_files=limit > 0)
-    if 0 < limit < size["largest"]:
-        records = records.union(scan(whole_files=False))
-    return Deliveries(header_lines, size, schema.gather(records), "path", fold_header_case)
-
-
-def _skim(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each file's first line, and whether it is ``unsplittable``, from a plain text scan."""
-    lines = spark.read.text(paths, recursiveFileLookup=True).selectExpr(
-        "value",
-        "_metadata.file_path AS path",
-        "_metadata.file_size",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
-    )
-    facts = {
-        "header_text": "min_by(value, struct(block, line))",
-        "unsplittable": f"any({needs_whole_file('value')})",
-    }
-    telling = lines.where(f"value <> '' AND (block = 0 OR {needs_whole_file('value')})")
-    return telling.groupBy("path", "file_size").agg(*named(facts))
+    """Parse ``RawFiles``. ``fold_header_case`` accepts headers such as ``Reviewer_Score``."""
+    return RawFiles(spark, root, only).deliveries(fold_header_case)
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
@@ -194,11 +200,13 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, settings)
 
 
-def listing_fingerprint(spark: SparkSession, root: str) -> str:
-    """Identify the files under ``root`` by name, size and time of change, without reading them."""
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Each file's plain ``location``, its ``path`` as a URI and its ``file_id``. None is read."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listing = reader.load(files.escape_glob(root))
-    return listing.selectExpr(table_fingerprint(["path", "length", "modificationTime"])).first()[0]
+    return listing.selectExpr("path AS location", "_metadata.file_path AS path").selectExpr(
+        "*", f"{_file_id('path', files.absolute_path(spark, root))} AS file_id"
+    )
 
 
 def _file_id(uri: str, root: str) -> str:

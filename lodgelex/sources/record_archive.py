@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgelex.session import freeze_and_measure, shuffle_width
 from lodgelex.sources.formats import CSV_FILE_RECORDS
-from lodgelex.sources.raw_csv import Deliveries, PositionalSchema, header_measures
+from lodgelex.sources.raw_csv import Deliveries, header_measures
 
 # Parts are sized to give each task several, which evens the tasks out.
 PARTS_PER_TASK = 8
@@ -19,9 +19,9 @@ _BLANK_HEADER = """'""'"""
 
 def parse_archive(archive: DataFrame) -> Deliveries:
     """Parse archived records where they are, just as they would be read from files."""
-    body = archive.where("record_no <> 0 AND csv_text <> ''").selectExpr("file_id", "csv_text")
+    body = archive.where("record_no <> 0 AND csv_text <> ''")
     header_lines, size = freeze_and_measure(_header_lines(archive), **header_measures("file_id"))
-    records = PositionalSchema(size["width"]).parse(body, "csv_text")
+    records = body.selectExpr("file_id", "csv_text AS text")
     return Deliveries(header_lines, size, records, key="file_id")
 
 

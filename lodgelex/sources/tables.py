@@ -12,6 +12,7 @@ writer at a time.
 """
 
 import json
+import sys
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
@@ -49,22 +50,31 @@ class StreamBatch(NamedTuple):
 
 @dataclass(frozen=True)
 class Part:
-    """One written folder."""
+    """One written folder, and the ``commit`` that it was written for.
+
+    A batch of changes also knows how many bytes its keys take in a broadcast.
+    """
 
     folder: str
     n_rows: int
     fingerprint: str
+    commit: int = 0
+    key_bytes: int = sys.maxsize
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table. ``changes`` are parts that a keyed table has yet to fold in."""
+    """One state of a table. ``changes`` are parts that a keyed table has yet to fold in.
+
+    ``properties`` describe this state alone; ``traits`` hold until the table is replaced.
+    """
 
     number: int = 0
     columns: Mapping[str, Any] = field(default_factory=dict)
     parts: tuple[Part, ...] = ()
     changes: tuple[Part, ...] = ()
     properties: Mapping[str, Any] = field(default_factory=dict)
+    traits: Mapping[str, Any] = field(default_factory=dict)
     last_batches: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
@@ -148,10 +158,11 @@ class Table:
         mode: SaveMode = "replace",
         properties: Mapping[str, Any] | None = None,
         batch: StreamBatch | None = None,
+        traits: Mapping[str, Any] | None = None,
     ) -> int:
         """Store ``rows`` and return how many they are. They may be read from this very table.
 
-        ``properties`` are JSON values that describe the new state.
+        ``properties`` and ``traits`` are JSON values. An append keeps the table's own traits.
         """
         check_mode(mode)
         previous = self.latest() or Commit()
@@ -161,11 +172,15 @@ class Table:
             stored, given = column_types(previous.schema), column_types(rows.schema)
             if stored != given:
                 raise ColumnMismatchError(f"{self.path} has columns {stored}, not {given}")
-            part = self._write(rows.selectExpr(*map(quoted, stored)))
-            state = self._consolidated(replace(previous, parts=(*previous.parts, part)))
+            part = self._write(rows.selectExpr(*map(quoted, stored)), previous.number + 1)
+            state = replace(previous, parts=(*previous.parts, part))
+            if len(state.parts) > MAX_PARTS:
+                state = self._consolidated(state)
         else:
-            part = self._write(rows)
-            state = replace(previous, columns=rows.schema.jsonValue(), parts=(part,), changes=())
+            part, columns = self._write(rows, previous.number + 1), rows.schema.jsonValue()
+            state = replace(
+                previous, columns=columns, parts=(part,), changes=(), traits=traits or {}
+            )
         self._publish(state, properties, batch)
         return part.n_rows
 
@@ -185,20 +200,18 @@ class Table:
         folders = [files.escape_glob(f"{self.path}/{part.folder}") for part in parts]
         return self.file_format.read(self.spark, folders, commit.schema)
 
-    def _write(self, rows: DataFrame) -> Part:
+    def _write(self, rows: DataFrame, commit: int, **measures: str) -> Part:
         folder = f"part-{uuid.uuid4().hex}"
         counted, observation = measured(
-            rows, n_rows="count(*)", fingerprint=table_fingerprint(rows.columns)
+            rows, n_rows="count(*)", fingerprint=table_fingerprint(rows.columns), **measures
         )
         self.file_format.write(counted, f"{self.path}/{folder}")
-        return Part(folder, **observation.get)
+        return Part(folder, commit=commit, **observation.get)
 
     def _consolidated(self, state: Commit) -> Commit:
         """Rewrite the smaller half of too many parts as one. The large ones are left alone."""
-        if len(state.parts) <= MAX_PARTS:
-            return state
         by_size, half = sorted(state.parts, key=lambda part: part.n_rows), len(state.parts) // 2
-        joined = self._write(self._scan(by_size[:half], state))
+        joined = self._write(self._scan(by_size[:half], state), state.number + 1)
         return replace(state, parts=(*by_size[half:], joined))
 
     def _publish(
@@ -216,4 +229,6 @@ class Table:
 
 def made_from(source: object, tables: Iterable[Table]) -> bool:
     """Whether every table is finished and has ``source`` as the property of that name."""
-    return all((table.latest() or Commit()).properties.get("source") == source for table in tables)
+    as_stored = json.loads(json.dumps(source))
+    commits = (table.latest() or Commit() for table in tables)
+    return all(commit.properties.get("source") == as_stored for commit in commits)

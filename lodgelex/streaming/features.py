@@ -1,18 +1,24 @@
 """Streams that fill the feature table."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lodgelex.operators.deliveries import accepted_records, rejected_records
+from lodgelex.functions.sql import literal
+from lodgelex.operators.deliveries import accepted_records, delivery_verdicts, rejected_records
 from lodgelex.operators.edits import EDIT_COLUMNS
 from lodgelex.operators.features import drop_metadata, review_features
+from lodgelex.plans.feature_store import failing_reviews, keyed_reviews, sound_features
+from lodgelex.plans.feature_table import FeatureTable
+from lodgelex.plans.ingest import of_passing_files
+from lodgelex.plans.workspace import Workspace
 from lodgelex.session import collect_bounded, freeze
-from lodgelex.settings import LabelCuts
-from lodgelex.sources.keyed_table import KeyedTable
-from lodgelex.sources.raw_csv import many_small_files, read_deliveries
-from lodgelex.sources.tables import StreamBatch, Table
+from lodgelex.settings import LabelCuts, ReviewRules
+from lodgelex.sources.formats import Csv
+from lodgelex.sources.raw_csv import list_files, many_small_files, read_deliveries
+from lodgelex.sources.tables import Commit, StreamBatch, Table
 from lodgelex.streaming.feed import ANY_FILE_AGE, first_deliveries
 from lodgelex.streaming.runner import StreamRun, append_stream, merge_stream, start_stream
 
@@ -20,24 +26,58 @@ logger = logging.getLogger(__name__)
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A batch grows by the further parts of the deliveries that it has begun, up to this many files.
+MAX_BATCH_PARTS = 1_000_000
+
 
 def stream_features(
-    feed: DataFrame, table: Table, run: StreamRun, cuts: LabelCuts = LabelCuts()
+    feed: DataFrame,
+    table: Table,
+    run: StreamRun,
+    cuts: LabelCuts = LabelCuts(),
+    rules: ReviewRules = ReviewRules(),
 ) -> StreamingQuery:
     """Append the features of every event once. An edit is a row of its own."""
-    events = first_deliveries(feed, *EDIT_COLUMNS)
-    return append_stream(events, lambda new: review_features(new, cuts), table, run)
+    events = first_deliveries(feed, run, *EDIT_COLUMNS)
+    return append_stream(events, lambda new: review_features(new, cuts, rules=rules), table, run)
 
 
 def stream_latest_features(
-    feed: DataFrame, table: KeyedTable, run: StreamRun, cuts: LabelCuts = LabelCuts()
+    feed: DataFrame,
+    table: FeatureTable,
+    run: StreamRun,
+    cuts: LabelCuts = LabelCuts(),
+    rules: ReviewRules = ReviewRules(),
 ) -> StreamingQuery:
     """Keep a feature table at each review's newest edit, and count its edits in ``n_events``."""
+    table.require_key("review_id", "edits")
 
     def counted_features(new: DataFrame) -> DataFrame:
-        return review_features(new, cuts).selectExpr("*", "1L AS n_events")
+        return review_features(new, cuts, rules=rules).selectExpr("*", "1L AS n_events")
+
+    return merge_stream(first_deliveries(feed, run, *EDIT_COLUMNS), counted_features, table, run)
+
+
+def stream_with_quarantine(
+    feed: DataFrame,
+    table: Table,
+    quarantine: Table,
+    run: StreamRun,
+    cuts: LabelCuts = LabelCuts(),
+    rules: ReviewRules = ReviewRules(),
+) -> StreamingQuery:
+    """Append each event once: its features to ``table``, or with its reasons to ``quarantine``.
 
-    return merge_stream(first_deliveries(feed, *EDIT_COLUMNS), counted_features, table, run)
+    Each table remembers the batch, so a stop between the two writes neither loses nor repeats one.
+    """
+
+    def store(new: DataFrame, batch: StreamBatch) -> None:
+        events = freeze(new)
+        _append_once(quarantine, failing_reviews(events, rules), batch)
+        features = review_features(events.select(*EDIT_COLUMNS), cuts, rules=rules)
+        table.save(sound_features(features, rules), "append", batch=batch)
+
+    return start_stream(first_deliveries(feed, run, *feed.columns), table, store, run)
 
 
 def stream_raw_files(
@@ -47,6 +87,7 @@ def stream_raw_files(
     rejected: Table,
     run: StreamRun,
     cuts: LabelCuts = LabelCuts(),
+    rules: ReviewRules = ReviewRules(),
     fold_header_case: bool = False,
     batch_files: int = 10_000,
 ) -> StreamingQuery:
@@ -57,18 +98,86 @@ def stream_raw_files(
     """
 
     def store(listing: DataFrame, batch: StreamBatch) -> None:
-        paths = [row.path for row in collect_bounded(listing, batch_files, "new files")]
+        paths = [row.location for row in collect_bounded(listing, batch_files, "new files")]
         if not paths:
             return
         parsed = read_deliveries(listing.sparkSession, raw_root, fold_header_case, paths)
         records = freeze(drop_metadata(parsed.typed()))
-        if not rejected.holds(batch):
-            n_rejected = rejected.save(rejected_records(records), "append", batch=batch)
-            logger.info("rejected %d records of %d new files", n_rejected, len(paths))
-        table.save(review_features(accepted_records(records), cuts), "append", batch=batch)
+        _append_once(rejected, rejected_records(records), batch)
+        features = review_features(accepted_records(records), cuts, rules=rules)
+        table.save(features, "append", batch=batch)
+
+    return _watch_folder(spark, raw_root, batch_files, table, store, run)
+
 
+def stream_passing_files(
+    workspace: Workspace,
+    raw_root: str,
+    table: FeatureTable,
+    run: StreamRun,
+    cuts: LabelCuts = LabelCuts(),
+    rules: ReviewRules = ReviewRules(),
+    fold_header_case: bool = False,
+    batch_files: int = 10_000,
+) -> StreamingQuery:
+    """Keep the table of a rebuild current: arriving files add just the rows that a rebuild would.
+
+    Each delivery is judged as a whole, and its verdict and rejects are reported in the workspace.
+    Files that the rebuild has read are passed over, so the stream may watch the same folder. The
+    parts of one delivery must arrive together.
+    """
+    table.require_key("review_key", "the reviews in raw files")
+
+    def store(listing: DataFrame, batch: StreamBatch) -> None:
+        wanted = _unseen_deliveries(workspace, raw_root, table, listing, batch)
+        paths = [row.location for row in collect_bounded(wanted, MAX_BATCH_PARTS, "new files")]
+        if not paths:
+            return
+        parsed = read_deliveries(listing.sparkSession, raw_root, fold_header_case, paths)
+        records = freeze(drop_metadata(parsed.typed()))
+        verdicts = freeze(delivery_verdicts(parsed.headers, records, rules))
+        origin = (f"{literal(value)} AS {name}" for name, value in batch._asdict().items())
+        _append_once(workspace.streamed_rejects, rejected_records(records), batch)
+        _append_once(workspace.streamed_verdicts, verdicts.selectExpr("*", *origin), batch)
+        reviews = keyed_reviews(of_passing_files(verdicts, accepted_records(records)))
+        features = review_features(reviews, cuts, rules=rules)
+        as_via_interim = Csv().as_read_back(features, "full_review", "clean_review")
+        table.save(as_via_interim, "append", batch=batch)
+
+    return _watch_folder(workspace.spark, raw_root, batch_files, table, store, run)
+
+
+def _unseen_deliveries(
+    workspace: Workspace, raw_root: str, table: Table, listing: DataFrame, batch: StreamBatch
+) -> DataFrame:
+    """All files of the deliveries in ``listing`` that neither rebuild nor earlier batches took."""
+    present = list_files(listing.sparkSession, raw_root)
+    if landing := (table.latest() or Commit()).traits.get("landing"):
+        landed = workspace.landed_headers.read(workspace.landed_headers.commit(landing))
+        present = present.join(landed, "path", "left_anti")
+    if workspace.streamed_verdicts.exists():
+        earlier = f"query_id = {literal(batch.query_id)} AND batch_id < {batch.batch_id}"
+        judged = workspace.streamed_verdicts.read().where(earlier)
+        present = present.join(judged, "file_id", "left_anti")
+    begun = present.join(listing, "location", "left_semi").select("file_id")
+    return present.join(begun, "file_id", "left_semi").select("location")
+
+
+def _append_once(table: Table, rows: DataFrame, batch: StreamBatch) -> None:
+    if not table.holds(batch):
+        logger.info("added %d rows to %s", table.save(rows, "append", batch=batch), table.path)
+
+
+def _watch_folder(
+    spark: SparkSession,
+    folder: str,
+    batch_files: int,
+    table: Table,
+    store: Callable[[DataFrame, StreamBatch], None],
+    run: StreamRun,
+) -> StreamingQuery:
     new_files = spark.readStream.load(
-        raw_root,
+        folder,
         format="binaryFile",
         schema=_LISTING_SCHEMA,
         recursiveFileLookup=True,
@@ -76,4 +185,4 @@ def stream_raw_files(
         maxFileAge=ANY_FILE_AGE,
     )
     with many_small_files(spark):
-        return start_stream(new_files.selectExpr("path"), table, store, run)
+        return start_stream(new_files.selectExpr("path AS location"), table, store, run)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelex.operators.edits import distinct_events
 from lodgelex.schema import KEPT_COLUMNS, RAW_COLUMNS
+from lodgelex.streaming.runner import StreamRun
 
 FEED_COLUMNS = {
     "event_id": "bigint",
@@ -28,14 +29,14 @@ def read_feed(spark: SparkSession, folder: str, batch_bytes: int = 8 << 30) -> D
     return reader.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
-def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
+def first_deliveries(feed: DataFrame, run: StreamRun, *columns: str) -> DataFrame:
     """``event_id`` and ``columns`` of each event, the first time that it arrives.
 
     A message can be delivered again at any later time, and no event is too late to count. So there
     is no watermark. The state is one id per event and holds no text.
     """
     deliveries = feed.selectExpr(*dict.fromkeys(["event_id", *columns]))
-    return distinct_events(without_nearby_repeats(deliveries))
+    return distinct_events(without_nearby_repeats(deliveries) if run.thin_repeats else deliveries)
 
 
 def without_nearby_repeats(deliveries: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from lodgelex.functions.sql import literal, named, percentage
 from lodgelex.operators import terms, validation
 from lodgelex.operators.features import with_clean_review, with_full_review, with_sentiment
 from lodgelex.schema import HALVES, KEPT_COLUMNS, SCORE
-from lodgelex.settings import VectorizerSettings
+from lodgelex.settings import ReviewRules, VectorizerSettings
 from lodgelex.sources.keyed_table import KeyedTable
 from lodgelex.streaming.feed import first_deliveries
 from lodgelex.streaming.runner import StreamRun, merge_stream
@@ -26,12 +26,14 @@ class Monitor(ABC):
     keys: tuple[str, ...]
     columns: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, rules: ReviewRules = ReviewRules()):
+        self.rules = rules
         self.counts = KeyedTable(spark, path, self.keys, self._add_up)
 
     def start(self, feed: DataFrame, run: StreamRun) -> StreamingQuery:
         """Count each event of the stream once."""
-        return merge_stream(first_deliveries(feed, *self.columns), self.count, self.counts, run)
+        events = first_deliveries(feed, run, *self.columns)
+        return merge_stream(events, self.count, self.counts, run)
 
     @abstractmethod
     def count(self, events: DataFrame) -> DataFrame:
@@ -58,8 +60,7 @@ class DailyQuality(Monitor):
         counts = {
             "n_events": "count(*)",
             "n_late": f"count_if({delay} > {dates.MICROS_PER_DAY})",
-            **validation.ERROR_COUNTS,
-            **validation.WARNING_COUNTS,
+            **validation.quality_counts(self.rules),
         }
         day = named({"event_day": dates.utc_date("written_at")})
         return with_full_review(events).groupBy(*day).agg(*named(counts))
@@ -100,14 +101,18 @@ class TermFrequencies(Monitor):
     columns = HALVES
 
     def __init__(
-        self, spark: SparkSession, path: str, settings: VectorizerSettings = VectorizerSettings()
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: ReviewRules = ReviewRules(),
+        settings: VectorizerSettings = VectorizerSettings(),
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, rules)
         self.settings = settings
 
     def count(self, events: DataFrame) -> DataFrame:
         """The term statistics of the events, each being one document."""
-        documents = with_clean_review(events)
+        documents = with_clean_review(events, rules=self.rules)
         return terms.term_statistics(documents, "clean_review", self.settings.ngram_max)
 
     def report(self) -> DataFrame:

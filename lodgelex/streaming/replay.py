@@ -38,9 +38,12 @@ def replay_archive(
     archive: DataFrame, job: Callable[[str, StreamRun], StreamingQuery], n_waves: int = WAVES
 ) -> None:
     """Run ``job`` on a folder in which the archived deliveries arrive as CSV files."""
-    folder = scratch_folder(archive.sparkSession)
+    spark, folder = archive.sparkSession, scratch_folder(archive.sparkSession)
     export_archive(_with_wave(archive, "file_id", n_waves), f"{folder}/staged", group_by=["wave"])
-    _deliver(archive.sparkSession, folder, n_waves, job)
+    if not files.exists(spark, f"{folder}/staged/wave=0"):
+        # An empty archive is one blank file, so that the job's tables come to exist.
+        files.publish_text(spark, f"{folder}/staged/wave=0/blank.csv", "\n")
+    _deliver(spark, folder, n_waves, job)
 
 
 def _with_wave(rows: DataFrame, order: str, n_waves: int) -> DataFrame:

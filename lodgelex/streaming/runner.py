@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lodgelex.session import default_settings, shuffle_width
+from lodgelex.errors import InvalidSettingError
+from lodgelex.session import default_settings, is_single_machine, shuffle_width
 from lodgelex.sources.keyed_table import KeyedTable
 from lodgelex.sources.tables import StreamBatch, Table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # The ids of all events ever seen are state, so it is kept on disk and not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,10 +28,12 @@ class StreamRun:
 
     With an ``interval`` such as "1 minute" it runs until stopped. Without, it takes what has
     arrived and ends. Started again with the same ``checkpoint``, it goes on from there.
+    ``thin_repeats`` guards a feed against storms of redeliveries, at the price of a Python step.
     """
 
     checkpoint: str
     interval: str | None = None
+    thin_repeats: bool = True
 
     @classmethod
     def beside(cls, table: Table, job: str, interval: str | None = None) -> "StreamRun":
@@ -45,6 +50,8 @@ def start_stream(
     stopped between that commit and its own, and the table then recognizes it.
     """
     spark = rows.sparkSession
+    if not is_single_machine(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        raise InvalidSettingError(f"set {_PARTITIONS}: a stream keeps that number for life")
 
     def store_once(batch_rows: DataFrame, batch_id: int) -> None:
         batch = StreamBatch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
@@ -56,7 +63,7 @@ def start_stream(
 
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(store_once).trigger(**trigger)
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+    defaults = {**_STATE_DEFAULTS, _PARTITIONS: str(shuffle_width(spark))}
     # A stream copies the settings of the session as it starts.
     with default_settings(spark, defaults):
         return writer.start(checkpointLocation=run.checkpoint)

@@ -17,25 +17,25 @@ def stream_vectors(
     feed: DataFrame, version: Version, table: Table, run: StreamRun
 ) -> StreamingQuery:
     """Append each event's sparse vector ``features``, with the ``model_version`` that made it."""
-    vectorizer = version.load_vectorizer()
+    vectorizer, rules = version.load_vectorizer(), version.rules()
 
     def vectorized(events: DataFrame) -> DataFrame:
-        return vectorizer.transform(with_clean_review(events)).selectExpr(
+        return vectorizer.transform(with_clean_review(events, rules=rules)).selectExpr(
             "event_id", "review_id", "features", f"{literal(version.label)} AS model_version"
         )
 
-    return append_stream(first_deliveries(feed, "review_id", *HALVES), vectorized, table, run)
+    return append_stream(first_deliveries(feed, run, "review_id", *HALVES), vectorized, table, run)
 
 
 def stream_predictions(
     feed: DataFrame, version: Version, table: Table, run: StreamRun
 ) -> StreamingQuery:
     """Append each event's predicted class, beside the sentiment that its own score gives."""
-    scorer = version.load_scorer()
+    scorer, rules = version.load_scorer(), version.rules()
 
     def classified(events: DataFrame) -> DataFrame:
         keep = ["event_id", "review_id", "sentiment"]
-        return classify_reviews(scorer, review_features(events), keep)
+        return classify_reviews(scorer, review_features(events, rules=rules), keep)
 
-    events = first_deliveries(feed, "review_id", *HALVES, SCORE)
+    events = first_deliveries(feed, run, "review_id", *HALVES, SCORE)
     return append_stream(events, classified, table, run)

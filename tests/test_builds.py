@@ -1,6 +1,8 @@
 """Stages, whole builds, versions and refreshes."""
 
 import math
+import os
+import re
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -12,15 +14,31 @@ from lodgelex.operators.features import review_features
 from lodgelex.operators.tfidf import fit_tfidf
 from lodgelex.plans import feature_store
 from lodgelex.plans import rebuild as rebuilding
-from lodgelex.plans.rebuild import BuildStoppedError, rebuild
+from lodgelex.plans.exports import build_export
+from lodgelex.plans.rebuild import BuildStoppedError, rebuild, rebuild_from_table
 from lodgelex.plans.refresh import fit_refreshable, refresh_vectorizer
 from lodgelex.plans.releases import cut_version, restore_version
 from lodgelex.plans.vectorize import load_vectors, split_and_fit, split_features, vectorize
 from lodgelex.plans.workspace import Workspace
-from lodgelex.queries import builds, raw_files
-from lodgelex.settings import BuildSettings, LabelCuts, SplitSettings, VectorizerSettings
+from lodgelex.queries import builds, raw_files, store
+from lodgelex.schema import FEATURE_COLUMNS, SOURCE_SPELLING
+from lodgelex.settings import (
+    BuildSettings,
+    LabelCuts,
+    ReviewRules,
+    SplitSettings,
+    VectorizerSettings,
+)
 from tests import plain
-from tests.helpers import bag, failing, file_states, random_texts, raw_reviews, write_delivery
+from tests.helpers import (
+    bag,
+    failing,
+    file_states,
+    plan_of,
+    random_texts,
+    raw_reviews,
+    write_delivery,
+)
 
 
 def _raw(spark, count=60, seed=0):
@@ -226,3 +244,84 @@ def test_a_refresh_equals_a_fresh_fit_and_reads_only_changed_text(spark, workspa
 def test_a_name_cannot_lead_out_of_the_workspace(workspace):
     with pytest.raises(ValueError, match="name"):
         workspace.version("../elsewhere")
+
+
+def test_an_edit_that_keeps_size_and_time_is_built_and_a_touch_is_not(workspace, tmp_path):
+    raw = tmp_path / "raw"
+    write_delivery(raw / "a.csv", seed=1)
+    write_delivery(raw / "b.csv", seed=2)
+    rebuild(workspace, str(raw))
+    os.utime(raw / "a.csv", (10**9, 10**9))
+    assert _actions(rebuild(workspace, str(raw))) == ["skipped", "ran", "skipped", "skipped"]
+    assert workspace.landed_records.head().number == 1
+
+    write_delivery(raw / "a.csv", seed=1, last_score="1")
+    os.utime(raw / "a.csv", (10**9, 10**9))
+    assert _actions(rebuild(workspace, str(raw))) == ["ran"] * 4
+    assert bag(workspace.feature_table().read(), "file_id") == {("b.csv",): 30}
+
+
+def test_phrases_and_bounds_change_the_output_and_rerun_what_they_affect(spark, workspace):
+    def build(label, **rules):
+        settings = BuildSettings(rules=ReviewRules(**rules))
+        return rebuild_from_table(workspace, _raw(spark).coalesce(1), settings, label)
+
+    build("v1")
+    assert _actions(build("v1")) == ["skipped", "ran", "skipped", "skipped"]
+    stricter = build("v2", lowest_score=4.0)
+    assert [outcome[1:] for outcome in stricter[:3]] == [("skipped", 60), ("ran", 52), ("ran", 52)]
+    assert bag(workspace.quarantine.read(), "reviewer_score", "reasons") == {(3, "score_below"): 8}
+    assert _actions(build("v3", lowest_score=4.0, positive_placeholders=["Room"])) == ["ran"] * 4
+    terms = (bag(workspace.version(label).vectorizer.read(), "term") for label in ("v2", "v3"))
+    assert [("room",) in vocabulary for vocabulary in terms] == [True, False]
+    assert workspace.version("v2").rules() == ReviewRules(lowest_score=4.0)
+
+
+def test_overlapping_phrases_go_at_once(spark):
+    rules = ReviewRules(["bc", "ab", "n.a."], ["abd"])
+    reviews = review_features(raw_reviews(spark, [("xABCx abdx", "n.a. nxax", 9.0)]), rules=rules)
+    assert reviews.first().clean_review == "x cx x nxax"
+
+
+def test_wider_rules_reach_text_quarantine_and_vectors(spark, odd_dir):
+    reviews = {review["review_id"]: review for review in plain.read(odd_dir, "hotel_reviews")}
+    rows, blanks = builds.rebuild_with_own_rules(spark, odd_dir).collect(), builds._BLANKS
+    assert sorted(row.review_id for row in rows) == sorted(reviews)
+    for row in rows:
+        review = reviews[row.review_id]
+        halves = [review[f"{side}_review"] or "" for side in ("positive", "negative")]
+        rest = re.sub("|".join(blanks).lower(), " ", " ".join(halves).lower())
+        assert row.clean_review == " ".join(re.findall("[a-z]+", rest))
+        assert row.n_placeholders == sum(half.strip() in blanks for half in halves)
+        counts = [value for name, value in review.items() if name.endswith("word_counts")]
+        is_sound = None not in counts and 1 <= (review["reviewer_score"] or 0) <= 10
+        assert (row.split != "quarantine") == (row.sentiment is not None) == is_sound
+    sound = [row for row in rows if row.sentiment]
+    _assert_fitted_on_train_only(sound, [plain.term_counts(r.clean_review.split()) for r in sound])
+
+
+def test_a_table_in_the_spelling_of_the_source_builds_and_validates(spark, workspace, tmp_path):
+    raw = _raw(spark).selectExpr("*", "'x' AS hotel_address", "1L AS total_number_of_reviews")
+    spelled = raw.toDF(*(SOURCE_SPELLING.get(name, name) for name in raw.columns))
+    assert {"Reviewer_Score", "Total_Number_of_Reviews"} < set(spelled.columns)
+    spelled.write.parquet(str(tmp_path / "export"))
+    built = build_export(workspace, str(tmp_path / "export"), "parquet").features
+    assert set(built.columns[:-2]) == {"review_id", *FEATURE_COLUMNS}
+    assert bag(built, "n_unexpected_columns", "passed") == {(0, True): 60}
+
+
+def test_a_deleted_review_returns_only_by_a_newer_edit(spark, workspace):
+    table = workspace.feature_table()
+    table.save(review_features(_raw(spark, 3)))
+    deletions = _edits(spark, [(1, 0, 5, "withdrawn"), (2, 1, 5, None), (3, 99, 5, None)])
+    feature_store.merge_edits(table, deletions.selectExpr("*", "true AS is_deleted"))
+    assert list(bag(table.read(), "review_id")) == [(2,)]
+
+    table.relabel(LabelCuts(5, 7))
+    feature_store.merge_edits(table, _edits(spark, [(4, 0, 4, "too late"), (5, 1, 6, "back")]))
+    assert set(bag(table.read(), "review_id", "event_id")) == {(1, 5), (2, None)}
+    assert table.cuts() == LabelCuts(5, 7) and "is_deleted" not in table.read().columns
+
+
+def test_relabelling_recovers_the_old_label_without_a_join(spark, odd_dir):
+    assert not re.search("Join|Exchange", plan_of(store.relabel_feature_store(spark, odd_dir)))

@@ -6,6 +6,7 @@ import pytest
 
 from lodgelex.cli import main
 from lodgelex.operators.column_contracts import load_contract
+from lodgelex.schema import FEATURE_COLUMNS
 from lodgelex.sources.database import embedded_database_url
 from tests import plain
 from tests.helpers import bag, write_delivery
@@ -118,3 +119,30 @@ def test_streams_take_what_has_arrived_since_the_last_time(spark, run, workspace
         assert run("stream", job, "--source", inbox) == 0
     days = workspace.output("streamed-daily-quality").read().collect()
     assert sum(day.n_events for day in days) == workspace.output("streamed-features").head().n_rows
+
+
+def test_a_rebuilt_table_is_streamed_into_and_refreshed(run, workspace, raw, odd_dir, caplog):
+    assert run("rebuild", "--raw", raw) == run("refresh", "--label", "before") == 0
+    write_delivery(raw / "c.csv", seed=3)
+    write_delivery(raw / "faulty.csv", last_score="1")
+    assert run("stream", "raw-files", "--source", raw) == 0
+    assert run("refresh", "--label", "after", "--since", "before", "--vectors") == 0
+    assert run("refresh", "--label", "afresh") == run("vectorize", "--label", "v2") == 0
+    after, afresh = workspace.version("after"), workspace.version("afresh")
+    assert after.vectorizer.head().fingerprint == afresh.vectorizer.head().fingerprint
+    assert after.vectors.head().n_rows == workspace.version("v2").vectors.head().n_rows == 90
+    assert run("merge-edits", "--feed", f"{odd_dir}/review_feed.parquet") == 1
+    assert "edits are known by review_id" in caplog.text
+
+
+def test_typed_tables_take_other_spellings_and_rules(spark, run, workspace, odd_dir, tmp_path):
+    reviews = spark.read.parquet(f"{odd_dir}/hotel_reviews.parquet")
+    reviews.toDF(*map(str.upper, reviews.columns)).write.parquet(str(tmp_path / "loud"))
+    typed = ("--raw", tmp_path / "loud", "--raw-format", "parquet", "--fold-header-case")
+    assert run("quarantine", *typed, "--lowest-score", 9, "--placeholder", "Room") == 0
+    stored = workspace.feature_table().read()
+    assert set(stored.columns) == {"review_id", *FEATURE_COLUMNS}
+    assert stored.selectExpr("min(reviewer_score) >= 9", "any(tokens LIKE '%room%')").first() == (
+        True,
+        False,
+    )

@@ -1,17 +1,20 @@
 """Learned models: held-out accuracy, and optimality against plain numpy."""
 
+import re
 import statistics
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from lodgelex.errors import VersionMismatchError
-from lodgelex.models.clustering import cluster_vectors
+from lodgelex.errors import NotConvergedError, VersionMismatchError
+from lodgelex.models.clustering import cluster_vectors, fold_common_vectors
 from lodgelex.models.cross_validation import cross_validate, rank_configs
 from lodgelex.models.embeddings import fit_embeddings
 from lodgelex.models.evaluation import class_report
 from lodgelex.models.latent import fit_latent_space
+from lodgelex.models.ml_input import ml_input
+from lodgelex.models.regression import fit_logistic, fit_score_model
 from lodgelex.models.svd import truncated_svd
 from lodgelex.models.topics import discover_topics
 from lodgelex.operators.features import review_features
@@ -20,7 +23,7 @@ from lodgelex.plans.training import classify_reviews, fit_classifier, train_for_
 from lodgelex.queries import learning, streams
 from lodgelex.settings import VectorizerSettings
 from tests import plain
-from tests.helpers import bag, random_texts, raw_reviews
+from tests.helpers import bag, plan_of, random_texts, raw_reviews
 
 VECTOR_SCHEMA = "id bigint, features struct<size int, indices array<int>, values array<double>>"
 SUBJECTS = ["bed pillow mattress duvet sheets blanket", "egg toast coffee juice bacon pastry"]
@@ -116,17 +119,19 @@ def test_an_unseen_class_is_never_predicted(spark, workspace, kind, low_score, l
     }
 
 
-def test_a_mass_posted_text_does_not_drown_its_class(spark):
+def test_every_copy_of_a_text_counts_unless_a_limit_is_set(spark):
     rows = [(text, None, 3.0 + i % 8) for i, text in enumerate(random_texts(80))]
     usual = review_features(raw_reviews(spark, rows))
     flooded = review_features(raw_reviews(spark, rows + 80 * rows[:1]))
     vectorizer = fit_tfidf(usual)
     models = [
-        fit_classifier(vectorizer.transform(reviews), vectorizer.n_features).coefficients()
-        for reviews in (usual, flooded)
+        fit_classifier(vectorizer.transform(reviews), vectorizer.n_features, max_text_share=share)
+        for reviews, share in ((usual, 1e-4), (flooded, 1e-4), (flooded, None))
     ]
-    expected, found = ({row[:2]: row.coefficient for row in model.collect()} for model in models)
-    assert found == pytest.approx(expected)
+    expected, limited, unlimited = (
+        {row[:2]: row.coefficient for row in model.coefficients().collect()} for model in models
+    )
+    assert limited == pytest.approx(expected) and unlimited != pytest.approx(expected)
 
 
 def test_a_classifier_is_refused_beside_another_vectorizer(spark, workspace):
@@ -173,8 +178,8 @@ def _complement_bayes(train, settings):
     return scores
 
 
-@pytest.mark.parametrize("limits", ["as_if_huge", None])
-def test_each_fold_is_predicted_from_the_others_alone(request, spark, limits):
+@pytest.mark.parametrize(("limits", "share"), [("as_if_huge", 1e-4), (None, None)])
+def test_each_fold_is_predicted_from_the_others_alone(request, spark, limits, share):
     if limits:
         request.getfixturevalue(limits)
     texts = random_texts(70) + 20 * ["noisy street"]
@@ -186,11 +191,11 @@ def test_each_fold_is_predicted_from_the_others_alone(request, spark, limits):
     }
     rows = [*zip(range(90), texts, labels, strict=True), (90, "clean room", "positive")]
     labelled = spark.createDataFrame(rows, "id bigint, clean_review string, sentiment string")
-    found = cross_validate(labelled, "id", configs).collect()
+    found = cross_validate(labelled, "id", configs, max_text_share=share).collect()
     assert len(found) == 3 * 90
     folds = {row.id: row.fold for row in found}
     copies = Counter((texts[i], labels[i], folds[i]) for i in folds)
-    votes = {i: 1 / copies[texts[i], labels[i], folds[i]] for i in folds}
+    votes = {i: 1 / copies[texts[i], labels[i], folds[i]] if share else 1 for i in folds}
     for row in found:
         settings = configs[row.config_name]
         counts = [plain.term_counts(text.split(), settings.ngram_max) for text in texts]
@@ -294,8 +299,42 @@ def test_an_iterative_fit_refuses_a_model_that_is_too_large_to_ship(spark):
         truncated_svd(_vectors(spark, np.eye(2)), n_features=10**8, n_components=10)
 
 
+@pytest.mark.parametrize(
+    "fit",
+    [
+        lambda rows: fit_logistic(rows, {"NEGATIVE": 30, "POSITIVE": 30}, 40, max_iterations=1),
+        lambda rows: fit_score_model(rows, 40, max_iterations=1),
+        lambda rows: cluster_vectors(rows, "id", 40, max_iterations=1),
+        lambda rows: truncated_svd(rows, 40, n_components=3, max_passes=1),
+    ],
+    ids=["logistic", "ridge", "k-means", "svd"],
+)
+def test_a_fit_that_reaches_its_limit_is_refused(spark, fit):
+    rows = _vectors(spark, np.random.default_rng(3).normal(size=(60, 40))).selectExpr(
+        "*", "if(id < 30, 'NEGATIVE', 'POSITIVE') AS sentiment", "3D + id % 7 AS reviewer_score"
+    )
+    with pytest.raises(NotConvergedError):
+        fit(rows.coalesce(2))
+
+
+def test_mass_repeats_are_folded_without_shuffling_a_vector(spark):
+    dense = np.vstack([np.eye(3), np.tile([1.0, 0, 0], (20, 1))])
+    folded = fold_common_vectors(ml_input(_vectors(spark, dense), 3, 2), "id")
+    assert sorted(row["count"] for row in folded.collect()) == [1, 1, 21]
+    assert set(re.findall(r"hashpartitioning\((\w+)", plan_of(folded))) == {"_hash"}
+
+
+def test_topics_keep_frequent_subject_words_and_need_few_reviews(spark):
+    rng, subjects = np.random.default_rng(0), ["the room", "the breakfast"]
+    details = (" ".join(rng.choice(SUBJECTS[i % 2].split(), 3)) for i in range(60))
+    texts = [f"{subjects[i % 2]} {detail}" for i, detail in enumerate(details)]
+    reviews = spark.createDataFrame(list(enumerate(texts)), "id bigint, clean_review string")
+    topics = discover_topics(reviews.coalesce(2), "id", n_topics=2, n_words=1)
+    assert set(bag(topics.descriptions, "top_words")) == {("room",), ("breakfast",)}
+
+
 def test_topics_recover_the_subjects_that_were_put_in(spark):
-    topics = discover_topics(_two_subjects(spark), "id", n_topics=2, n_words=6, max_review_share=1)
+    topics = discover_topics(_two_subjects(spark), "id", n_topics=2, n_words=6)
     words = {frozenset(r.top_words.split(", ")): r.topic_no for r in topics.descriptions.collect()}
     numbers = [words[frozenset(subject.split())] for subject in SUBJECTS]
     *mixtures, wordless = topics.mixtures.orderBy("id").collect()

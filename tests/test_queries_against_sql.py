@@ -29,6 +29,7 @@ NEED_NO_REVIEWS = [
     "sentiment_class_profile",
     "split_sizes_by_config",
     "stream_document_frequency",
+    "stream_raw_csv_files",
     "tfidf_fit_transform",
     "upsert_feature_store",
     "validate_features",

@@ -2,7 +2,9 @@
 
 import csv
 import gzip
+import io
 import itertools
+import math
 import random
 from collections import Counter
 
@@ -12,9 +14,11 @@ import pytest
 from lodgelex.operators.deliveries import accepted_records, delivery_verdicts, inferred_columns
 from lodgelex.plans.ingest import land_raw_files
 from lodgelex.queries import raw_files
-from lodgelex.sources.raw_csv import read_deliveries
+from lodgelex.sources import raw_csv
+from lodgelex.sources.raw_csv import RawFiles, read_deliveries
 from lodgelex.sources.record_archive import export_archive, parse_archive
 from tests.helpers import bag, file_states, plan_of
+from tests.odd_rows import KEPT_HEADER
 
 ARCHIVE_SCHEMA = "file_id bigint, record_no bigint, csv_text string"
 
@@ -26,6 +30,14 @@ def _deliver(folder, contents):
     return str(folder)
 
 
+def _in_blocks(spark, block_bytes):
+    """A session that cuts files into such small blocks, and leaves their tasks apart."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     root = _deliver(
         tmp_path / "raw [1]+",
@@ -93,15 +105,82 @@ def test_compressed_files_are_read(spark, tmp_path):
     assert list(bag(read_deliveries(spark, str(tmp_path)).typed(), "tags")) == [("x\ny",)]
 
 
-@pytest.mark.parametrize(("last_tag", "is_split"), [('5" screen', True), ('"two\nlines"', False)])
-def test_a_large_file_is_split_unless_it_has_quoted_breaks(spark, tmp_path, last_tag, is_split):
+@pytest.mark.parametrize("last_tag", ['5" screen', '"two\nlines"'])
+def test_a_large_file_is_split_with_or_without_quoted_breaks(spark, tmp_path, last_tag):
     numbers = "".join(f"{i}\n" for i in range(2, 3_000))
-    contents = {"large.csv": f"lat,tags\n{numbers}1,{last_tag}", "small.csv": 'tags,lat\n"\n",0\n'}
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
-    records = read_deliveries(session, _deliver(tmp_path, contents)).typed()
+    larger = 'tags,lat\n"' + "line\n" * 5_000 + '",0\n'
+    contents = {"large.csv": f"lat,tags\n{numbers}1,{last_tag}", "larger.csv": larger}
+    records = read_deliveries(_in_blocks(spark, 2_000), _deliver(tmp_path, contents)).typed()
     assert bag(records, "lat") == Counter((float(i),) for i in range(3_000))
-    assert (len(bag(records, "spark_partition_id()")) > 2) == is_split
+    assert len(bag(records, "spark_partition_id()")) > 2
+
+
+AWKWARD_FILES = {
+    "lf.csv": "tags,hotel_name\na,1\n\nb,2\n",
+    "crlf.csv": "tags,hotel_name\r\na,1\r\n\r\nb,2",
+    "cr.csv": 'tags,hotel_name\ra,1\r"b\rc",2\r',
+    "crlf first.csv": "tags,hotel_name\r\na,1\nb,2\nc,3\n",
+    "lf first.csv": "tags,hotel_name\na,1\r\nb,2\r\n",
+    "mixed and tangled.csv": 'tags,hotel_name\r\n"a\r\n\n""b""\n",1\n5" tv,"\n,"\r\nc,"\r"\n',
+    "tangled header.csv": '\n"extra\nnote",tags,hotel_name\nx,a,1\n"\n",b,2\n',
+    "blank lines.csv": "\r\n\ntags,hotel_name\n \ntags,hotel_name\n\x01,\x00\n#a,\\\n",
+    "header again.csv": "\ntags,hotel_name\ntags,hotel_name\n#a,\\\n",
+    "empty.csv": "",
+}
+
+
+def _by_csv_module(contents):
+    expected = Counter()
+    for name, content in contents.items():
+        header, *rows = [row for row in csv.reader(io.StringIO(content, newline="")) if row] or [[]]
+        for row in rows:
+            values = dict(zip(header, row, strict=False))
+            expected[name, values.get("tags") or None, values.get("hotel_name") or None] += 1
+    return expected
+
+
+@pytest.mark.parametrize("name", ["crlf first.csv", "lf first.csv", "tangled header.csv"])
+def test_a_file_alone_agrees_with_the_csv_module(spark, tmp_path, name):
+    contents = {name: AWKWARD_FILES[name]}
+    records = accepted_records(read_deliveries(spark, _deliver(tmp_path, contents)).typed())
+    assert bag(records, "file_id", "tags", "hotel_name") == _by_csv_module(contents)
+
+
+@pytest.mark.parametrize(("block_bytes", "named_files"), [(1 << 20, 5_000), (23, 0)])
+def test_neither_neighbours_nor_blocks_change_a_file(
+    spark, tmp_path, monkeypatch, block_bytes, named_files
+):
+    monkeypatch.setattr(raw_csv, "MAX_NAMED_FILES", named_files)
+    rng, larger = random.Random(5), io.StringIO()
+    pieces = ["a", ",", '"', "\n", "\r\n", "x\n" * 15]
+    rows = [["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in "ab"] for _ in range(30)]
+    csv.writer(larger).writerows([["tags", "hotel_name"], *rows])
+    contents = {**AWKWARD_FILES, "larger.csv": larger.getvalue()}
+    parsed = read_deliveries(_in_blocks(spark, block_bytes), _deliver(tmp_path, contents))
+    records = accepted_records(parsed.typed())
+    assert bag(records, "file_id", "tags", "hotel_name") == _by_csv_module(contents)
+
+
+def test_the_fingerprint_follows_bytes_and_line_order_but_not_blocks(spark, tmp_path):
+    def fingerprint(content, session=spark):
+        return RawFiles(session, _deliver(tmp_path, {"a.csv": content})).fingerprint
+
+    first = fingerprint('tags\n"a\nb"\n"c\nd"\n')
+    assert fingerprint('tags\n"a\nb"\n"c\nd"\n', _in_blocks(spark, 5)) == first
+    assert fingerprint('tags\n"a\nd"\n"c\nb"\n') != first
+
+
+def test_inference_turns_no_value_into_null(spark, tmp_path):
+    content = f"huge,infinite,wide\n{10**40},inf,{10**19}\n1,2,3\n"
+    parsed = read_deliveries(spark, _deliver(tmp_path, {"a.csv": content}))
+    found = accepted_records(parsed.typed(inferred_columns(parsed))).drop("file_id")
+    assert set(bag(found)) == {(str(10**40), math.inf, 10**19), ("1", 2.0, 3)}
+
+
+def test_a_count_beyond_64_bits_is_still_written_as_an_integer(spark):
+    rows = [(1, 0, KEPT_HEADER), (1, 1, f"9,good,bad,{10**19},1"), (1, 2, "9,good,bad,1,1.0")]
+    parsed = parse_archive(spark.createDataFrame(rows, ARCHIVE_SCHEMA))
+    assert delivery_verdicts(parsed.headers, parsed.typed()).first().n_bad_counts == 1
 
 
 @pytest.mark.parametrize("from_files", [True, False])
@@ -156,8 +235,8 @@ def test_landing_reports_rejects_and_parses_again_only_after_a_change(workspace,
     root = _deliver(tmp_path / "raw", {"a.csv": "tags,lat\nkept,1\nsurplus,2,3\n"})
     untouched = file_states(tmp_path / "raw")
     assert list(bag(land_raw_files(workspace, root), "tags")) == [("kept",)]
-    rejected = bag(workspace.rejected_records.read(), "file_id", "reason", "fields[0]")
-    assert list(rejected) == [("a.csv", "surplus_fields", "surplus")]
+    rejected = bag(workspace.rejected_records.read(), "file_id", "reason", "record")
+    assert list(rejected) == [("a.csv", "surplus_fields", "surplus,2,3")]
 
     land_raw_files(workspace, root)
     assert workspace.landed_records.head().number == 1

@@ -6,11 +6,15 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lodgelex.errors import InvalidSettingError
 from lodgelex.operators.edits import EDIT_COLUMNS, distinct_events, latest_edits
 from lodgelex.operators.features import review_features
+from lodgelex.plans.rebuild import rebuild
 from lodgelex.plans.training import classify_reviews, train_for_serving
+from lodgelex.plans.vectorize import fit_on_corpus
+from lodgelex.plans.workspace import Workspace
 from lodgelex.sources.tables import Table
-from lodgelex.streaming import features, monitors, scoring
+from lodgelex.streaming import features, monitors, runner, scoring
 from lodgelex.streaming.feed import read_feed, without_nearby_repeats
 from lodgelex.streaming.runner import StreamRun
 from tests.helpers import bag, write_delivery
@@ -110,6 +114,53 @@ def test_streamed_predictions_equal_batch_predictions(feed, workspace, stream_ro
     assert set(bag(table.read(), "model_version")) == {("v7",)}
 
 
+def test_streamed_vectors_equal_batch_vectors(feed, workspace, stream_roughly):
+    version, table = workspace.version(), workspace.output("vectors")
+    reviews = review_features(distinct_events(feed))
+    vectorizer = fit_on_corpus(reviews, version)
+    stream_roughly(lambda new, run: scoring.stream_vectors(new, version, table, run), table)
+    columns = ("event_id", "to_json(features)")
+    assert bag(table.read(), *columns) == bag(vectorizer.transform(reviews), *columns)
+
+
+def test_each_event_is_in_one_output_after_a_crash_between_the_two(feed, workspace, stream_roughly):
+    table, aside = workspace.output("sound"), workspace.output("faulty")
+    stream_roughly(lambda new, run: features.stream_with_quarantine(new, table, aside, run), table)
+    stored, set_aside = bag(table.read(), "event_id"), bag(aside.read(), "event_id")
+    assert stored and set_aside and stored + set_aside == bag(distinct_events(feed), "event_id")
+    assert set(aside.read().columns) == {*feed.columns, "reasons"}
+
+
+def test_a_streamed_table_equals_a_rebuilt_one(spark, workspace, tmp_path, run_roughly):
+    raw, run = tmp_path / "raw 5%", StreamRun(str(tmp_path / "checkpoint"))
+    table = workspace.feature_table()
+    write_delivery(raw / "rebuilt.csv")
+    rebuild(workspace, str(raw))
+
+    def deliver(wave):
+        for part in range(2):
+            score = "11" if (wave, part) == (1, 1) else "9"
+            write_delivery(raw / f"part={part}" / f"file_id={wave}" / "a.csv", wave, score)
+
+    def start():
+        return features.stream_passing_files(workspace, str(raw), table, run, batch_files=1)
+
+    run_roughly(deliver, start, table)
+    verdicts = bag(workspace.streamed_verdicts.read(), "file_id", "n_rows", "passed")
+    assert verdicts == {("0", 60, True): 1, ("1", 60, False): 1, ("2", 60, True): 1}
+    fresh = Workspace(spark, str(tmp_path / "fresh"))
+    rebuild(fresh, str(raw))
+    assert table.head().fingerprint == fresh.feature_table().head().fingerprint
+
+
+def test_a_stream_on_a_cluster_must_be_given_its_partitions(spark, workspace, monkeypatch):
+    monkeypatch.setattr(runner, "is_single_machine", lambda _: False)
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    with pytest.raises(InvalidSettingError, match="partitions"):
+        runner.start_stream(session.range(1), workspace.output("any"), print, StreamRun("unused"))
+
+
 def test_each_raw_file_and_reject_is_stored_once(spark, workspace, tmp_path, run_roughly):
     raw, run = tmp_path / "raw", StreamRun(str(tmp_path / "checkpoint"))
     table, rejected = workspace.feature_table(), workspace.streamed_rejects

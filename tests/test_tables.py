@@ -16,6 +16,7 @@ from lodgelex.errors import (
     MissingTableError,
     TableExistsError,
 )
+from lodgelex.operators import joins
 from lodgelex.sources import keyed_table, tables
 from lodgelex.sources.database import DatabaseStore, embedded_database_url
 from lodgelex.sources.formats import Csv
@@ -217,3 +218,25 @@ def test_waiting_changes_are_compacted(spark, tmp_path, monkeypatch, stored_keys
         assert len(table.head().changes) < 3
     assert bag(table.read()) == Counter(total.items())
     assert (table.head().parts != table.commit(1).parts) == rewritten
+
+
+@pytest.mark.parametrize(
+    ("pending", "share", "broadcast_bytes", "parts"),
+    [(8, 0.25, 1 << 20, 256), (2, 0, 1 << 20, 256), (2, 9, 0, 256), (8, 9, 0, 2)],
+)
+def test_repeats_that_no_merge_touched_survive_under_every_limit(
+    spark, tmp_path, monkeypatch, pending, share, broadcast_bytes, parts
+):
+    monkeypatch.setattr(keyed_table, "MAX_PENDING_BATCHES", pending)
+    monkeypatch.setattr(keyed_table, "REWRITE_SHARE", share)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
+    monkeypatch.setattr(tables, "MAX_PARTS", parts)
+    table, many = KeyedTable(spark, str(tmp_path), ["key"], _summed), dict.fromkeys("stuvwxyz", 1)
+    table.save(_counts(spark, {"a": 1, "b": 1, None: 1}))
+    table.save(_counts(spark, {"a": 1, "b": 1, None: 1}), "append")
+    table.merge(_counts(spark, many))
+    table.merge(_counts(spark, {"b": 10}))
+    table.save(_counts(spark, {"b": 5, "z": 5}), "append")
+    table.merge(_counts(spark, {"z": 100}))
+    twice = [("a", 1), (None, 1)] * 2
+    assert bag(table.read()) == Counter([*twice, ("b", 12), ("b", 5), *(many | {"z": 106}).items()])

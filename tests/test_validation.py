@@ -1,11 +1,12 @@
 """Column contracts and data checks."""
 
+import json
 import math
 
 import pytest
 
 from lodgelex.operators import validation
-from lodgelex.operators.column_contracts import load_contract, parse_contract
+from lodgelex.operators.column_contracts import contract_findings, load_contract, parse_contract
 from lodgelex.operators.features import review_features
 from lodgelex.plans.feature_store import store_with_quarantine
 from lodgelex.plans.ingest import require_valid
@@ -126,3 +127,21 @@ def test_all_checks_share_one_scan_and_clean_no_text(spark, odd_dir):
     plan = plan_of(validation.validation_report(features))
     assert plan.count("FileScan") == 1
     assert "regexp_replace" not in plan
+
+
+def test_only_the_named_keys_are_exempt_from_contracts(spark, sound):
+    stray = _changed(sound, written_at="timestamp_seconds(0)")
+    contract = {**load_contract(), "event_id": "integer", "review_id": "string"}
+    assert set(_findings(stray, "error", contract)) == {
+        ("missing_column", "event_id"),
+        ("unexpected_column", "written_at"),
+    }
+    named = spark.createDataFrame(
+        [("strict", json.dumps({"columns": contract}))], ["contract_name", "contract_json"]
+    )
+    assert set(bag(contract_findings(stray, named), "finding", "column_name")) == {
+        ("missing", "event_id"),
+        ("unexpected", "written_at"),
+    }
+    keys = ("review_id", "event_id", "written_at")
+    assert list(bag(contract_findings(stray, named, keys), "finding")) == [("ok",)]
