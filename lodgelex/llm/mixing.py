@@ -177,10 +177,11 @@ def _locate_ends(sizes: DataFrame, ends: DataFrame, n_bytes: int, bin_bits: int)
         .drop("size")
     )
     near = lookup(binned, end_bins, ["pattern", "bin"], n_bytes)
+    past_middle = "2 * (rest - bin_start - start) > size"
     return (
         with_words_before(near, [*ends.columns, "bin_start"], "draw", "start")
         .where("rest >= bin_start + start AND rest < bin_start + start + size")
-        .withColumn("last_draw", F.expr("draw - IF(2 * (rest - bin_start - start) > size, 0, 1)"))
+        .withColumn("last_draw", F.expr(f"IF(rest > 0, draw - IF({past_middle}, 0, 1), NULL)"))
         .groupBy("pattern")
         .agg(F.expr("array_sort(collect_list(struct(laps, rest, last_draw, source))) AS stretches"))
     )

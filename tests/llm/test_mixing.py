@@ -81,3 +81,9 @@ def test_a_very_long_text_is_counted_whole_and_too_many_patterns_are_refused(spa
     )
     with pytest.raises(TooLargeError):
         plan_mix(docs, {"a": 1}, MixSettings(max_patterns=1))
+
+
+def test_wordless_rows_are_not_repeated_beyond_the_limit(spark):
+    docs = corpus(spark, [(0, "word"), *((i, None) for i in range(1, 20))], source=["a"] * 20)
+    mix = plan_mix(docs, {"a": 1}, MixSettings(budget=9))
+    assert bag(mix.selection(), "size(taken_for)") == {(3,): 20}
