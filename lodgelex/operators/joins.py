@@ -49,17 +49,24 @@ def lookup(
     return salted_join(rows, table, keys, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    rows_per_salt: int | None = None,
+) -> DataFrame:
     """A shuffle join that deals each busy key's rows out and repeats its table rows to match.
 
     Rows are dealt by their content, which is safe against retries. Rows that may be identical in
-    masses must therefore be counted before the join, or carry an id.
+    masses must therefore be counted before the join, or carry an id. Wide rows want fewer
+    ``rows_per_salt`` than the default.
     """
     key_hash = f"xxhash64({', '.join(map(quoted, keys))}) AS _key_hash"
     busy_keys = (
         rows.selectExpr(key_hash)
         .groupBy("_key_hash")
-        .agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _salts"))
+        .agg(F.expr(f"ceil(count(*) / {rows_per_salt or ROWS_PER_SALT}) AS _salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_key_hash")
         .limit(MAX_SALTED_KEYS)
