@@ -8,6 +8,9 @@ scored, scanned, mixed and sharded, but are never taken for duplicates. Of repea
 Extra columns are carried along, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelex.llm.corpus import stage
@@ -18,7 +21,7 @@ from lodgelex.llm.queries import cyclic_weights, training_labels
 from lodgelex.llm.sharding import write_shards
 from lodgelex.llm.toxicity import drop_toxic, fit_toxicity
 from lodgelex.queries.inputs import table
-from lodgelex.session import scratch_folder
+from lodgelex.session import build_session, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +60,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, writing each result and reading it again."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline, and keep its shards in a folder of the caller's choice."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder of the input tables")
+    parser.add_argument("--out", required=True, help="a new folder for the shards")
+    args, spark = parser.parse_args(), build_session()
+    write_shards(_apply(STAGES[:-1], spark, args.data), args.out)
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
-    for _, function in STAGES:
+    for _, function in stages:
         docs = stage(function(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main()
