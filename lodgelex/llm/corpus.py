@@ -8,6 +8,9 @@ from lodgelex.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small
 from lodgelex.session import measured, scratch_folder
 from lodgelex.sources import files
 
+# A join of rows that carry their text spreads a busy key over a task for every so many.
+TEXTS_PER_SALT = 20_000
+
 # Staged rows can be megabytes wide. Small row groups bound the memory of writers and readers.
 _STAGING_OPTIONS = {
     "compression": "zstd",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelex.errors import InvalidSettingError
-from lodgelex.llm.corpus import stage, stage_and_measure
+from lodgelex.llm.corpus import TEXTS_PER_SALT, stage, stage_and_measure
 from lodgelex.llm.words import LETTERS_AND_DIGITS, Words, find_sorted, ranges, text_slices
 from lodgelex.operators.joins import salted_join
 
@@ -113,7 +113,8 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, settings: ScanSettings) -> D
             .groupBy("digest")
             .agg(F.collect_list("finding").alias("earlier"))
         )
-        rows, earlier = salted_join(rows, gathered, ["digest"], "left"), F.col("earlier")
+        rows = salted_join(rows, gathered, ["digest"], "left", TEXTS_PER_SALT)
+        earlier = F.col("earlier")
     return rows.select("document", finding(0, earlier))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lodgelex.functions.sql import named
 from lodgelex.llm.corpus import (
+    TEXTS_PER_SALT,
     ids_and_texts,
     stage,
     stage_and_count,
@@ -46,7 +47,8 @@ class ExactIndex:
         A document belongs to the link of its key's chain that has the same bytes.
         """
         links = self.chains.select("key", "content", "keep_id", "group_size")
-        return salted_join(self.entries, links, ["key", "content"], "inner").selectExpr(
+        matched = salted_join(self.entries, links, ["key", "content"], "inner", TEXTS_PER_SALT)
+        return matched.selectExpr(
             "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256"
         )
 
@@ -96,8 +98,7 @@ def _entries(texts: DataFrame, key_bits: int) -> DataFrame:
 
     keys = stage(keyed(texts).drop("content"))
     shared = keys.groupBy("key").count().where("count > 1").select("key")
-    rivals, n_rivals = stage_and_count(
-        salted_join(keys.select("doc_id", "key"), shared, ["key"], "left_semi").select("doc_id")
-    )
+    sharing = salted_join(keys.select("doc_id", "key"), shared, ["key"], "left_semi")
+    rivals, n_rivals = stage_and_count(sharing.select("doc_id").distinct())
     alone = without_ids(keys, rivals, n_rivals).withColumn("content", F.lit(b""))
     return stage(keyed(with_ids(texts, rivals, n_rivals)).distinct().unionByName(alone))

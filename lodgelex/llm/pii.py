@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lodgelex.errors import InvalidSettingError
 from lodgelex.functions.sql import array_of, literal, named, struct_of
-from lodgelex.llm.corpus import ids_and_texts, stage, stage_and_measure
+from lodgelex.llm.corpus import TEXTS_PER_SALT, ids_and_texts, stage, stage_and_measure
 from lodgelex.llm.text_sql import let, located_matches
 from lodgelex.operators.joins import (
     broadcast_if_small,
@@ -129,7 +129,7 @@ class PersonalData:
             "so_far -> so_far.done || substr(document.text, so_far.at + 1))"
         )
         document = F.col("document").withField("text", F.coalesce(redacted, "document.text"))
-        joined = salted_join(rows, found, ["text_sha256"], "left")
+        joined = salted_join(rows, found, ["text_sha256"], "left", TEXTS_PER_SALT)
         return joined.select(document.alias("redacted")).select("redacted.*")
 
 
