@@ -43,6 +43,9 @@ _COUNT_TABLE = "part bigint, keys binary, counts binary"
 _JOINED = "block bigint, part bigint, counts binary"
 _SCORES = "doc_id bigint, n_words bigint, log10_score double, n_matched array<bigint>"
 
+# Beyond this many, hash partitions and blocks share tasks, which take them one after the other.
+MAX_TASKS = 100_000
+
 # Each order's shuffle is done with once its counts are staged, and need not wait for the collector.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -105,8 +108,11 @@ def score_documents(
 
     with default_settings(docs.sparkSession, _PROMPT_CLEANUP):
         joined = reduce(DataFrame.union, map(joined_counts, range(settings.order, 0, -1)))
-    by_block = (rows.repartition(n_parts, "block").groupBy("block") for rows in (blocks, joined))
-    scores = next(by_block).cogroup(next(by_block)).applyInArrow(sum_block, _SCORES)
+    texts, counts = (
+        rows.repartition(min(n_parts, MAX_TASKS), "block").groupBy("block")
+        for rows in (blocks, joined)
+    )
+    scores = texts.cogroup(counts).applyInArrow(sum_block, _SCORES)
     perplexity = "power(10, try_divide(-log10_score, n_words)) AS perplexity"
     return scores.selectExpr("doc_id", "n_words", "log10_score", perplexity, "n_matched")
 
@@ -188,7 +194,8 @@ def _exploded_ngrams(blocks: DataFrame, order: int, n_parts: int) -> DataFrame:
                     }
                 )
 
-    return blocks.drop("doc_ids").mapInArrow(explode, _NGRAMS).repartition(n_parts, "part")
+    ngrams = blocks.drop("doc_ids").mapInArrow(explode, _NGRAMS)
+    return ngrams.repartition(min(n_parts, MAX_TASKS), "part")
 
 
 def _count_table(ngrams: DataFrame, min_count: int) -> DataFrame:

@@ -34,7 +34,8 @@ def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFram
 
 def cyclic_weights(docs: DataFrame) -> dict[str | None, float]:
     """Weights of 1, 2, 3, 1, ... for the sources in code point order, with null last."""
-    rows = collect_bounded(docs.select("source").distinct(), MixSettings.max_patterns, "sources")
+    names = docs.selectExpr("string(source) AS source").distinct()
+    rows = collect_bounded(names, MixSettings.max_patterns, "sources")
     sources = sorted((row.source for row in rows), key=lambda name: (name is None, name))
     return {source: 1 + place % 3 for place, source in enumerate(sources)}
 
