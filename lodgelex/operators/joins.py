@@ -76,7 +76,9 @@ def salted_join(
         marked = side.selectExpr("*", key_hash).join(F.broadcast(busy_keys), "_key_hash", "left")
         return marked.selectExpr("* EXCEPT (_key_hash, _salts)", f"{salt} AS _salt")
 
-    row_hash = f"xxhash64({', '.join(map(quoted, rows.columns))})"
+    # Spark refuses to hash a map.
+    values = (f"string({quoted(c)})" if "map<" in kind else quoted(c) for c, kind in rows.dtypes)
+    row_hash = f"xxhash64({', '.join(values)})"
     dealt = salted(rows, f"pmod({row_hash}, coalesce(_salts, 1))")
     repeated = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -13,6 +13,7 @@ from lodgelex.functions.sql import named
 from lodgelex.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -87,8 +88,14 @@ def freeze(rows: DataFrame) -> DataFrame:
 
 def freeze_partitioned(rows: DataFrame) -> DataFrame:
     """Freeze rows so that later steps can rely on their partitioning, which adaptive plans hide."""
-    with default_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        return freeze(rows.select("*"))
+    conf = rows.sparkSession.conf
+    with default_settings(rows.sparkSession, {_ADAPTIVE: "true"}):
+        chosen = conf.get(_ADAPTIVE)
+        conf.set(_ADAPTIVE, "false")
+        try:
+            return freeze(rows.select("*"))
+        finally:
+            conf.set(_ADAPTIVE, chosen)
 
 
 def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:

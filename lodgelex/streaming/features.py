@@ -124,9 +124,12 @@ def stream_passing_files(
 
     Each delivery is judged as a whole, and its verdict and rejects are reported in the workspace.
     Files that the rebuild has read are passed over, so the stream may watch the same folder. The
-    parts of one delivery must arrive together.
+    parts of one delivery must arrive together. A table that was loaded without keys gets none.
     """
-    table.require_key("review_key", "the reviews in raw files")
+    stored = table.latest()
+    is_keyed = stored is None or bool(table.keys_of(stored))
+    if is_keyed:
+        table.require_key("review_key", "the reviews in raw files")
 
     def store(listing: DataFrame, batch: StreamBatch) -> None:
         wanted = _unseen_deliveries(workspace, raw_root, table, listing, batch)
@@ -139,7 +142,8 @@ def stream_passing_files(
         origin = (f"{literal(value)} AS {name}" for name, value in batch._asdict().items())
         _append_once(workspace.streamed_rejects, rejected_records(records), batch)
         _append_once(workspace.streamed_verdicts, verdicts.selectExpr("*", *origin), batch)
-        reviews = keyed_reviews(of_passing_files(verdicts, accepted_records(records)))
+        reviews = of_passing_files(verdicts, accepted_records(records))
+        reviews = keyed_reviews(reviews) if is_keyed else reviews
         features = review_features(reviews, cuts, rules=rules)
         as_via_interim = Csv().as_read_back(features, "full_review", "clean_review")
         table.save(as_via_interim, "append", batch=batch)

@@ -38,6 +38,9 @@ def test_each_stage_runs_alone(run, workspace, raw, caplog):
     for report in ("wrote 60 rows", "placeholder in negative_review", "(45, 7)", "test accuracy"):
         assert report in caplog.text
     assert workspace.version("v2").load_scorer().vectorizer.n_features == 7
+    write_delivery(raw.with_name("later") / "c.csv")
+    assert run("stream", "raw-files", "--source", raw.with_name("later")) == 0
+    assert workspace.feature_table().head().n_rows == 90
 
 
 def test_validation_fails_on_bad_data_and_on_a_stricter_contract(run, workspace, raw, tmp_path):

@@ -97,3 +97,18 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = session.scratch_folder(spark), session.scratch_folder(spark)
     assert first != second
     assert first.startswith(session.checkpoint_root(spark))
+
+
+def test_work_is_partitioned_by_its_bytes_and_not_shuffled_again_once_frozen(spark):
+    settings = spark.conf.getAll
+    rows = spark.range(100).selectExpr("id % 50 AS key")
+    gathered = joins.gather_by(rows, "key", 11 * joins.WORK_BYTES_PER_TASK)
+    frozen = session.freeze_partitioned(gathered)
+    assert frozen.rdd.getNumPartitions() == 11
+    assert "Exchange" not in plan_of(frozen.groupBy("key").count())
+    assert spark.conf.getAll == settings
+
+
+def test_rows_with_a_map_can_be_salted(spark):
+    rows = spark.range(20).selectExpr("1L AS key", "map('n', id) AS extra")
+    assert joins.salted_join(rows, spark.range(2).toDF("key"), ["key"], "inner", 5).count() == 20
