@@ -62,6 +62,11 @@ class Directory:
             rows = rows.withColumn("bucket", F.coalesce("bucket", "found")).drop("slot", "found")
         return rows
 
+    def first_slot(self, bucket: str) -> str:
+        """Where a bucket starts in the first page. As a partition number, this is its owner."""
+        first_key = f"shiftleft({bucket}, {KEY_BITS} - length({bucket_prefix(bucket)}))"
+        return f"int({_prefix(first_key, self.pages[0].depth)} - {self.pages[0].n_slots})"
+
 
 def grow_directory(entries: DataFrame, total_weight: int, capacity: int) -> Directory:
     """Split buckets on one more bit each until the ``weight`` of their ``key``s fits ``capacity``.

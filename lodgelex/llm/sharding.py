@@ -38,11 +38,13 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, seed: int = 0)
         "* EXCEPT (bucket)",
         f"length({bucket_prefix('bucket')}) AS shard_depth",
         f"concat('s', {bucket_prefix('bucket')}) AS shard",
+        f"{directory.first_slot('bucket')} AS task",
     )
     if totals["overflow"]:
         placed = _with_overflow_shards(placed, entries, max_bytes)
+    n_tasks = directory.pages[0].n_slots + totals["overflow"] // max_bytes
     return (
-        placed.repartition(directory.n_buckets + totals["overflow"] // max_bytes, "shard")
+        placed.repartitionById(n_tasks, "task")
         .sortWithinPartitions("shard", "key")
         .select("document.*", "n_bytes", "shard_depth", "shard")
     )
@@ -73,5 +75,6 @@ def _with_overflow_shards(placed: DataFrame, entries: DataFrame, max_bytes: int)
         spilling.withColumn("origin", F.spark_partition_id())
         .withColumn("place", place)
         .withColumn("shard", F.expr(f"concat_ws('-', shard, origin, {number})"))
+        .withColumn("task", F.shiftrightunsigned(F.hash("shard"), 1))
     )
     return fitting.unionByName(spilled.drop("origin", "place"))
