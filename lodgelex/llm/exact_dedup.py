@@ -1,7 +1,7 @@
 """Exact deduplication through an extendible-hash index on shared files.
 
 Texts are equal when their bytes are, after lower-casing A-Z. A hash only says where to look. A
-text that is alone under its key cannot have a copy, so only the others are ever moved or stored.
+text that is alone under its key cannot have a copy, so only the others are ever moved.
 """
 
 from dataclasses import dataclass
@@ -22,7 +22,7 @@ from lodgelex.llm.corpus import (
 )
 from lodgelex.llm.extendible import KEY_BITS, Directory, grow_directory, hash_key
 from lodgelex.llm.text_sql import ascii_lower
-from lodgelex.operators.joins import ROW_OVERHEAD_BYTES, salted_join
+from lodgelex.operators.joins import ROW_OVERHEAD_BYTES, lookup, salted_join
 from lodgelex.session import scratch_folder
 
 BUCKET_BYTES = 16 << 20
@@ -30,27 +30,27 @@ BUCKET_BYTES = 16 << 20
 
 @dataclass(frozen=True)
 class ExactIndex:
-    """The distinct texts of a corpus.
+    """The documents of a corpus by their texts.
 
-    ``chains`` has one row for each: its ``bucket``, its ``key``, its ``link`` in the chain of
-    texts under that key, ``keep_id``, ``group_size``, and its ``content`` unless it is the key's
-    only document. ``entries`` has ``key`` and ``content`` for every document.
+    ``buckets`` has an entry for each: ``bucket``, ``key``, the ``link`` of its text in the chain
+    under that key, ``doc_id``, ``text_sha256``, ``keep_id`` and ``group_size``. The documents of a
+    key that would overfill any bucket are in ``overflow`` instead, and the bucket has one entry
+    with the ``content`` of each of their texts.
     """
 
     directory: Directory
-    chains: DataFrame
-    entries: DataFrame
+    buckets: DataFrame
+    overflow: DataFrame | None
 
     def groups(self) -> DataFrame:
-        """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of each document.
-
-        A document belongs to the link of its key's chain that has the same bytes.
-        """
-        links = self.chains.select("key", "content", "keep_id", "group_size")
-        matched = salted_join(self.entries, links, ["key", "content"], "inner", TEXTS_PER_SALT)
-        return matched.selectExpr(
-            "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256"
-        )
+        """Each ``doc_id`` with its ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``."""
+        columns = ("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256")
+        direct = self.buckets.where("content IS NULL").selectExpr(*columns)
+        if self.overflow is None:
+            return direct
+        links = self.buckets.where("content IS NOT NULL").drop("doc_id", "text_sha256")
+        linked = salted_join(self.overflow, links, ["key", "content"], "inner", TEXTS_PER_SALT)
+        return direct.union(linked.selectExpr(*columns))
 
 
 def build_index(
@@ -59,46 +59,75 @@ def build_index(
     bucket_bytes: int = BUCKET_BYTES,
     key_bits: int = KEY_BITS,
 ) -> ExactIndex:
-    """Index ``docs`` into ``directory`` and ``buckets`` under a new ``folder``, or a scratch one.
+    """Index ``docs`` into ``directory``, ``buckets`` and ``overflow`` in a new or scratch folder.
 
-    Copies fold into one record on the map side, so a mass-copied text weighs no more than another.
     The directory doubles until no bucket holds over ``bucket_bytes``. A bucket is a range of keys
-    with one owner task, which chains the texts that collide on a key and writes them in key order.
+    with one owner task, which compares the texts that collide on a key and chains the different
+    ones. No bit can split a mass-copied text, so its copies are folded before they reach the owner.
 
     Of equal texts the largest id stays; a null id loses to any other. Null text is empty text.
     Rows equal in id and text are one document. No rows give an empty index. Other columns are
     ignored.
     """
-    folder = folder or scratch_folder(docs.sparkSession)
-    entries = _entries(ids_and_texts(docs), key_bits)
-    records, totals = stage_and_measure(
-        entries.groupBy("key", "content")
-        .agg(*named({"keep_id": "max(doc_id)", "group_size": "count(*)"}))
-        .withColumn("weight", F.octet_length("content") + ROW_OVERHEAD_BYTES),
-        weight="coalesce(sum(weight), 0)",
+    folder, texts = folder or scratch_folder(docs.sparkSession), ids_and_texts(docs)
+    sized = _keyed(texts, key_bits).withColumn("n_bytes", F.octet_length("content"))
+    keys = stage(sized.drop("content"))
+    loads, totals = stage_and_measure(
+        _loads(keys, bucket_bytes), weight="coalesce(sum(weight), 0)", n_hot="count_if(is_hot)"
     )
-    directory = grow_directory(records, totals["weight"], bucket_bytes)
+    directory = grow_directory(loads, totals["weight"], bucket_bytes)
     stage(reduce(DataFrame.union, (page.slots for page in directory.pages)), f"{folder}/directory")
-    chain = Window.partitionBy("bucket", "key").orderBy("content")
-    chains = (
-        directory.with_bucket(records.drop("weight"))
-        .repartition(directory.n_buckets, "bucket")
-        .withColumn("link", F.row_number().over(chain) - 1)
+
+    shared = loads.where("n_rows > 1").select("key")
+    sharing = salted_join(keys.select("doc_id", "key"), shared, ["key"], "left_semi")
+    rivals, n_rivals = stage_and_count(sharing.select("doc_id").distinct())
+    alone = without_ids(keys.drop("n_bytes"), rivals, n_rivals).withColumn("content", F.lit(b""))
+    entries = _keyed(with_ids(texts, rivals, n_rivals), key_bits).unionByName(alone)
+
+    overflow, records = None, entries.withColumn("n_folded", F.lit(None).cast("bigint"))
+    if totals["n_hot"]:
+        hot, n_bytes = loads.where("is_hot").select("key"), totals["n_hot"] * ROW_OVERHEAD_BYTES
+        copies = lookup(entries, hot, ["key"], n_bytes, "left_semi")
+        overflow = stage(copies.distinct(), f"{folder}/overflow")
+        folded = overflow.groupBy("key", "content", "text_sha256").agg(
+            *named({"doc_id": "max(doc_id)", "n_folded": "count(*)"})
+        )
+        records = lookup(records, hot, ["key"], n_bytes, "left_anti").unionByName(folded)
+    return ExactIndex(directory, stage(_chained(records, directory), f"{folder}/buckets"), overflow)
+
+
+def _keyed(texts: DataFrame, key_bits: int) -> DataFrame:
+    return texts.selectExpr("doc_id", f"binary({ascii_lower('text')}) AS content").selectExpr(
+        "*", f"{hash_key('content', bits=key_bits)} AS key", "sha2(content, 256) AS text_sha256"
     )
-    return ExactIndex(directory, stage(chains, f"{folder}/buckets"), entries)
 
 
-def _entries(texts: DataFrame, key_bits: int) -> DataFrame:
-    """Each document's key and digest, with its bytes if another row has the same key."""
+def _loads(keys: DataFrame, bucket_bytes: int) -> DataFrame:
+    """Each key's rows, whether they overfill a bucket, and the ``weight`` for its owner."""
+    in_full = f"{ROW_OVERHEAD_BYTES} * count(*) + IF(count(*) > 1, sum(n_bytes), 0)"
+    is_hot = f"count(*) > 1 AND {in_full} > {bucket_bytes}"
+    weight = f"IF({is_hot}, {ROW_OVERHEAD_BYTES} + max(n_bytes), {in_full})"
+    by_key = {"n_rows": "count(*)", "is_hot": is_hot, "weight": weight}
+    return keys.groupBy("key").agg(*named(by_key))
 
-    def keyed(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("doc_id", f"binary({ascii_lower('text')}) AS content").selectExpr(
-            "*", f"{hash_key('content', bits=key_bits)} AS key", "sha2(content, 256) AS text_sha256"
-        )
 
-    keys = stage(keyed(texts).drop("content"))
-    shared = keys.groupBy("key").count().where("count > 1").select("key")
-    sharing = salted_join(keys.select("doc_id", "key"), shared, ["key"], "left_semi")
-    rivals, n_rivals = stage_and_count(sharing.select("doc_id").distinct())
-    alone = without_ids(keys, rivals, n_rivals).withColumn("content", F.lit(b""))
-    return stage(keyed(with_ids(texts, rivals, n_rivals)).distinct().unionByName(alone))
+def _chained(records: DataFrame, directory: Directory) -> DataFrame:
+    """The owners' work: one sort by key and bytes, after which equal texts lie side by side."""
+    owned = (
+        directory.with_bucket(records)
+        .withColumn("owner", F.expr(directory.first_slot("bucket")))
+        .repartitionById(directory.pages[0].n_slots, "owner")
+        .distinct()
+    )
+    chain = Window.partitionBy("owner", "key").orderBy("content")
+    equal_bytes = Window.partitionBy("owner", "key", "content")
+    return owned.select(
+        "bucket",
+        "key",
+        (F.dense_rank().over(chain) - 1).alias("link"),
+        "doc_id",
+        "text_sha256",
+        F.max("doc_id").over(equal_bytes).alias("keep_id"),
+        F.sum(F.coalesce("n_folded", F.lit(1))).over(equal_bytes).alias("group_size"),
+        F.when(F.col("n_folded").isNotNull(), F.col("content")).alias("content"),
+    )

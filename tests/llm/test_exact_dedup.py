@@ -28,10 +28,10 @@ def expected_groups(rows):
     return expected
 
 
-def test_only_texts_that_share_a_key_are_stored(spark):
+def test_equal_texts_are_grouped_and_the_index_stores_none_of_them(spark):
     index = build_index(corpus(spark, ROWS))
     assert bag(index.groups()) == expected_groups(ROWS)
-    assert bag(index.chains.where("keep_id < 150"), "length(content)") == {(0,): 50}
+    assert index.overflow is None and set(bag(index.buckets, "content")) == {(None,)}
 
 
 def test_colliding_texts_are_chained_and_told_apart_by_their_bytes(spark, tmp_path):
@@ -40,7 +40,8 @@ def test_colliding_texts_are_chained_and_told_apart_by_their_bytes(spark, tmp_pa
 
     stored = spark.read.parquet(str(tmp_path / "buckets")).drop("content").collect()
     assert max(row.link for row in stored) >= 3
-    assert len({(row.key, row.link) for row in stored}) == len(stored)
+    assert len({(r.key, r.link) for r in stored}) == len({lowered(text) for _, text in ROWS})
+    assert sum(row.group_size > 100 for row in stored) == 1
     assert all(row.key >> KEY_BITS + 1 - row.bucket.bit_length() == row.bucket for row in stored)
     buckets = {row.bucket for row in spark.read.parquet(str(tmp_path / "directory")).collect()}
     assert len(buckets) == index.directory.n_buckets > 4
