@@ -29,10 +29,12 @@ from lodgelex.llm.words import (
     Ragged,
     Words,
     find_sorted,
+    limit_arrow_batches,
     ranges,
     runs_by_weight,
     text_slices,
 )
+from lodgelex.operators.joins import ROW_OVERHEAD_BYTES
 from lodgelex.session import default_settings
 
 _BLOCKS = (
@@ -124,13 +126,11 @@ def _blocks(docs: DataFrame, settings: BackoffSettings) -> tuple[DataFrame, int]
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            sizes = pc.binary_length(batch["text"]).to_numpy()
-            for start, stop in runs_by_weight(sizes, settings.block_bytes):
-                yield _encode_block(number, batch[start:stop])
-                number += 1
+        first_number = TaskContext.get().partitionId() << 32
+        for number, rows in enumerate(_regrouped(batches, settings.block_bytes), first_number):
+            yield _encode_block(number, rows)
 
+    limit_arrow_batches(docs.sparkSession)
     blocks, totals = stage_and_measure(
         ids_and_texts(docs).mapInArrow(encode, _BLOCKS),
         n_words="coalesce(sum(aggregate(lengths, 0L, (total, n) -> total + n)), 0)",
@@ -138,6 +138,18 @@ def _blocks(docs: DataFrame, settings: BackoffSettings) -> tuple[DataFrame, int]
     return blocks, totals["n_words"]
 
 
+def _regrouped(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``n_bytes``, whatever size they come in."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        sizes = pc.binary_length(rows["text"]).to_numpy() + ROW_OVERHEAD_BYTES
+        runs = [rows[start:stop] for start, stop in runs_by_weight(sizes, n_bytes)]
+        yield from runs[:-1]
+        waiting = runs[-1:]
+    yield from waiting
+
+
 def _encode_block(number: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     parts = [Words.split(texts, LETTERS_AND_DIGITS).hashes() for texts in text_slices(docs["text"])]
     coded = pa.array(np.concatenate([part.values for part in parts])).dictionary_encode()

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from lodgelex.errors import InvalidSettingError
 from lodgelex.llm.corpus import TEXTS_PER_SALT, stage, stage_and_measure
-from lodgelex.llm.words import LETTERS_AND_DIGITS, Words, find_sorted, ranges, text_slices
+from lodgelex.llm.words import (
+    LETTERS_AND_DIGITS,
+    Words,
+    find_sorted,
+    limit_arrow_batches,
+    ranges,
+    text_slices,
+)
 from lodgelex.operators.joins import salted_join
 
 _SPAN = pa.struct([(name, pa.int32()) for name in ("first_word", "n_words", "start", "stop")])
@@ -129,6 +136,7 @@ def _scan(items: DataFrame, width: int, earlier: Column) -> Column:
             findings += _findings(part, windows, known)
         return pa.array(findings, _FINDING)
 
+    limit_arrow_batches(items.sparkSession)
     return F.arrow_udf(scan, _FINDING_TYPE)("text", earlier)
 
 

@@ -11,7 +11,8 @@ from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -116,22 +117,29 @@ def plan_mix(
     quotas = {source: round(target) for source, target in targets.items()}
     flows = route_tokens(capacity, quotas, settings.max_epochs, settings.cost_steps)
 
-    spark = docs.sparkSession
-    sources = spark.createDataFrame(
+    sources = _small_table(
+        docs.sparkSession,
         [(s, size, targets[s], sum(flows.get(s, {}).values())) for s, size in source_sizes.items()],
-        "source string, source_size bigint, target double, routed bigint",
+        {"source": "string", "source_size": "int64", "target": "double", "routed": "int64"},
     )
     ends = [(names[pattern], *end) for pattern, *end in _stretch_ends(flows, capacity)]
     plan_bytes = sum(ROW_OVERHEAD_BYTES + 2 * len(end[0].encode()) for end in ends)
+    end_columns = {"pattern": "string", "laps": "int32", "rest": "int64", "source": "string"}
     stretches = _locate_ends(
         sizes.where("size > 0"),
-        spark.createDataFrame(ends, "pattern string, laps int, rest bigint, source string"),
+        _small_table(docs.sparkSession, ends, end_columns),
         plan_bytes,
         bin_bits=max(sum(row.n for row in rows).bit_length() // 2, 1),
     )
     return Mix(settings, sources, sizes, stage(stretches), plan_bytes)
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], types: dict[str, str]) -> DataFrame:
+    """Rows as a DataFrame that executors read without starting a Python worker."""
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(types)))
+
+
 def _pattern_and_draw(docs: DataFrame, settings: MixSettings) -> list[str]:
     """A row's sorted sources as JSON, and its seeded place in their loop."""
     column = quoted(settings.source_column)

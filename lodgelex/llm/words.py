@@ -7,13 +7,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are worked on in slices that stay in the processor's cache. A longer text is never cut.
 SLICE_BYTES = 1 << 19
 SLICE_TEXTS = 1024
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 << 20
+
 _SPACE = ord(" ")
 _BYTE_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _GOLDEN = 0x9E3779B97F4A7C15
@@ -165,10 +168,21 @@ def text_slices(texts: pa.Array) -> Iterator[list[bytes]]:
         yield encoded[start:stop].to_pylist()
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give the session small Arrow batches, unless it has chosen a size itself.
+
+    A batch of texts is held several times over outside the JVM's heap. At Spark's default size that
+    takes more than an executor's usual overhead. The setting stays, since plans run lazily.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_texts(text: Column, kernel: Callable[[list[bytes]], pa.Array], data_type: str) -> Column:
     """The column that ``kernel`` computes from slices of a text column."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(part) for part in text_slices(texts)])
 
+    limit_arrow_batches(SparkSession.active())
     return F.arrow_udf(apply, data_type)(text.cast("string"))
