@@ -6,10 +6,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from lodgelex.llm import queries
+from lodgelex.llm.backoff import score_documents
 from lodgelex.llm.corpus import stage
+from lodgelex.llm.pii import find_personal_data
 from tests.helpers import bag
 from tests.llm.corpora import CLASHING
 
@@ -69,6 +72,22 @@ def test_empty_tables_give_no_rows(spark, no_documents, query):
     assert query(spark, no_documents).collect() == []
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [score_documents, lambda docs: find_personal_data(docs).findings],
+    ids=["numbered blocks", "numbered rows"],
+)
+def test_tasks_that_die_and_are_retried_change_no_result(spark, data_root, operator):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a lost executor, made up for the test")
+
+    docs = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet")).repartition(2)
+    calm, troubled = operator(docs), operator(docs.mapInArrow(dying_once, docs.schema))
+    assert bag(troubled, "to_json(struct(*))") == bag(calm, "to_json(struct(*))")
+
+
 def test_every_stage_acts_on_what_the_last_one_kept(spark, medium_dir):
     given = pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()
     passage = pq.read_table(f"{medium_dir}/benchmark.parquet")["text"][0].as_py()
