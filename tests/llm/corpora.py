@@ -9,7 +9,7 @@ import pyarrow as pa
 # Names that the operators use for their own columns.
 CLASHING = (
     "key bucket slot document draw pattern size finding label score kept node root listed words "
-    "shard n_bytes count content spans digest"
+    "shard n_bytes count content spans digest page bitmap"
 ).split()
 
 

@@ -1,5 +1,6 @@
-"""The corpus queries and the pipeline on whole tables, and on empty ones."""
+"""The corpus queries and the pipeline on whole tables, on odd ones and on empty ones."""
 
+import math
 from collections import Counter
 
 import duckdb
@@ -18,6 +19,44 @@ from tests.llm.corpora import CLASHING
 
 TABLES = ("documents", "labels", "benchmark")
 
+# These rows are made up for the test. Every column that they do not name is null.
+ODD_ROWS = {
+    "documents": [
+        {},
+        {},
+        {"text": "no id"},
+        {"doc_id": -1},
+        {"doc_id": -2, "text": "", "source": "", "lang": "", "n_chars": -1},
+        {"doc_id": -3, "text": " \t\r\n"},
+        *[{"doc_id": -4, "text": "The same row, CC BY, twice: a@b.example"}] * 2,
+        {"doc_id": -4, "text": "Another text under that id"},
+        {"doc_id": -(2**63), "text": "\x00 İ ẞ 😀 \ufeff 10.0.0.1"},
+        {"doc_id": 2**63 - 1, "text": "very long " * 100_000 + "x" * 100_000},
+    ],
+    "labels": [
+        {},
+        {"toxic": 1, "quality": 1},
+        {"doc_id": -1, "toxic": 0, "quality": 0},
+        {"doc_id": -2},
+        *({"doc_id": -4, "toxic": label, "quality": label} for label in (0, 0, 1)),
+    ],
+    "benchmark": [{}, {"item_id": -1, "text": "?!"}, *[{"text": "No id"}] * 2],
+}
+
+# What makes one row of each query's result: an input row, a distinct id and text, or an id.
+RESULT_GRAIN = {
+    queries.mix_sources: "row",
+    queries.exact_duplicates: "id and text",
+    queries.toxicity_scores: "row",
+    queries.quality_scores: "row",
+    queries.language_model_scores: "row",
+    queries.benchmark_contamination: "row",
+    queries.near_duplicates: "id",
+    queries.personal_data: "row",
+    queries.license_notices: "id and text",
+    queries.shard_documents: "row",
+}
+
 
 @pytest.fixture(scope="module")
 def no_documents(data_root, tmp_path_factory):
@@ -28,6 +67,18 @@ def no_documents(data_root, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def odd_documents(data_root, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd_documents")
+    for name, rows in ODD_ROWS.items():
+        table = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
+        table = pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)])
+        for column in CLASHING:
+            table = table.append_column(column, pa.repeat("decoy", len(table)))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
@@ -57,17 +108,22 @@ def test_classifiers_catch_held_out_cases_and_spare_the_rest(spark, data_root, q
     assert outcomes[False, True] <= 0.01 * outcomes[False, False]
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.exact_duplicates,
-        queries.quality_scores,
-        queries.language_model_scores,
-        queries.personal_data,
-        queries.license_notices,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize(("query", "grain"), RESULT_GRAIN.items())
+def test_odd_rows_in_every_table_lose_no_document(spark, odd_documents, query, grain):
+    docs = pq.read_table(f"{odd_documents}/documents.parquet").to_pylist()
+    rows = [(row["doc_id"], row["text"]) for row in docs]
+    expected = {
+        "row": [doc_id for doc_id, _ in rows],
+        "id and text": [doc_id for doc_id, _ in set(rows)],
+        "id": {doc_id for doc_id, _ in rows} - {None},
+    }
+    result = query(spark, odd_documents).collect()
+    assert Counter(row.doc_id for row in result) == Counter(expected[grain])
+    assert not any("decoy" in row for row in result)
+    assert all(math.isfinite(value) for row in result for value in row if isinstance(value, float))
+
+
+@pytest.mark.parametrize("query", [*RESULT_GRAIN, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, no_documents, query):
     assert query(spark, no_documents).collect() == []
 
