@@ -2,15 +2,27 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame
-
-from lodgelex.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lodgelex.operators.joins import (
+    BROADCAST_LIMIT_BYTES,
+    ROW_OVERHEAD_BYTES,
+    broadcast_if_small,
+    can_broadcast,
+)
 from lodgelex.session import measured, scratch_folder
 from lodgelex.sources import files
 
 # A join of rows that carry their text spreads a busy key over a task for every so many.
 TEXTS_PER_SALT = 20_000
 
+# A sieve is a bitmap of hashed ids, in pages of the size of Spark's own bitmaps.
+SIEVE_PAGE_BITS = 1 << 15
+MAX_SIEVE_PAGES = 8 * BROADCAST_LIMIT_BYTES // SIEVE_PAGE_BITS
+# With these many bits for each listed id, 6% and 39% of the other documents get through.
+WANTED_SIEVE_BITS, FEWEST_SIEVE_BITS = 16, 2
+
 # Staged rows can be megabytes wide. Small row groups bound the memory of writers and readers.
 _STAGING_OPTIONS = {
     "compression": "zstd",
@@ -48,13 +60,52 @@ def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def with_ids(docs: DataFrame, ids: DataFrame, n_ids: int) -> DataFrame:
-    """The documents whose ``doc_id`` is among ``n_ids`` ids. No text moves if those are few."""
+    """The documents whose ``doc_id`` is among ``n_ids`` ids. Null is an id like any other.
+
+    Their number chooses only the plan. No text moves if the ids can be broadcast, and little if
+    their ``sieve`` can.
+    """
+    if _worth_sieving(n_ids):
+        docs, _ = sieve(docs, ids, n_ids)
     return _match_ids(docs, ids, n_ids, "left_semi")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, n_ids: int) -> DataFrame:
     """The documents that ``with_ids`` leaves out."""
-    return _match_ids(docs, ids, n_ids, "left_anti")
+    if not _worth_sieving(n_ids):
+        return _match_ids(docs, ids, n_ids, "left_anti")
+    suspects, cleared = sieve(docs, ids, n_ids)
+    return cleared.union(_match_ids(suspects, ids, n_ids, "left_anti"))
+
+
+def sieve(docs: DataFrame, ids: DataFrame, n_ids: int) -> tuple[DataFrame, DataFrame]:
+    """The documents that may be among ``ids`` and those that surely are not, where they lie.
+
+    Each id sets one bit of a broadcast bitmap, which never has over ``MAX_SIEVE_PAGES`` pages.
+    """
+    n_pages = min(1 + n_ids * WANTED_SIEVE_BITS // SIEVE_PAGE_BITS, MAX_SIEVE_PAGES)
+
+    def page_and_bit(doc_id: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(doc_id.try_cast("bigint"))
+        return F.shiftrightunsigned(hashed, 32) % n_pages, hashed.bitwiseAND(SIEVE_PAGE_BITS - 1)
+
+    pages = stage(
+        ids.select(*page_and_bit(ids["doc_id"]))
+        .toDF("page", "bit")
+        .repartition("page")
+        .groupBy("page")
+        .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    )
+    page, bit = page_and_bit(docs["doc_id"])
+    byte = F.conv(F.hex(F.substr(pages["bitmap"], F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10)
+    is_set = (page == pages["page"]) & (F.getbit(byte.cast("int"), bit % 8) == 1)
+    bitmap = F.broadcast(pages)
+    return docs.join(bitmap, is_set, "left_semi"), docs.join(bitmap, is_set, "left_anti")
+
+
+def _worth_sieving(n_ids: int) -> bool:
+    has_room = n_ids * FEWEST_SIEVE_BITS <= MAX_SIEVE_PAGES * SIEVE_PAGE_BITS
+    return has_room and not can_broadcast(n_ids * ROW_OVERHEAD_BYTES)
 
 
 def _match_ids(docs: DataFrame, ids: DataFrame, n_ids: int, how: str) -> DataFrame:
