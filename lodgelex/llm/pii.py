@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lodgelex.errors import InvalidSettingError
 from lodgelex.functions.sql import array_of, literal, named, struct_of
 from lodgelex.llm.corpus import TEXTS_PER_SALT, ids_and_texts, stage, stage_and_measure
-from lodgelex.llm.text_sql import let, located_matches
+from lodgelex.llm.text_sql import let, located_matches, replace_spans
 from lodgelex.operators.joins import (
     broadcast_if_small,
     can_broadcast,
@@ -116,19 +116,17 @@ class PersonalData:
     patterns: DataFrame
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """The scanned documents with each span replaced by its kind, like ``<email>``."""
+        """The scanned documents with each span replaced by its kind, like ``<email>``.
+
+        Overlapping spans become one, named after the first. Other texts and columns stay as they
+        are. The work grows with a text's length plus its spans, so a dump of addresses is cheap.
+        """
         found = self.findings.where("size(spans) > 0").select("text_sha256", "spans").distinct()
         rows = docs.selectExpr("struct(*) AS document", "sha2(text, 256) AS text_sha256")
-        by_start = struct_of({"start": "s.start", "stop": "s.stop", "k": "s.kind"})
-        in_order = f"array_sort(transform(spans, s -> {by_start}))"
-        gap = "substr(document.text, so_far.at + 1, s.start - so_far.at)"
-        redacted = F.expr(
-            f"aggregate({in_order}, (0 AS at, '' AS done), (so_far, s) -> ("
-            "greatest(so_far.at, s.stop) AS at, "
-            f"so_far.done || IF(s.start < so_far.at, '', {gap} || '<' || s.k || '>') AS done), "
-            "so_far -> so_far.done || substr(document.text, so_far.at + 1))"
-        )
-        document = F.col("document").withField("text", F.coalesce(redacted, "document.text"))
+        marked = struct_of({"start": "s.start", "stop": "s.stop", "mark": "'<' || s.kind || '>'"})
+        redacted = replace_spans("document.text", f"array_sort(transform(spans, s -> {marked}))")
+        text = F.expr(f"IF(spans IS NULL, document.text, {redacted})")
+        document = F.col("document").withField("text", text)
         joined = salted_join(rows, found, ["text_sha256"], "left", TEXTS_PER_SALT)
         return joined.select(document.alias("redacted")).select("redacted.*")
 

@@ -1,4 +1,4 @@
-"""SQL expressions for the operators that never leave the JVM: case, and where a regex matches."""
+"""SQL expressions for the operators that never leave the JVM: case, matches and their places."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -19,10 +19,14 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def running_totals(numbers: str) -> str:
-    """The running totals of a non-empty array, in log n sweeps that each double their reach."""
+def running_totals(numbers: str, combine: str = "{} + {}") -> str:
+    """The running totals of a non-empty array, in log n sweeps that each double their reach.
+
+    ``combine`` may be any associative operation that 0 does not affect.
+    """
     reaches = f"transform(sequence(0, int(log2(size({numbers})))), _k -> shiftleft(1, _k))"
-    sweep = "transform(_sums, (_sum, _i) -> _sum + IF(_i >= _reach, _sums[_i - _reach], 0))"
+    combined = combine.format("_sum", "IF(_i >= _reach, _sums[_i - _reach], 0)")
+    sweep = f"transform(_sums, (_sum, _i) -> {combined})"
     return f"aggregate({reaches}, {numbers}, (_sums, _reach) -> {sweep})"
 
 
@@ -47,3 +51,28 @@ def located_matches(text: str, regex: str, result: str, length: str = "char_leng
         body = let(name, value, body)
     found = f"regexp_extract_all({text}, {regex}, 0)"
     return let("_found", found, f"IF(size(_found) > 0, {body}, array())")
+
+
+def replace_spans(text: str, spans: str) -> str:
+    """``text`` with the ``mark`` of each span in place of its code points ``start`` to ``stop``.
+
+    ``spans`` is a non-empty array in order of start. Overlapping spans all go, under the mark of
+    the first. The text is cut as UTF-32, where finding a place takes no walk from the beginning.
+    """
+
+    def decoded(place: str) -> str:
+        # The decoder swallows one byte-order mark. Given its own, it leaves the text's alone.
+        return f"decode(X'0000FEFF' || substr(_wide, {place}), 'UTF-32')"
+
+    gap = decoded("4 * _done + 1, 4 * (_span.start - _done)")
+    part = f"IF(_span.start < _done, '', {gap} || _span.mark)"
+    part = let("_done", "coalesce(get(_reached, _n - 1), 0)", part)
+    tail = decoded("4 * element_at(_reached, -1) + 1")
+    body = f"array_join(transform(_spans, (_span, _n) -> {part}), '') || {tail}"
+    for name, value in (
+        ("_reached", running_totals("_spans.stop", "greatest({}, {})")),
+        ("_wide", f"encode({text}, 'UTF-32')"),
+        ("_spans", spans),
+    ):
+        body = let(name, value, body)
+    return body

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 from lodgelex.llm.pii import DISCOVERED_KIND, find_personal_data
+from lodgelex.llm.text_sql import replace_spans
 from tests.llm.corpora import corpus
 
 
@@ -84,3 +85,26 @@ def test_patterns_and_identifiers_lead_to_each_other(spark):
         "Mirror AB-123456",
         None,
     }
+
+
+def test_spans_are_replaced_by_code_points_however_they_overlap(spark):
+    rng, rows = random.Random(0), []
+    for _ in range(300):
+        text = "".join(rng.choices("a é😀\ufeff\ufffe\x00", k=rng.randint(1, 20)))
+        places = [sorted(rng.sample(range(len(text) + 1), 2)) for _ in range(rng.randint(1, 6))]
+        spans = [(start, stop, f"<{n}>") for n, (start, stop) in enumerate(sorted(places))]
+        expected, done = "", 0
+        for start, stop, mark in spans:
+            expected += text[done:start] + mark if start >= done else ""
+            done = max(done, stop)
+        rows.append((text, spans, expected + text[done:]))
+    schema = "text string, spans array<struct<start int, stop int, mark string>>, expected string"
+    replaced = spark.createDataFrame(rows, schema).selectExpr(replace_spans("text", "spans"))
+    assert [row[0] for row in replaced.collect()] == [expected for *_, expected in rows]
+
+
+def test_a_dump_of_addresses_is_redacted_whole(spark):
+    dump = "".join(f"é user{i}@mail.example.com\n" for i in range(50_000))
+    docs = corpus(spark, [(1, dump), (2, "")])
+    redacted = dict(find_personal_data(docs).redact(docs).select("doc_id", "text").collect())
+    assert Counter(redacted[1].split("\n")) == {"é <email>": 50_000, "": 1} and redacted[2] == ""
