@@ -31,9 +31,10 @@ def discover_topics(
 ) -> Topics:
     """Learn topics from ``clean_review`` and give every review its mixture of them.
 
-    Variational Bayes (Hoffman, Blei and Bach, NeurIPS 2010) makes ``n_passes`` over all reviews,
-    however many. ``settings`` alone decide which terms there are. A review without a vocabulary
-    term gets equal shares.
+    Variational Bayes (Hoffman, Blei and Bach, NeurIPS 2010) makes ``n_passes``. Each draws, with
+    replacement, about as many reviews as there are, so at any size a review stays undrawn with
+    probability exp(-n_passes). ``settings`` alone decide which terms there are. A review without a
+    vocabulary term gets equal shares.
     """
     words = fit_tfidf(reviews, settings).require_terms()
     counts = ml_input(words.count(reviews).selectExpr(key, "features"), words.n_features, n_topics)
