@@ -115,8 +115,8 @@ def _chained(records: DataFrame, directory: Directory) -> DataFrame:
     """The owners' work: one sort by key and bytes, after which equal texts lie side by side."""
     owned = (
         directory.with_bucket(records)
-        .withColumn("owner", F.expr(directory.first_slot("bucket")))
-        .repartitionById(directory.pages[0].n_slots, "owner")
+        .withColumn("owner", F.expr(directory.owner("bucket")))
+        .repartitionById(directory.n_owners, "owner")
         .distinct()
     )
     chain = Window.partitionBy("owner", "key").orderBy("content")

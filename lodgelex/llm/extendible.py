@@ -21,6 +21,13 @@ SPARE_BITS = 2
 # The few buckets that are overfull even then get a page of their own, with so many more bits.
 PAGE_BITS = 6
 
+# Slots are probed in lines that hold a byte for each. So 16 million of them fit a broadcast.
+LINE_SLOTS = 64
+LINE_BYTES = 2 * ROW_OVERHEAD_BYTES + LINE_SLOTS
+
+# A shuffle cannot feed millions of tasks. Beyond this many, neighbouring buckets share an owner.
+MAX_OWNERS = 1 << 17
+
 
 def hash_key(*columns: str, bits: int = KEY_BITS) -> str:
     """The key of some columns. Fewer ``bits`` leave the last ones 0 and make keys collide."""
@@ -35,11 +42,21 @@ def bucket_prefix(bucket: str) -> str:
 
 @dataclass(frozen=True)
 class Page:
-    """At most ``n_slots`` rows of ``slot``, a key's first ``depth`` bits, and its ``bucket``."""
+    """Rows of ``slot``, a key's first ``depth`` bits, and its ``bucket``."""
 
     depth: int
     slots: DataFrame
-    n_slots: int
+    max_lines: int
+
+    def lines(self) -> DataFrame:
+        """Each ``line`` of slots with the ``depths`` of their buckets; null if on another page."""
+        entry = f"struct(slot % {LINE_SLOTS}, tinyint(length({bucket_prefix('bucket')})))"
+        depths = f"transform(sequence(0L, {LINE_SLOTS - 1}), i -> try_element_at(by_place, i))"
+        return (
+            self.slots.groupBy(F.expr(f"slot DIV {LINE_SLOTS}").alias("line"))
+            .agg(F.expr(f"map_from_entries(collect_list({entry})) AS by_place"))
+            .selectExpr("line", f"{depths} AS depths")
+        )
 
 
 @dataclass(frozen=True)
@@ -52,20 +69,26 @@ class Directory:
     pages: tuple[Page, ...]
     n_buckets: int
 
+    @property
+    def n_owners(self) -> int:
+        """How many tasks share the keys between them, in ranges of equal width."""
+        return min(1 << self.pages[0].depth, MAX_OWNERS)
+
     def with_bucket(self, rows: DataFrame) -> DataFrame:
-        """Add the ``bucket`` of each row's ``key``."""
+        """Add the ``bucket`` of each row's ``key``: its first bits, as many as its slot says."""
         rows = rows.withColumn("bucket", F.lit(None).cast("bigint"))
         for page in self.pages:
-            slots = page.slots.withColumnRenamed("bucket", "found")
-            probes = rows.withColumn("slot", F.expr(_prefix("key", page.depth)))
-            rows = lookup(probes, slots, ["slot"], page.n_slots * ROW_OVERHEAD_BYTES, "left")
-            rows = rows.withColumn("bucket", F.coalesce("bucket", "found")).drop("slot", "found")
+            slot = _prefix("key", page.depth)
+            found = F.expr(_prefix("key", f"depths[int({slot} % {LINE_SLOTS})]"))
+            probes = rows.withColumn("line", F.expr(f"{slot} DIV {LINE_SLOTS}"))
+            rows = lookup(probes, page.lines(), ["line"], page.max_lines * LINE_BYTES, "left")
+            rows = rows.withColumn("bucket", F.coalesce("bucket", found)).drop("line", "depths")
         return rows
 
-    def first_slot(self, bucket: str) -> str:
-        """Where a bucket starts in the first page. As a partition number, this is its owner."""
+    def owner(self, bucket: str) -> str:
+        """The number of the task in whose range of keys a bucket starts."""
         first_key = f"shiftleft({bucket}, {KEY_BITS} - length({bucket_prefix(bucket)}))"
-        return f"int({_prefix(first_key, self.pages[0].depth)} - {self.pages[0].n_slots})"
+        return f"int({_prefix(first_key, self.n_owners.bit_length() - 1)} - {self.n_owners})"
 
 
 def grow_directory(entries: DataFrame, total_weight: int, capacity: int) -> Directory:
@@ -91,7 +114,8 @@ def grow_directory(entries: DataFrame, total_weight: int, capacity: int) -> Dire
         )
         buckets = roots.union(halves).join(overfull, "bucket", "left_anti")
         depth = found["page_depth"]
-        pages.append(Page(depth, _slots(buckets, depth), n_roots << (depth - root_depth)))
+        lines_per_root = max((1 << (depth - root_depth)) // LINE_SLOTS, 1)
+        pages.append(Page(depth, _slots(buckets, depth), n_roots * lines_per_root))
         n_buckets += found["n_split"]
 
         roots, n_roots = overfull.where(f"depth = {limit}").select("bucket"), found["n_deferred"]

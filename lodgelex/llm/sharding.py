@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelex.llm.corpus import stage_and_count, stage_and_measure
-from lodgelex.llm.extendible import bucket_prefix, grow_directory, hash_key
+from lodgelex.llm.extendible import MAX_OWNERS, bucket_prefix, grow_directory, hash_key
 from lodgelex.operators.joins import ROW_OVERHEAD_BYTES, lookup
 from lodgelex.sources import files
 
@@ -38,11 +38,11 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, seed: int = 0)
         "* EXCEPT (bucket)",
         f"length({bucket_prefix('bucket')}) AS shard_depth",
         f"concat('s', {bucket_prefix('bucket')}) AS shard",
-        f"{directory.first_slot('bucket')} AS task",
+        f"{directory.owner('bucket')} AS task",
     )
     if totals["overflow"]:
         placed = _with_overflow_shards(placed, entries, max_bytes)
-    n_tasks = directory.pages[0].n_slots + totals["overflow"] // max_bytes
+    n_tasks = directory.n_owners + min(totals["overflow"] // max_bytes, MAX_OWNERS)
     return (
         placed.repartitionById(n_tasks, "task")
         .sortWithinPartitions("shard", "key")

@@ -2,7 +2,9 @@
 
 from collections import Counter
 
+from lodgelex.llm import extendible
 from lodgelex.llm.sharding import assign_shards, write_shards
+from tests.helpers import bag
 from tests.llm.corpora import corpus, salad
 
 LIMIT = 1000
@@ -29,6 +31,16 @@ def test_only_oversized_buckets_split_and_growth_only_splits_further(spark):
     assert all(now[row.doc_id].startswith(row.shard) for row in before)
 
 
+def test_shards_stay_the_same_and_in_one_file_when_they_share_tasks(spark, tmp_path, monkeypatch):
+    docs = corpus(spark, ROWS)
+    apart = bag(assign_shards(docs, LIMIT), "doc_id", "shard")
+    monkeypatch.setattr(extendible, "MAX_OWNERS", 2)
+    assert bag(write_shards(docs, str(tmp_path / "shards"), LIMIT), "doc_id", "shard") == apart
+    names = [path.name for path in tmp_path.rglob("*.parquet")]
+    assert len(names) == len({shard for _, shard in apart})
+    assert {name[:10] for name in names} == {"part-00000", "part-00001"}
+
+
 def test_files_hold_every_odd_row_and_only_a_single_document_exceeds_the_limit(spark, tmp_path):
     rows = [*ROWS[:20], (20, None), (21, ""), (None, "no id"), *[(22, "x" * 300)] * 20]
     rows += [(23, "long " * 2000)] * 2
