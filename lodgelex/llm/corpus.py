@@ -10,6 +10,8 @@ from lodgelex.operators.joins import (
     ROW_OVERHEAD_BYTES,
     broadcast_if_small,
     can_broadcast,
+    salted_join,
+    table_bytes,
 )
 from lodgelex.session import measured, scratch_folder
 from lodgelex.sources import files
@@ -59,6 +61,19 @@ def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return staged, totals["n"]
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, key: str) -> DataFrame:
+    """Add ``findings``, which have at most one row for each ``key``, to rows that carry text.
+
+    Their measured size chooses only the plan: no text moves if they can be broadcast.
+    """
+    as_json = f"to_json(struct({', '.join(findings.columns)}))"
+    # Short fields take up to twice as much room in a hash table as they do in JSON.
+    findings, size = stage_and_measure(findings, n_bytes=f"2 * {table_bytes(as_json)}")
+    if can_broadcast(size["n_bytes"]):
+        return rows.join(F.broadcast(findings), key, "left")
+    return salted_join(rows, findings, [key], "left", TEXTS_PER_SALT)
+
+
 def with_ids(docs: DataFrame, ids: DataFrame, n_ids: int) -> DataFrame:
     """The documents whose ``doc_id`` is among ``n_ids`` ids. Null is an id like any other.
 

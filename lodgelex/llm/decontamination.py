@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelex.errors import InvalidSettingError
-from lodgelex.llm.corpus import TEXTS_PER_SALT, stage, stage_and_measure
+from lodgelex.llm.corpus import stage, stage_and_measure, with_findings
 from lodgelex.llm.words import (
     LETTERS_AND_DIGITS,
     Words,
@@ -23,7 +23,6 @@ from lodgelex.llm.words import (
     ranges,
     text_slices,
 )
-from lodgelex.operators.joins import salted_join
 
 _SPAN = pa.struct([(name, pa.int32()) for name in ("first_word", "n_words", "start", "stop")])
 _FINDING = pa.struct(
@@ -114,17 +113,22 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, settings: ScanSettings) -> D
     if n_parts > 1:
         rows = rows.withColumn("digest", F.sha2("text", 256))
         scans = (rows.select("digest", finding(part, earlier)) for part in range(1, n_parts))
-        hits = [stage(scan.where("size(finding.spans) > 0").distinct()) for scan in scans]
         gathered = (
-            reduce(DataFrame.union, hits)
+            reduce(DataFrame.union, map(_hits_only, scans))
             .groupBy("digest")
             .agg(F.collect_list("finding").alias("earlier"))
         )
-        rows = salted_join(rows, gathered, ["digest"], "left", TEXTS_PER_SALT)
+        rows = with_findings(rows, gathered, "digest")
         earlier = F.col("earlier")
     return rows.select("document", finding(0, earlier))
 
 
+def _hits_only(scan: DataFrame) -> DataFrame:
+    """The distinct findings that hit something, staged without their texts."""
+    bare = F.col("finding").withField("cut_text", F.lit(None).cast("string"))
+    return stage(scan.where("size(finding.spans) > 0").withColumn("finding", bare).distinct())
+
+
 def _scan(items: DataFrame, width: int, earlier: Column) -> Column:
     """What ``items`` of checked size hit in the column ``text``, merged with earlier findings."""
     shared = items.sparkSession.sparkContext.broadcast(vars(_WindowSet.of(items.toArrow(), width)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lodgelex.errors import InvalidSettingError
 from lodgelex.functions.sql import array_of, literal, named, struct_of
-from lodgelex.llm.corpus import TEXTS_PER_SALT, ids_and_texts, stage, stage_and_measure
+from lodgelex.llm.corpus import ids_and_texts, stage, stage_and_measure, with_findings
 from lodgelex.llm.text_sql import let, located_matches, replace_spans
 from lodgelex.operators.joins import (
     broadcast_if_small,
@@ -127,7 +127,7 @@ class PersonalData:
         redacted = replace_spans("document.text", f"array_sort(transform(spans, s -> {marked}))")
         text = F.expr(f"IF(spans IS NULL, document.text, {redacted})")
         document = F.col("document").withField("text", text)
-        joined = salted_join(rows, found, ["text_sha256"], "left", TEXTS_PER_SALT)
+        joined = with_findings(rows, found, "text_sha256")
         return joined.select(document.alias("redacted")).select("redacted.*")
 
 

@@ -1,11 +1,12 @@
-"""Picking documents by id gives the same rows however many ids there are."""
+"""Joining documents to ids or findings gives the same rows however many of those there are."""
 
 from collections import Counter
 
 import pytest
 
 from lodgelex.llm import corpus as corpus_module
-from lodgelex.llm.corpus import with_ids, without_ids
+from lodgelex.llm.corpus import with_findings, with_ids, without_ids
+from lodgelex.operators import joins
 from tests.helpers import bag, plan_of
 from tests.llm.corpora import corpus
 
@@ -24,6 +25,15 @@ def test_the_number_of_ids_changes_only_the_plan(spark, n_ids, listed):
         assert bag(picked, "doc_id", "text") == expected
 
 
+@pytest.mark.parametrize(("limit", "shuffles"), [(10_000, False), (100, True)])
+def test_texts_move_only_for_findings_too_large_to_broadcast(spark, monkeypatch, limit, shuffles):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    docs = corpus(spark, [(1, "hit"), (2, "hit"), (3, "clean"), (4, None)])
+    joined = with_findings(docs, spark.sql("SELECT 'hit' AS text, array(7, 8) AS places"), "text")
+    assert ("SortMergeJoin" in plan_of(joined)) == shuffles
+    assert bag(joined, "doc_id", "places[1]") == Counter([(1, 8), (2, 8), (3, None), (4, None)])
+
+
 def test_texts_are_sieved_before_they_are_shuffled(spark):
     docs = spark.range(100).selectExpr("id AS doc_id", "string(id) AS text")
     ids = spark.range(5).selectExpr("int(id) AS doc_id")

@@ -9,7 +9,7 @@ import pytest
 from lodgelex.llm import decontamination
 from lodgelex.llm.decontamination import ScanSettings
 from lodgelex.llm.words import LETTERS_AND_DIGITS, Words
-from tests.helpers import bag
+from tests.helpers import bag, plan_of
 from tests.llm.corpora import corpus, plain_words, salad
 
 PASSAGE = salad(1, 25).split()
@@ -54,6 +54,7 @@ def brute_force(doc_id, text):
 @pytest.mark.parametrize("settings", [ScanSettings(), ScanSettings(broadcast_bytes=90)])
 def test_hits_are_the_same_in_one_scan_or_several(spark, items, settings):
     found = decontamination.find_contamination(corpus(spark, ROWS), items, settings)
+    assert "hashpartitioning" not in plan_of(found)
     columns = ("doc_id", "n_words", "n_hit", "size(item_ids)", "array_join(item_ids, ',')")
     assert bag(found, *columns) == Counter(brute_force(*row) for row in ROWS)
 
