@@ -22,6 +22,15 @@ _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A build repeats more generated stages than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "500",
+    # With one session per application there are no artifacts to keep apart, and a class loader for
+    # each session slows down the compiling of every stage.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python call site of each column expression takes several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark keeps the plans and tasks of finished work for its web page, even with that page off.
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.ui.retainedJobs": "50",
+    "spark.ui.retainedStages": "50",
 }
 
 

@@ -17,7 +17,7 @@ from tests import odd_rows
 def spark():
     conf = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.memory": "3g",
         # Far from UTC, so that any result which depends on the session's time zone shows it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
