@@ -193,6 +193,7 @@ def test_a_stream_on_a_cluster_must_be_given_its_partitions(untuned_cluster, wor
         streams.stream_quarantine_reviews,
         streams.stream_raw_csv_files,
         streams.stream_tfidf_transform,
+        streams.stream_upsert_features,
     ],
 )
 def test_streams_run_on_a_cluster_that_sets_no_partitions(untuned_cluster, odd_dir, query):
