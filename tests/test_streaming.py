@@ -194,6 +194,7 @@ def test_a_stream_on_a_cluster_must_be_given_its_partitions(untuned_cluster, wor
         streams.stream_raw_csv_files,
         streams.stream_tfidf_transform,
         streams.stream_upsert_features,
+        streams.stream_validation_by_day,
     ],
 )
 def test_streams_run_on_a_cluster_that_sets_no_partitions(untuned_cluster, odd_dir, query):
