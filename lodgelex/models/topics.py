@@ -1,17 +1,42 @@
 """What guests write about, by latent Dirichlet allocation on word counts."""
 
+import sys
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from lodgelex.functions.sql import literal, named, rows_of
-from lodgelex.models.ml_input import ml_input
+from lodgelex.models.ml_input import check_model_size
 from lodgelex.operators.tfidf import fit_tfidf
+from lodgelex.session import freeze
 from lodgelex.settings import VectorizerSettings
 
+# Tasks use the helpers below, and executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The weight of a pass falls by this power of its number.
+LEARNING_DECAY = 0.51
+
+# A review's mixture is settled when its words per topic change by no more than this on average.
+MIXTURE_TOLERANCE = 1e-3
+
+# A task gathers about this many pairs of a term and a topic, and works on a block of them at once.
+POOL_CELLS = 16 << 20
+BLOCK_CELLS = 1 << 20
+
+# Single precision cannot settle a count more finely than this share of it.
+_ROUNDING = 1e-5
+_TINY = 1e-30
+
+# Plain updates are sure to settle and extrapolated ones are not, so the plain ones take over.
+_LEAPING_ROUNDS = 100
+_LONGEST_LEAP = 8
+
 
 class Topics(NamedTuple):
     """The ``top_words`` of each ``topic_no``, and each review's array of ``shares``."""
@@ -31,38 +56,168 @@ def discover_topics(
 ) -> Topics:
     """Learn topics from ``clean_review`` and give every review its mixture of them.
 
-    Variational Bayes (Hoffman, Blei and Bach, NeurIPS 2010) makes ``n_passes``. Each draws, with
-    replacement, about as many reviews as there are, so at any size a review stays undrawn with
-    probability exp(-n_passes). ``settings`` alone decide which terms there are. A review without a
-    vocabulary term gets equal shares.
+    Variational Bayes (Hoffman, Blei and Bach, NeurIPS 2010) makes ``n_passes``, each over every
+    review. Tasks infer the mixtures of their reviews, and Spark sums what these say of each term.
+    ``settings`` alone decide which terms there are. A review without a vocabulary term gets equal
+    shares.
     """
     words = fit_tfidf(reviews, settings).require_terms()
-    counts = ml_input(words.count(reviews).selectExpr(key, "features"), words.n_features, n_topics)
-    fitted = LDA(
-        k=n_topics,
-        maxIter=n_passes,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=random_state,
-    ).fit(counts)
+    check_model_size(words.n_features, n_topics)
+    counted = words.count(words.spread(reviews))
+    counts = freeze(counted.selectExpr(key, "features.indices", "features.values"))
+    masses = np.random.default_rng(random_state).gamma(100, 0.01, (words.n_features, n_topics))
+    for pass_no in range(1, n_passes + 1):
+        estimate = 1 / n_topics + _expected_counts(counts, _affinities(masses))
+        masses += (1 + pass_no) ** -LEARNING_DECAY * (estimate - masses)
 
     places = (
         {"topic_no": literal(topic), "place": literal(place), "term_index": literal(term)}
-        for topic, ranking in enumerate(_rank_terms(fitted.topicsMatrix().toArray()))
+        for topic, ranking in enumerate(_rank_terms(masses))
         for place, term in enumerate(ranking[:n_words].tolist())
     )
     leaders = reviews.sparkSession.sql(f"SELECT {rows_of(places)}")
     listing = "array_join(sort_array(collect_list(struct(place, term))).term, ', ')"
-    even = f"array_repeat(1D / {n_topics}, {n_topics})"
     return Topics(
         words.with_term(leaders).groupBy("topic_no").agg(*named({"top_words": listing})),
-        fitted.transform(counts)
-        .withColumn("shares", vector_to_array("topicDistribution"))
-        .selectExpr(key, f"if(array_max(shares) > 0, shares, {even}) AS shares"),
+        _mixtures(counts, _affinities(masses)),
     )
 
 
+def _expected_counts(counts: DataFrame, affinities: np.ndarray) -> np.ndarray:
+    """How many of each term's occurrences each topic accounts for, over all reviews."""
+    n_topics, n_features = affinities.shape
+    columns = [f"topic_{k}" for k in range(n_topics)]
+    shared = counts.sparkSession.sparkContext.broadcast(affinities)
+
+    def task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((n_topics, n_features))
+        for pool in _pools(batches, n_topics):
+            for _, terms, repeats in _blocks(pool, n_topics):
+                cells = shared.value.take(terms, axis=1)
+                cells *= _exp_digamma(_topic_words(cells, repeats))[:, np.newaxis]
+                cells *= repeats / (cells.sum(axis=0) + _TINY)
+                for total, explained in zip(totals, cells, strict=True):
+                    total += np.bincount(terms.ravel(), explained.ravel(), n_features)
+        used = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch([used, *totals[:, used]], ["term_index", *columns])
+
+    schema = ", ".join(["term_index bigint", *(f"{column} double" for column in columns)])
+    try:
+        sums = (
+            counts.select("indices", "values")
+            .mapInArrow(task_counts, schema)
+            .groupBy("term_index")
+            .agg(*named({column: f"sum({column})" for column in columns}))
+            .toArrow()
+        )
+    finally:
+        shared.destroy()
+    result = np.zeros((n_features, n_topics))
+    result[sums["term_index"].to_numpy()] = np.column_stack([sums[column] for column in columns])
+    return result
+
+
+def _mixtures(counts: DataFrame, affinities: np.ndarray) -> DataFrame:
+    """The key, which is the first column, and the ``shares`` of each review."""
+    n_topics, key = len(affinities), counts.schema[0]
+    shared = counts.sparkSession.sparkContext.broadcast(affinities)
+
+    def task_mixtures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pool in _pools(batches, n_topics):
+            shares = np.ones((len(pool), n_topics))
+            for rows, terms, repeats in _blocks(pool, n_topics):
+                shares[rows] = _topic_words(shared.value.take(terms, axis=1), repeats).T
+            shares /= shares.sum(axis=1, keepdims=True)
+            offsets = n_topics * np.arange(len(pool) + 1, dtype=np.int32)
+            listed = pa.ListArray.from_arrays(offsets, shares.ravel())
+            yield pa.record_batch([pool.column(0), listed], [key.name, "shares"])
+
+    schema = StructType([key]).add("shares", ArrayType(DoubleType()))
+    return counts.mapInArrow(task_mixtures, schema)
+
+
+def _pools(batches: Iterator[pa.RecordBatch], n_topics: int) -> Iterator[pa.RecordBatch]:
+    """Batches joined up to ``POOL_CELLS``, so that many reviews of each length are at hand."""
+    waiting, n_cells = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_cells += n_topics * (len(batch) + len(batch["indices"].flatten()))
+        if n_cells >= POOL_CELLS:
+            yield pa.concat_batches(waiting)
+            waiting, n_cells = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _blocks(pool: pa.RecordBatch, n_topics: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row numbers, terms and counts of reviews of like length: a column each, padded with zeros."""
+    lengths = pool["indices"].value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    terms = pool["indices"].flatten().to_numpy().astype(np.intp)
+    repeats = pool["values"].flatten().to_numpy().astype(np.float32)
+    bands = np.ceil(2 * np.log2(1 + lengths))
+    for band in np.unique(bands[lengths > 0]):
+        members = np.flatnonzero(bands == band)
+        places = np.arange(lengths[members].max())[:, np.newaxis]
+        n_blocks = min(1 + len(members) * len(places) * n_topics // BLOCK_CELLS, len(members))
+        for rows in np.array_split(members, n_blocks):
+            filled = places < lengths[rows]
+            entries = starts[rows] + places * filled
+            yield rows, terms[entries], repeats[entries] * filled
+
+
+def _topic_words(cells: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """Each review's words per topic, prior included, iterated until every review is settled.
+
+    ``cells`` holds affinities by topic, place and review; ``repeats`` counts by place and review.
+    Every two updates are extrapolated (SQUAREM; Varadhan and Roland, 2008), which saves most.
+    """
+    n_topics, _, n_reviews = cells.shape
+    result = np.empty((n_topics, n_reviews), np.float32)
+    words, active = _updated(np.ones_like(result), cells, repeats), np.arange(n_reviews)
+    limit = np.maximum(n_topics * MIXTURE_TOLERANCE, _ROUNDING * repeats.sum(axis=0))
+    n_rounds = 0
+    while len(active):
+        once = _updated(words, cells, repeats)
+        twice = _updated(once, cells, repeats)
+        n_rounds += 1
+        words = _extrapolated(words, once, twice) if n_rounds <= _LEAPING_ROUNDS else twice
+        moving = np.abs(twice - once).sum(axis=0) > limit
+        if 2 * np.count_nonzero(moving) <= len(active):
+            result[:, active] = twice
+            cells, repeats, words, limit, active = (
+                array.compress(moving, axis=-1) for array in (cells, repeats, words, limit, active)
+            )
+    return result
+
+
+def _updated(words: np.ndarray, cells: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    leaning = _exp_digamma(words)
+    scale = repeats / (np.einsum("kpr,kr->pr", cells, leaning) + _TINY)
+    return 1 / len(words) + leaning * np.einsum("kpr,pr->kr", cells, scale)
+
+
+def _extrapolated(words: np.ndarray, once: np.ndarray, twice: np.ndarray) -> np.ndarray:
+    step = once - words
+    bend = twice - once - step
+    leap = np.sqrt((step * step).sum(axis=0) / ((bend * bend).sum(axis=0) + 1e-12))
+    leap = leap.clip(1, _LONGEST_LEAP)
+    return np.maximum(words + leap * (2 * step + leap * bend), (twice / 2).clip(1 / len(words)))
+
+
+def _affinities(masses: np.ndarray) -> np.ndarray:
+    """A row per topic of exp(E[log p(term)]), scaled so that each term's largest is 1."""
+    odds = _exp_digamma(masses) / _exp_digamma(masses.sum(axis=0))
+    return np.ascontiguousarray(odds.T / odds.max(axis=1), np.float32)
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """exp(digamma(x)) to five digits: the asymptotic series at x + 3, stepped back down."""
+    z = x + 2.5
+    series = z + (1 / 24 - 37 / 5760 / (z * z)) / z
+    return series * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))
+
+
 def _rank_terms(masses: np.ndarray) -> np.ndarray:
     """Each topic's terms by their term score (Blei and Lafferty, 2009). ``masses`` has term rows.
 

@@ -16,7 +16,7 @@ from lodgelex.models.latent import fit_latent_space
 from lodgelex.models.ml_input import ml_input
 from lodgelex.models.regression import fit_logistic, fit_score_model
 from lodgelex.models.svd import truncated_svd
-from lodgelex.models.topics import discover_topics
+from lodgelex.models.topics import _expected_counts, discover_topics
 from lodgelex.operators.features import review_features
 from lodgelex.operators.tfidf import fit_tfidf
 from lodgelex.plans.training import classify_reviews, fit_classifier, train_for_serving
@@ -364,3 +364,18 @@ def test_embeddings_tell_held_out_negative_reviews_from_positive_ones(spark, med
     probe = np.linalg.lstsq(points[::2], negative[::2])[0]
     guessed, truth = points[1::2] @ probe > negative.mean(), negative[1::2]
     assert (guessed[truth].mean() + (~guessed[~truth]).mean()) / 2 > 0.75
+
+
+def test_one_pass_of_the_topic_model_learns_from_every_review(spark):
+    words = [f"word{i:03d}" for i in range(100)]
+    texts = [" ".join([word] * (10 + 10 * i)) for i, word in enumerate(words)]
+    reviews = spark.createDataFrame(list(enumerate(texts)), "id bigint, clean_review string")
+    settings = VectorizerSettings(min_df=1, ngram_max=1)
+    topics = discover_topics(reviews.coalesce(2), "id", 2, settings=settings, n_passes=1)
+    assert bag(topics.mixtures, "round(shares[0] + shares[1], 9)") == {(1.0,): 100}
+    assert "MapInArrow" in plan_of(topics.mixtures) and "Exchange" not in plan_of(topics.mixtures)
+
+    counts = fit_tfidf(reviews, settings).count(reviews.coalesce(2)).select("features.*")
+    affinities = np.random.default_rng(0).uniform(0.1, 1, (2, 100)).astype(np.float32)
+    explained = _expected_counts(counts, affinities).sum(axis=1)
+    assert explained == pytest.approx(10 + 10 * np.arange(100), rel=1e-5)
