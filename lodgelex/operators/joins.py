@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelex.functions.sql import quoted
+from lodgelex.functions.sql import array_of, named, quoted
 from lodgelex.session import shuffle_width
 
 BROADCAST_LIMIT_BYTES = 64 << 20
@@ -20,6 +20,11 @@ ROWS_PER_SALT = 1_000_000
 # Only the busiest keys are salted. Any other holds less than one part in so many of the rows.
 MAX_SALTED_KEYS = 100_000
 
+# A Bloom filter is a table of pages of 64-bit words. At 16 bits a key it errs on about 1% of rows.
+FILTER_PAGE_WORDS = 16
+FILTER_PAGE_KEYS = 64
+MAX_FILTER_PAGES = BROADCAST_LIMIT_BYTES // (ROW_OVERHEAD_BYTES + 8 * FILTER_PAGE_WORDS)
+
 
 def can_broadcast(n_bytes: int) -> bool:
     """Whether that much data may be sent to every executor."""
@@ -84,6 +89,40 @@ def salted_join(
     return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def sieve(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], n_keys: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may be among the ``n_keys`` of ``table``, and all the others.
+
+    No row moves: the keys, which must have the same types on both sides, are broadcast as a Bloom
+    filter. More keys than its ``MAX_FILTER_PAGES`` are meant for only leave more rows in doubt.
+    """
+    n_pages = min(1 + n_keys // FILTER_PAGE_KEYS, MAX_FILTER_PAGES)
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+
+    def place(hashed: str) -> tuple[str, str, str]:
+        bits = (f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+        return (
+            f"shiftrightunsigned({hashed}, 32) % {n_pages}",
+            f"int(pmod(shiftright({hashed}, 18), {FILTER_PAGE_WORDS}))",
+            f"({' | '.join(bits)})",
+        )
+
+    page, word, mask = place("hash")
+    words = array_of(f"bit_or(if(word = {k}, mask, 0L))" for k in range(FILTER_PAGE_WORDS))
+    pages = F.broadcast(
+        table.selectExpr(f"{key_hash} AS hash")
+        .selectExpr("hash", f"{page} AS _page")
+        .repartition("_page")
+        .selectExpr("_page", f"{word} AS word", f"{mask} AS mask")
+        .groupBy("_page")
+        .agg(*named({"_words": words}))
+    )
+    page, word, mask = place(key_hash)
+    is_listed = F.expr(f"{page} = _page AND (_words[{word}] & {mask}) = {mask}")
+    return rows.join(pages, is_listed, "left_semi"), rows.join(pages, is_listed, "left_anti")
+
+
 def gather_by(rows: DataFrame, key: str, work_bytes: int) -> DataFrame:
     """Partition by a ``key`` with few rows each, ahead of work that swells them to ``work_bytes``.
 

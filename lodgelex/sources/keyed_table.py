@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgelex.errors import ColumnMismatchError
 from lodgelex.functions.sql import quoted
-from lodgelex.operators.joins import broadcast_if_small, table_bytes
+from lodgelex.operators.joins import can_broadcast, sieve, table_bytes
 from lodgelex.sources.tables import Commit, Part, StreamBatch, Table, column_types
 
 # Changes are compacted when this many batches of them wait.
@@ -109,13 +109,20 @@ class KeyedTable(Table):
     def _match_keys(
         self, rows: DataFrame, changes: Sequence[Part], commit: Commit, how: str
     ) -> DataFrame:
-        """Semi or anti join with the keys of ``changes``. A null key equals a null key."""
-        touched = self._scan(changes, commit).selectExpr(
+        """Semi or anti join with the keys of ``changes``. A null key equals a null key.
+
+        Keys that are too many to broadcast first sieve the rows, so that few others are shuffled.
+        """
+        changed = self._scan(changes, commit)
+        touched = changed.selectExpr(
             *(f"{quoted(key)} AS _touched_{i}" for i, key in enumerate(self.keys))
         )
         equal = " AND ".join(f"{quoted(key)} <=> _touched_{i}" for i, key in enumerate(self.keys))
-        n_bytes = sum(part.key_bytes for part in changes)
-        return rows.join(broadcast_if_small(touched, n_bytes), F.expr(equal), how)
+        if can_broadcast(sum(part.key_bytes for part in changes)):
+            return rows.join(F.broadcast(touched), F.expr(equal), how)
+        suspects, cleared = sieve(rows, changed, self.keys, sum(part.n_rows for part in changes))
+        matched = suspects.join(touched.hint("merge"), F.expr(equal), how)
+        return cleared.union(matched) if how == "left_anti" else matched
 
     def _compacted(self, state: Commit) -> Commit:
         """Fold the changes into one batch if they are few and no append lies between them."""

@@ -240,3 +240,18 @@ def test_repeats_that_no_merge_touched_survive_under_every_limit(
     table.merge(_counts(spark, {"z": 100}))
     twice = [("a", 1), (None, 1)] * 2
     assert bag(table.read()) == Counter([*twice, ("b", 12), ("b", 5), *(many | {"z": 106}).items()])
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_untouched_rows_stay_in_place_when_the_keys_are_too_many_to_broadcast(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], _summed)
+    start = Counter({None: 1, **{str(i): 1 for i in range(5_000)}})
+    change = Counter({None: 2, **{str(i): 2 for i in range(4_700, 5_200)}})
+    table.merge(_counts(spark, start))
+    table.merge(_counts(spark, change))
+    assert bag(table.read()) == Counter((start + change).items())
+    assert "LeftAnti, BuildRight" in plan_of(table.read())
+
+    suspects, cleared = joins.sieve(_counts(spark, start), _counts(spark, change), ["key"], 501)
+    assert 301 <= suspects.count() < 450
+    assert bag(suspects) + bag(cleared) == Counter(start.items())
