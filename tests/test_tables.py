@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
@@ -255,3 +256,9 @@ def test_untouched_rows_stay_in_place_when_the_keys_are_too_many_to_broadcast(sp
     suspects, cleared = joins.sieve(_counts(spark, start), _counts(spark, change), ["key"], 501)
     assert 301 <= suspects.count() < 450
     assert bag(suspects) + bag(cleared) == Counter(start.items())
+
+
+def test_parquet_parts_are_compressed_with_zstandard(spark, tmp_path):
+    Table(spark, str(tmp_path)).save(spark.range(10).coalesce(1))
+    (part,) = tmp_path.rglob("part-*.parquet")
+    assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
