@@ -262,3 +262,24 @@ def test_parquet_parts_are_compressed_with_zstandard(spark, tmp_path):
     Table(spark, str(tmp_path)).save(spark.range(10).coalesce(1))
     (part,) = tmp_path.rglob("part-*.parquet")
     assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
+
+
+def _edited_features(spark, workspace):
+    """A feature table of 100 old reviews, of which the last two are edited, and two new ones."""
+    table = workspace.feature_table()
+    table.save(spark.range(100).selectExpr("id AS review_id", "'old' AS clean_review"))
+    edits = spark.range(98, 102).selectExpr(
+        "id AS review_id",
+        "'new' AS clean_review",
+        "timestamp_seconds(id) AS written_at",
+        "id AS event_id",
+    )
+    table.merge(edits)
+    return table, edits
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_text_for_retraining_is_read_past_many_edits_without_moving_the_rest(spark, workspace):
+    texts = _edited_features(spark, workspace)[0].read().select("clean_review")
+    assert "LeftAnti, BuildRight" in plan_of(texts)
+    assert bag(texts) == {("old",): 98, ("new",): 4}
