@@ -22,7 +22,7 @@ class Workspace:
         self.root = root.rstrip("/")
         self.landed_headers = self._table("landing/headers")
         self.landed_records = self._table("landing/records")
-        self.interim = Table(spark, f"{self.root}/interim/features", Csv())
+        self.interim = Table(spark, f"{self.root}/interim/features", Csv(gzipped=True))
         self.typed_interim = self._table("interim/typed_features")
         self.quarantine = self._table("quarantine")
         self.serving = self._table("serving")

@@ -22,6 +22,8 @@ CSV_DIALECT = {
 # A CSV file with quoted line breaks cannot be split between tasks, so none is written longer.
 CSV_FILE_RECORDS = 200_000
 
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 SMALLEST_SPLIT_BYTES = 4 << 20
 ROW_GROUP_BYTES = 128 << 20
 
@@ -45,13 +47,16 @@ class Csv:
 
     CSV cannot tell null from empty text. Both read back as null, as do NaN and the missing marks.
     With ``verbatim_text`` text is never null instead, which suits text that was not null before.
+    A file is read by one task in any case, so writing it ``gzipped`` costs no parallelism.
     """
 
     verbatim_text: bool = False
+    gzipped: bool = False
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write to a folder that does not exist yet."""
         writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=CSV_FILE_RECORDS)
+        writer = writer.options(**_FAST_GZIP) if self.gzipped else writer
         writer.csv(folder, header=True, lineSep="\n", emptyValue="")
 
     def read(self, spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:

@@ -1,5 +1,6 @@
 """Committed tables, keyed tables and the database store."""
 
+import gzip
 import math
 import random
 from collections import Counter
@@ -283,3 +284,9 @@ def test_text_for_retraining_is_read_past_many_edits_without_moving_the_rest(spa
     texts = _edited_features(spark, workspace)[0].read().select("clean_review")
     assert "LeftAnti, BuildRight" in plan_of(texts)
     assert bag(texts) == {("old",): 98, ("new",): 4}
+
+
+def test_the_interim_layer_is_ordinary_gzipped_csv(spark, workspace):
+    workspace.interim.save(spark.range(2).selectExpr("id", "'a, b' AS text").coalesce(1))
+    (part,) = Path(workspace.interim.path).rglob("part-*.csv.gz")
+    assert gzip.decompress(part.read_bytes()) == b'id,text\n0,"a, b"\n1,"a, b"\n'
