@@ -290,3 +290,13 @@ def test_the_interim_layer_is_ordinary_gzipped_csv(spark, workspace):
     workspace.interim.save(spark.range(2).selectExpr("id", "'a, b' AS text").coalesce(1))
     (part,) = Path(workspace.interim.path).rglob("part-*.csv.gz")
     assert gzip.decompress(part.read_bytes()) == b'id,text\n0,"a, b"\n1,"a, b"\n'
+
+
+def test_a_compressed_interim_layer_loads_whole_beside_plain_parts(spark, workspace):
+    rows = spark.range(200).selectExpr("id", "repeat('a quiet\\nroom ', 50) AS text").coalesce(1)
+    Table(spark, workspace.interim.path, Csv()).save(rows)
+    workspace.interim.save(rows, "append")
+    assert bag(workspace.interim.read()) == bag(rows.union(rows))
+    files = Path(workspace.interim.path).rglob("part-*.csv*")
+    packed, plain = sorted(path.stat().st_size for path in files)
+    assert 4 * packed < plain
