@@ -300,3 +300,12 @@ def test_a_compressed_interim_layer_loads_whole_beside_plain_parts(spark, worksp
     files = Path(workspace.interim.path).rglob("part-*.csv*")
     packed, plain = sorted(path.stat().st_size for path in files)
     assert 4 * packed < plain
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_difference_after_many_edits_is_taken_from_sieved_rows(spark, workspace):
+    table, _ = _edited_features(spark, workspace)
+    changed = table.difference(table.commit(1), table.head(), ["clean_review"])
+    assert "LeftSemi, BuildRight" in plan_of(changed)
+    expected = [(98, "old", -1), (99, "old", -1), *((i, "new", 1) for i in range(98, 102))]
+    assert bag(changed) == Counter(expected)
