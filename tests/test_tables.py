@@ -309,3 +309,16 @@ def test_the_difference_after_many_edits_is_taken_from_sieved_rows(spark, worksp
     assert "LeftSemi, BuildRight" in plan_of(changed)
     expected = [(98, "old", -1), (99, "old", -1), *((i, "new", 1) for i in range(98, 102))]
     assert bag(changed) == Counter(expected)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_late_and_repeated_batches_change_nothing_in_a_sieved_table(spark, workspace):
+    table, edits = _edited_features(spark, workspace)
+    expected = bag(table.read())
+    older = edits.selectExpr(
+        "review_id", "'late' AS clean_review", "timestamp_seconds(0) AS written_at", "event_id"
+    )
+    table.merge(older)
+    table.merge(edits)
+    assert "LeftAnti, BuildRight" in plan_of(table.read())
+    assert bag(table.read()) == expected
