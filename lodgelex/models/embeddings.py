@@ -7,13 +7,16 @@ sharing a word. The text is read three times. The iterative part sees only the w
 whose size the vocabulary cap bounds.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lodgelex.functions import text, vectors
-from lodgelex.functions.sql import array_of, named
+from lodgelex.functions.sql import named
 from lodgelex.models.linear import TermMatrix
 from lodgelex.models.ml_input import check_model_size
 from lodgelex.models.svd import truncated_svd
@@ -25,6 +28,9 @@ from lodgelex.settings import VectorizerSettings
 # The span of the directions matters here and not each one, so a rough decomposition is enough.
 SVD_TOLERANCE = 0.3
 
+# A task gathers about this many pairs of words before it counts them and hands the counts on.
+POOL_PAIRS = 4 << 20
+
 
 @dataclass(frozen=True)
 class EmbeddingModel:
@@ -35,7 +41,7 @@ class EmbeddingModel:
 
     def embed(self, reviews: DataFrame, key: str) -> DataFrame:
         """Each review's ``embedding``: of length 1, or all zeros without a known word."""
-        sums = self.word_vectors.multiply(self.words.weights(reviews, [key]), [key], "sums")
+        sums = self.word_vectors.project(self.words.transform(reviews), key, "sums")
         return sums.selectExpr(key, f"{vectors.normalized('sums')} AS embedding")
 
 
@@ -63,17 +69,34 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 def _neighbour_counts(reviews: DataFrame, words: TfidfModel, window: int) -> DataFrame:
     """How often ``n`` each vocabulary ``word`` has each ``neighbour``, on either side."""
-    following = array_of(f"get(words, place + {step})" for step in range(1, window + 1))
-    pairs = (
-        reviews.selectExpr(f"{text.words('clean_review')} AS words")
-        .selectExpr("words", "posexplode_outer(words) AS (place, first_word)")
-        .selectExpr("first_word", f"explode({following}) AS second_word")
-        .groupBy("first_word", "second_word")
-        .count()
+    n_words, vocabulary = words.n_features, words.vocabulary.select("term_index", "term").toArrow()
+    terms = vocabulary.sort_by("term_index")["term"].combine_chunks()
+    shared = reviews.sparkSession.sparkContext.broadcast(terms)
+
+    def counted(codes: list[np.ndarray]) -> pa.RecordBatch:
+        distinct, counts = np.unique(np.concatenate(codes), return_counts=True)
+        sides = (side.astype(np.int32) for side in np.divmod(distinct, n_words))
+        return pa.record_batch([*sides, counts], ["first", "second", "count"])
+
+    def task_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = []
+        for batch in batches:
+            review = batch["words"].value_parent_indices().to_numpy()
+            found = pc.index_in(batch["words"].flatten(), value_set=shared.value)
+            number = found.fill_null(-1).to_numpy().astype(np.int64)
+            known = number >= 0
+            for step in range(1, window + 1):
+                paired = (review[:-step] == review[step:]) & known[:-step] & known[step:]
+                codes.append((number[:-step] * n_words + number[step:])[paired])
+                if sum(map(len, codes)) >= POOL_PAIRS:
+                    yield counted(codes)
+                    codes = []
+        if codes:
+            yield counted(codes)
+
+    pairs = reviews.selectExpr(f"{text.words('clean_review')} AS words").mapInArrow(
+        task_pairs, "first int, second int, count bigint"
     )
-    for side in ("first", "second"):
-        numbers = words.vocabulary.selectExpr(f"term AS {side}_word", f"int(term_index) AS {side}")
-        pairs = joins.lookup(pairs, numbers, [f"{side}_word"], words.n_bytes)
     return (
         pairs.selectExpr("stack(2, first, second, second, first) AS (word, neighbour)", "count")
         .groupBy("word", "neighbour")

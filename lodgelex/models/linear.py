@@ -1,11 +1,12 @@
 """Linear models as tables with a row per term, applied with a join and a sum."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from lodgelex.functions import vectors
 from lodgelex.functions.sql import aliased, array_of, literal, literals, named, rows_of
@@ -55,6 +56,42 @@ class TermMatrix:
             .agg(*named({output: f"CAST({array_of(sums)} AS array<double>)"}))
         )
 
+    def project(self, rows: DataFrame, key: str, output: str) -> DataFrame:
+        """What ``multiply`` gives for the vectors ``features``, and faster for a wide matrix.
+
+        A matrix that can be broadcast is applied to whole Arrow batches where they lie. Only the
+        keys are shuffled, unless some repeat and their products have to be added up.
+        """
+        if not joins.can_broadcast(self.n_bytes):
+            return self.multiply(vector_weights(rows, [key]), [key], output)
+        width, table = self.width, self.rows.toArrow()
+        matrix = np.zeros((width, self.n_terms))
+        cells = table["coefficients"].combine_chunks().flatten().to_numpy()
+        matrix[:, table["term_index"].to_numpy()] = cells.reshape(len(table), width).T
+        shared = rows.sparkSession.sparkContext.broadcast(matrix)
+
+        def task_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                lengths = batch["indices"].value_lengths().fill_null(0).to_numpy()
+                filled = np.flatnonzero(lengths)
+                starts = (np.cumsum(lengths) - lengths)[filled]
+                term = batch["indices"].flatten().to_numpy().astype(np.intp)
+                weight = batch["values"].flatten().to_numpy()
+                sums = np.zeros((len(batch), width))
+                for k, column in enumerate(shared.value):
+                    sums[filled, k] = np.add.reduceat(column.take(term) * weight, starts)
+                offsets = width * np.arange(len(batch) + 1, dtype=np.int32)
+                listed = pa.ListArray.from_arrays(offsets, sums.ravel())
+                yield pa.record_batch([batch.column(0), listed], [key, output])
+
+        entries = rows.selectExpr(key, "features.indices", "features.values")
+        schema = StructType([entries.schema[0]]).add(output, ArrayType(DoubleType()))
+        products = entries.mapInArrow(task_products, schema)
+        if rows.groupBy(key).agg(*named({"_copies": "count(*)"})).where("_copies > 1").isEmpty():
+            return products
+        totals = array_of(f"sum({output}[{k}])" for k in range(width))
+        return products.groupBy(key).agg(*named({output: f"CAST({totals} AS array<double>)"}))
+
 
 @dataclass(frozen=True)
 class LinearModel:

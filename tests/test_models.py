@@ -379,3 +379,17 @@ def test_one_pass_of_the_topic_model_learns_from_every_review(spark):
     affinities = np.random.default_rng(0).uniform(0.1, 1, (2, 100)).astype(np.float32)
     explained = _expected_counts(counts, affinities).sum(axis=1)
     assert explained == pytest.approx(10 + 10 * np.arange(100), rel=1e-5)
+
+
+def test_embedding_moves_no_vector_and_adds_up_repeated_keys(spark):
+    model = fit_embeddings(_two_subjects(spark), n_dimensions=2)
+    texts = [(0, "bed pillow"), (1, ""), (None, "egg"), (None, "duvet"), (0, "toast")]
+    reviews = spark.createDataFrame(texts, "id bigint, clean_review string")
+    distinct = spark.createDataFrame(texts[:3], reviews.schema)
+    assert "Exchange" not in plan_of(model.embed(distinct, "id"))
+
+    joined = model.word_vectors.multiply(model.words.weights(reviews, ["id"]), ["id"], "sums")
+    embedded = model.embed(reviews, "id").collect()
+    assert len(embedded) == 3
+    for key, sums in joined.collect():
+        assert np.allclose(np.linalg.norm(sums) * np.array(dict(embedded)[key]), sums)
