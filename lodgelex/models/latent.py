@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lodgelex.functions.sql import literals
-from lodgelex.models.linear import TermMatrix, vector_weights
+from lodgelex.models.linear import TermMatrix
 from lodgelex.models.svd import truncated_svd
 
 
@@ -18,7 +18,7 @@ class LatentSpace:
 
     def coordinates(self, vectors: DataFrame, key: str) -> DataFrame:
         """The array ``coordinates`` of each row's ``features`` along the directions."""
-        return self.directions.multiply(vector_weights(vectors, [key]), [key], "coordinates")
+        return self.directions.project(vectors, key, "coordinates")
 
     def loadings(self) -> DataFrame:
         """For each ``component`` from 1: its ``singular_value`` and each term's ``loading``."""

@@ -393,3 +393,10 @@ def test_embedding_moves_no_vector_and_adds_up_repeated_keys(spark):
     assert len(embedded) == 3
     for key, sums in joined.collect():
         assert np.allclose(np.linalg.norm(sums) * np.array(dict(embedded)[key]), sums)
+
+
+def test_latent_coordinates_are_computed_where_the_vectors_lie(spark):
+    vectors = _vectors(spark, np.eye(3)).localCheckpoint()
+    found = fit_latent_space(vectors, n_features=3).coordinates(vectors, "id")
+    assert "Exchange" not in plan_of(found)
+    assert [np.linalg.norm(row.coordinates) for row in found.collect()] == pytest.approx([1] * 3)
