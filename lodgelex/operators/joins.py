@@ -131,3 +131,10 @@ def gather_by(rows: DataFrame, key: str, work_bytes: int) -> DataFrame:
     """
     needed = math.ceil(work_bytes / WORK_BYTES_PER_TASK)
     return rows.repartition(max(needed, shuffle_width(rows.sparkSession)), key)
+
+
+def spread(rows: DataFrame, work_bytes: int) -> DataFrame:
+    """Deal rows out evenly if the ``work_bytes`` that they swell to need more tasks than cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(work_bytes / (WORK_BYTES_PER_TASK * cores))
+    return rows.repartition(waves * cores) if waves > 1 else rows

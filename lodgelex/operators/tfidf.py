@@ -18,6 +18,10 @@ from lodgelex.operators.ordering import largest_rows, number_rows
 from lodgelex.session import freeze, freeze_and_measure
 from lodgelex.settings import VectorizerSettings
 
+# What a row with a sparse vector takes when frozen, and what each non-zero entry adds to that.
+VECTOR_ROW_BYTES = 128
+VECTOR_ENTRY_BYTES = 12
+
 
 @dataclass(frozen=True)
 class TfidfModel:
@@ -42,6 +46,15 @@ class TfidfModel:
             )
         return self
 
+    def spread(self, corpus: DataFrame) -> DataFrame:
+        """Partition the ``corpus`` of this fit by the size that its vectors are going to have.
+
+        They take many times the room of the compressed text, by which Spark cut the input.
+        """
+        n_entries = self.vocabulary.selectExpr("coalesce(sum(df), 0)").first()[0]
+        n_bytes = VECTOR_ROW_BYTES * self.n_documents + VECTOR_ENTRY_BYTES * n_entries
+        return joins.spread(corpus, n_bytes)
+
     def transform(self, documents: DataFrame, column: str = "clean_review") -> DataFrame:
         """Add ``features``, each text's TF-IDF vector of length 1.
 

@@ -155,7 +155,8 @@ def cluster_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the reviews that have a vocabulary term into ten themes."""
     reviews = inputs.hotel_features(spark, data_dir)
     vectorizer = fit_tfidf(reviews)
-    return cluster_vectors(vectorizer.transform(reviews), "review_id", vectorizer.n_features)
+    vectors = vectorizer.transform(vectorizer.spread(reviews))
+    return cluster_vectors(vectors, "review_id", vectorizer.n_features)
 
 
 def latent_term_directions(spark: SparkSession, data_dir: str) -> DataFrame:

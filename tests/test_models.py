@@ -400,3 +400,26 @@ def test_latent_coordinates_are_computed_where_the_vectors_lie(spark):
     found = fit_latent_space(vectors, n_features=3).coordinates(vectors, "id")
     assert "Exchange" not in plan_of(found)
     assert [np.linalg.norm(row.coordinates) for row in found.collect()] == pytest.approx([1] * 3)
+
+
+@pytest.mark.parametrize(
+    ("query", "module"),
+    [
+        (learning.cluster_reviews, "clustering"),
+    ],
+)
+def test_no_task_of_a_fit_holds_more_vectors_than_its_share(
+    spark, medium_dir, monkeypatch, query, module
+):
+    share, task_bytes = 256 << 10, []
+
+    def measure_and_stop(vectors, *_):
+        entries = vectors.selectExpr("spark_partition_id() AS task", "size(features.indices) AS n")
+        task_bytes.extend(12 * n for _, n in entries.groupBy("task").sum("n").collect())
+        raise InterruptedError
+
+    monkeypatch.setattr("lodgelex.operators.joins.WORK_BYTES_PER_TASK", share)
+    monkeypatch.setattr(f"lodgelex.models.{module}.ml_input", measure_and_stop)
+    with pytest.raises(InterruptedError):
+        query(spark, medium_dir)
+    assert max(task_bytes) < 1.25 * share < sum(task_bytes) / 8
