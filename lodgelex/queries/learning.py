@@ -143,7 +143,8 @@ def predict_reviewer_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the score behind each incoming text, to which any label cuts can then be applied."""
     reviews = inputs.hotel_features(spark, data_dir)
     vectorizer = fit_tfidf(reviews)
-    model = regression.fit_score_model(vectorizer.transform(reviews), vectorizer.n_features)
+    vectors = vectorizer.transform(vectorizer.spread(reviews))
+    model = regression.fit_score_model(vectors, vectorizer.n_features)
     events = inputs.event_features(spark, data_dir).selectExpr(
         "event_id", f"{labels.valid_score(SCORE)} AS valid_score", "clean_review"
     )

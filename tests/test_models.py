@@ -406,6 +406,7 @@ def test_latent_coordinates_are_computed_where_the_vectors_lie(spark):
     ("query", "module"),
     [
         (learning.cluster_reviews, "clustering"),
+        (learning.predict_reviewer_score, "regression"),
     ],
 )
 def test_no_task_of_a_fit_holds_more_vectors_than_its_share(
