@@ -88,6 +88,7 @@ def train_for_serving(
 ) -> None:
     """Store a vectorizer fitted on all reviews and a classifier trained on all labelled ones."""
     corpus, vectorizer = fit_and_keep_corpus(text_and_label(features), version)
+    corpus = vectorizer.spread(corpus) if kind == "logistic" else corpus
     version.save_model(fit_classifier(vectorizer.transform(corpus), vectorizer.n_features, kind))
 
 

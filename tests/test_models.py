@@ -407,6 +407,7 @@ def test_latent_coordinates_are_computed_where_the_vectors_lie(spark):
     [
         (learning.cluster_reviews, "clustering"),
         (learning.predict_reviewer_score, "regression"),
+        (learning.fit_logistic_model, "regression"),
     ],
 )
 def test_no_task_of_a_fit_holds_more_vectors_than_its_share(
