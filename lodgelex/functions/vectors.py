@@ -41,6 +41,19 @@ def normalized(values: str) -> str:
     return f"aggregate({values}, 0D, (total, x) -> total + x * x, total -> {scaled})"
 
 
+def factored_vector(size: int, indices: str, weights: str) -> str:
+    """A sparse vector of length 1, held as its positive ``weights`` and their ``norm``."""
+    parts = {"size": str(size), "indices": indices, "weights": weights, "norm": norm(weights)}
+    return struct_of(parts)
+
+
+def unit_vector(factored: str) -> str:
+    """The sparse vector that a factored one stands for."""
+    values = f"transform({factored}.weights, x -> x / {factored}.norm)"
+    parts = {part: f"{factored}.{part}" for part in ("size", "indices")}
+    return struct_of({**parts, "values": values})
+
+
 def entries(vector: str, value: str = "weight") -> str:
     """A generator of ``(term_index, value)``. An all-zero vector gives one row of nulls."""
     return f"inline_outer(arrays_zip({vector}.indices, {vector}.values)) AS (term_index, {value})"

@@ -55,12 +55,19 @@ class TfidfModel:
         n_bytes = VECTOR_ROW_BYTES * self.n_documents + VECTOR_ENTRY_BYTES * n_entries
         return joins.spread(corpus, n_bytes)
 
-    def transform(self, documents: DataFrame, column: str = "clean_review") -> DataFrame:
+    def transform(
+        self, documents: DataFrame, column: str = "clean_review", factored: bool = False
+    ) -> DataFrame:
         """Add ``features``, each text's TF-IDF vector of length 1.
 
         Unknown terms are ignored, and a text without a known term gets the all-zero vector.
+        ``factored`` gives the same vectors in the form that a ``VectorTable`` stores best.
         """
-        return with_unit_vector(self._weighed(documents, column), self.n_features)
+        weighed = self._weighed(documents, column)
+        if not factored:
+            return with_unit_vector(weighed, self.n_features)
+        vector = vectors.factored_vector(self.n_features, "_indices", "_weights")
+        return weighed.selectExpr("* EXCEPT (_indices, _weights)", f"{vector} AS features")
 
     def count(self, documents: DataFrame, column: str = "clean_review") -> DataFrame:
         """Add ``features``, each text's vector of plain term counts."""

@@ -50,7 +50,7 @@ def store_vectors(table: KeyedTable, version: Version) -> DataFrame:
     state = table.commit(version.vectorizer.head().properties["table_commit"])
     reviews = table.read(state)
     identity = [name for name in (*table.keys_of(state), "event_id") if name in reviews.columns]
-    vectors = version.load_vectorizer().transform(text_and_label(reviews, *identity))
+    vectors = version.load_vectorizer().transform(text_and_label(reviews, *identity), factored=True)
     labelled = vectors.selectExpr("*", f"{literal(version.label)} AS model_version")
     version.vectors.save(labelled, properties=version.lineage())
     return version.vectors.read()

@@ -54,7 +54,7 @@ def split_features(
         reviews = freeze(with_review_keys(reviews, reviews.columns).drop("copy_no", "n_copies"))
     sides = with_stratified_split(reviews, _key_of(reviews), settings)
     train = sides.where("split = 'train'").drop("split")
-    version.train_split.save(train, properties={"split": asdict(settings), **(properties or {})})
+    version.save_split(train, {"split": asdict(settings), **(properties or {})})
     return sides
 
 
@@ -81,7 +81,7 @@ def vectorize(
     """Split stored features, fit on the train side, and store the vectors of both sides."""
     sides, model = split_and_fit(features, version, settings, properties)
     stamp = {**version.lineage(), **(properties or {})}
-    version.vectors.save(model.transform(sides), properties=stamp)
+    version.vectors.save(model.transform(sides, factored=True), properties=stamp)
     result = load_vectors(version)
     logger.info(
         "train matrix %s, test matrix %s, vocabulary of %d terms",

@@ -6,10 +6,10 @@ refuses any other.
 """
 
 from collections.abc import Mapping
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lodgelex.errors import VersionMismatchError
 from lodgelex.models.linear import LinearModel, TermMatrix
@@ -17,9 +17,13 @@ from lodgelex.operators.tfidf import TfidfModel
 from lodgelex.settings import ReviewRules, VectorizerSettings
 from lodgelex.sources.formats import Csv
 from lodgelex.sources.tables import Commit, Table
+from lodgelex.sources.vector_table import VectorTable
 
 CLASSIFIER = "classifier"
 
+# A train split of up to this many rows stays plain text, to be opened by hand.
+MAX_PLAIN_SPLIT_ROWS = 100_000
+
 
 class Scorer(NamedTuple):
     """A linear model with the vectorizer that it was trained behind."""
@@ -40,7 +44,7 @@ class Version:
         self.train_split = Table(spark, f"{path}/train_split", Csv(verbatim_text=True))
         self.term_statistics = self.table("term_statistics")
         self.vectorizer = self.table("vectorizer")
-        self.vectors = self.table("vectors")
+        self.vectors = VectorTable(spark, f"{path}/vectors")
 
     def table(self, name: str) -> Table:
         """A table that belongs to this version."""
@@ -50,6 +54,12 @@ class Version:
         """The rules recorded with the train split. New text is cleaned by them for its models."""
         return ReviewRules(**(self.train_split.latest() or Commit()).properties.get("rules", {}))
 
+    def save_split(self, train: DataFrame, properties: Mapping[str, Any]) -> None:
+        """Store the train side of a split as CSV, which is gzipped if it is long."""
+        is_long = train.count() > MAX_PLAIN_SPLIT_ROWS
+        file_format = replace(self.train_split.file_format, gzipped=is_long)
+        Table(self.spark, self.train_split.path, file_format).save(train, properties=properties)
+
     def save_vectorizer(
         self,
         model: TfidfModel,
