@@ -65,19 +65,18 @@ class FeatureTable(KeyedTable):
         self.require_key("review_id", "edits")
         return super().merge(self._with_marker_column(rows), batch)
 
-    def read(self, commit: Commit | None = None) -> DataFrame:
-        """The reviews that are not deleted, in the newest state or the given one."""
-        rows = super().read(commit)
-        if DELETED not in rows.columns:
-            return rows
-        return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
-
     def relabel(self, cuts: LabelCuts) -> int:
         """Replace the table by itself with new sentiments. Nothing is read from raw."""
         commit = self.head()
         traits = {**commit.traits, "cuts": asdict(cuts)}
         return self.save(with_sentiment(self._merged(commit), cuts), traits=traits)
 
+    def _shown(self, merged: DataFrame) -> DataFrame:
+        """The reviews that are not deleted."""
+        if DELETED not in merged.columns:
+            return merged
+        return merged.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+
     def _with_marker_column(self, rows: DataFrame) -> DataFrame:
         commit = self.latest()
         if commit and DELETED in commit.schema.names and DELETED not in rows.columns:

@@ -61,7 +61,7 @@ class KeyedTable(Table):
 
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The current rows, in the newest state or the given one."""
-        return self._merged(commit or self.head())
+        return self._shown(self._merged(commit or self.head()))
 
     def keys_of(self, commit: Commit) -> Sequence[str]:
         """The columns that tell the rows of a state apart."""
@@ -81,7 +81,10 @@ class KeyedTable(Table):
             before, after = before.limit(0), self.read(replace(new, parts=appended, changes=()))
         elif merged and new.parts == old.parts:
             before = self._match_keys(before, merged, new, "left_semi")
-            after = self._match_keys(after, merged, new, "left_semi")
+            if old.changes:
+                after = self._match_keys(after, merged, new, "left_semi")
+            else:
+                after = self._shown(self._merged(new, only_changed=True))
         lost, gained = (
             rows.select(*compared, F.lit(sign).alias("delta"))
             for rows, sign in ((before, -1), (after, 1))
@@ -89,7 +92,11 @@ class KeyedTable(Table):
         net = lost.union(gained).groupBy(*compared).agg(F.expr("sum(delta) AS delta"))
         return net.where("delta <> 0")
 
-    def _merged(self, commit: Commit) -> DataFrame:
+    def _shown(self, merged: DataFrame) -> DataFrame:
+        """What a reader sees of merged rows."""
+        return merged
+
+    def _merged(self, commit: Commit, only_changed: bool = False) -> DataFrame:
         if not commit.changes:
             return self._scan(commit.parts, commit)
         by_later_changes: dict[tuple[Part, ...], list[Part]] = {}
@@ -104,7 +111,7 @@ class KeyedTable(Table):
                 stored = self._match_keys(stored, later, commit, "left_anti")
             untouched.append(stored)
         combined = self.combine(reduce(DataFrame.unionByName, contested))
-        return reduce(DataFrame.unionByName, [*untouched, combined])
+        return combined if only_changed else reduce(DataFrame.unionByName, [*untouched, combined])
 
     def _match_keys(
         self, rows: DataFrame, changes: Sequence[Part], commit: Commit, how: str

@@ -322,3 +322,17 @@ def test_late_and_repeated_batches_change_nothing_in_a_sieved_table(spark, works
     table.merge(edits)
     assert "LeftAnti, BuildRight" in plan_of(table.read())
     assert bag(table.read()) == expected
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_difference_after_first_edits_leaves_untouched_rows_out(spark, workspace):
+    table, edits = _edited_features(spark, workspace)
+    later = ["* EXCEPT (event_id)", "event_id + 1000 AS event_id", "true AS is_deleted"]
+    table.merge(edits.where("review_id IN (99, 100)").selectExpr(*later))
+
+    changed = table.difference(table.commit(1), table.head(), ["clean_review"])
+    assert "LeftAnti" not in plan_of(changed)
+    expected = [(98, "old", -1), (99, "old", -1), (98, "new", 1), (101, "new", 1)]
+    assert bag(changed) == Counter(expected)
+    since_edits = table.difference(table.commit(2), table.head(), ["clean_review"])
+    assert bag(since_edits) == Counter([(99, "new", -1), (100, "new", -1)])
