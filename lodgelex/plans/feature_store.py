@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from lodgelex.functions import dates
 from lodgelex.operators.column_contracts import DEFAULT_KEYS
-from lodgelex.operators.edits import edit_columns
+from lodgelex.operators.edits import edit_columns, latest_edits
 from lodgelex.operators.features import review_features
 from lodgelex.operators.keys import with_review_keys
 from lodgelex.operators.validation import with_failure_reasons
@@ -99,9 +99,10 @@ def merge_edits(
 ) -> int:
     """Insert, replace and delete reviews as the feed says; return how many reviews it names.
 
-    The newest event wins whenever it arrives, so a batch may come late or come again.
+    The newest event wins whenever it arrives, so a batch may come late or come again. Finding it
+    takes a shuffle, so that is done before features hold the text four times over.
     """
-    return table.merge(review_features(edit_columns(feed), cuts, rules=rules))
+    return table.merge(review_features(latest_edits(edit_columns(feed)), cuts, rules=rules))
 
 
 def merge_backlog(

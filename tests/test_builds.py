@@ -216,6 +216,24 @@ def test_late_and_repeated_batches_of_edits_change_nothing(spark, workspace):
     assert set(edited) == {(0, "newest", None), (1, "undated", None), (99, "added", None)}
 
 
+def test_a_merge_shuffles_raw_edits_and_no_features(spark, workspace, monkeypatch):
+    table, plans = workspace.feature_table(), []
+    table.save(review_features(_raw(spark)))
+    write = table._write
+
+    def watched(rows, *arguments, **measures):
+        plans.append(plan_of(rows))
+        return write(rows, *arguments, **measures)
+
+    monkeypatch.setattr(table, "_write", watched)
+    feed = _edits(spark, [(1, 0, 1, "Older!"), (2, 0, 2, "Newer!"), (2, 0, 2, "Newer!")])
+    assert feature_store.merge_edits(table, feed) == 1
+
+    after_shuffle, before_shuffle = plans[0].split("Exchange")
+    assert "clean_review" in after_shuffle and "clean_review" not in before_shuffle
+    assert bag(table.read().where("review_id = 0"), "clean_review") == {("newer",): 1}
+
+
 def test_a_refresh_equals_a_fresh_fit_and_reads_only_changed_text(spark, workspace):
     table, settings = workspace.feature_table(), VectorizerSettings(min_df=2)
     v1, v2, v3 = (workspace.version(label) for label in ("v1", "v2", "v3"))
