@@ -182,6 +182,21 @@ def test_a_stream_on_a_cluster_must_be_given_its_partitions(untuned_cluster, wor
     assert state_partitions("chosen") == 3
 
 
+def test_a_stream_reserves_no_disk_for_state_that_it_does_not_have(spark, workspace, tmp_path):
+    setting, seen = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate", []
+    spark.range(3).selectExpr("id AS event_id").write.parquet(str(tmp_path / "inbox"))
+    events = read_feed(spark, str(tmp_path / "inbox")).select("event_id").dropDuplicates()
+
+    def watched(new):
+        seen.append(new.sparkSession.conf.get(setting, None))
+        return new
+
+    table, run = workspace.output("events"), StreamRun(str(tmp_path / "checkpoint"))
+    runner.append_stream(events, watched, table, run).awaitTermination()
+    assert seen == ["false"] and spark.conf.get(setting, None) is None
+    assert table.head().n_rows == 3
+
+
 @pytest.mark.parametrize(
     "query",
     [
