@@ -76,10 +76,12 @@ def is_plain_line(line: str) -> str:
     """Whether the text between two line feeds is empty or one record that a line reader hands on.
 
     Spark's reader would skip a line of white space, and takes the first two control characters for
-    marks.
+    marks. Each pattern is tried only on lines that a plain search for its characters leaves open.
     """
     odd = literal(r"\r(?!\z)|[\x00\x01]|\A(?!\r)[\x00-\x20]++\z")
-    return f"(NOT {line} RLIKE {odd} AND NOT {ends_in_quotes(line)})"
+    has_quote, *has_mark = (f"contains({line}, chr({ord(it)}))" for it in '"\r\x00\x01')
+    is_odd = f"({' OR '.join(has_mark)} OR ascii({line}) <= 32) AND {line} RLIKE {odd}"
+    return f"(NOT ({is_odd}) AND NOT ({has_quote} AND {ends_in_quotes(line)}))"
 
 
 def records(text: str) -> str:

@@ -16,6 +16,8 @@ WORD_PATTERN = r"[\p{L}\p{N}_]{2,}"
 # A run of non-letters other than a single space. Most gaps are one, and need no replacing.
 _UNTIDY_GAP = "[^a-z](?:[^a-z]++|(?<! ))"
 
+_CLEANED = r"\A[a-z ]*+\z"
+
 
 def stripped(text: str) -> str:
     """The text without outer white space."""
@@ -76,6 +78,15 @@ def words(text: str) -> str:
     return f"regexp_extract_all(lower(coalesce({text}, '')), {literal(WORD_PATTERN)}, 0)"
 
 
+def spaced_words(text: str) -> str:
+    """Text whose pieces of two or more bytes between spaces are the ``words`` of ``text``.
+
+    Cleaned text is such already, and so is spared the search for words.
+    """
+    is_cleaned = f"{text} RLIKE {literal(_CLEANED)}"
+    return f"if({is_cleaned}, {text}, array_join({words(text)}, ' '))"
+
+
 def ngrams(word_array: str, n: int) -> str:
     """Every ``n`` consecutive words, joined by spaces.
 

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from lodgelex.functions.sql import aliased, struct_of
 
+FACTORED_TYPE = "struct<size: int, indices: array<int>, weights: array<double>, norm: double>"
+
 
 def idf(df: str, n_documents: str) -> str:
     """Smoothed inverse document frequency. A term that is in every document still weighs 1."""

@@ -5,11 +5,13 @@ adds an is-not-empty filter, and pushing that down tokenizes every text two more
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from lodgelex.functions import text
 from lodgelex.functions.sql import aliased, named, rows_of
+from lodgelex.operators.term_batches import partial_statistics
 
 # The term of no words. It occurs once in every document, so its ``df`` is the size of the corpus,
 # and statistics can be stored, added and subtracted without a separate document count.
@@ -71,7 +73,14 @@ def term_statistics(
     """For each ``term``, the documents ``df`` that hold it and its occurrences ``cf``.
 
     The empty term is among them. A document counts ``copies`` times, which may be negative.
+    Without groups, each Arrow batch is counted at once and Spark adds the batches up.
     """
+    if not by:
+        values = {"text": text.spaced_words(column), "copies": f"bigint({copies})"}
+        counts = documents.selectExpr(*aliased(values)).mapInArrow(
+            partial(partial_statistics, ngram_max=ngram_max), "term string, df bigint, cf bigint"
+        )
+        return add_statistics(counts)
     words = documents.selectExpr(*by, f"{copies} AS copies", f"{text.words(column)} AS words")
     return word_run_statistics(words, ngram_max, by)
 

@@ -5,16 +5,18 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelex.errors import EmptyVocabularyError
-from lodgelex.functions import vectors
+from lodgelex.functions import text, vectors
 from lodgelex.functions.sql import literal
 from lodgelex.operators import joins, terms
 from lodgelex.operators.ordering import largest_rows, number_rows
+from lodgelex.operators.term_batches import factored_vectors
 from lodgelex.session import freeze, freeze_and_measure
 from lodgelex.settings import VectorizerSettings
 
@@ -22,6 +24,9 @@ from lodgelex.settings import VectorizerSettings
 VECTOR_ROW_BYTES = 128
 VECTOR_ENTRY_BYTES = 12
 
+# The logarithms of counts up to this are Spark's own; numpy's may differ in the last bit.
+TABULATED_COUNTS = 1_000
+
 
 @dataclass(frozen=True)
 class TfidfModel:
@@ -61,8 +66,11 @@ class TfidfModel:
         """Add ``features``, each text's TF-IDF vector of length 1.
 
         Unknown terms are ignored, and a text without a known term gets the all-zero vector.
-        ``factored`` gives the same vectors in the form that a ``VectorTable`` stores best.
+        ``factored`` gives the same vectors in the form that a ``VectorTable`` stores best. As that
+        is meant for a whole corpus, it is worked out on Arrow batches, which takes Python workers.
         """
+        if factored and self._fits_in_tasks:
+            return documents.withColumn("features", self._factored_in_batches(column))
         weighed = self._weighed(documents, column)
         if not factored:
             return with_unit_vector(weighed, self.n_features)
@@ -105,16 +113,35 @@ class TfidfModel:
         return with_raw_weights(self._counted(documents, column), self.settings.sublinear_tf)
 
     def _counted(self, documents: DataFrame, column: str) -> DataFrame:
-        if not (self.n_features and joins.can_broadcast(self.n_bytes)):
+        if not self._fits_in_tasks:
             return self._counted_by_join(documents, column)
         counter, scaler = self._row_stages
         with_terms = terms.with_terms(documents, column, self.settings.ngram_max, "_terms")
         return with_scaled_counts(counter.transform(with_terms).drop("_terms"), scaler)
 
+    def _factored_in_batches(self, column: str) -> Column:
+        table, ngram_max, logs = self._local_vocabulary, self.settings.ngram_max, None
+        if self.settings.sublinear_tf:
+            listing = f"SELECT transform(sequence(1, {TABULATED_COUNTS}), tf -> ln(tf))"
+            logs = np.array(self.vocabulary.sparkSession.sql(listing).first()[0])
+
+        @F.arrow_udf(vectors.FACTORED_TYPE)
+        def factored(texts: pa.Array) -> pa.Array:
+            return factored_vectors(texts, table, ngram_max, logs)
+
+        return factored(F.expr(text.spaced_words(column)))
+
+    @property
+    def _fits_in_tasks(self) -> bool:
+        return self.n_features > 0 and joins.can_broadcast(self.n_bytes)
+
+    @cached_property
+    def _local_vocabulary(self) -> pa.Table:
+        return self.vocabulary.select("term_index", "term", "idf").toArrow().sort_by("term_index")
+
     @cached_property
     def _row_stages(self) -> tuple[CountVectorizerModel, ElementwiseProduct]:
-        table = self.vocabulary.selectExpr("term_index", "term", "idf").toArrow()
-        table = table.sort_by("term_index")
+        table = self._local_vocabulary
         # ``from_vocabulary`` makes one call to the JVM per term, which takes many seconds.
         jvm = self.vocabulary.sparkSession._jvm
         lines = getattr(jvm, "java.util.regex.Pattern").compile("\n")
