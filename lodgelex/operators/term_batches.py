tfidf_fit_transform: count words first, so tasks hold fewer phrases

Symptom: Fitting on long, varied text spills, because each reading task keeps a table of every word pair in its split.
Evidence: On 0.51 GB in 16 MB splits that table took 352 MB a task and still sent 74.8 million rows to the shuffle. Splits that small show no spill, before or after.
Fix: Count words first, then only the phrases whose words are frequent enough for the vocabulary, and sum those after the shuffle. The model is the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2045 -> 1966 s, shuffle 1.92 -> 2.04 GB, spill 0.50 -> 0.00 GB, read 3.37 -> 4.33 GB, longest task 114 -> 68 s, peak JVM execution memory of a task 1208 -> 185 MB; at 6 GB of input CPU 11613 -> 9550 s, shuffle 9.40 -> 12.15 GB, spill 10.87 -> 0.00 GB, read 20.51 -> 26.37 GB, longest task 161 -> 88 s, peak JVM execution memory of a task 885 -> 101 MB; with hot keys, at 1 GB of input CPU 640 -> 664 s, shuffle 0.43 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.88 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 235 -> 101 MB.

@@ -63,6 +63,20 @@ def partial_statistics(
             yield pa.record_batch({"term": with_empty_term, "df": df, "cf": cf})
 
 
+def partial_phrase_statistics(
+    batches: Iterator[pa.RecordBatch], ngram_max: int, words: pa.Array
+) -> Iterator[pa.RecordBatch]:
+    """``partial_statistics`` of the empty term and of the phrases made only of ``words``."""
+    for counted in partial_statistics(batches, ngram_max):
+        phrases = counted.filter(pc.match_substring(counted["term"], " "))
+        pieces = pc.split_pattern(phrases["term"], " ")
+        is_unlisted = pc.invert(pc.is_in(pieces.flatten(), value_set=words))
+        wanted = np.ones(len(phrases), bool)
+        wanted[pc.list_parent_indices(pieces).filter(is_unlisted).to_numpy()] = False
+        yield phrases.filter(wanted)
+        yield counted.filter(pc.equal(counted["term"], ""))
+
+
 def _slices(texts: pa.Array) -> list[slice]:
     filled = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
     cuts = (np.flatnonzero(np.diff(filled)) + 1).tolist()

@@ -7,11 +7,12 @@ adds an is-not-empty filter, and pushing that down tokenizes every text two more
 from collections.abc import Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lodgelex.functions import text
 from lodgelex.functions.sql import aliased, named, rows_of
-from lodgelex.operators.term_batches import partial_statistics
+from lodgelex.operators.term_batches import partial_phrase_statistics, partial_statistics
 
 # The term of no words. It occurs once in every document, so its ``df`` is the size of the corpus,
 # and statistics can be stored, added and subtracted without a separate document count.
@@ -85,6 +86,22 @@ def term_statistics(
     return word_run_statistics(words, ngram_max, by)
 
 
+def phrase_statistics(
+    documents: DataFrame, column: str, ngram_max: int, words: pa.Array
+) -> DataFrame:
+    """``term_statistics`` of the empty term and of the phrases of two or more ``words``.
+
+    Most phrases seldom repeat, so a task that summed them would hold a table that grows with its
+    text. The counts of each slice go straight to the shuffle; a common phrase is one row a slice.
+    """
+    texts = documents.selectExpr(f"{text.spaced_words(column)} AS text", "1L AS copies")
+    counts = texts.mapInArrow(
+        partial(partial_phrase_statistics, ngram_max=ngram_max, words=words),
+        "term string, df bigint, cf bigint",
+    )
+    return add_statistics(counts.repartition("term"))
+
+
 def word_run_statistics(documents: DataFrame, ngram_max: int, by: Sequence[str] = ()) -> DataFrame:
     """``term_statistics`` for documents that already have ``words`` and ``copies``.
 

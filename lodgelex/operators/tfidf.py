@@ -1,7 +1,7 @@
 """Fitting a TF-IDF vocabulary and turning text into sparse vectors with it."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -177,6 +177,33 @@ def fit_tfidf(
     return fit_statistics(terms.term_statistics(documents, column, settings.ngram_max), settings)
 
 
+def fit_tfidf_words_first(
+    documents: DataFrame,
+    settings: VectorizerSettings = VectorizerSettings(),
+    column: str = "clean_review",
+) -> TfidfModel:
+    """The model of ``fit_tfidf`` in two passes, for text with more phrases than a task can hold.
+
+    No phrase is more frequent than its words. So words are counted first, and then only the phrases
+    of those words that are frequent enough to be in the vocabulary themselves.
+    """
+    words = fit_tfidf(documents, replace(settings, ngram_max=1, max_features=None), column)
+    leading = most_frequent(
+        words.vocabulary, settings.vocabulary_size(words.n_features), words.n_features
+    )
+    # Words that tie with the last leading one stay, as a phrase of theirs could win that tie.
+    least = leading.selectExpr("coalesce(min(cf), 0)").first()[0]
+    contenders, size = freeze_and_measure(
+        words.vocabulary.where(f"cf >= {least}").select("term", "df", "cf"),
+        n_bytes=joins.table_bytes("term"),
+    )
+    if not joins.can_broadcast(size["n_bytes"]):
+        return fit_tfidf(documents, settings, column)
+    listed = contenders.select("term").toArrow()["term"].combine_chunks()
+    phrases = terms.phrase_statistics(documents, column, settings.ngram_max, listed)
+    return fit_statistics(contenders.unionByName(phrases), settings)
+
+
 def fit_statistics(statistics: DataFrame, settings: VectorizerSettings) -> TfidfModel:
     """Fit on the unpruned term statistics of a corpus."""
     frequent = terms.is_frequent(settings.min_df)

@@ -6,7 +6,7 @@ from lodgelex.functions import vectors
 from lodgelex.operators import terms
 from lodgelex.operators.features import with_clean_review
 from lodgelex.operators.hashed import fit_hashed_tfidf
-from lodgelex.operators.tfidf import fit_tfidf
+from lodgelex.operators.tfidf import fit_tfidf, fit_tfidf_words_first
 from lodgelex.plans.vectorize import fit_on_corpus
 from lodgelex.queries import inputs
 from lodgelex.queries import sql_parts as sql
@@ -121,7 +121,8 @@ def tfidf_fit_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on ``documents`` and store a sparse vector for each; return what those vectors hold."""
     documents = with_clean_review(inputs.text_table(spark, data_dir, "documents"), "text")
     stored = inputs.new_workspace(spark).output("document_vectors")
-    stored.save(fit_tfidf(documents).transform(documents).selectExpr("doc_id", "features"))
+    model = fit_tfidf_words_first(documents)
+    stored.save(model.transform(documents).selectExpr("doc_id", "features"))
     return stored.read().selectExpr("doc_id", *vectors.summary("features"))
 
 

@@ -2,11 +2,12 @@
 
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 
 from lodgelex.functions.vectors import unit_vector
 from lodgelex.operators import term_batches, terms
-from lodgelex.operators.tfidf import fit_tfidf
+from lodgelex.operators.tfidf import fit_tfidf, fit_tfidf_words_first
 from lodgelex.settings import VectorizerSettings
 from tests.helpers import bag, plan_of, random_texts
 
@@ -45,3 +46,41 @@ def test_vectors_from_batches_equal_those_from_rows_and_joins(documents, subline
     for key, vector in found:
         assert vector[:2] == expected[key][:2]
         assert vector.values == pytest.approx(expected[key].values, rel=1e-14, abs=0)
+
+
+def test_phrases_of_other_words_are_dropped_and_none_is_held_before_the_shuffle(documents):
+    words = ["bed", "view", "room", "東京"]
+    phrases = terms.phrase_statistics(documents, "clean_review", 3, pa.array(words))
+    after_shuffle, before_shuffle = plan_of(phrases).split("Exchange")
+    assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
+
+    counted = bag(terms.term_statistics(documents, "clean_review", 3))
+    expected = [row for row in counted if row[0] not in words and {*row[0].split()} <= {*words}]
+    assert sorted(bag(phrases).elements()) == sorted(expected)
+
+
+def _assert_words_first_fits_the_same(documents, settings):
+    expected, found = fit_tfidf(documents, settings), fit_tfidf_words_first(documents, settings)
+    assert bag(found.vocabulary) == bag(expected.vocabulary)
+    assert replace(found, vocabulary=None) == replace(expected, vocabulary=None)
+    return found
+
+
+@pytest.mark.parametrize("settings", [(8, 1, 3), (40, 5, 2), (None, 3, 1), (0, 1, 2), (9, 999, 2)])
+def test_counting_words_first_fits_the_same_on_null_odd_and_repeated_rows(documents, settings):
+    _assert_words_first_fits_the_same(documents.union(documents), VectorizerSettings(*settings))
+
+
+def test_counting_words_first_fits_the_same_on_no_rows(documents):
+    _assert_words_first_fits_the_same(documents.where("id < 0"), VectorizerSettings())
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_counting_words_first_fits_the_same_if_they_are_too_many_to_send(documents):
+    _assert_words_first_fits_the_same(documents, VectorizerSettings(8, 1))
+
+
+def test_a_phrase_wins_a_tie_that_one_of_its_words_loses(spark):
+    documents = spark.createDataFrame([("airy view",), ("bed",)], "clean_review string")
+    model = _assert_words_first_fits_the_same(documents, VectorizerSettings(2, 1))
+    assert set(bag(model.vocabulary, "term")) == {("airy",), ("airy view",)}
