@@ -1,6 +1,9 @@
 """Checking raw CSV deliveries file by file, and inferring their column types."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lodgelex.functions import fields
 from lodgelex.functions.sql import literals, named
@@ -39,14 +42,26 @@ def rejected_records(typed: DataFrame) -> DataFrame:
     )
 
 
+def with_overflows_as_zero(typed: DataFrame) -> DataFrame:
+    """Put 0 for a word count that is null only for being an integer beyond 64 bits."""
+    return typed.withColumns(
+        {it: F.expr(f"if(find_in_set('{it}', overflowed) > 0, 0L, {it})") for it in WORD_COUNTS}
+    )
+
+
 def delivery_verdicts(
-    headers: DataFrame, typed: DataFrame, rules: ReviewRules = ReviewRules()
+    headers: DataFrame,
+    typed: DataFrame,
+    rules: ReviewRules = ReviewRules(),
+    more_counts: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Pass or fail each file as a whole, with the counts behind the verdict.
 
     ``typed`` needs ``file_id``, ``rejected``, ``overflowed``, the word counts and the score. A file
-    that has only a good header passes.
+    that has only a good header passes. ``more_counts`` are further aggregates over its accepted
+    records, which have no say in the verdict.
     """
+    more_counts = more_counts or {}
     header_faults = {
         "n_missing_columns": f"max(size(array_except(array({literals(KEPT_COLUMNS)}), header)))",
         "n_unexpected_columns": (
@@ -55,16 +70,18 @@ def delivery_verdicts(
     }
     no_integer = (f"{it} IS NULL AND find_in_set('{it}', overflowed) = 0" for it in WORD_COUNTS)
     faults = {"n_bad_counts": f"count_if({' OR '.join(no_integer)})", **score_counts(rules)}
+    of_accepted = {**faults, **more_counts}
     record_counts = {
         "n_rows": "count_if(NOT rejected)",
         "n_rejected": "count_if(rejected)",
-        **{name: f"{count} FILTER (WHERE NOT rejected)" for name, count in faults.items()},
+        **{name: f"{count} FILTER (WHERE NOT rejected)" for name, count in of_accepted.items()},
     }
+    counts = ("n_rows", *_FAULTS, *more_counts)
     by_header = headers.groupBy("file_id").agg(*named(header_faults))
     by_record = typed.groupBy("file_id").agg(*named(record_counts))
     return (
         by_header.join(by_record, "file_id", "left")
-        .selectExpr("file_id", *(f"coalesce({n}, 0L) AS {n}" for n in ("n_rows", *_FAULTS)))
+        .selectExpr("file_id", *(f"coalesce({n}, 0L) AS {n}" for n in counts))
         .selectExpr("*", f"{' + '.join(_FAULTS)} = 0 AS passed")
     )
 

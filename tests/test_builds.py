@@ -10,8 +10,11 @@ from pathlib import Path
 import pytest
 
 from lodgelex.errors import DamagedTableError, TableExistsError, VersionMismatchError
+from lodgelex.operators.column_contracts import load_contract
+from lodgelex.operators.deliveries import accepted_records, delivery_verdicts
 from lodgelex.operators.features import review_features
 from lodgelex.operators.tfidf import fit_tfidf
+from lodgelex.operators.validation import all_checks, validation_report
 from lodgelex.plans import feature_store
 from lodgelex.plans import rebuild as rebuilding
 from lodgelex.plans.exports import build_export
@@ -21,7 +24,7 @@ from lodgelex.plans.releases import cut_version, restore_version
 from lodgelex.plans.vectorize import load_vectors, split_and_fit, split_features, vectorize
 from lodgelex.plans.workspace import Workspace
 from lodgelex.queries import builds, raw_files, store
-from lodgelex.schema import FEATURE_COLUMNS, SOURCE_SPELLING
+from lodgelex.schema import FEATURE_COLUMNS, SOURCE_SPELLING, WORD_COUNTS
 from lodgelex.settings import (
     BuildSettings,
     LabelCuts,
@@ -29,6 +32,7 @@ from lodgelex.settings import (
     SplitSettings,
     VectorizerSettings,
 )
+from lodgelex.sources.tables import Table
 from tests import plain
 from tests.helpers import (
     bag,
@@ -39,6 +43,7 @@ from tests.helpers import (
     raw_reviews,
     write_delivery,
 )
+from tests.odd_rows import KEPT_HEADER
 
 
 def _raw(spark, count=60, seed=0):
@@ -136,6 +141,57 @@ def test_a_stopped_build_resumes_and_ends_like_a_fresh_one(spark, workspace, tmp
     assert (resumed.n_rows, resumed.fingerprint) == (90, anew.fingerprint)
 
 
+def test_validation_scans_the_records_once_and_reports_on_passing_files(
+    workspace, tmp_path, monkeypatch
+):
+    # Deliveries with odd and faulty records, made up for the test.
+    odd = ["9,,,1,0", "9,,,1,0", "7,No Positive, ,1,0", f"3,bed,NA,{10**30},0"]
+    deliveries = {
+        "odd": odd,
+        "only_header": [],
+        "no_count": [*odd, "9,bed,view,,0"],
+        "surplus": [*odd, "9,bed,view,1,0,more"],
+    }
+    write_delivery(tmp_path / "raw" / "plain.csv")
+    for name, lines in deliveries.items():
+        (tmp_path / "raw" / f"{name}.csv").write_text("\n".join([KEPT_HEADER, *lines]) + "\n")
+    rebuild(workspace, str(tmp_path / "raw"))
+
+    scans, write = [], Table._write
+
+    def watched(table, rows, *arguments, **measures):
+        scans.extend(name for name in rows.inputFiles() if "/landing/records/" in name)
+        return write(table, rows, *arguments, **measures)
+
+    monkeypatch.setattr(Table, "_write", watched)
+    assert rebuild(workspace, str(tmp_path / "raw"))[1] == ("validate", "ran", 34)
+    assert set(Counter(scans).values()) == {1}
+
+    records = workspace.landed_records.read()
+    verdicts = delivery_verdicts(workspace.landed_headers.read(), records)
+    assert bag(workspace.file_verdicts.read()) == bag(verdicts)
+    passing = accepted_records(records).where("file_id IN ('odd.csv', 'plain.csv')")
+    features = review_features(passing.fillna(0, WORD_COUNTS))
+    report = validation_report(features, all_checks(features, keys=["file_id"]))
+    assert bag(workspace.validation_report.read()) == bag(report)
+
+
+def test_a_broken_contract_stops_a_build_whose_files_have_only_headers(workspace, tmp_path):
+    (tmp_path / "empty.csv").write_text(KEPT_HEADER + "\n")
+    contract = {**load_contract(), "stars": "float"}
+    with pytest.raises(BuildStoppedError, match="missing_column in stars"):
+        rebuild(workspace, str(tmp_path / "empty.csv"), contract=contract)
+    assert set(bag(workspace.validation_report.read(), "n_rows")) == {(None,), (0,)}
+
+
+def test_a_split_of_repeated_and_null_ids_is_stored_without_a_count(spark, workspace, monkeypatch):
+    raw = _raw(spark, 30).selectExpr("nullif(review_id, 7) AS review_id", "* EXCEPT (review_id)")
+    features, version = review_features(raw.union(raw)), workspace.version()
+    monkeypatch.setattr(type(features), "count", lambda _: pytest.fail("the rows were counted"))
+    sides = split_features(features, version)
+    assert bag(version.train_split.read()) == bag(sides.where("split = 'train'").drop("split"))
+
+
 def test_the_store_is_untouched_if_no_file_passes(spark, workspace, tmp_path):
     workspace.feature_table().save(review_features(_raw(spark)))
     before = file_states(Path(workspace.feature_table().path))
