apply_review_deletions: combine only the rows and columns that matter

Symptom: Refreshing the model and storing the vectors each scan the feature table twice and shuffle whole edited rows.
Evidence: 900,000 saved reviews were scanned five times, twice only to fetch rows that always lose to an edit. The query read 11,010,543 rows and shuffled 221 MB.
Fix: The table notes which reviews were saved before its first edit and leaves them out of the combining step. The refresh and the vectors combine only the columns that they use.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1544 -> 1419 s, shuffle 2.14 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 8.34 -> 4.59 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 180 -> 123 MB; at 6 GB of input CPU 8730 -> 6498 s, shuffle 12.57 -> 6.94 GB, spill 0.00 -> 0.00 GB, read 49.76 -> 27.20 GB, longest task 38 -> 40 s, peak JVM execution memory of a task 604 -> 336 MB; with hot keys, at 1 GB of input CPU 2082 -> 1437 s, shuffle 2.14 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 8.34 -> 4.59 GB, longest task 38 -> 29 s, peak JVM execution memory of a task 180 -> 123 MB.

@@ -1,20 +1,28 @@
 """The table of review features, which takes appends, edits and deletions."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lodgelex.errors import KeyMismatchError
-from lodgelex.operators.edits import DELETED, latest_edits
+from lodgelex.operators.edits import DELETED, EDIT_ORDER, latest_edits
 from lodgelex.operators.features import with_sentiment
 from lodgelex.schema import REVIEW_KEYS
+from lodgelex.session import measured
 from lodgelex.settings import LabelCuts
 from lodgelex.sources.keyed_table import KeyedTable
-from lodgelex.sources.tables import Commit, SaveMode, StreamBatch
+from lodgelex.sources.tables import Commit, Part, SaveMode, StreamBatch
+
+# Columns that an edit adds to, where it replaces all others.
+_TOTALS = ("n_events",)
+
+# The trait that names the first commit whose saved reviews might hold out against an edit.
+_CONTESTED_FROM = "contested_from"
 
 
 class FeatureTable(KeyedTable):
@@ -26,12 +34,21 @@ class FeatureTable(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ["review_id"], partial(latest_edits, totals=["n_events"]))
+        super().__init__(spark, path, ["review_id"], partial(latest_edits, totals=_TOTALS))
 
     def keys_of(self, commit: Commit) -> Sequence[str]:
         """The recorded key, if the rows have one."""
         return commit.traits.get("keys", self.keys)
 
+    def narrowed(self, commit: Commit, columns: Sequence[str]) -> Commit:
+        """The state with only its keys, ``columns`` and what decides between edits.
+
+        Edits are combined as whole rows, out of which Spark cannot prune a column by itself.
+        """
+        needed = (*columns, *self.keys, *self.keys_of(commit), *EDIT_ORDER, DELETED)
+        fields = [field for field in commit.schema if field.name.lower() in map(str.lower, needed)]
+        return replace(commit, columns=StructType(fields).jsonValue())
+
     def cuts(self) -> LabelCuts | None:
         """The cuts by which the table was labelled, if its writer recorded them."""
         recorded = self.head().traits.get("cuts")
@@ -71,6 +88,24 @@ class FeatureTable(KeyedTable):
         traits = {**commit.traits, "cuts": asdict(cuts)}
         return self.save(with_sentiment(self._merged(commit), cuts), traits=traits)
 
+    def _with_changes(self, previous: Commit, changes: DataFrame) -> Commit:
+        """Also note which reviews were saved before the table had any column of an event.
+
+        Those lose to every edit, unless one has neither time nor id and so ties with them.
+        """
+        unordered = " AND ".join(f"{column} IS NULL" for column in EDIT_ORDER)
+        observed, observation = measured(changes, n_unordered=f"count_if({unordered})")
+        state = super()._with_changes(previous, observed)
+        traits = dict(state.traits)
+        if observation.get["n_unordered"]:
+            traits.pop(_CONTESTED_FROM, None)
+        elif {*EDIT_ORDER, *_TOTALS}.isdisjoint(map(str.lower, previous.schema.names)):
+            traits[_CONTESTED_FROM] = previous.number + 1
+        return replace(state, traits=traits)
+
+    def _yields_to_changes(self, part: Part, commit: Commit) -> bool:
+        return part.commit < commit.traits.get(_CONTESTED_FROM, 0)
+
     def _shown(self, merged: DataFrame) -> DataFrame:
         """The reviews that are not deleted."""
         if DELETED not in merged.columns:

@@ -48,7 +48,7 @@ def refresh_vectorizer(table: KeyedTable, old: Version, new: Version) -> TfidfMo
 def store_vectors(table: KeyedTable, version: Version) -> DataFrame:
     """Store and return a vector for each review of the table state that a version was fitted on."""
     state = table.commit(version.vectorizer.head().properties["table_commit"])
-    reviews = table.read(state)
+    reviews = table.read(table.narrowed(state, ["clean_review", "sentiment"]))
     identity = [name for name in (*table.keys_of(state), "event_id") if name in reviews.columns]
     vectors = version.load_vectorizer().transform(text_and_label(reviews, *identity), factored=True)
     labelled = vectors.selectExpr("*", f"{literal(version.label)} AS model_version")

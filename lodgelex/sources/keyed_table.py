@@ -50,11 +50,9 @@ class KeyedTable(Table):
         stored, given = column_types(previous.schema), column_types(rows.schema)
         if not stored.items() <= given.items():
             raise ColumnMismatchError(f"{self.path} has columns {stored}, not {given}")
-        key_bytes = table_bytes(*(f"string({quoted(key)})" for key in self.keys))
-        part = self._write(self.combine(rows), previous.number + 1, key_bytes=key_bytes)
-        changes = (*previous.changes, part)
-        state = replace(previous, columns=rows.schema.jsonValue(), changes=changes)
-        if len(changes) >= MAX_PENDING_BATCHES:
+        state = self._with_changes(previous, self.combine(rows))
+        state, part = replace(state, columns=rows.schema.jsonValue()), state.changes[-1]
+        if len(state.changes) >= MAX_PENDING_BATCHES:
             state = self._compacted(state)
         self._publish(state, None, batch)
         return part.n_rows
@@ -67,6 +65,10 @@ class KeyedTable(Table):
         """The columns that tell the rows of a state apart."""
         return self.keys
 
+    def narrowed(self, commit: Commit, columns: Sequence[str]) -> Commit:
+        """A state to read keys and ``columns`` from. The rest stay, as ``combine`` may use any."""
+        return commit
+
     def difference(self, old: Commit, new: Commit, columns: Sequence[str]) -> DataFrame:
         """How two states differ in ``columns``: ``delta`` is +1 for a row gained, -1 if lost.
 
@@ -74,6 +76,7 @@ class KeyedTable(Table):
         are compared.
         """
         compared = [*(key for key in self.keys_of(new) if key in self.keys_of(old)), *columns]
+        old, new = self.narrowed(old, columns), self.narrowed(new, columns)
         before, after = self.read(old), self.read(new)
         appended = tuple(part for part in new.parts if part not in old.parts)
         merged = [part for part in new.changes if part not in old.changes]
@@ -92,6 +95,16 @@ class KeyedTable(Table):
         net = lost.union(gained).groupBy(*compared).agg(F.expr("sum(delta) AS delta"))
         return net.where("delta <> 0")
 
+    def _with_changes(self, previous: Commit, changes: DataFrame) -> Commit:
+        """Write a batch that has one row per key, and let it wait behind the earlier ones."""
+        key_bytes = table_bytes(*(f"string({quoted(key)})" for key in self.keys))
+        part = self._write(changes, previous.number + 1, key_bytes=key_bytes)
+        return replace(previous, changes=(*previous.changes, part))
+
+    def _yields_to_changes(self, part: Part, commit: Commit) -> bool:
+        """Whether changes are known to replace a part's rows outright, with nothing to combine."""
+        return False
+
     def _shown(self, merged: DataFrame) -> DataFrame:
         """What a reader sees of merged rows."""
         return merged
@@ -107,7 +120,8 @@ class KeyedTable(Table):
         for later, parts in by_later_changes.items():
             stored = self._scan(parts, commit)
             if later:
-                contested.append(self._match_keys(stored, later, commit, "left_semi"))
+                if not all(self._yields_to_changes(part, commit) for part in parts):
+                    contested.append(self._match_keys(stored, later, commit, "left_semi"))
                 stored = self._match_keys(stored, later, commit, "left_anti")
             untouched.append(stored)
         combined = self.combine(reduce(DataFrame.unionByName, contested))

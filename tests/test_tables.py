@@ -279,6 +279,64 @@ def _edited_features(spark, workspace):
     return table, edits
 
 
+def test_reviews_that_no_event_wrote_are_scanned_once_past_their_edits(spark, workspace):
+    table, _ = _edited_features(spark, workspace)
+    saved = table.head().parts[0].folder
+    changed = table.difference(table.commit(1), table.head(), ["clean_review"])
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        assert [plan_of(rows).count(saved) for rows in (table.read(), changed)] == [1, 1]
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_edits_replace_null_and_repeated_ids_and_yield_to_newer_saved_rows(spark, workspace):
+    table, columns = workspace.feature_table(), "review_id bigint, clean_review string"
+
+    def events(*rows):
+        schema = f"{columns}, event_id bigint"
+        return spark.createDataFrame(rows, schema).selectExpr("*", "timestamp(NULL) AS written_at")
+
+    saved = [(None, "old"), (1, "old"), (2, None), (3, "old")]
+    table.save(spark.createDataFrame(saved * 2, columns))
+    table.merge(events((None, "new", 1), (1, None, 2)))
+    table.save(events((3, "appended", 9)), "append")
+    table.merge(events((3, "late", 3)))
+    table.merge(events())
+    expected = Counter([(None, "new", 1), (1, None, 2), (3, "appended", 9), *[(2, None, None)] * 2])
+    assert bag(table.read().drop("written_at")) == expected
+
+    table.save(table.read())
+    table.merge(events((1, "late", 1)))
+    assert bag(table.read().drop("written_at")) == expected
+
+
+def test_an_edit_without_time_and_id_is_still_combined_with_the_saved_review(spark, workspace):
+    table, edits = _edited_features(spark, workspace)
+    assert "LeftSemi" not in plan_of(table.read())
+    unordered = ["1L AS review_id", "clean_review", "timestamp(NULL)", "bigint(NULL)"]
+    table.merge(edits.selectExpr(*unordered).toDF(*edits.columns))
+    table.merge(edits)
+    assert "LeftSemi" in plan_of(table.read())
+    assert bag(table.read(), "clean_review") == {("old",): 98, ("new",): 4}
+
+
+def test_a_difference_moves_only_the_columns_that_it_compares(spark, workspace):
+    table, edits = _edited_features(spark, workspace)
+    later = edits.selectExpr("* EXCEPT (event_id)", "event_id + 1000 AS event_id")
+    table.merge(later.selectExpr("*", "'long' AS full_review", "review_id = 101 AS is_deleted"))
+    changed = table.difference(table.commit(1), table.head(), ["clean_review"])
+    assert "full_review" not in plan_of(changed)
+    assert bag(changed.where("delta > 0"), "review_id") == Counter([(98,), (99,), (100,)])
+
+
+def test_an_edit_adds_to_a_saved_count_of_events(spark, workspace):
+    table, saved = workspace.feature_table(), spark.sql("SELECT 1L AS review_id, 2L AS n_events")
+    table.save(saved)
+    table.merge(saved.selectExpr("*", "timestamp_seconds(1) AS written_at", "1L AS event_id"))
+    assert bag(table.read(), "n_events") == {(4,): 1}
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_text_for_retraining_is_read_past_many_edits_without_moving_the_rest(spark, workspace):
     texts = _edited_features(spark, workspace)[0].read().select("clean_review")
